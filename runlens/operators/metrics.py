@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from runlens.functions.numbers import GIGABYTES, SECONDS
 from runlens.session import cut_lineage
 
+FIELD_KINDS = ("dimension", "measure")
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -117,7 +119,7 @@ def declared_fields(spark: SparkSession) -> DataFrame:
     fields = [
         {"mart": mart.name, "field_kind": kind, "field_name": name, "synonyms": list(synonyms)}
         for mart in MARTS
-        for kind in ("dimension", "measure")
+        for kind in FIELD_KINDS
         for name, synonyms in mart.synonyms(kind).items()
     ]
     return spark.createDataFrame(pa.Table.from_pylist(fields))
@@ -130,6 +132,17 @@ def field_aliases(fields: DataFrame) -> DataFrame:
     return named.withColumn("alias", F.lower(F.trim("alias")))
 
 
+def is_computable() -> Column:
+    """Whether a row of a field table names a field that one of `MARTS` defines."""
+    defined = [
+        f"{mart.name} {kind} {name}"
+        for mart in MARTS
+        for kind in FIELD_KINDS
+        for name in mart.synonyms(kind)
+    ]
+    return F.concat_ws(" ", "mart", "field_kind", "field_name").isin(defined)
+
+
 def resolve_requests(requests: DataFrame, fields: DataFrame, mart: Mart) -> DataFrame:
     """The valid requests on `mart`, with `dimensions`, `measures` and `filter_field` as fields.
 
@@ -137,14 +150,11 @@ def resolve_requests(requests: DataFrame, fields: DataFrame, mart: Mart) -> Data
     it has no measure.
     """
     field = F.col("field_name")
-    is_computable = F.when(F.col("field_kind") == "measure", field.isin(*mart.measures)).otherwise(
-        field.isin(*mart.dimensions)
-    )
     meanings = (
         field_aliases(fields.where(F.col("mart") == mart.name))
-        .groupBy("field_kind", "alias")
+        .groupBy("mart", "field_kind", "alias")
         .agg(F.when(F.min(field) == F.max(field), F.min(field)).alias("field_name"))
-        .where(is_computable)
+        .where(is_computable())
     )
 
     names_by_role = F.create_map(

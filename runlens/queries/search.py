@@ -1,8 +1,10 @@
 """Queries that index incidents and answer the saved searches and questions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import lookup, search
+from runlens.operators import lookup, meaning, metrics, questions, search
 from runlens.plans import enrichment, restatements
 from runlens.plans.search_index import StoredIndex
 from runlens.queries.inputs import AS_OF, Inputs
@@ -61,3 +63,26 @@ def find_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every incident that passes a saved request's filters, with its error and fix."""
     inputs = Inputs(spark, source_dir)
     return lookup.find_incidents(cut_lineage(inputs.incidents()), inputs.source("search_requests"))
+
+
+def semantic_incident_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incidents closest in meaning to each saved search, shared words or not."""
+    inputs = Inputs(spark, source_dir)
+    return meaning.semantic_incident_search(inputs.incidents(), inputs.source("search_requests"))
+
+
+def answer_plain_questions(
+    spark: SparkSession, source_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Answer the saved questions from their wording alone, by metrics, incidents or both."""
+    inputs = Inputs(spark, source_dir)
+    fields = metrics.declared_fields(spark).unionByName(
+        inputs.source("semantic_fields").drop("field_id")
+    )
+    return questions.answer_questions(
+        inputs.source("metric_requests"),
+        fields,
+        health=inputs.health(as_of),
+        runs=inputs.runs(metrics.RUNS_INPUTS),
+        incidents=inputs.incidents(),
+    )
