@@ -12,25 +12,28 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class FixedPoint:
-    """Exact aggregates of a double column whose values are multiples of `1 / scale`."""
+    """Exact aggregates of doubles that are multiples of `1 / scale`, given as SQL expressions."""
 
     scale: int
 
-    def units(self, value: Column) -> Column:
-        """`value` as a whole number of its smallest unit."""
-        return F.rint(value * self.scale).cast("long")
+    def total_units(self, value: str) -> Column:
+        """The sum of the non-null values, as a whole number of the smallest unit."""
+        return F.expr(self._total_units(value))
 
-    def sum(self, value: Column) -> Column:
+    def sum(self, value: str) -> Column:
         """The sum of the non-null values; null without any."""
-        return F.sum(self.units(value)) / self.scale
+        return F.expr(f"{self._total_units(value)} / {self.scale}")
 
-    def mean(self, value: Column) -> Column:
+    def mean(self, value: str) -> Column:
         """The mean of the non-null values; null without any."""
-        return self.mean_of(F.sum(self.units(value)), F.count(value))
+        return self.mean_of(self._total_units(value), f"count({value})")
 
-    def mean_of(self, units: Column, count: Column) -> Column:
+    def mean_of(self, units: str, count: str) -> Column:
         """The mean of `count` values that add up to `units`; null when `count` is 0."""
-        return F.try_divide(units, count * self.scale)
+        return F.expr(f"try_divide({units}, ({count}) * {self.scale})")
+
+    def _total_units(self, value: str) -> str:
+        return f"sum(bigint(rint(({value}) * {self.scale})))"
 
 
 SECONDS = FixedPoint(1000)

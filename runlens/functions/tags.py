@@ -30,20 +30,17 @@ def write_tag(app: str, node_name: Column, resource_type: Column, invocation_id:
 
 
 def json_objects(text: Column) -> Column:
-    """A generator of one row: the JSON objects that make up `text`, as maps of text values.
+    """The JSON objects that make up `text`, as maps of text values; null if it is anything else.
 
-    The brackets make the parser reject anything that follows the object. As the output of a
-    generator the value is parsed once; the optimizer would copy a plain projection into every
-    filter that reads it.
+    The brackets make the parser reject what follows an object, which it would otherwise ignore.
     """
     bracketed = F.concat(F.lit("["), text, F.lit("]"))
     parsed = F.from_json(bracketed, "array<map<string,string>>", STRICT_JSON)
-    is_closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.explode(F.array(F.when(is_closed, parsed)))
+    return F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), parsed)
 
 
-def only_object(objects: Column) -> Column:
-    """The one object of `json_objects`; null if there are several or if it repeats a key."""
-    first = F.get(objects, 0)
-    has_distinct_keys = F.size(F.array_distinct(F.map_keys(first))) == F.size(first)
-    return F.when((F.size(objects) == 1) & has_distinct_keys, first)
+def only_object(objects: str) -> Column:
+    """The one object in a column of `json_objects`; null for several, or if it repeats a key."""
+    first = f"get({objects}, 0)"
+    has_distinct_keys = f"size(array_distinct(map_keys({first}))) = size({first})"
+    return F.expr(f"if(size({objects}) = 1 AND {has_distinct_keys}, {first}, NULL)")

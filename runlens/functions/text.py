@@ -1,8 +1,7 @@
 """Assembling, matching and splitting text."""
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
+import re
+from collections.abc import Collection
 from string import Formatter
 
 from pyspark.sql import Column
@@ -25,9 +24,9 @@ def or_else(value: Column | str, fallback: str) -> Column:
     return F.coalesce(value, F.lit(fallback))
 
 
-def contains_any(text: Column, phrases: Iterable[str]) -> Column:
+def contains_any(text: Column, phrases: Collection[str]) -> Column:
     """Whether `text` holds one of the phrases, compared exactly."""
-    return reduce(operator.or_, map(text.contains, phrases), F.lit(False))
+    return F.rlike(text, F.lit("|".join(map(re.escape, phrases)))) if phrases else F.lit(False)
 
 
 def terms(text: Column | str) -> Column:

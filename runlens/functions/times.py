@@ -21,7 +21,12 @@ def naive_utc(moment: datetime) -> datetime:
 
 def instant(moment: datetime) -> Column:
     """A `timestamp_ntz` literal, so that comparisons with it reach the Parquet scan."""
-    return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.expr(instant_sql(moment))
+
+
+def instant_sql(moment: datetime) -> str:
+    """The same literal, for use in SQL text."""
+    return f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat()}'"
 
 
 def start_of_hour(time: Column) -> Column:

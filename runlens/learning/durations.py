@@ -33,7 +33,7 @@ def timed_successes(runs: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> DataFrame:
     """Learn from `timed_successes`. Store the returned table before predicting with it."""
-    return _PREDICTOR.fit(training, F.log1p("total_elapsed_seconds"))
+    return _PREDICTOR.fit(training, "log1p(total_elapsed_seconds)")
 
 
 def predict(model: DataFrame, runs: DataFrame) -> DataFrame:

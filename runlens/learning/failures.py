@@ -57,7 +57,7 @@ def with_last_outcome(outcomes: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> DataFrame:
     """Learn from rows of `with_last_outcome`. Store the returned table before predicting with it."""
-    return _PREDICTOR.fit(training, F.col("is_failure").cast("double"))
+    return _PREDICTOR.fit(training, "int(is_failure)")
 
 
 def predict(model: DataFrame, runs: DataFrame) -> DataFrame:

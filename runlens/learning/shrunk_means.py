@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import FixedPoint
@@ -25,11 +25,11 @@ class ShrunkMeans:
     levels: tuple[tuple[str, ...], ...]
     prior_weight: float
 
-    def fit(self, rows: DataFrame, target: Column) -> DataFrame:
-        """The model: the count and the total of `target` in each finest group."""
+    def fit(self, rows: DataFrame, target: str) -> DataFrame:
+        """The model: the count and the total of the SQL expression `target` in each finest group."""
         *_, finest = self._keys()
         return rows.groupBy(*finest).agg(
-            F.count(target).alias("rows_seen"), F.sum(_TARGET.units(target)).alias("total_seen")
+            F.expr(f"count({target}) AS rows_seen"), _TARGET.total_units(target).alias("total_seen")
         )
 
     def predict(self, model: DataFrame, rows: DataFrame, name: str) -> DataFrame:

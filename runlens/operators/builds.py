@@ -34,8 +34,8 @@ def invocation_summary(runs: DataFrame) -> DataFrame:
         F.count_distinct("dbt_model_name").alias("node_count"),
         F.min("start_time").alias("started_at"),
         F.max("end_time").alias("ended_at"),
-        SECONDS.sum(F.col("total_elapsed_seconds")).alias("elapsed_seconds"),
-        GIGABYTES.sum(F.col("gb_scanned")).alias("gb_scanned"),
+        SECONDS.sum("total_elapsed_seconds").alias("elapsed_seconds"),
+        GIGABYTES.sum("gb_scanned").alias("gb_scanned"),
         first_failure["dbt_model_name"].alias("first_failed_node"),
         first_failure["failure_category"].alias("first_failure_category"),
     )
@@ -65,12 +65,12 @@ def invocation_critical_path(
     A dependency counts only if the parent started strictly before its reader, which rules out
     cycles. Invocations of ordinary size are walked in one pass; larger ones by repeated joins.
     """
-    millis = F.greatest(SECONDS.units(F.col("total_elapsed_seconds")), F.lit(0))
+    millis = SECONDS.total_units("greatest(total_elapsed_seconds, 0)")
     models = cut_lineage(
         model_runs(runs)
         .dropna(subset=["dbt_invocation_id", "dbt_model_name"])
         .groupBy("dbt_invocation_id", F.col("dbt_model_name").alias("model"))
-        .agg(F.min("start_time").alias("start"), F.sum(millis).alias("weight"))
+        .agg(F.min("start_time").alias("start"), millis.alias("weight"))
     )
     # Readers are joined first: a model reads few others, but may be read by very many.
     parents = models.toDF("dbt_invocation_id", "parent", "parent_start", "parent_weight")

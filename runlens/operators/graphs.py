@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from runlens.session import cut_lineage
 
+# Keeping a hash for a few passes lets a star collapse at once instead of halving.
+_PASSES_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` of the undirected edges (`source`, `target`).
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the least hash, under a new hash in each pass. The graph shrinks by a constant factor per
-    pass whatever its shape, so a chain of any length takes logarithmically many passes.
+    with the least hash. Under each new hash the graph shrinks by a constant factor whatever its
+    shape, so a chain of any length takes logarithmically many passes.
     """
     merges = []
     for step in count():
@@ -24,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "stack(4, source, target, target, source, source, source, target, target)"
             " AS (node, neighbour)"
         )
-        priority = F.struct(F.xxhash64("neighbour", F.lit(step)), "neighbour")
+        priority = F.struct(F.xxhash64("neighbour", F.lit(step // _PASSES_PER_HASH)), "neighbour")
         merge = cut_lineage(
             neighbours.groupBy("node").agg(F.min_by("neighbour", priority).alias("component"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions.numbers import GIGABYTES, SECONDS
-from runlens.functions.times import instant
+from runlens.functions.times import instant_sql
 from runlens.operators.percentiles import exact_percentile
 from runlens.operators.relational import join_null_safe
 from runlens.operators.staging import model_runs
@@ -93,7 +93,6 @@ def daily_health_history(runs: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     Runs are summed per day first, so the windows hold one row per day however busy a model is.
     """
-    seconds = F.col("total_elapsed_seconds")
     days = (
         model_runs(runs)
         .groupBy(*HEALTH_KEYS, "run_date")
@@ -101,8 +100,8 @@ def daily_health_history(runs: DataFrame, settings: Settings = DEFAULTS) -> Data
             F.count("*").alias("total_runs"),
             F.count_if("is_success").alias("total_successes"),
             F.count_if("has_spill").alias("spill_run_count"),
-            F.sum(SECONDS.units(seconds)).alias("millis"),
-            F.count(seconds).alias("timed"),
+            SECONDS.total_units("total_elapsed_seconds").alias("millis"),
+            F.count("total_elapsed_seconds").alias("timed"),
         )
     )
     so_far = Window.partitionBy(*HEALTH_KEYS).orderBy(F.unix_date("run_date"))
@@ -139,7 +138,7 @@ def model_run_counts() -> list[Column]:
 
 def model_duration_stats() -> list[Column]:
     """Aggregates: mean, longest and shortest duration, failed runs included."""
-    seconds = F.col("total_elapsed_seconds")
+    seconds = "total_elapsed_seconds"
     return [
         SECONDS.mean(seconds).alias("avg_elapsed_seconds"),
         F.max(seconds).alias("max_elapsed_seconds"),
@@ -149,10 +148,9 @@ def model_duration_stats() -> list[Column]:
 
 def model_scan_cost() -> list[Column]:
     """Aggregates: mean and total gigabytes scanned."""
-    scanned = F.col("gb_scanned")
     return [
-        GIGABYTES.mean(scanned).alias("avg_gb_scanned"),
-        GIGABYTES.sum(scanned).alias("total_gb_scanned"),
+        GIGABYTES.mean("gb_scanned").alias("avg_gb_scanned"),
+        GIGABYTES.sum("gb_scanned").alias("total_gb_scanned"),
     ]
 
 
@@ -171,16 +169,14 @@ def model_activity_span() -> list[Column]:
 
 def model_success_rate(totals: DataFrame) -> DataFrame:
     """Add `success_rate_pct`, to one place."""
-    rate = F.try_divide(100 * F.col("total_successes"), "total_runs")
-    return totals.withColumn("success_rate_pct", F.round(rate, 1))
+    rate = F.expr("round(try_divide(100 * total_successes, total_runs), 1)")
+    return totals.withColumn("success_rate_pct", rate)
 
 
 def model_trailing_averages(totals: DataFrame) -> DataFrame:
     """Add the mean durations of the last 7 and 30 days; null where a span has no timed run."""
     means = {
-        f"avg_elapsed_last_{span}d": SECONDS.mean_of(
-            F.col(f"millis_{span}d"), F.col(f"timed_{span}d")
-        )
+        f"avg_elapsed_last_{span}d": SECONDS.mean_of(f"millis_{span}d", f"timed_{span}d")
         for span in _TRAILING_DAYS
     }
     return totals.withColumns(means)
@@ -192,28 +188,30 @@ def model_slowdown(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     The means are cross-multiplied as integers, so a ratio exactly at the limit never tips over it.
     """
     ratio = Fraction(str(settings.slowdown_ratio))
-    recent = F.col("millis_7d").cast("decimal(38,0)") * F.col("timed_30d") * ratio.denominator
-    baseline = F.col("millis_30d").cast("decimal(38,0)") * F.col("timed_7d") * ratio.numerator
-    return totals.withColumn("is_slowing_down", F.coalesce(recent > baseline, F.lit(False)))
+    recent = f"CAST(millis_7d AS DECIMAL(38, 0)) * timed_30d * {ratio.denominator}"
+    baseline = f"CAST(millis_30d AS DECIMAL(38, 0)) * timed_7d * {ratio.numerator}"
+    return totals.withColumn("is_slowing_down", F.expr(f"({recent} > {baseline}) IS TRUE"))
 
 
 def _trailing_totals(as_of: datetime) -> list[Column]:
     totals = []
     for span in _TRAILING_DAYS:
-        is_within = F.col("start_time") >= instant(as_of - timedelta(days=span))
-        seconds = F.when(is_within, F.col("total_elapsed_seconds"))
-        totals.append(F.sum(SECONDS.units(seconds)).alias(f"millis_{span}d"))
-        totals.append(F.count(seconds).alias(f"timed_{span}d"))
+        since = instant_sql(as_of - timedelta(days=span))
+        seconds = f"if(start_time >= {since}, total_elapsed_seconds, NULL)"
+        totals.append(SECONDS.total_units(seconds).alias(f"millis_{span}d"))
+        totals.append(F.expr(f"count({seconds}) AS timed_{span}d"))
     return totals
 
 
 def _with_score(totals: DataFrame, settings: Settings) -> DataFrame:
     """Add the figures that follow from the totals. The score is not clamped at zero."""
-    spill = F.when(F.col("spill_run_count") > 0, settings.spill_penalty).otherwise(0)
-    slowdown = F.when(F.col("is_slowing_down"), settings.slowdown_penalty).otherwise(0)
+    penalties = (
+        f"if(spill_run_count > 0, {settings.spill_penalty}, 0)"
+        f" + if(is_slowing_down, {settings.slowdown_penalty}, 0)"
+    )
     return (
         totals.transform(model_success_rate)
         .transform(model_trailing_averages)
         .transform(model_slowdown, settings)
-        .withColumn("health_score", F.round(F.col("success_rate_pct") - spill - slowdown, 1))
+        .withColumn("health_score", F.expr(f"round(success_rate_pct - ({penalties}), 1)"))
     )

@@ -17,7 +17,7 @@ FIELD_KINDS = ("dimension", "measure")
 class Measure:
     """An aggregate of a mart column; of the column with the measure's own name by default."""
 
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[str], Column]
     synonyms: tuple[str, ...] = ()
     column: str | None = None
 
@@ -51,7 +51,7 @@ class Mart:
     def aggregate(self, name: str) -> Column:
         """The aggregate expression of a measure."""
         measure = self.measures[name]
-        return measure.aggregate(F.col(measure.column or name)).alias(name)
+        return measure.aggregate(measure.column or name).alias(name)
 
 
 # The declared fields of both marts with their synonyms. Means of health rows are unweighted.

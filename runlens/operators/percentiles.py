@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.operators.relational import join_null_safe
@@ -10,6 +10,10 @@ from runlens.operators.relational import join_null_safe
 # Bands are about 1.6% wide, so durations from a millisecond to a year need some 1,100 of them.
 _BANDS_PER_E_FOLD = 64
 
+# Whether a row's occurrences include the value just below, or just above, the zero-based `rank`.
+_HOLDS_LOWER = "floor(rank) BETWEEN reached - occurrences AND reached - 1"
+_HOLDS_UPPER = "ceil(rank) BETWEEN reached - occurrences AND reached - 1"
+
 
 def exact_percentile(
     rows: DataFrame, keys: Sequence[str], column: str, fraction: float, name: str
@@ -20,36 +24,30 @@ def exact_percentile(
     values in narrow logarithmic bands to find the one or two bands that hold the wanted ranks, and
     a second pass orders the distinct values of those bands only.
     """
-    value = F.col(column)
+    band = F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BANDS_PER_E_FOLD})")
     counts = (
-        rows.groupBy(*keys, column)
-        .agg(F.count(column).alias("occurrences"))
+        rows.selectExpr(*keys, f"`{column}` AS value")
+        .groupBy(*keys, "value")
+        .agg(F.expr("count(value) AS occurrences"))
         .where("occurrences > 0")
-        .withColumn("band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD))
+        .withColumn("band", band)
     )
 
-    group = Window.partitionBy(*keys)
-    occurrences, rank = F.col("occurrences"), F.col("rank")
+    group, occurrences = Window.partitionBy(*keys), F.sum("occurrences")
     wanted_bands = (
         counts.groupBy(*keys, "band")
-        .agg(F.sum(occurrences).alias("occurrences"))
-        .withColumn("below", F.sum(occurrences).over(group.orderBy("band")) - occurrences)
-        .withColumn("rank", (F.sum(occurrences).over(group) - 1) * fraction)
-        .where(_holds(F.floor(rank)) | _holds(F.ceil(rank)))
-        .select(*keys, "band", "rank", F.min("below").over(group).alias("skipped"))
+        .agg(occurrences.alias("occurrences"))
+        .withColumn("reached", occurrences.over(group.orderBy("band")))
+        .withColumn("rank", (occurrences.over(group) - 1) * fraction)
+        .where(f"{_HOLDS_LOWER} OR {_HOLDS_UPPER}")
+        .withColumn("skipped", F.expr("min(reached - occurrences)").over(group))
+        .drop("occurrences", "reached")
     )
 
-    below = F.col("skipped") + F.sum(occurrences).over(group.orderBy(column)) - occurrences
-    lower = F.max(F.when(_holds(F.floor(rank)), value))
-    upper = F.max(F.when(_holds(F.ceil(rank)), value))
+    lower, upper = (f"max(value) FILTER (WHERE {holds})" for holds in (_HOLDS_LOWER, _HOLDS_UPPER))
     return (
         join_null_safe(counts, wanted_bands, [*keys, "band"])
-        .withColumn("below", below)
+        .withColumn("reached", F.col("skipped") + occurrences.over(group.orderBy("value")))
         .groupBy(*keys)
-        .agg((lower + (upper - lower) * F.max(rank - F.floor(rank))).alias(name))
+        .agg(F.expr(f"{lower} + ({upper} - {lower}) * max(rank - floor(rank)) AS `{name}`"))
     )
-
-
-def _holds(rank: Column) -> Column:
-    """Whether the zero-based `rank` falls among a row's occurrences."""
-    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("occurrences"))

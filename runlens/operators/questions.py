@@ -193,7 +193,7 @@ def _incident_facts(incidents: DataFrame, routed: DataFrame) -> DataFrame:
     searches = routed.where("route != 'metrics'").selectExpr(
         "request_id", "question AS query", "row_limit AS hit_limit"
     )
-    index = meaning.build_meaning_index(incidents)
+    index = meaning.build_meaning_index(incidents.limit(0) if searches.isEmpty() else incidents)
     return meaning.search_by_meaning(index, searches, ("incident_summary",)).selectExpr(
         "request_id",
         "'incidents' AS source",

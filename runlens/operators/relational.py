@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a one-row generator, for a costly expression that filters will read.
+
+    The optimizer copies a plain projection into every such filter, but never a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Every row of every frame, with columns matched by name. Repeated rows stay."""
     return reduce(DataFrame.unionByName, frames)

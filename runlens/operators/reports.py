@@ -88,9 +88,9 @@ def overall_health_ranking(health: DataFrame) -> DataFrame:
     return ranked.select("position", "dbt_model_name", *figures)
 
 
-def model_health_lookup(health: DataFrame, model: str) -> DataFrame:
-    """The health rows of the model with exactly this name."""
-    return health.where(F.col("dbt_model_name") == model)
+def model_health_lookup(rows: DataFrame, model: str) -> DataFrame:
+    """The health rows of the model with exactly this name, or the runs to compute them from."""
+    return rows.where(F.col("dbt_model_name") == model)
 
 
 def failures_last_7_days(runs: DataFrame, as_of: datetime) -> DataFrame:
@@ -127,13 +127,12 @@ def category_failure_count(runs: DataFrame, as_of: datetime, days: int = 7) -> D
 
 def run_metric_trend(runs: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:
     """Runs, failures, mean duration and scanned data per period, summed up from days."""
-    seconds = F.col("total_elapsed_seconds")
     days = runs.groupBy("run_date").agg(
         F.count("*").alias("runs"),
         F.count_if("is_failure").alias("failures"),
-        F.sum(SECONDS.units(seconds)).alias("millis"),
-        F.count(seconds).alias("timed"),
-        GIGABYTES.sum(F.col("gb_scanned")).alias("gb_scanned"),
+        SECONDS.total_units("total_elapsed_seconds").alias("millis"),
+        F.count("total_elapsed_seconds").alias("timed"),
+        GIGABYTES.sum("gb_scanned").alias("gb_scanned"),
     )
     return (
         days.select("*", each_period(F.col("run_date"), grains))
@@ -141,8 +140,8 @@ def run_metric_trend(runs: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataF
         .agg(
             F.sum("runs").alias("run_count"),
             F.sum("failures").alias("failure_count"),
-            SECONDS.mean_of(F.sum("millis"), F.sum("timed")).alias("avg_elapsed_seconds"),
-            GIGABYTES.sum(F.col("gb_scanned")).alias("gb_scanned"),
+            SECONDS.mean_of("sum(millis)", "sum(timed)").alias("avg_elapsed_seconds"),
+            GIGABYTES.sum("gb_scanned").alias("gb_scanned"),
         )
     )
 
@@ -154,7 +153,7 @@ def month_over_month_slowdown(runs: DataFrame) -> DataFrame:
         .groupBy("dbt_model_name", period_start(F.col("run_date"), "month").alias("run_month"))
         .agg(
             F.count("*").alias("run_count"),
-            SECONDS.mean(F.col("total_elapsed_seconds")).alias("avg_elapsed_seconds"),
+            SECONDS.mean("total_elapsed_seconds").alias("avg_elapsed_seconds"),
         )
     )
     by_month = Window.partitionBy("dbt_model_name").orderBy("run_month")

@@ -13,6 +13,7 @@ from runlens import schemas
 from runlens.functions.text import terms
 from runlens.operators.lookup import ATTRIBUTES, passes_filters, request_filters
 from runlens.operators.ordering import top_per_group
+from runlens.operators.relational import computed_once
 from runlens.session import cut_lineage
 
 K1 = 1.2
@@ -21,7 +22,7 @@ DEFAULT_LIMIT = 5
 HIT_COLUMNS = ("dbt_model_name", "failure_category", "fix_suggestion")
 
 _MAX_LIMIT = 2**31 - 1
-_MAX_PUSHED_TERMS = 2000
+_MAX_BROADCAST_TERMS = 5000
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,12 @@ class SearchIndex:
 
 
 def searchable(incidents: DataFrame, text: str = "incident_summary") -> DataFrame:
-    """The incidents that have a `text`, with its `terms` and their number, `document_length`."""
+    """The incidents that have a `text`, with its sorted `terms` and their number."""
+    returnable = [name for name in schemas.SEARCH_RESULTS.names if name in incidents.columns]
     return (
-        incidents.where(F.col(text).isNotNull())
-        .withColumn("terms", terms(text))
+        incidents.withColumn("body", computed_once(F.col(text)))
+        .where("body IS NOT NULL")
+        .select(*returnable, F.sort_array(terms("body")).alias("terms"))
         .withColumn("document_length", F.size("terms").cast("long"))
     )
 
@@ -56,24 +59,19 @@ def searchable(incidents: DataFrame, text: str = "incident_summary") -> DataFram
 def postings_of(documents: DataFrame) -> DataFrame:
     """One row per distinct term of each `searchable` incident.
 
-    Equal terms are adjacent once a document's terms are sorted, so they are counted in place and
-    the postings, which far outnumber the documents, need no shuffle.
+    The repeats of a term are adjacent in the sorted terms, so they are counted in place and the
+    postings, which far outnumber the documents, need no shuffle.
     """
-    starts_of_repeats = (
-        "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
-    )
-    counted = (
-        "transform(slice(starts, 2, size(starts)), (stop, i) -> named_struct("
-        "'term', terms[stop - 1], 'term_frequency', bigint(stop - starts[i])))"
-    )
     return (
-        documents.withColumn("terms", F.sort_array("terms"))
-        .withColumn("starts", F.expr(starts_of_repeats))
-        .select(
-            F.inline(F.expr(counted)),
+        documents.selectExpr("*", "posexplode(terms) AS (place, term)")
+        .where("NOT term <=> get(terms, place + 1)")
+        .selectExpr(
+            "term",
             "query_id",
+            "if(term = get(terms, place - 1), place + 2 - array_position(terms, term), 1)"
+            " AS term_frequency",
             "document_length",
-            F.col("start_time").cast("date").alias("run_date"),
+            "date(start_time) AS run_date",
         )
     )
 
@@ -134,14 +132,18 @@ def score_documents(index: SearchIndex, weighted_terms: DataFrame) -> DataFrame:
     rarity = F.log(1 + (count - spread + 0.5) / (spread + 0.5))
     damping = K1 * (1 - B + B * F.col("document_length") / mean_length)
 
-    is_asked_for = _term_filter(weighted_terms)
+    few = _few_terms(weighted_terms)
+    is_asked_for = F.lit(True) if few is None else F.col("term").isin(few)
+    postings = index.postings.where(is_asked_for)
     weights = weighted_terms.join(index.term_statistics.where(is_asked_for), "term").select(
         "term", "request_id", (F.col("weight") * rarity).alias("weight")
     )
+    if few is not None:
+        # Postings are then shuffled once by document, not by hot terms and again per request.
+        postings, weights = postings.repartition("query_id"), F.broadcast(weights)
     contribution = F.col("weight") * (K1 + 1) * frequency / (frequency + damping)
     return (
-        index.postings.where(is_asked_for)
-        .join(weights, "term")
+        postings.join(weights, "term")
         .groupBy("request_id", "query_id")
         .agg(F.round(F.sum(contribution), 6).alias("score"))
     )
@@ -219,12 +221,10 @@ def _json_type(key: str) -> Column:
     return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
 
-def _term_filter(weighted_terms: DataFrame) -> Column:
-    """A filter for the scan of the index while the terms are few. Otherwise the join selects."""
-    few = weighted_terms.select("term").distinct().limit(_MAX_PUSHED_TERMS + 1).collect()
-    if len(few) > _MAX_PUSHED_TERMS:
-        return F.lit(True)
-    return F.col("term").isin(sorted(row["term"] for row in few))
+def _few_terms(weighted_terms: DataFrame) -> list[str] | None:
+    """The asked terms, unless there are too many to broadcast and to push into the index scan."""
+    rows = weighted_terms.select("term").limit(_MAX_BROADCAST_TERMS + 1).collect()
+    return sorted({row["term"] for row in rows}) if len(rows) <= _MAX_BROADCAST_TERMS else None
 
 
 def _hit_as_json() -> Column:

@@ -1,10 +1,8 @@
 """Estimates from mergeable summaries of bounded size, for histories too large to sort."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import BinaryType
 
 from runlens import schemas
 from runlens.functions.times import each_period
@@ -12,18 +10,15 @@ from runlens.operators.marts import HEALTH_KEYS
 from runlens.operators.staging import model_runs
 
 DURATION_SUMMARIES = schemas.declare(
-    warehouse_name=schemas.TEXT,
-    run_date=schemas.DATE,
-    bins=T.MapType(T.IntegerType(), schemas.LONG),
+    warehouse_name=schemas.TEXT, run_date=schemas.DATE, durations=BinaryType()
 )
 
 # A percentile is off by at most one part in this many of its group's runs.
 _RANK_ACCURACY = 2000
 # 2 ** 14 registers give distinct counts a standard error of 0.8% in 8 KB.
 _HLL_BITS = 14
-# Bins are 1% wide from a millisecond up, so a year fits in under 2,500 of them.
-_BIN_GROWTH = 1.01
-_SMALLEST_SECONDS = 0.001
+# Ranks are off by under 0.3%, with at most some 3,000 values in a sketch.
+_KLL_SIZE = 1000
 
 
 def approx_model_percentiles(runs: DataFrame) -> DataFrame:
@@ -42,45 +37,30 @@ def approx_model_percentiles(runs: DataFrame) -> DataFrame:
 
 
 def daily_duration_summaries(runs: DataFrame) -> DataFrame:
-    """Per warehouse and date, the number of runs in each logarithmic bin of duration.
-
-    This is the DDSketch of Masson, Rim and Lee (2019): summaries merge by adding their counts, and
-    any percentile read from them is within 0.5% of the true value.
-    """
-    seconds = F.col("total_elapsed_seconds")
-    steps = F.log(F.abs(seconds) / _SMALLEST_SECONDS) / math.log(_BIN_GROWTH)
-    signed_bin = (F.signum(seconds) * (F.greatest(F.rint(steps), F.lit(0)) + 1)).cast("int")
+    """Per warehouse and date, a KLL sketch of the durations (Karnin, Lang and Liberty, 2016)."""
     return (
-        runs.where(seconds.isNotNull())
-        .groupBy("warehouse_name", "run_date", signed_bin.alias("bin"))
-        .count()
+        runs.where("total_elapsed_seconds IS NOT NULL")
         .groupBy("warehouse_name", "run_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"))
+        .agg(F.kll_sketch_agg_double("total_elapsed_seconds", _KLL_SIZE).alias("durations"))
     )
 
 
 def rolling_p95(summaries: DataFrame, days: int = 7) -> DataFrame:
     """For each summarised warehouse and date, the 95th percentile of the `days` ending there."""
-    window = ("warehouse_name", "run_date")
-    merged = (
-        summaries.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .withColumn("run_date", F.date_add("run_date", "days_later"))
-        .select(*window, "days_later", F.explode("bins").alias("bin", "runs"))
-        .groupBy(*window, "bin")
-        .agg(F.sum("runs").alias("runs"), F.min("days_later").alias("days_later"))
-    )
-    bins = Window.partitionBy(*window)
-    is_in_tail = F.sum("runs").over(bins.orderBy("bin")) >= 0.95 * F.sum("runs").over(bins)
     return (
-        merged.withColumn("tail_bin", F.when(is_in_tail, F.col("bin")))
-        .groupBy(*window)
+        summaries.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy("warehouse_name", F.date_add("run_date", "days_later").alias("run_date"))
         .agg(
-            F.sum("runs").alias("window_runs"),
-            _middle_of_bin(F.min("tail_bin")).alias("p95_seconds"),
+            F.kll_merge_agg_double("durations", _KLL_SIZE).alias("durations"),
             (F.min("days_later") == 0).alias("ran_that_day"),
         )
         .where("ran_that_day")
-        .drop("ran_that_day")
+        .selectExpr(
+            "warehouse_name",
+            "run_date",
+            "kll_sketch_get_n_double(durations) AS window_runs",
+            "kll_sketch_get_quantile_double(durations, 0.95) AS p95_seconds",
+        )
     )
 
 
@@ -105,7 +85,3 @@ def approx_activity_counts(runs: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(F.sum("runs").alias("run_count"), *estimates)
     )
-
-
-def _middle_of_bin(signed_bin: Column) -> Column:
-    return F.signum(signed_bin) * _SMALLEST_SECONDS * F.pow(_BIN_GROWTH, F.abs(signed_bin) - 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from runlens import schemas
 from runlens.functions import tags
 from runlens.functions.times import instant, start_of_hour
+from runlens.operators.relational import computed_once
 from runlens.settings import DEFAULTS, Settings
 
 BYTES_PER_GB = 2**30
@@ -58,19 +59,19 @@ def once_per_statement(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     Unlike `dropDuplicates` on the id, `distinct` is a hash aggregate and lets later filters through
     to the scan. In return it cannot prune columns, so callers name the ones they need.
     """
-    return rows.select(list(dict.fromkeys(["query_id", *columns]))).distinct()
+    return rows.selectExpr(*dict.fromkeys(["query_id", *columns])).distinct()
 
 
 def parse_query_tag(history: DataFrame) -> DataFrame:
     """Add the tag's fields, and `tag`: its keys and values, or null if it is no JSON object."""
-    tag = F.col("tag")
-    full_refresh = tag["full_refresh"]
     return (
         history.withColumn("tag", tags.json_objects(F.col("query_tag")))
-        .withColumn("tag", F.explode(F.array(tags.only_object(tag))))
-        .withColumns({column: tag[key] for column, key in tags.TAG_COLUMNS.items()})
-        .withColumn(
-            "is_full_refresh", F.when(full_refresh.isin("true", "false"), full_refresh == "true")
+        .withColumn("tag", computed_once(tags.only_object("tag")))
+        .selectExpr(
+            "*",
+            *[f"tag.{key} AS {column}" for column, key in tags.TAG_COLUMNS.items()],
+            "CASE tag.full_refresh WHEN 'true' THEN true WHEN 'false' THEN false END"
+            " AS is_full_refresh",
         )
     )
 
@@ -118,13 +119,15 @@ def decided_runs(runs: DataFrame) -> DataFrame:
 def durations_to_seconds(history: DataFrame) -> DataFrame:
     """Add each of the four durations in seconds, unrounded."""
     pairs = zip(schemas.SECONDS.names, schemas.MILLISECONDS.names, strict=True)
-    return history.withColumns({seconds: F.col(millis) / 1000 for seconds, millis in pairs})
+    return history.withColumns({seconds: F.expr(f"{millis} / 1000") for seconds, millis in pairs})
 
 
 def status_flags(runs: DataFrame) -> DataFrame:
     """Add `is_failure` and `is_success`. Any other status is neither."""
-    status = F.col("execution_status")
-    return runs.withColumns({"is_failure": status == "FAIL", "is_success": status == "SUCCESS"})
+    statuses = {"is_failure": "FAIL", "is_success": "SUCCESS"}
+    return runs.withColumns(
+        {flag: F.expr(f"execution_status = '{status}'") for flag, status in statuses.items()}
+    )
 
 
 def slow_run_flag(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -155,7 +158,7 @@ def queue_wait_flag(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def run_time_buckets(runs: DataFrame) -> DataFrame:
     """Add the date and the hour in which the run started."""
     start = F.col("start_time")
-    return runs.withColumns({"run_date": start.cast("date"), "run_hour": start_of_hour(start)})
+    return runs.withColumns({"run_date": F.to_date(start), "run_hour": start_of_hour(start)})
 
 
 def build_query_tag(nodes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -47,8 +47,8 @@ def warehouse_efficiency(runs: DataFrame) -> DataFrame:
         F.count("*").alias("run_count"),
         (F.count_if("has_spill") / F.count("*")).alias("spill_share"),
         (F.count_if("had_queue_wait") / F.count("*")).alias("queue_wait_share"),
-        SECONDS.sum(F.col("queued_overload_seconds")).alias("queued_seconds"),
-        GIGABYTES.sum(F.col("gb_scanned")).alias("gb_scanned"),
+        SECONDS.sum("queued_overload_seconds").alias("queued_seconds"),
+        GIGABYTES.sum("gb_scanned").alias("gb_scanned"),
         scan_share.alias("partition_scan_share"),
     )
     tails = exact_percentile(runs, keys, "total_elapsed_seconds", 0.95, "p95_elapsed_seconds")
@@ -65,8 +65,8 @@ def hourly_warehouse_load(runs: DataFrame) -> DataFrame:
         F.count("slow_run_flag").alias("slow_count"),
         F.count_if("has_spill").alias("spill_count"),
         F.count_if("had_queue_wait").alias("queue_wait_count"),
-        SECONDS.sum(F.col("total_elapsed_seconds")).alias("elapsed_seconds"),
-        GIGABYTES.sum(F.col("gb_scanned")).alias("gb_scanned"),
+        SECONDS.sum("total_elapsed_seconds").alias("elapsed_seconds"),
+        GIGABYTES.sum("gb_scanned").alias("gb_scanned"),
     )
 
 

@@ -34,9 +34,10 @@ def run_data_tests(
     """Run the declared unique and not-null tests on the models and report each verdict."""
     inputs = Inputs(spark, source_dir)
     tested = [test.column_name for test in tests if test.table_name == "staged_runs"]
+    needs_percentile = any(test.column_name == "p95_elapsed_seconds" for test in tests)
     models = {
         "staged_runs": inputs.runs(tested),
-        "model_health": inputs.health(AS_OF),
+        "model_health": inputs.health(AS_OF) if needs_percentile else inputs.health_scores(AS_OF),
         "staged_franchise": workload.stage_franchise(inputs.source("franchise")),
         "staged_orders": workload.stage_order_header(inputs.source("order_header")),
     }

@@ -41,7 +41,8 @@ def model_health_lookup(
     spark: SparkSession, source_dir: str, model: str = "fct_stall_takings", as_of: datetime = AS_OF
 ) -> DataFrame:
     """The health figures of one named model."""
-    return reports.model_health_lookup(Inputs(spark, source_dir).health(as_of), model)
+    runs = Inputs(spark, source_dir).runs(marts.HEALTH_INPUTS)
+    return marts.model_health(reports.model_health_lookup(runs, model), as_of)
 
 
 def daily_health_history(spark: SparkSession, source_dir: str) -> DataFrame:

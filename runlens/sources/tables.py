@@ -170,7 +170,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.partitions()  # Refuses a folder that holds something else or has another layout.
         name = self.partitioning.name
-        laid_out = rows.select(self.schema.names).to(self.schema)
+        laid_out = rows.selectExpr(*self.schema.names).to(self.schema)
         laid_out = laid_out.withColumn(name, self.partitioning.value())
         if self.partitioning.has_many_partitions:
             # Keeps every task from writing a small file into every partition. Unlike

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import outages, warehouses
 from runlens.operators.relational import join_null_safe
-from runlens.operators.staging import stage_query_history
+from runlens.operators.staging import stage_log_rows, stage_query_history
 from runlens.schemas import DOUBLE, FLAG, LONG, STAGED_RUNS, TEXT, TIME, declare, pick
 from runlens.session import cut_lineage
 from runlens.sources.store import Store
@@ -81,14 +81,11 @@ class ModelStatusJob:
 
     def apply(self, batch: DataFrame) -> None:
         state = self.store.model_table("model_open_outcomes", _OPEN_OUTCOMES)
-        columns = [*outages.OUTCOME_COLUMNS, "dbt_resource_type"]
-        runs = stage_query_history(batch, columns, self.store.settings)
-        arrived = cut_lineage(outages.open_outcomes(outages.model_outcomes(runs)))
-        models = arrived.select("dbt_model_name").distinct()
-        known = join_null_safe(state.read(), models, ["dbt_model_name"], "left_semi")
+        arrived = cut_lineage(outages.model_outcomes(stage_log_rows(batch, self.store.settings)))
+        known = state.read(state.partitions_of(arrived))
         still_open = cut_lineage(outages.open_outcomes(known.unionByName(arrived)))
-        state.replace_rows(models, still_open)
-        self._statuses.replace_rows(models, outages.model_status(still_open, self.alert_after))
+        state.replace_partitions(still_open)
+        self._statuses.replace_partitions(outages.model_status(still_open, self.alert_after))
 
     def result(self) -> DataFrame:
         return self._statuses.read()
