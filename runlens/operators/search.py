@@ -102,10 +102,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.least(limit, F.lit(_MAX_LIMIT)).cast("int"),
     )
     names = F.try_variant_get("request", "$.columns", "array<string>")
-    unknown_names = F.array_except(names, F.lit(schemas.SEARCH_RESULTS.names))
-    columns = F.when(
-        _json_type("columns").isin("VOID", "ARRAY<VOID>"), F.lit(["incident_summary"])
-    ).when((_json_type("columns") == "ARRAY<STRING>") & (F.size(unknown_names) == 0), names)
+    unknown = F.array_except(names, F.lit(schemas.SEARCH_RESULTS.names))
+    names_none = (_json_type("columns") == "VOID") | (F.size(names) == 0)
+    columns = F.when(names_none, F.lit(["incident_summary"])).when(F.size(unknown) == 0, names)
     query = F.when(_json_type("query") == "STRING", F.variant_get("request", "$.query", "string"))
     return (
         requests.withColumn("request", F.try_parse_json("request_json"))

@@ -13,6 +13,7 @@ from runlens.operators.incidents import Advisor
 from runlens.operators.marts import HEALTH_KEYS
 from runlens.operators.relational import join_null_safe
 from runlens.plans.enrichment import last_incident_id
+from runlens.plans.search_index import StoredIndex
 from runlens.session import cut_lineage
 from runlens.sources.store import Store
 
@@ -23,9 +24,10 @@ def restated_runs(store: Store, resends: DataFrame) -> DataFrame:
 
 
 def apply_restatements(store: Store, resends: DataFrame, advisor: Advisor, as_of: datetime) -> None:
-    """Bring incidents, both marts and the staged table in line with restated log rows."""
+    """Bring every stored table and the search index in line with restated log rows."""
     batch = restated_runs(store, resends)
     changed = restate_incidents(store, batch, advisor, as_of)
+    StoredIndex(store).refresh(batch, changed)
     store.run_metrics.replace_rows(batch.select("query_id"), marts.run_metrics(batch, changed))
     restate_runs_and_health(store, batch, as_of)
 

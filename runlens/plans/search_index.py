@@ -22,8 +22,9 @@ _STATISTICS = declare(period=DATE, term=TEXT, documents=LONG, occurrences=LONG)
 class StoredIndex:
     """Documents, postings and statistics, all partitioned by the period of the incident.
 
-    Statistics are kept per period and added up when read. A change therefore recounts only the
-    periods it touches, and because it recounts instead of adding deltas, it can be repeated.
+    Statistics are kept per period and added up when read, so a change recounts only the periods it
+    touches. The documents are always written last: until then they tell a repeated call what an
+    interrupted one left to do.
     """
 
     def __init__(self, store: Store, text: str = "incident_summary") -> None:
@@ -49,47 +50,42 @@ class StoredIndex:
     def build(self, incidents: DataFrame) -> None:
         """Index `incidents` in place of whatever was indexed."""
         documents = cut_lineage(searchable(incidents, self._text))
-        self._documents.overwrite(documents)
         self._postings.overwrite(postings_of(documents))
-        self._statistics.overwrite(self._count())
+        self._statistics.overwrite(self._count(self._postings.read(), documents))
+        self._documents.overwrite(documents)
 
-    def add(self, incidents: DataFrame) -> None:
-        """Append what the index lacks of `incidents`, whose texts have not changed."""
-        documents = cut_lineage(searchable(incidents, self._text))
-        periods = self._documents.partitions_of(documents)
-        self._postings.append_missing(
-            postings_of(documents),
-            ["query_id", "term"],
-            among=self._postings.read(periods).join(documents, "query_id", "left_semi"),
-        )
-        self._documents.append_missing(documents, ["query_id"], self._documents.read(periods))
-        self._statistics.replace_partitions(self._count(periods))
+    def add(self, incidents: DataFrame, periods: Collection[str] | None = None) -> None:
+        """Append those of `incidents` that the index lacks. They lie in `periods`, if given."""
+        unseen = incidents.join(self._documents.read(periods), "query_id", "left_anti")
+        documents = cut_lineage(searchable(unseen, self._text))
+        touched = self._documents.partitions_of(documents)
+        if not touched:
+            return
+        left_over = self._postings.read(touched).join(documents, "query_id", "left_semi")
+        if left_over.isEmpty():
+            self._postings.append(postings_of(documents))
+        else:
+            self._postings.append_missing(postings_of(documents), ["query_id", "term"], left_over)
+        current = self._documents.read(touched).unionByName(documents.drop("terms"))
+        self._statistics.replace_partitions(self._count(self._postings.read(touched), current))
+        self._documents.append(documents)
 
-    def refresh(self, changed_ids: DataFrame, incidents: DataFrame) -> None:
-        """Drop every `query_id` of `changed_ids`, then index those that are still `incidents`."""
-        documents = cut_lineage(searchable(incidents, self._text))
-        changed_ids = changed_ids.select("query_id")
-        outdated = self._documents.read().join(changed_ids, "query_id", "left_semi")
-        periods = self._documents.partitions_of(
-            outdated.select("start_time").union(documents.select("start_time"))
-        )
-        self._postings.replace_rows(changed_ids, postings_of(documents), self._postings.read(periods))
+    def refresh(self, changed: DataFrame, incidents: DataFrame) -> None:
+        """Drop every `query_id` of `changed`, then index those that are still `incidents`."""
+        documents, ids = cut_lineage(searchable(incidents, self._text)), changed.select("query_id")
+        fresh = documents.drop("terms")
+        outdated = self._documents.read().join(ids, "query_id", "left_semi")
+        touched = self._documents.partitions_of(outdated.unionByName(fresh))
+        self._postings.replace_rows(ids, postings_of(documents), self._postings.read(touched))
 
-        # The documents change last: until then they tell a repeated call which periods to recount.
-        stored = self._documents.read(periods)
-        current = stored.join(changed_ids, "query_id", "left_anti").unionByName(
-            documents.select(_DOCUMENTS.names)
-        )
-        emptied = periods - self._documents.partitions_of(current)
-        self._statistics.replace_partitions(self._count(periods, current), emptied)
+        current = self._documents.read(touched).join(ids, "query_id", "left_anti").unionByName(fresh)
+        emptied = touched - self._documents.partitions_of(current)
+        statistics = self._count(self._postings.read(touched), current)
+        self._statistics.replace_partitions(statistics, emptied)
         self._documents.replace_partitions(current, emptied)
 
-    def _count(
-        self, periods: Collection[str] | None = None, documents: DataFrame | None = None
-    ) -> DataFrame:
-        """The statistics of some periods, or of all; of the stored documents by default."""
-        documents = self._documents.read(periods) if documents is None else documents
-        per_term = self._postings.read(periods).select("run_date", "term", "term_frequency")
+    def _count(self, postings: DataFrame, documents: DataFrame) -> DataFrame:
+        per_term = postings.select("run_date", "term", "term_frequency")
         per_document = documents.selectExpr("date(start_time)", "NULL", "document_length")
         return (
             per_term.union(per_document)

@@ -98,12 +98,10 @@ class IncidentSearchJob:
 
     def apply(self, batch: DataFrame) -> None:
         table, as_of = self.store.incidents, self.as_of or datetime.now(UTC)
-        candidates = cut_lineage(_candidates(self.store, batch))
-        periods = table.partitions_of(candidates)
+        periods = table.partitions_of(batch)
+        candidates = _candidates(self.store, batch)
         append_new_incidents(self.store, candidates, self.advisor, as_of, among=table.read(periods))
-        # All of the batch's incidents, not just the new ones: a repeated batch may find its
-        # incidents stored but not yet indexed.
-        StoredIndex(self.store).add(table.read(periods).join(candidates, "query_id", "left_semi"))
+        StoredIndex(self.store).add(table.read(periods), periods)
 
     def result(self) -> DataFrame:
         return self.store.incidents.read()

@@ -27,9 +27,10 @@ def read_log_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream under the log's declared schema."""
-    return spark.readStream.schema(schemas.LOG).load(
-        folder, format="parquet", **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    )
+    reader = spark.readStream.schema(schemas.LOG)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def follow(
