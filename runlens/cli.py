@@ -152,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, sources, store, time, output)
     cycle = command("refresh", _refresh, sources, store, time)
     cycle.add_argument("--overlap-hours", type=float, default=24, help="reread behind the mark")
-    cycle.add_argument("--problems-only", action="store_true", help="stage failed or slow runs only")
+    cycle.add_argument("--problems-only", action="store_true", help="stage only failed or slow")
     command("restate", _restate, sources, store, time)
     stream = command("stream", _stream, sources, store)
     stream.add_argument("job", choices=[*_ADVISED_JOBS, *_PLAIN_JOBS])

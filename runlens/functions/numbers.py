@@ -1,7 +1,8 @@
 """Sums and means that do not depend on the order in which rows are added.
 
 Durations are whole milliseconds and scanned gigabytes whole hundredths, though both are stored as
-doubles. Adding them as integers keeps ties, thresholds and rankings the same on every run.
+doubles. Adding the whole numbers keeps ties, thresholds and rankings the same on every run. Such a
+sum is exact up to 2 ** 53 units, which is 285,000 years of milliseconds, and cannot overflow.
 """
 
 from dataclasses import dataclass
@@ -33,7 +34,7 @@ class FixedPoint:
         return F.expr(f"try_divide({units}, ({count}) * {self.scale})")
 
     def _total_units(self, value: str) -> str:
-        return f"sum(bigint(rint(({value}) * {self.scale})))"
+        return f"sum(rint(({value}) * {self.scale}))"
 
 
 SECONDS = FixedPoint(1000)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runlens.operators.causes import classify_incidents
 from runlens.operators.incidents import Advisor, suggest_fixes
 
-_HASHED_FEATURES = 2**15
+_FEATURES = 2**15
 # Small, because it is added for every hashed feature and most of those never occur.
 _SMOOTHING = 0.001
 
@@ -27,8 +27,10 @@ def fit(training: DataFrame) -> PipelineModel | None:
     if training.isEmpty():
         return None
     stages = [
-        StringIndexer(inputCol="reviewed_category", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
+        StringIndexer(
+            inputCol="reviewed_category", outputCol="label", stringOrderType="alphabetAsc"
+        ),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
     ]
     return Pipeline(stages=stages).fit(_with_clues(training))
@@ -69,7 +71,7 @@ def learned_advisor(model: PipelineModel | None, playbook: DataFrame) -> Advisor
 def evaluate(predictions: DataFrame) -> dict[str, float | None]:
     """The share of the labelled rows that were predicted right."""
     is_right = (F.col("predicted_category") == F.col("reviewed_category")).cast("int")
-    figures = predictions.agg(F.count(is_right).alias("labelled"), F.avg(is_right).alias("accuracy"))
+    figures = predictions.agg(F.count(is_right), F.avg(is_right)).toDF("labelled", "accuracy")
     return figures.first().asDict()
 
 

@@ -56,7 +56,7 @@ def with_last_outcome(outcomes: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """Learn from rows of `with_last_outcome`. Store the returned table before predicting with it."""
+    """Learn from rows of `with_last_outcome`. Store the returned table before using it."""
     return _PREDICTOR.fit(training, "int(is_failure)")
 
 

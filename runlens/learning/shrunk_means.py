@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runlens.functions.numbers import FixedPoint
 from runlens.operators.relational import join_null_safe
 
-_TARGET = FixedPoint(100_000)
+_TARGET = FixedPoint(10_000)
 
 
 @dataclass(frozen=True)
@@ -17,16 +17,16 @@ class ShrunkMeans:
     """Nested means: every entry of `levels` splits the groups of the level before it.
 
     A group's estimate counts its parent's estimate as `prior_weight` extra rows. So a busy model is
-    described by its own history, a rare one mostly by its kind, and an unseen one by its kind alone.
-    Fitting is one aggregation of integers, which makes it exactly repeatable, and the fitted model
-    is a table that may grow with the number of groups.
+    described by its own history, a rare one mostly by its kind, and an unseen one by its kind only.
+    Fitting is one aggregation of whole numbers, which makes it exactly repeatable, and the fitted
+    model is a table that may grow with the number of groups.
     """
 
     levels: tuple[tuple[str, ...], ...]
     prior_weight: float
 
     def fit(self, rows: DataFrame, target: str) -> DataFrame:
-        """The model: the count and the total of the SQL expression `target` in each finest group."""
+        """The model: the count and total of the SQL expression `target` in each finest group."""
         *_, finest = self._keys()
         return rows.groupBy(*finest).agg(
             F.expr(f"count({target}) AS rows_seen"), _TARGET.total_units(target).alias("total_seen")

@@ -37,7 +37,9 @@ def audit_query_tags(history: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def audit_missed_late_runs(runs: DataFrame, poll_every: timedelta = timedelta(hours=1)) -> DataFrame:
+def audit_missed_late_runs(
+    runs: DataFrame, poll_every: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """The runs that polling with a strict high-water mark would never load.
 
     A run is first visible to the poll at or after its `logged_at`, and is lost if an earlier poll

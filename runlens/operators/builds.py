@@ -70,16 +70,17 @@ def invocation_critical_path(
         model_runs(runs)
         .dropna(subset=["dbt_invocation_id", "dbt_model_name"])
         .groupBy("dbt_invocation_id", F.col("dbt_model_name").alias("model"))
-        .agg(F.min("start_time").alias("start"), millis.alias("weight"))
+        .agg(F.min("start_time").alias("start"), millis.cast("long").alias("weight"))
     )
     # Readers are joined first: a model reads few others, but may be read by very many.
     parents = models.toDF("dbt_invocation_id", "parent", "parent_start", "parent_weight")
+    refs = model_refs.selectExpr("model_name AS model", "parent_name AS parent").distinct()
     links = cut_lineage(
-        models.join(model_refs.selectExpr("model_name AS model", "parent_name AS parent").distinct(), "model")
+        models.join(refs, "model")
         .join(parents, ["dbt_invocation_id", "parent"])
         .where("parent_start < start")
     )
-    large = (
+    large = cut_lineage(
         links.groupBy("dbt_invocation_id").count().where(F.col("count") > max_links_per_task)
     )
     chains = union_all(

@@ -30,9 +30,8 @@ def error_families(signatures: DataFrame, min_words: int = 4) -> DataFrame:
 
     A family is named after its least signature. Signatures under `min_words` words stay alone.
     """
-    nodes = cut_lineage(
-        signatures.select("signature", "failure_count", F.monotonically_increasing_id().alias("node"))
-    )
+    node = F.monotonically_increasing_id().alias("node")
+    nodes = cut_lineage(signatures.select(node, "signature", "failure_count"))
     members = cut_lineage(
         nodes.join(connected_components(_one_word_apart(nodes, min_words)), "node", "left").select(
             "signature", "failure_count", F.coalesce("component", "node").alias("component")

@@ -107,7 +107,7 @@ def _evidence() -> dict[str, Column]:
     narrower = F.when(
         F.col("dbt_materialization") == "incremental",
         "Tighten its incremental filter and cluster the input by that column.",
-    ).otherwise("Filter on the clustering column, and build it incrementally if its input only grows.")
+    ).otherwise("Filter on the clustering column, and make it incremental if its input only grows.")
     duration = F.concat(fixed_places(F.col("total_elapsed_seconds"), 0), F.lit(" s"))
     volume = F.concat(fixed_places(F.col("gb_scanned"), 2), F.lit(" GB"))
     return {

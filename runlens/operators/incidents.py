@@ -94,6 +94,11 @@ def suggest_fixes(classified: DataFrame, playbook: DataFrame) -> DataFrame:
     )
 
 
+def rules_advisor(incidents: DataFrame) -> DataFrame:
+    """The advisor for a deployment without a playbook: categories by the rules, and no fixes."""
+    return classify_incidents(incidents).withColumn("fix_suggestion", F.lit(None).cast("string"))
+
+
 def playbook_advisor(playbook: DataFrame) -> Advisor:
     """The advisor that needs no outside service: ordered rules, then the playbook's advice."""
     return lambda incidents: suggest_fixes(classify_incidents(incidents), playbook)

@@ -25,7 +25,8 @@ def passes_filters() -> Column:
         "since_time": "start_time >= wanted.since_time",
         "until_time": "start_time < wanted.until_time",
     }
-    return F.expr(" AND ".join(f"(wanted.{name} IS NULL OR {test})" for name, test in tests.items()))
+    passes = (f"(wanted.{name} IS NULL OR {test})" for name, test in tests.items())
+    return F.expr(" AND ".join(passes))
 
 
 def find_incidents(incidents: DataFrame, requests: DataFrame) -> DataFrame:

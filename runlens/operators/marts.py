@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runlens import schemas
 from runlens.functions.numbers import GIGABYTES, SECONDS
 from runlens.functions.times import instant_sql
+from runlens.operators.incidents import is_incident
 from runlens.operators.percentiles import exact_percentile
 from runlens.operators.relational import join_null_safe
 from runlens.operators.staging import model_runs
@@ -41,9 +42,14 @@ _TRAILING_DAYS = (7, 30)
 
 
 def run_metrics(staged: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Every run with the category of its incident, or null if it is none."""
+    """Every run with the category of its incident, or null if it is none.
+
+    Most runs are healthy and can have no incident, so only the others are shuffled for the join.
+    """
+    runs, troubled = staged.selectExpr(*schemas.METRIC_RUNS.names), is_incident().eqNullSafe(True)
     categories = incidents.select("query_id", "failure_category")
-    return staged.select(schemas.METRIC_RUNS.names).join(categories, "query_id", "left")
+    categorised = runs.where(troubled).join(categories, "query_id", "left")
+    return categorised.unionByName(runs.where(~troubled), allowMissingColumns=True)
 
 
 def model_health(runs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:

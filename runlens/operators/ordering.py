@@ -111,8 +111,10 @@ def _scan(
 ) -> DataFrame:
     """Combine an aggregate over the earlier rows of a slice with that over all earlier slices."""
     sliced = _sorted_slices(rows, order)
-    slices = _per_slice(sliced, *[aggregate(column).alias(name) for name, column in columns.items()])
-    earlier = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    aggregates = [aggregate(column).alias(name) for name, column in columns.items()]
+    slices = _per_slice(sliced, *aggregates)
+    in_slice = Window.partitionBy("_slice").orderBy("_row")
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     results = {}
     for name, column in columns.items():
         totals = accumulate((part[name] for part in slices), _skipping_nulls(combine_totals))

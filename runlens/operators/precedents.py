@@ -35,15 +35,14 @@ def similar_reviewed_failures(
         .join(_latest_notes(reviews), "query_id", "left")
     )
     solution = F.when(F.isnotnull("fix_note"), F.struct("query_id", "fix_note"))
-    sets = cut_lineage(
-        failures.groupBy("words")
-        .agg(F.min(solution).alias("solution"), F.min("query_id").alias("set_id"))
-    )
+    set_id = F.min("query_id").alias("set_id")
+    sets = cut_lineage(failures.groupBy("words").agg(set_id, F.min(solution).alias("solution")))
     solved = sets.where("solution IS NOT NULL")
+    matches = solved.selectExpr("set_id AS match_id", "words AS match_words", "solution")
     near = (
         _best_matches(_heads(sets), min_similarity, tolerance)
         .join(sets.select("set_id", "words"), "set_id")
-        .join(solved.selectExpr("set_id AS match_id", "words AS match_words", "solution"), "match_id")
+        .join(matches, "match_id")
     )
     shared = F.size(F.array_intersect("words", "match_words"))
     similarity = shared / F.size(F.array_union("words", "match_words"))
@@ -67,7 +66,10 @@ def _latest_notes(reviews: DataFrame) -> DataFrame:
 def _heads(sets: DataFrame) -> DataFrame:
     """Every `head` of every set. Words that no solved set has count only towards its `size`."""
     members = sets.selectExpr(
-        "set_id", "size(words) AS size", "solution IS NOT NULL AS is_solved", "explode(words) AS word"
+        "set_id",
+        "size(words) AS size",
+        "solution IS NOT NULL AS is_solved",
+        "explode(words) AS word",
     )
     popularity = members.where("is_solved").groupBy("word").count()
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "word")), asc=False)["word"]

@@ -89,7 +89,7 @@ def run_data_tests(models: Mapping[str, DataFrame], tests: Iterable[DataTest]) -
     by_column = defaultdict(list)
     for test in tests:
         if test.test_name not in _FAILURE_COUNTS:
-            raise ValueError(f"Unknown test {test.test_name!r}; choose from {list(_FAILURE_COUNTS)}")
+            raise ValueError(f"Unknown test {test.test_name!r}; use {list(_FAILURE_COUNTS)}")
         by_column[test.table_name, test.column_name].append(test.test_name)
 
     verdicts = []

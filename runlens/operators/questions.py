@@ -41,25 +41,29 @@ def route_questions(questions: DataFrame, fields: DataFrame) -> DataFrame:
         .when(wants_roll_up & ~about_incidents, "unclear")
         .otherwise("incidents")
     )
-    direction = F.when(question.rlike(_ASKS_FOR_LOWEST), 1).when(question.rlike(_ASKS_FOR_HIGHEST), -1)
+    lowest, highest = question.rlike(_ASKS_FOR_LOWEST), question.rlike(_ASKS_FOR_HIGHEST)
     top = F.regexp_extract(question, r"(?i)\btop\s+(\d+)", 1).try_cast("int")
     return asked.join(_roll_ups(asked, fields), "request_id", "left").withColumns(
         {
             "route": route,
             "filter_value": F.regexp_extract(question, _FILTER_CLAUSE, 2),
-            "direction": direction,
+            "direction": F.when(lowest, 1).when(highest, -1),
             "row_limit": F.coalesce(top, F.lit(DEFAULT_LIMIT)),
         }
     )
 
 
 def answer_questions(
-    questions: DataFrame, fields: DataFrame, health: DataFrame, runs: DataFrame, incidents: DataFrame
+    questions: DataFrame,
+    fields: DataFrame,
+    health: DataFrame,
+    runs: DataFrame,
+    incidents: DataFrame,
 ) -> DataFrame:
     """One row per fact that answers a question, or one row of nulls for a question without any.
 
     `source` names the mart or the incidents, `subject` the group or incident. A metric comes as
-    `measure_name` and `value`; an incident has its relevance as `value` and its summary as `detail`.
+    `measure_name` and `value`; an incident has its score as `value` and its summary as `detail`.
     """
     routed = cut_lineage(route_questions(questions, fields))
     facts = cut_lineage(
@@ -95,9 +99,8 @@ def _mentions(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
     phrases = (
         asked.withColumn("words", F.split(_singular(_phrase(before_filter)), " "))
         .withColumn("first", F.expr("explode(sequence(1, size(words)))"))
-        .withColumn(
-            "last", F.expr(f"explode(sequence(first, least(first + {_LONGEST_PHRASE - 1}, size(words))))")
-        )
+        .withColumn("last", F.expr(f"explode(sequence(first, first + {_LONGEST_PHRASE - 1}))"))
+        .where("last <= size(words)")
         .withColumn("phrase", F.expr("array_join(slice(words, first, last - first + 1), ' ')"))
     )
     # "usual read volume" names one field, although "read volume" within it names another.

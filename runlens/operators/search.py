@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens import schemas
+from runlens.functions.tags import json_objects
 from runlens.functions.text import terms
 from runlens.operators.lookup import ATTRIBUTES, passes_filters, request_filters
 from runlens.operators.ordering import top_per_group
@@ -105,9 +106,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     unknown = F.array_except(names, F.lit(schemas.SEARCH_RESULTS.names))
     names_none = (_json_type("columns") == "VOID") | (F.size(names) == 0)
     columns = F.when(names_none, F.lit(["incident_summary"])).when(F.size(unknown) == 0, names)
+    is_object = F.size(json_objects(F.col("request_json"))) == 1
+    request = F.when(is_object, F.try_parse_json("request_json"))
     query = F.when(_json_type("query") == "STRING", F.variant_get("request", "$.query", "string"))
     return (
-        requests.withColumn("request", F.try_parse_json("request_json"))
+        requests.withColumn("request", computed_once(request))
         .withColumns({"query": query, "hit_limit": hit_limit, "columns": F.array_distinct(columns)})
         .withColumn("is_searchable", F.expr("query IS NOT NULL AND hit_limit IS NOT NULL"))
         .drop("request")

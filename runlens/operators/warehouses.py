@@ -83,9 +83,9 @@ def queued_run_contention(history: DataFrame, settings: Settings = DEFAULTS) ->
         .transform(staging.queue_wait_flag, settings)
         .withColumn("is_run", F.coalesce(staging.is_run(settings), F.lit(False)))
         .withColumn("is_waiting", F.expr("is_run AND had_queue_wait"))
-        .withColumn("span", F.expr("if(end_time > start_time AND warehouse_name IS NOT NULL, 1, 0)"))
+        .withColumn("span", F.expr("if(end_time > start_time AND isnotnull(warehouse_name), 1, 0)"))
     )
-    shown = ["query_id", "dbt_model_name", "warehouse_name", "start_time", "queued_overload_seconds"]
+    shown = ["dbt_model_name", "warehouse_name", "start_time", "queued_overload_seconds"]
     statements = cut_lineage(
         staging.once_per_statement(flagged, [*shown, "end_time", "is_run", "is_waiting", "span"])
     )
@@ -119,6 +119,7 @@ def queued_run_contention(history: DataFrame, settings: Settings = DEFAULTS) ->
         statements.where("is_waiting")
         .join(occupancy, ["warehouse_name", "start_time"], "left")
         .selectExpr(
+            "query_id",
             *shown,
             "coalesce(active - span, 0) AS active_statements",
             "coalesce(active_foreign, 0) AS active_foreign",
@@ -135,6 +136,7 @@ def cost_spike_runs(
         .where("is_success AND bytes_scanned > 0 AND dbt_model_name IS NOT NULL")
         .select(*_SCAN)
     )
+    has_history = F.size("earlier") >= min_history_runs
     median = "(double(earlier[(size(earlier) - 1) div 2]) + earlier[size(earlier) div 2]) / 2"
     return (
         with_preceding_values(
@@ -145,7 +147,7 @@ def cost_spike_runs(
             reach=history_runs,
             name="earlier",
         )
-        .withColumn("earlier", F.when(F.size("earlier") >= min_history_runs, F.sort_array("earlier")))
+        .withColumn("earlier", F.when(has_history, F.sort_array("earlier")))
         .withColumn("baseline_bytes", F.expr(median))
         .where(F.col("bytes_scanned") > factor * F.col("baseline_bytes"))
         .withColumn("spike_ratio", F.expr("bytes_scanned / baseline_bytes"))

@@ -35,7 +35,9 @@ def build_all_models(store: Store, sources: Sources, as_of: datetime) -> DataFra
     for name, rows in built_models(store, sources).items():
         oldest, newest = _TIME_SPANS[name]
         figures = rows.selectExpr(
-            "count(*) AS row_count", f"min({oldest}) AS oldest_time", f"max({newest}) AS newest_time"
+            "count(*) AS row_count",
+            f"min({oldest}) AS oldest_time",
+            f"max({newest}) AS newest_time",
         )
         reports.append(labelled(figures, table_name=name))
     return union_all(*reports)
@@ -57,13 +59,18 @@ def built_models(store: Store, sources: Sources) -> dict[str, DataFrame]:
 
 def rebuild_marts(store: Store, as_of: datetime) -> None:
     """Overwrite both marts from the stored runs and incidents."""
-    store.run_metrics.overwrite(marts.run_metrics(store.staged_runs.read(), store.incidents.read()))
-    rebuild_model_health(store, as_of)
+    rebuild_run_metrics(store, store.staged_runs.read())
+    rebuild_model_health(store, store.run_metrics.read(), as_of)
 
 
-def rebuild_model_health(store: Store, as_of: datetime) -> None:
-    """Overwrite the health mart from the stored run-level mart."""
-    store.model_health.overwrite(marts.model_health(store.run_metrics.read(), as_of, store.settings))
+def rebuild_run_metrics(store: Store, runs: DataFrame) -> None:
+    """Overwrite the run-level mart, with the categories of the incident table if there is one."""
+    store.run_metrics.overwrite(marts.run_metrics(runs, store.incidents.read()))
+
+
+def rebuild_model_health(store: Store, runs: DataFrame, as_of: datetime) -> None:
+    """Overwrite the health mart."""
+    store.model_health.overwrite(marts.model_health(runs, as_of, store.settings))
 
 
 def incremental_refresh(

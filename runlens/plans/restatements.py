@@ -54,7 +54,9 @@ def restate_runs_and_health(store: Store, batch: DataFrame, as_of: datetime) ->
     return affected
 
 
-def restate_incidents(store: Store, batch: DataFrame, advisor: Advisor, as_of: datetime) -> DataFrame:
+def restate_incidents(
+    store: Store, batch: DataFrame, advisor: Advisor, as_of: datetime
+) -> DataFrame:
     """Enrich the batch's incidents anew, withdraw those that are none any more, return the former.
 
     A run that stays an incident keeps its id.

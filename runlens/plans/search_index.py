@@ -78,7 +78,8 @@ class StoredIndex:
         touched = self._documents.partitions_of(outdated.unionByName(fresh))
         self._postings.replace_rows(ids, postings_of(documents), self._postings.read(touched))
 
-        current = self._documents.read(touched).join(ids, "query_id", "left_anti").unionByName(fresh)
+        kept = self._documents.read(touched).join(ids, "query_id", "left_anti")
+        current = kept.unionByName(fresh)
         emptied = touched - self._documents.partitions_of(current)
         statistics = self._count(self._postings.read(touched), current)
         self._statistics.replace_partitions(statistics, emptied)

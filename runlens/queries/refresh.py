@@ -67,7 +67,7 @@ def refresh_changed_model_health(
     inputs = Inputs(spark, source_dir)
     store = inputs.new_store()
     store.staged_runs.overwrite(inputs.staged_runs())
-    store.model_health.overwrite(marts.model_health(store.staged_runs.read(), as_of))
+    refresh.rebuild_model_health(store, store.staged_runs.read(), as_of)
     batch = restatements.restated_runs(store, inputs.source("query_resends"))
     affected = restatements.restate_runs_and_health(store, batch, as_of)
     marked = affected.withColumn("was_refreshed", F.lit(True))

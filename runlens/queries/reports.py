@@ -51,7 +51,9 @@ def daily_health_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.daily_health_history(runs)
 
 
-def failures_last_7_days(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def failures_last_7_days(
+    spark: SparkSession, source_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The last week's failures per model, test or other node."""
     runs = Inputs(spark, source_dir).runs(["dbt_model_name", "execution_status", "start_time"])
     return reports.failures_last_7_days(runs, as_of)

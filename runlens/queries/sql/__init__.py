@@ -32,4 +32,5 @@ def _file(name: str) -> str:
 def _in_dependency_order(name: str) -> list[str]:
     header = re.search(r"^-- uses: (.+)$", _file(name), re.MULTILINE)
     used = header[1].split(", ") if header else []
-    return list(dict.fromkeys([part for use in used for part in _in_dependency_order(use)] + [name]))
+    before = [part for use in used for part in _in_dependency_order(use)]
+    return list(dict.fromkeys([*before, name]))

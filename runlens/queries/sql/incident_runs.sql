@@ -20,7 +20,8 @@ SELECT *,
                      'invalid identifier|unknown column|unresolved column|type mismatch')
                  THEN 'schema_drift'
             WHEN regexp_matches(head, 'does not exist|not found') THEN 'missing_object'
-            WHEN regexp_matches(head, 'duplicate|constraint|null result') THEN 'data_quality_failure'
+            WHEN regexp_matches(head, 'duplicate|constraint|null result')
+                 THEN 'data_quality_failure'
             WHEN regexp_matches(head, 'connection|network|socket') THEN 'network_error'
             WHEN regexp_matches(head, 'division by zero|syntax error|ambiguous') THEN 'logic_error'
             WHEN has_spill OR contains(head, 'out of memory') THEN 'warehouse_too_small'
@@ -33,6 +34,7 @@ SELECT *,
                 coalesce(left(error_message, 400), 'no message'), notes, printed_gb)
             WHEN millis > 300000 THEN format(
                 'Model {} ({}) was {}: {} s on {} ({}). {}Scanned {} GB.',
-                model, stored_as, slow_run_flag, printed_seconds, warehouse, size, notes, printed_gb)
+                model, stored_as, slow_run_flag, printed_seconds, warehouse, size, notes,
+                printed_gb)
             ELSE format('Model {} ran unusually.', model) END AS incident_description
 FROM troubled

@@ -11,7 +11,8 @@ WITH RECURSIVE models AS (
     SELECT m.dbt_invocation_id, m.model, m.started, c.weight + m.weight
     FROM chains c JOIN model_refs ON parent_name = c.model
     JOIN models m
-      ON m.dbt_invocation_id = c.dbt_invocation_id AND m.model = model_name AND m.started > c.started
+      ON m.dbt_invocation_id = c.dbt_invocation_id AND m.model = model_name
+     AND m.started > c.started
 )
 SELECT dbt_invocation_id, count(DISTINCT model) AS model_count,
        max(weight) / 1000 AS critical_path_seconds,

@@ -2,8 +2,8 @@
 -- The staged columns, then the time of delivery and the exact integers behind two of the doubles.
 SELECT * EXCLUDE (total_elapsed_time, compilation_time, execution_time, queued_overload_time, tag),
        total_elapsed_time AS millis,
-       (sign(bytes_scanned) * ((abs(bytes_scanned)::HUGEINT * 100 + (1 << 29)) // (1 << 30)))::BIGINT
-           AS centi_gb,
+       (sign(bytes_scanned) * ((abs(bytes_scanned)::HUGEINT * 100 + (1 << 29)) // (1 << 30)))
+           ::BIGINT AS centi_gb,
        millis / 1000 AS total_elapsed_seconds,
        compilation_time / 1000 AS compilation_seconds,
        execution_time / 1000 AS execution_seconds,

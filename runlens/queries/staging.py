@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
-from runlens.operators import causes, incidents, marts, relational, staging, workload
-from runlens.plans import loads, refresh, restatements
+from runlens.operators import incidents, marts, relational, staging, workload
+from runlens.plans import enrichment, loads, refresh, restatements
 from runlens.queries.inputs import AS_OF, LOAD_TIMES, Inputs
 from runlens.sources import event_log
 from runlens.sources.catalog import materialize_view
@@ -64,19 +64,18 @@ def upsert_staged_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the run-level mart: every run with the category of its incident."""
     inputs = Inputs(spark, source_dir)
-    troubled = inputs.runs([*causes.RULE_INPUTS, "slow_run_flag"]).where(incidents.is_incident())
-    table = inputs.new_store().run_metrics
-    runs = inputs.runs(schemas.METRIC_RUNS.names)
-    table.overwrite(marts.run_metrics(runs, causes.classify_incidents(troubled)))
-    return table.read()
+    store = inputs.new_store()
+    enrichment.append_new_incidents(store, inputs.candidates(), incidents.rules_advisor, AS_OF)
+    refresh.rebuild_run_metrics(store, inputs.runs(schemas.METRIC_RUNS.names))
+    return store.run_metrics.read()
 
 
 def model_health(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the health mart: figures and a score per model, materialization and warehouse."""
     inputs = Inputs(spark, source_dir)
-    table = inputs.new_store().model_health
-    table.overwrite(inputs.health(as_of))
-    return table.read()
+    store = inputs.new_store()
+    refresh.rebuild_model_health(store, inputs.runs(marts.HEALTH_INPUTS), as_of)
+    return store.model_health.read()
 
 
 def build_all_models(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:

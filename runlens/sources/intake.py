@@ -58,4 +58,5 @@ def _write_split(rows: DataFrame, is_accepted: Column, target: str) -> Intake:
     writer = checked.write.option("partitionOverwriteMode", "static").partitionBy("verdict")
     writer.mode("overwrite").parquet(target)
     stored = rows.sparkSession.read.schema(checked.schema).parquet(target)
-    return Intake(*(stored.where(F.col("verdict") == part).drop("verdict") for part in Intake._fields))
+    parts = (stored.where(F.col("verdict") == part).drop("verdict") for part in Intake._fields)
+    return Intake(*parts)

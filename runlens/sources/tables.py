@@ -99,7 +99,7 @@ class Table:
 
     def append(self, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> None:
         """Add rows and leave the stored files alone. `defaults` fill columns that `rows` lack."""
-        omitted = {name: value for name, value in (defaults or {}).items() if name not in rows.columns}
+        omitted = {name: defaults[name] for name in defaults or {} if name not in rows.columns}
         self._writer(rows.withColumns(omitted)).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], among: DataFrame) -> None:
@@ -124,7 +124,9 @@ class Table:
         else:
             self.replace_rows(changes.select(key), changes, among)
 
-    def replace_rows(self, keys: DataFrame, rows: DataFrame, among: DataFrame | None = None) -> None:
+    def replace_rows(
+        self, keys: DataFrame, rows: DataFrame, among: DataFrame | None = None
+    ) -> None:
         """Drop the stored rows that match a row of `keys`, null matching null, and add `rows`.
 
         Both frames are read more than once, so pass stored or checkpointed ones.

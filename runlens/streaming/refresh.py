@@ -62,7 +62,7 @@ class RefreshJob:
         append_new_incidents(store, runs, self.advisor, as_of, among=store.incidents.read(periods))
         metrics = marts.run_metrics(runs, store.incidents.read(periods))
         store.run_metrics.upsert(metrics, "query_id", store.run_metrics.read(periods))
-        rebuild_model_health(store, as_of)
+        rebuild_model_health(store, store.run_metrics.read(), as_of)
 
     def result(self) -> DataFrame:
         return self.store.model_health.read()

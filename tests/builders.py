@@ -24,7 +24,9 @@ def tag(model="orders", kind="model", invocation="build-1", **more) -> str:
     return json.dumps({"app": "dbt", **fields, **more})
 
 
-def run(query_id, model="orders", seconds=1.0, kind="model", invocation="build-1", **columns) -> dict:
+def run(
+    query_id, model="orders", seconds=1.0, kind="model", invocation="build-1", **columns
+) -> dict:
     """A log row of a healthy run, with any column overridden."""
     start = columns.get("start_time", ago(hours=1))
     return {

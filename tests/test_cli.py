@@ -20,8 +20,9 @@ def test_a_deployment_from_first_build_to_search(spark, sources, tmp_path, capsy
     assert "staged_orders" in capsys.readouterr().out
     assert main(["refresh", *sources, *store, *time]) == 0
     assert main(["restate", *sources, *store, *time]) == 0
-    assert main(["search", "model", "--limit", "2", *store, "--output", str(tmp_path / "hits")]) == 0
-    assert listed(spark.read.parquet(str(tmp_path / "hits")), "position") == [(1,), (2,)]
+    hits = str(tmp_path / "hits")
+    assert main(["search", "model", "--limit", "2", *store, "--output", hits]) == 0
+    assert listed(spark.read.parquet(hits), "position") == [(1,), (2,)]
     assert main(["ask", "Failures by warehouse", *store]) == 0
     assert "warehouse_name=" in capsys.readouterr().out
     assert main(["test", *sources, *store]) == 1

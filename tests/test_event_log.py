@@ -33,7 +33,7 @@ def start(execution, time=1000):
 
 
 def end(execution, time, error=None):
-    return {"Event": f"{SQL_EVENT}End", "executionId": execution, "time": time, "errorMessage": error}
+    return {**start(execution, time), "Event": f"{SQL_EVENT}End", "errorMessage": error}
 
 
 def job(number, stages, execution=None):
@@ -64,7 +64,8 @@ def test_tasks_count_once_for_the_first_job_of_their_stage(spark):
     ]
     # The line that stops in the middle is made up for the test.
     cut_off = ("one", 99, json.dumps(end(2, 5000))[:-5])
-    history = event_log.history_from_event_log(frame(spark, schemas.EVENT_LINES, [*lines * 2, cut_off]))
+    delivered = frame(spark, schemas.EVENT_LINES, [*lines, *lines, cut_off])
+    history = event_log.history_from_event_log(delivered)
     figures = ("execution_status", "error_message", "total_elapsed_time", "bytes_scanned")
     assert keyed(history, *figures) == {
         "one:0": ("SUCCESS", None, 500, 10),

@@ -29,7 +29,8 @@ def test_signatures_mask_quoted_names_and_numbers(spark):
 def test_families_follow_chains_of_single_word_differences(spark):
     chain = ["a b c d", "a b c x", "a y c x", "z y c x"]
     alone = ["b a c d", "a b c", "a b x", "a b c d e", "q q c d"]
-    signatures = frame(spark, "signature string, failure_count long", [(s, 2) for s in chain + alone])
+    rows = [(signature, 2) for signature in chain + alone]
+    signatures = frame(spark, "signature string, failure_count long", rows)
     figures = ("family", "family_signatures", "family_failures")
     expected = {s: ("a b c d", 4, 8) for s in chain} | {s: (s, 1, 2) for s in alone}
     assert keyed(errors.error_families(signatures), *figures, by="signature") == expected

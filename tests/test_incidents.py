@@ -32,7 +32,8 @@ def test_descriptions_of_each_kind_of_incident(spark):
         "bare": "Model unknown (unknown) failed on WH (unknown) after 1.0 s. "
         "Code none: no message. Scanned 0 GB.",
         "untimed": None,
-        "slow": "Model orders (unknown) was critical_slow: 1234.5 s on WH (Small). Scanned 0.00 GB.",
+        "slow": "Model orders (unknown) was critical_slow: 1234.5 s on WH (Small). "
+        "Scanned 0.00 GB.",
         "spilled": "Model orders ran unusually.",
     }
 

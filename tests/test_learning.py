@@ -70,14 +70,15 @@ def test_expected_durations_halve_the_error_of_a_constant(spark, source_dir, duc
     [(mean,)] = earlier.aggregate("avg(ln(1 + total_elapsed_seconds))").fetchall()
     rows = learning.predict_run_duration(spark, source_dir).collect()
     assert len(rows) == len(runs.filter("start_time >= '2024-03-01'"))
-    pairs = [(math.log1p(row.total_elapsed_seconds), math.log1p(row.expected_seconds)) for row in rows]
+    pairs = [(math.log1p(actual), math.log1p(expected)) for _, _, actual, expected, _ in rows]
     assert fmean(abs(x - guess) for x, guess in pairs) <= fmean(abs(x - mean) for x, _ in pairs) / 2
 
 
 def test_unseen_models_are_expected_to_be_like_their_kind(spark, store):
     rows = [run(i, "known", 100, start_time=BEFORE) for i in range(50)]
     rows += [run(f"c{i}", None, 0, query_type="COMMIT", start_time=BEFORE) for i in range(50)]
-    rows += [run("slow", "known", 400), run("unseen", "new", 250), run("odd", None, query_type=None)]
+    rows += [run("slow", "known", 400), run("unseen", "new", 250)]
+    rows += [run("odd", None, query_type=None)]
     result = training.train_durations(store, staged(spark, rows), CUTOFF)
     assert keyed(result.predictions, "expected_seconds", "is_unusually_slow") == {
         "slow": (pytest.approx(100, rel=0.01), True),
@@ -109,7 +110,8 @@ def test_a_run_knows_only_what_was_logged_before_it_started(spark):
 
 
 def assert_close_to_best(result, messages, notes, tolerance):
-    words = {key: set(re.findall(r"[^\W\d_]+", (text or "").lower())) for key, text in messages.items()}
+    letters = re.compile(r"[^\W\d_]+")
+    words = {key: set(letters.findall((text or "").lower())) for key, text in messages.items()}
     solved = {key: words[key] for key in notes if words.get(key)}
     matches = keyed(result, "match_query_id", "similarity", "fix_note")
     assert set(matches) == {key for key in words if words[key] and key not in notes}
@@ -127,13 +129,13 @@ def test_similar_failures_against_all_pairs(spark, tolerance):
     rng = random.Random(9)
     vocabulary = "the of in key größe row lock view role disk host plan step name".split()
     weights = range(len(vocabulary), 0, -1)
-    messages = {
-        str(i): "_1 ".join(rng.choices(vocabulary, weights, k=rng.randint(1, 9))) for i in range(400)
-    }
+    drawn = (rng.choices(vocabulary, weights, k=rng.randint(1, 9)) for _ in range(400))
+    messages = {str(i): "_1 ".join(words) for i, words in enumerate(drawn)}
     messages |= {"0": "404", "null": None, "unlike any": "quite different"}
     notes = {str(i): f"note {i}" for i in range(80)}
     reviews = [(2, key, NOW, None, note) for key, note in notes.items()]
-    reviews += [(1, "5", NOW, None, "older note"), (3, "5", NOW, None, None), (4, "99", NOW, None, None)]
+    reviews += [(1, "5", NOW, None, "older note"), (3, "5", NOW, None, None)]
+    reviews += [(4, "99", NOW, "timeout", None)]
     result = precedents.similar_reviewed_failures(
         staged(spark, [failure(key, text) for key, text in messages.items()]),
         frame(spark, schemas.INCIDENT_REVIEWS, reviews),

@@ -100,7 +100,7 @@ def test_the_last_seven_days_begin_at_midnight(spark):
 
 
 def test_an_earlier_month_never_stands_in_for_the_previous_one(spark):
-    rows = [run(month, seconds=10 * month, start_time=datetime(2024, month, 9)) for month in (1, 2, 4)]
+    rows = [run(i, seconds=10 * i, start_time=datetime(2024, i, 9)) for i in (1, 2, 4)]
     report = reports.month_over_month_slowdown(staged(spark, rows))
     expected = {date(2024, 1, 1): None, date(2024, 2, 1): 100.0, date(2024, 4, 1): None}
     assert keyed(report, "pct_change", by="run_month") == expected

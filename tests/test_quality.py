@@ -75,7 +75,8 @@ def test_a_wrong_schema_is_refused_before_anything_is_written(spark, tmp_path):
 
 def test_exports_load_exactly_and_bad_lines_keep_their_text(spark, tmp_path):
     start = "2024-03-10T02:30:00.000123"
-    sound = {"query_id": "007", "start_time": start, "query_text": "a\n🧩", "query_tag": "", "more": 1}
+    sound = {"query_id": "007", "start_time": start, "query_text": "a\n🧩", "query_tag": ""}
+    sound["unknown_key"] = 1
     # The broken lines are made up for the test.
     broken = [
         '{"query_id":',

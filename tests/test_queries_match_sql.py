@@ -28,9 +28,10 @@ ORDERED = {
     "recent_query_history",
     "slowest_models",
 }
+STATED = sorted(all_queries().keys() & {*statement_names(), *SHARED_STATEMENTS})
 
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() & {*statement_names(), *SHARED_STATEMENTS}))
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, source_dir, duck, name):
     expected = duck.sql(statement(SHARED_STATEMENTS.get(name, name)))
     assert len(expected) > 0

@@ -39,7 +39,9 @@ def enriched(runs, advisor):
 
 def test_a_roll_up_takes_synonyms(runs):
     health = marts.health_scores(runs, NOW)
-    result = metrics.roll_up(health, metrics.HEALTH, [" Compute "], ["runs", "pass rate"], "total_runs > 1")
+    result = metrics.roll_up(
+        health, metrics.HEALTH, [" Compute "], ["runs", "pass rate"], where="total_runs > 1"
+    )
     assert listed(result) == [(None, 3, 0.0), ("WH", 3, 66.7)]
     with pytest.raises(ValueError, match="no dimension 'team'"):
         metrics.roll_up(health, metrics.HEALTH, ["team"], ["runs"])
@@ -59,9 +61,8 @@ def test_only_requests_whose_names_all_resolve_are_answered(spark, runs):
         (10, "measure as filter", "runs", [], ["breakages"], "breakages", "1"),
         (11, "undefined measure", "runs", [], ["not_computed"]),
     ]
-    answers = metrics.run_level_metrics(
-        runs, frame(spark, schemas.METRIC_REQUESTS, asked), frame(spark, schemas.SEMANTIC_FIELDS, FIELDS)
-    )
+    fields = frame(spark, schemas.SEMANTIC_FIELDS, FIELDS)
+    answers = metrics.run_level_metrics(runs, frame(spark, schemas.METRIC_REQUESTS, asked), fields)
     expected = [(1, None, 3), (1, "BIG", 0), (1, "WH", 1), (2, None, 1), (3, None, 4)]
     assert listed(answers, "request_id", "warehouse_name", "measure_value") == expected
     assert listed(answers.select("run_date").distinct()) == [(None,)]

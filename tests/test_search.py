@@ -65,15 +65,20 @@ def test_ranking_equals_brute_force(spark, many_partitions, monkeypatch, limit,
 
 def test_invalid_requests_fail_alone(spark):
     # The broken requests are made up for the test.
-    valid = [{"query": "x"}, {"query": "x", "limit": None, "columns": None}, {"query": "x", "columns": []}]
+    valid = [
+        {"query": "x"},
+        {"query": "x", "limit": None, "columns": None},
+        {"query": "x", "columns": []},
+    ]
     invalid = [
         None,
         '{"query": "x"',
+        '{"query": "x"} and more',
         '["x"]',
         {"query": 5},
         {"limit": 2},
         *[{"query": "x", "limit": limit} for limit in (0, -1, "3", 2.5, True, [1])],
-        *[{"query": "x", "columns": names} for names in ("query_id", ["Query_id"], [None], [1], {})],
+        *[{"query": "x", "columns": bad} for bad in ("query_id", ["Query_id"], [None], [1], {})],
     ]
     index = search.build_search_index(corpus(spark, {"a": "x"}))
     answers = listed(search.search_preview(index, requests(spark, *valid, *invalid)))
@@ -111,7 +116,8 @@ def test_previews_of_the_saved_searches_hold_their_hits(spark, source_dir, duck)
 
 
 def test_an_empty_index_has_no_hits(spark, store):
-    assert search.search_incidents(StoredIndex(store).read(), requests(spark, {"query": "x"})).isEmpty()
+    index = StoredIndex(store).read()
+    assert search.search_incidents(index, requests(spark, {"query": "x"})).isEmpty()
 
 
 def test_an_addition_that_stopped_after_its_postings_is_completed(spark, store, monkeypatch):
@@ -129,11 +135,13 @@ def test_an_addition_that_stopped_after_its_postings_is_completed(spark, store,
 
 
 def test_lookup_applies_every_filter_that_is_set(spark):
-    rows = [
-        {"query_id": "old", "dbt_model_name": "a", "warehouse_name": "WH", "start_time": ago(days=9)},
-        {"query_id": "edge", "dbt_model_name": "a", "start_time": ago(days=1)},
-        {"query_id": "new", "warehouse_name": "WH", "start_time": NOW},
+    columns = ("query_id", "dbt_model_name", "warehouse_name", "start_time")
+    values = [
+        ("old", "a", "WH", ago(days=9)),
+        ("edge", "a", None, ago(days=1)),
+        ("new", None, "WH", NOW),
     ]
+    rows = [dict(zip(columns, row, strict=True)) for row in values]
     expected_by_filters = [
         ({"old", "edge"}, {"dbt_model_name": "a"}),
         ({"old"}, {"dbt_model_name": "a", "warehouse_name": "WH"}),

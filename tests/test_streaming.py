@@ -2,6 +2,7 @@ import random
 from dataclasses import dataclass, field
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from runlens.operators import incidents, marts, outages, search, warehouses
 from runlens.plans.search_index import StoredIndex
@@ -133,7 +134,8 @@ def test_a_stream_that_dies_after_writing_resumes_without_doubling(spark, store,
 
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
     log(spark, ROWS).write.parquet(landing)
-    with pytest.raises(Exception, match="power cut"):
-        follow(read_log_stream(spark, landing), DiesAfterWriting(store), checkpoint).awaitTermination()
-    follow(read_log_stream(spark, landing), StagedRunsJob(store), checkpoint).awaitTermination()
+    stream = read_log_stream(spark, landing)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        follow(stream, DiesAfterWriting(store), checkpoint).awaitTermination()
+    follow(stream, StagedRunsJob(store), checkpoint).awaitTermination()
     assert listed(store.staged_runs.read()) == listed(staged(spark, ROWS))
