@@ -29,6 +29,11 @@ def write_tag(app: str, node_name: Column, resource_type: Column, invocation_id:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def may_hold(text: Column, value: str) -> Column:
+    """A cheap test that spares the parser most foreign tags: `value` is there, or an escape is."""
+    return F.contains(text, F.lit(value)) | F.contains(text, F.lit("\\"))
+
+
 def json_objects(text: Column) -> Column:
     """The JSON objects that make up `text`, as maps of text values; null if it is anything else.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import FixedPoint
-from runlens.operators.relational import join_null_safe
+from runlens.operators.relational import broadcast_if_few, join_null_safe
 
 _TARGET = FixedPoint(10_000)
 
@@ -41,8 +41,10 @@ class ShrunkMeans:
             F.col("rows_seen") + self.prior_weight
         )
         for keys in self._keys():
+            # The coarse levels have only a few keys, which a shuffle could not spread.
+            groups = broadcast_if_few(model.groupBy(*keys).agg(*totals))
             rows = (
-                join_null_safe(rows, model.groupBy(*keys).agg(*totals), keys, "left")
+                join_null_safe(rows, groups, keys, "left")
                 .withColumn(name, F.coalesce(shrunk, name))
                 .drop("rows_seen", "total_seen")
             )

@@ -1,13 +1,12 @@
-"""Audits of the monitor itself: what it does not see, loses or gets wrong."""
+"""Audits of the monitor itself: what it does not see, and what it loses."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.text import or_else
 from runlens.functions.times import epoch_micros, from_epoch_micros, next_tick, seconds_between
-from runlens.operators.causes import CATEGORIES
 from runlens.operators.ordering import maxima_before
 from runlens.operators.staging import is_run, once_per_statement, parse_query_tag
 from runlens.session import cut_lineage
@@ -77,24 +76,3 @@ def unlogged_node_runs(
         .join(failed_invocations, "invocation_id", "left")
         .select(*node_runs.columns, F.isnotnull("failed").alias("invocation_has_failure"))
     )
-
-
-def reviewed_categories(reviews: DataFrame) -> DataFrame:
-    """Each reviewed statement's latest label that is one of the categories, once cleaned."""
-    return (
-        reviews.withColumn("label", F.lower(F.trim("reviewed_category")))
-        .where(F.col("label").isin(*CATEGORIES))
-        .groupBy("query_id")
-        .agg(F.max_by("label", F.struct("reviewed_at", "review_id")).alias("reviewed_category"))
-    )
-
-
-def rule_review_agreement(classified: DataFrame, reviews: DataFrame) -> DataFrame:
-    """How the incidents that engineers gave each label are spread over `failure_category`."""
-    pairs = (
-        classified.join(reviewed_categories(reviews), "query_id")
-        .groupBy("reviewed_category", "failure_category")
-        .agg(F.count("*").alias("incident_count"))
-    )
-    same_label = F.sum("incident_count").over(Window.partitionBy("reviewed_category"))
-    return pairs.withColumn("share_of_reviewed", F.col("incident_count") / same_label)

@@ -16,6 +16,7 @@ from runlens.session import cut_lineage
 _NODE_INPUTS = ("dbt_invocation_id", "dbt_model_name", "start_time", "total_elapsed_seconds")
 SUMMARY_INPUTS = (*_NODE_INPUTS, "end_time", "gb_scanned", "is_failure", "failure_category")
 CRITICAL_PATH_INPUTS = (*_NODE_INPUTS, "dbt_resource_type")
+RETRY_INPUTS = (*CRITICAL_PATH_INPUTS, "query_type", "is_failure", "is_success")
 
 # An invocation with more dependencies than this is never walked inside one task.
 MAX_LINKS_PER_TASK = 200_000
@@ -41,6 +42,37 @@ def invocation_summary(runs: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(runs: DataFrame) -> DataFrame:
+    """Per node that has failed: in how many invocations, and how often a retry put it right.
+
+    A node recovered if the kind of statement that failed succeeded later in the same invocation. A
+    high `recovery_share` marks a flaky node, and a low one a node whose retries only cost time.
+    """
+    node = ("dbt_model_name", "dbt_resource_type")
+    attempts = (
+        runs.where("dbt_invocation_id IS NOT NULL")
+        .groupBy(*node, "dbt_invocation_id", "query_type")
+        .agg(
+            F.expr("max(start_time) FILTER (WHERE is_failure) AS last_failure_at"),
+            F.expr("max(start_time) FILTER (WHERE is_success) AS last_success_at"),
+            SECONDS.sum("if(is_failure, total_elapsed_seconds, NULL)").alias("failed_seconds"),
+        )
+        .where("last_failure_at IS NOT NULL")
+    )
+    failed_seconds = SECONDS.sum("failed_seconds").alias("failed_seconds")
+    return (
+        attempts.groupBy(*node, "dbt_invocation_id")
+        .agg(F.expr("every((last_success_at > last_failure_at) IS TRUE) AS healed"), failed_seconds)
+        .groupBy(*node)
+        .agg(
+            F.count("*").alias("failed_invocations"),
+            F.count_if("healed").alias("recovered_invocations"),
+            F.expr("avg(int(healed)) AS recovery_share"),
+            failed_seconds,
+        )
+    )
+
+
 def failure_downstream_impact(runs: DataFrame, model_refs: DataFrame) -> DataFrame:
     """For every model that is failing now, all models that read it, directly or through others."""
     failing = cut_lineage(failing_models(runs).toDF("origin"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.text import word_set
+from runlens.operators.reviews import latest_fix_notes
 from runlens.session import cut_lineage
 
 
@@ -32,7 +33,7 @@ def similar_reviewed_failures(
         runs.where("is_failure")
         .select("query_id", word_set("error_message").alias("words"))
         .where(F.size("words") > 0)
-        .join(_latest_notes(reviews), "query_id", "left")
+        .join(latest_fix_notes(reviews).drop("fixed_at"), "query_id", "left")
     )
     solution = F.when(F.isnotnull("fix_note"), F.struct("query_id", "fix_note"))
     set_id = F.min("query_id").alias("set_id")
@@ -58,11 +59,6 @@ def similar_reviewed_failures(
     )
 
 
-def _latest_notes(reviews: DataFrame) -> DataFrame:
-    latest = F.max_by("fix_note", F.struct("reviewed_at", "review_id"))
-    return reviews.where("fix_note IS NOT NULL").groupBy("query_id").agg(latest.alias("fix_note"))
-
-
 def _heads(sets: DataFrame) -> DataFrame:
     """Every `head` of every set. Words that no solved set has count only towards its `size`."""
     members = sets.selectExpr(

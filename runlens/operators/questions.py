@@ -69,9 +69,11 @@ def answer_questions(
     facts = cut_lineage(
         union_all(_metric_facts(health, HEALTH, routed), _metric_facts(runs, RUNS, routed))
     )
-    answers = _ranked_where_asked(facts, routed).unionByName(
-        _incident_facts(incidents, routed), allowMissingColumns=True
-    )
+    answers = _ranked_where_asked(facts, routed)
+    to_search = routed.where("route IN ('incidents', 'both')")
+    if not to_search.isEmpty():
+        hits = _incident_facts(incidents, to_search)
+        answers = answers.unionByName(hits, allowMissingColumns=True)
     return routed.join(answers, "request_id", "left").select(
         "request_id",
         "question",
@@ -173,6 +175,7 @@ def _metric_facts(rows: DataFrame, mart: Mart, routed: DataFrame) -> DataFrame:
             subject.alias("subject"),
             "measure_name",
             F.col("measure_value").alias("value"),
+            F.lit(None).cast("string").alias("detail"),
             "direction",
             "row_limit",
         )
@@ -193,10 +196,10 @@ def _ranked_where_asked(facts: DataFrame, routed: DataFrame) -> DataFrame:
 
 
 def _incident_facts(incidents: DataFrame, routed: DataFrame) -> DataFrame:
-    searches = routed.where("route != 'metrics'").selectExpr(
+    searches = routed.selectExpr(
         "request_id", "question AS query", "row_limit AS hit_limit"
     )
-    index = meaning.build_meaning_index(incidents.limit(0) if searches.isEmpty() else incidents)
+    index = meaning.build_meaning_index(incidents)
     return meaning.search_by_meaning(index, searches, ("incident_summary",)).selectExpr(
         "request_id",
         "'incidents' AS source",

@@ -22,6 +22,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """`rows`, marked for broadcast only if counting finds no more than `max_rows` of them."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Every row of every frame, with columns matched by name. Repeated rows stay."""
     return reduce(DataFrame.unionByName, frames)

@@ -14,7 +14,7 @@ from runlens.functions.tags import json_objects
 from runlens.functions.text import terms
 from runlens.operators.lookup import ATTRIBUTES, passes_filters, request_filters
 from runlens.operators.ordering import top_per_group
-from runlens.operators.relational import computed_once
+from runlens.operators.relational import broadcast_if_few, computed_once
 from runlens.session import cut_lineage
 
 K1 = 1.2
@@ -187,7 +187,7 @@ def search_incidents_filtered(
     scores = (
         score_documents(index, query_terms(searches))
         .join(index.documents.select("query_id", "start_time", *ATTRIBUTES), "query_id")
-        .join(requests.select("request_id", request_filters()), "request_id")
+        .join(broadcast_if_few(requests.select("request_id", request_filters())), "request_id")
         .where(passes_filters())
     )
     return describe_hits(index, best_hits(scores, searches), columns)

@@ -22,9 +22,15 @@ BYTES_PER_GB = 2**30
 def stage_query_history(
     history: DataFrame, columns: Iterable[str] | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One row per run with all staged columns, or with `query_id` and `columns` only."""
-    runs = stage_log_rows(history, settings)
-    return once_per_statement(runs, schemas.STAGED_RUNS.names if columns is None else columns)
+    """One row per run with all staged columns, or with `query_id` and `columns` only.
+
+    Copies are dropped where the rows are narrowest: before staging if the tag is kept anyway, and
+    otherwise after it.
+    """
+    if columns is not None:
+        return once_per_statement(stage_log_rows(history, settings), columns)
+    statements = once_per_statement(history, schemas.LOG.names)
+    return stage_log_rows(statements, settings).selectExpr(*schemas.STAGED_RUNS.names)
 
 
 def stage_restatements(resends: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,7 +47,8 @@ def stage_restatements(resends: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def stage_log_rows(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The log rows that are runs, with the staged columns added. Repeated rows stay."""
     return (
-        history.transform(parse_query_tag)
+        history.where(tags.may_hold(F.col("query_tag"), settings.app))
+        .transform(parse_query_tag)
         .transform(filter_tagged_runs, settings)
         .transform(durations_to_seconds)
         .transform(status_flags)

@@ -1,6 +1,7 @@
 """A stored search index that takes in new, rewritten and withdrawn incidents."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ class StoredIndex:
         self._text = text
         self._grain = store.grain
         self._documents = store.dated_table(f"{text}_index/documents", _DOCUMENTS)
-        self._postings = store.dated_table(f"{text}_index/postings", _POSTINGS, "run_date")
+        postings = store.dated_table(f"{text}_index/postings", _POSTINGS, "run_date")
+        self._postings = replace(postings, sorted_by=("term",))
         self._statistics = store.dated_table(f"{text}_index/statistics", _STATISTICS, "period")
 
     def read(self) -> SearchIndex:

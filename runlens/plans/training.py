@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.times import instant
 from runlens.learning import categories, durations, failures
-from runlens.operators.audits import reviewed_categories
+from runlens.operators.reviews import reviewed_categories
 from runlens.operators.staging import decided_runs, model_runs
 from runlens.session import cut_lineage
 from runlens.sources.files import list_names

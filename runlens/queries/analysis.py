@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import builds, errors, marts, outages, sketches, warehouses
+from runlens.operators import builds, errors, marts, outages, reviews, sketches, warehouses
 from runlens.queries.inputs import Inputs
 
 
@@ -18,6 +18,11 @@ def invocation_critical_path(spark: SparkSession, source_dir: str) -> DataFrame:
     return builds.invocation_critical_path(runs, inputs.source("model_refs"))
 
 
+def retry_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which nodes are flaky, and which keep failing when they are retried."""
+    return builds.retry_outcomes(Inputs(spark, source_dir).runs(builds.RETRY_INPUTS))
+
+
 def failure_downstream_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The models that each failing model leaves with stale input."""
     inputs = Inputs(spark, source_dir)
@@ -57,6 +62,13 @@ def error_families(spark: SparkSession, source_dir: str) -> DataFrame:
     return errors.error_families(error_signatures(spark, source_dir))
 
 
+def fixes_that_did_not_hold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors that came back in the same node after an engineer had noted a fix."""
+    inputs = Inputs(spark, source_dir)
+    runs = inputs.runs(errors.SIGNATURE_INPUTS)
+    return reviews.fixes_that_did_not_hold(runs, inputs.source("incident_reviews"))
+
+
 def approx_model_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median and tail durations per model, in bounded memory."""
     columns = [*marts.HEALTH_KEYS, "dbt_resource_type", "total_elapsed_seconds"]

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import audits, quality, workload
+from runlens.operators import audits, quality, reviews, workload
 from runlens.operators.quality import DECLARED_TESTS, DataTest, labelled
 from runlens.operators.relational import union_all
 from runlens.queries.incidents import classify_incidents
@@ -113,5 +113,5 @@ def unlogged_node_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rule_review_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rules' categories against the engineers' labels, to see where the rules go wrong."""
-    reviews = Inputs(spark, source_dir).source("incident_reviews")
-    return audits.rule_review_agreement(classify_incidents(spark, source_dir), reviews)
+    labels = Inputs(spark, source_dir).source("incident_reviews")
+    return reviews.rule_review_agreement(classify_incidents(spark, source_dir), labels)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import marts
 from runlens.operators.relational import join_null_safe
-from runlens.plans import loads, refresh, restatements
+from runlens.plans import enrichment, loads, refresh, restatements
 from runlens.queries.inputs import AS_OF, LOAD_TIMES, Inputs
 
 
@@ -73,3 +73,13 @@ def refresh_changed_model_health(
     marked = affected.withColumn("was_refreshed", F.lit(True))
     health = join_null_safe(store.model_health.read(), marked, marts.HEALTH_KEYS, "left")
     return health.fillna({"was_refreshed": False})
+
+
+def restate_incidents(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """After restatements, add, enrich anew or withdraw stored incidents, keeping their ids."""
+    inputs = Inputs(spark, source_dir)
+    store, advisor = inputs.new_store(), inputs.advisor()
+    enrichment.append_new_incidents(store, inputs.candidates(), advisor, as_of)
+    batch = restatements.restated_runs(store, inputs.source("query_resends"))
+    restatements.restate_incidents(store, batch, advisor, as_of)
+    return store.incidents.read()

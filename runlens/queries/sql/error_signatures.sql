@@ -1,7 +1,4 @@
--- uses: runs
-SELECT lower(error_message).regexp_replace('''[^'']*''', '?', 'g')
-           .regexp_replace('[0-9]+', '#', 'g').regexp_replace('[\t\n\v\f\r ]+', ' ', 'g').trim(' ')
-           AS signature,
-       count(*) AS failure_count, count(DISTINCT dbt_model_name) AS model_count,
+-- uses: signed_failures
+SELECT signature, count(*) AS failure_count, count(DISTINCT dbt_model_name) AS model_count,
        min(start_time) AS first_seen_at, max(start_time) AS last_seen_at
-FROM runs WHERE is_failure AND signature <> '' GROUP BY 1
+FROM signed_failures GROUP BY signature

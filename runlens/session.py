@@ -11,6 +11,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Splits the partition of a hot model or warehouse even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark remove a checkpoint once nothing uses it, so long streams do not fill the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column slows down building wide projections.

@@ -66,6 +66,8 @@ class Table:
     path: str
     schema: StructType
     partitioning: ByPeriod | ByHash
+    # Orders the rows of each file, so that a filter on these columns skips most of it.
+    sorted_by: tuple[str, ...] = ()
 
     def partitions(self) -> list[str]:
         """The stored partitions in ascending order."""
@@ -178,4 +180,4 @@ class Table:
             # Keeps every task from writing a small file into every partition. Unlike
             # `repartition`, it splits a partition that is too large for one task.
             laid_out = laid_out.hint("rebalance", name)
-        return laid_out.write.partitionBy(name)
+        return laid_out.sortWithinPartitions(name, *self.sorted_by).write.partitionBy(name)

@@ -1,5 +1,8 @@
 """Backfilling a streaming job from a stored log, in the order in which the rows arrived."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from runlens.functions.times import instant
 from runlens.sources.files import list_names
 from runlens.streaming.runner import StreamJob, follow, read_log_stream
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def replay_log(
     history: DataFrame, job: StreamJob, folder: str, batches_per_session: tuple[int, ...] = (2, 1)
@@ -18,22 +23,27 @@ def replay_log(
     """
     spark = history.sparkSession
     landing = f"{folder}/landing"
-    deliveries = iter(_deliveries(history, sum(batches_per_session)))
+    count = sum(batches_per_session)
+    shares = [number / count for number in range(count)]
+    rows, starts = history.agg(F.count("*"), F.percentile_approx("logged_at", shares, 100)).first()
+    deliveries = iter(_deliveries(history, (starts or [])[1:], count))
+    # Enough files for every core to have one, unless that would make them tiny.
+    rows_per_file = max(rows // (count * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
     for batches in batches_per_session:
         most_files = 1
         for _ in range(batches):
             landed = len(list_names(spark, landing))
-            next(deliveries).write.mode("append").parquet(landing)
+            writer = next(deliveries).write.option("maxRecordsPerFile", rows_per_file)
+            writer.mode("append").parquet(landing)
             most_files = max(most_files, len(list_names(spark, landing)) - landed)
         stream = read_log_stream(spark, landing, files_per_batch=most_files)
         follow(stream, job, checkpoint=f"{folder}/checkpoint").awaitTermination()
 
 
-def _deliveries(history: DataFrame, count: int) -> list[DataFrame]:
-    shares = [number / count for number in range(count)]
-    (starts,) = history.agg(F.percentile_approx("logged_at", shares, 100)).first()
+def _deliveries(history: DataFrame, cuts: Sequence[datetime], count: int) -> list[DataFrame]:
+    """`count` parts of the log, divided at `cuts`. An empty log has no cuts, and empty parts."""
     parts, rest = [], history
-    for cut in (starts or [])[1:]:
+    for cut in cuts:
         parts.append(rest.where(F.col("logged_at") < instant(cut)))
         rest = history.where(F.col("logged_at") >= instant(cut))
     return parts + [rest] * (count - len(parts))

@@ -4,11 +4,11 @@ from datetime import datetime
 import pytest
 
 from runlens import schemas
-from runlens.operators import audits, quality
+from runlens.operators import audits, quality, reviews
 from runlens.operators.quality import DataTest
 from runlens.operators.relational import filter_by_id
 from runlens.sources import intake
-from tests.builders import NOW, ago, frame, keyed, listed, log, run, tag
+from tests.builders import NOW, ago, failure, frame, keyed, listed, log, run, staged, tag
 
 
 def test_a_failing_test_does_not_stop_the_others(spark):
@@ -125,5 +125,19 @@ def test_the_latest_usable_label_counts(spark):
         (4, "a", ago(days=1), "unsure"),
         (5, "b", NOW, None),
     ]
-    labels = audits.reviewed_categories(frame(spark, schemas.INCIDENT_REVIEWS, rows))
+    labels = reviews.reviewed_categories(frame(spark, schemas.INCIDENT_REVIEWS, rows))
     assert listed(labels) == [("a", "cost_spike")]
+
+
+def test_a_fix_did_not_hold_if_the_same_node_fails_alike_after_it(spark):
+    rows = [
+        failure("fixed", "Key 1 is null", model=None, start_time=ago(days=9)),
+        failure("before the fix", "Key 2 is null", model=None, start_time=ago(days=6)),
+        failure("again", "KEY 33 is null", model=None),
+        failure("other error", "timeout", model=None),
+        failure("other node", "Key 4 is null"),
+    ]
+    notes = frame(spark, schemas.INCIDENT_REVIEWS, [(1, "fixed", ago(days=5), None, "Filtered")])
+    report = reviews.fixes_that_did_not_hold(staged(spark, rows), notes)
+    again = ago(hours=1)
+    assert listed(report) == [(None, "key # is null", ago(days=5), "Filtered", 1, again, again)]

@@ -104,7 +104,7 @@ def test_questions_are_routed_and_answered(spark, runs, enriched):
         "Failures by category where warehouse is WH?",
         "What went wrong with alpha?",
         "Which model has the most failures and what went wrong with the socket?",
-        "Failures by team",
+        "Timeout failures by team",
     ]
     answers = questions.answer_questions(
         frame(spark, "request_id long, question string", [*enumerate(asked), (9, None)]),
