@@ -14,6 +14,7 @@ from runlens.functions.times import GRAINS
 from runlens.operators import metrics, quality, questions, search
 from runlens.operators.incidents import Advisor, playbook_advisor
 from runlens.plans import refresh, restatements
+from runlens.plans.reporting import REPORTS
 from runlens.plans.search_index import StoredIndex
 from runlens.queries.registry import all_queries
 from runlens.session import start_session
@@ -84,6 +85,11 @@ def _test(spark: SparkSession, args: Namespace) -> int:
     return 0 if verdicts.where("NOT passed").isEmpty() else 1
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a standard report on the stored tables."""
+    _deliver(REPORTS[args.name](_store(spark, args), _as_of(args)), args)
+
+
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Search the stored index."""
     request = F.to_json(F.struct(F.lit(args.text).alias("query"), F.lit(args.limit).alias("limit")))
@@ -101,6 +107,7 @@ def _ask(spark: SparkSession, args: Namespace) -> None:
         health=store.model_health.read(),
         runs=store.run_metrics.read(),
         incidents=store.incidents.read(),
+        as_of=_as_of(args),
     )
     _deliver(answers.drop("request_id", "question").orderBy("source", "position", "subject"), args)
 
@@ -160,10 +167,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 hour'")
     stream.add_argument("--files-per-batch", type=int, help="split a backlog into smaller batches")
     command("test", _test, sources, store, output)
+    report = command("report", _report, store, time, output)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="%(choices)s")
     lookup = command("search", _search, store, output)
     lookup.add_argument("text")
     lookup.add_argument("--limit", type=int, default=search.DEFAULT_LIMIT)
-    command("ask", _ask, store, output).add_argument("question")
+    command("ask", _ask, store, time, output).add_argument("question")
     query = command("query", _query, time, output)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--sources", dest="source_dir", required=True, help="folder of the sources")

@@ -17,6 +17,10 @@ class FixedPoint:
 
     scale: int
 
+    def nearest(self, value: str) -> Column:
+        """The nearest multiple, halves away from zero. Unlike `round`, it builds no decimal."""
+        return F.expr(f"bigint(({value}) * {self.scale} + signum({value}) / 2) / {self.scale}")
+
     def total_units(self, value: str) -> Column:
         """The sum of the non-null values, as a whole number of the smallest unit."""
         return F.expr(self._total_units(value))

@@ -1,26 +1,34 @@
 """The JSON tag with which a build marks its statements in the log."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's JSON reader accepts more than JSON unless these are switched off.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Staged column -> the tag key that fills it.
+# The keys of a tag, in the order in which the build tool writes them -> the column that each fills.
 TAG_COLUMNS = {
-    "dbt_model_name": "node_name",
-    "dbt_node_id": "node_id",
-    "dbt_invocation_id": "invocation_id",
-    "dbt_resource_type": "node_resource_type",
-    "dbt_materialization": "materialized",
-    "dbt_target": "target_name",
-    "dbt_project_name": "project_name",
+    "app": "tag_app",
     "dbt_version": "dbt_version",
+    "project_name": "dbt_project_name",
+    "target_name": "dbt_target",
+    "node_id": "dbt_node_id",
+    "node_name": "dbt_model_name",
+    "node_resource_type": "dbt_resource_type",
+    "materialized": "dbt_materialization",
+    "invocation_id": "dbt_invocation_id",
+    "full_refresh": "is_full_refresh",
 }
 
 # The keys of a tag that this library writes, in order.
 WRITTEN_KEYS = ("app", "node_name", "node_resource_type", "invocation_id")
 
+# Java looks up listed characters in a table, which is faster than testing ranges.
+_PLAIN_STRING = f'"([{ascii_letters}{digits}_. -]+)"'
+_SPACE = r"[ \n]*"
+
 
 def write_tag(app: str, node_name: Column, resource_type: Column, invocation_id: Column) -> Column:
     """The tag of a node as compact, escaped JSON. Null values are written as JSON null."""
@@ -34,18 +42,26 @@ def may_hold(text: Column, value: str) -> Column:
     return F.contains(text, F.lit(value)) | F.contains(text, F.lit("\\"))
 
 
-def json_objects(text: Column) -> Column:
-    """The JSON objects that make up `text`, as maps of text values; null if it is anything else.
+def plain_values(tag: Column) -> Column:
+    """The values of a plain tag in the order of `TAG_COLUMNS`, with empty text for absent keys.
 
-    The brackets make the parser reject what follows an object, which it would otherwise ignore.
+    A plain tag has the usual keys in the usual order and nothing that needs an escape. Nearly every
+    tag is plain, and one match costs a fraction of parsing it. Any other text gives no values.
     """
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(bracketed, "array<map<string,string>>", STRICT_JSON)
-    return F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), parsed)
+    values = dict.fromkeys(TAG_COLUMNS, _PLAIN_STRING) | {"full_refresh": "(true|false)"}
+    app, *others = (f'{_SPACE}"{key}": ?{value}' for key, value in values.items())
+    members = app + "".join(f"(?:,{member})?" for member in others)
+    groups = ",".join(f"${number}" for number in range(1, len(values) + 1))
+    return F.split(F.regexp_replace(tag, rf"(?s)\A(?:\{{{members}{_SPACE}\}}\z|.*)", groups), ",")
 
 
-def only_object(objects: str) -> Column:
-    """The one object in a column of `json_objects`; null for several, or if it repeats a key."""
-    first = f"get({objects}, 0)"
-    has_distinct_keys = f"size(array_distinct(map_keys({first}))) = size({first})"
-    return F.expr(f"if(size({objects}) = 1 AND {has_distinct_keys}, {first}, NULL)")
+def is_json_object(text: Column) -> Column:
+    """Whether `text` is one well-formed JSON object that repeats no key.
+
+    Spark's parser ignores whatever follows a value. So the text is put in a list before its own
+    hash, which comes out as the second element only if the text is exactly one value.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_closed = text.endswith("}") | text.rlike(r"\}\s+\z")
+    return is_closed & F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(seal)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 GRAINS = ("day", "week", "month")
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 
 def naive_utc(moment: datetime) -> datetime:
@@ -19,6 +20,11 @@ def naive_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def start_of_day(moment: datetime) -> datetime:
+    """The midnight, in UTC, at which the day of `moment` began."""
+    return datetime.combine(naive_utc(moment).date(), datetime.min.time())
+
+
 def instant(moment: datetime) -> Column:
     """A `timestamp_ntz` literal, so that comparisons with it reach the Parquet scan."""
     return F.expr(instant_sql(moment))
@@ -53,17 +59,17 @@ def each_period(time: Column, grains: tuple[str, ...] = GRAINS) -> Column:
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """`later - earlier` in seconds, with fractions."""
-    return _exact_seconds(later - earlier).cast("double")
+    return _in_micros(later - earlier) / 1_000_000
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return (_exact_seconds(time - instant(_EPOCH)) * 1_000_000).cast("long")
+    return _in_micros(time - instant(_EPOCH))
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of `epoch_micros`."""
-    return instant(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+    return instant(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def next_tick(time: Column, every: timedelta) -> Column:
@@ -72,5 +78,5 @@ def next_tick(time: Column, every: timedelta) -> Column:
     return micros + F.pmod(-micros, F.lit(every // timedelta(microseconds=1)))
 
 
-def _exact_seconds(interval: Column) -> Column:
-    return interval.cast("decimal(18,6)")
+def _in_micros(interval: Column) -> Column:
+    return F.call_function("div", interval, F.expr(_MICROSECOND))

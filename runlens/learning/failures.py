@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.times import next_tick
+from runlens.functions.times import epoch_micros, next_tick
 from runlens.learning.shrunk_means import ShrunkMeans
 from runlens.operators.relational import join_null_safe
 
@@ -38,9 +38,9 @@ def with_last_outcome(outcomes: DataFrame) -> DataFrame:
     starts = next_tick(F.col("start_time"), _TICK)
     # A row that claims to be logged before its own start must not reveal its own outcome.
     known = next_tick(F.greatest("logged_at", "start_time"), _TICK)
-    moments = F.stack(
-        F.lit(2), known, F.struct("start_time", "query_id", "is_failure"), starts, F.lit(None)
-    )
+    # One number orders outcomes by start, with the failure in its last bit.
+    outcome = epoch_micros(F.col("start_time")) * 2 + F.col("is_failure").cast("long")
+    moments = F.stack(F.lit(2), known, outcome, starts, F.lit(None))
     earlier = (
         Window.partitionBy("dbt_model_name")
         .orderBy("tick")
@@ -50,7 +50,7 @@ def with_last_outcome(outcomes: DataFrame) -> DataFrame:
         outcomes.select("dbt_model_name", moments.alias("tick", "outcome"))
         .groupBy(*tick)
         .agg(F.max("outcome").alias("outcome"))
-        .select(*tick, F.max("outcome").over(earlier)["is_failure"].alias("last_failed"))
+        .select(*tick, (F.max("outcome").over(earlier) % 2 != 0).alias("last_failed"))
     )
     return join_null_safe(outcomes.withColumn("tick", starts), knowledge, tick).drop("tick")
 

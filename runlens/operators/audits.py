@@ -17,8 +17,8 @@ def audit_query_tags(history: DataFrame, settings: Settings = DEFAULTS) -> DataF
     """Statements and their time per day, warehouse and verdict: `run`, or why it is none."""
     verdict = (
         F.when(is_run(settings), "run")
-        .when(F.col("tag.app") == settings.app, "other_type")
-        .when(F.col("tag").isNotNull(), "other_app")
+        .when(F.col("tag_app") == settings.app, "other_type")
+        .when(F.col("is_tag_readable"), "other_app")
         .when(or_else("query_tag", "") == "", "untagged")
         .otherwise("unreadable")
     )

@@ -115,34 +115,40 @@ def invocation_critical_path(
     large = cut_lineage(
         links.groupBy("dbt_invocation_id").count().where(F.col("count") > max_links_per_task)
     )
-    chains = union_all(
-        models.selectExpr("dbt_invocation_id", "model", "weight AS chain"),
+    linked = union_all(
         _chains_in_one_pass(links.join(large, "dbt_invocation_id", "left_anti")),
         *_chains_by_joins(links.join(large, "dbt_invocation_id", "left_semi")),
     )
+    alone = models.selectExpr("dbt_invocation_id", "model", "weight AS chain", "true AS is_alone")
     longest = F.min(F.struct((-F.col("chain")).alias("shortfall"), "model"))
-    return chains.groupBy("dbt_invocation_id").agg(
-        F.count_distinct("model").alias("model_count"),
-        (F.max("chain") / SECONDS.scale).alias("critical_path_seconds"),
-        longest["model"].alias("last_model"),
+    return (
+        alone.unionByName(linked, allowMissingColumns=True)
+        .groupBy("dbt_invocation_id")
+        .agg(
+            F.count("is_alone").alias("model_count"),
+            (F.max("chain") / SECONDS.scale).alias("critical_path_seconds"),
+            longest["model"].alias("last_model"),
+        )
     )
 
 
 def _chains_in_one_pass(links: DataFrame) -> DataFrame:
-    """For each link, the longest chain that ends with it. In start order, parents come first."""
+    """The chains that are the longest so far as they end. In start order, parents come first."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, longest = None, {}
+        current, longest, record = None, {}, 0
         for batch in batches:
             chains = []
-            rows = zip(*batch.to_pydict().values(), strict=True)
+            rows = zip(*(column.to_pandas().tolist() for column in batch.columns), strict=True)
             for invocation, model, weight, parent, parent_weight in rows:
                 if invocation != current:
-                    current, longest = invocation, {}
+                    current, longest, record = invocation, {}, 0
                 chain = longest.get(parent, parent_weight) + weight
                 longest[model] = max(chain, longest.get(model, 0))
-                chains.append(chain)
-            yield batch.select([0, 1]).append_column("chain", pa.array(chains, pa.int64()))
+                record = max(chain, record)
+                chains.append(chain if chain == record else None)
+            ends = batch.select([0, 1]).append_column("chain", pa.array(chains, pa.int64()))
+            yield ends.drop_null()
 
     return (
         links.repartition("dbt_invocation_id")

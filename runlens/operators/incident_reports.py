@@ -14,6 +14,7 @@ from runlens.operators.staging import model_runs
 
 FIX_PREVIEW_LENGTH = 200
 
+_NODE = ("dbt_model_name", "dbt_resource_type")
 _DIAGNOSIS = ("failure_category", "error_message", "fix_suggestion")
 
 
@@ -86,21 +87,29 @@ def unreliable_spilling_models(
     )
 
 
-def unresolved_failures(
-    runs: DataFrame, incidents: DataFrame, as_of: datetime, days: int = 7
-) -> DataFrame:
-    """Recent failures after which the same node has not succeeded on any warehouse."""
-    node = ("dbt_model_name", "dbt_resource_type")
+def with_resolution(incidents: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add `is_resolved`: whether the same node has succeeded since, on any warehouse."""
     last_successes = (
-        started_recently(runs, as_of, days)
-        .where("execution_status = 'SUCCESS'")
-        .groupBy(*node)
+        runs.where("execution_status = 'SUCCESS'")
+        .groupBy(*_NODE)
         .agg(F.max("start_time").alias("last_success_at"))
     )
     return (
-        join_null_safe(recent_failures(incidents, as_of, days), last_successes, node, "left")
-        .where("last_success_at IS NULL OR last_success_at <= start_time")
-        .select("query_id", *node, "start_time", *_DIAGNOSIS)
+        join_null_safe(incidents, last_successes, _NODE, "left")
+        .withColumn("is_resolved", F.expr("(last_success_at > start_time) IS TRUE"))
+        .drop("last_success_at")
+    )
+
+
+def unresolved_failures(
+    runs: DataFrame, incidents: DataFrame, as_of: datetime, days: int = 7
+) -> DataFrame:
+    """Recent failures that are not resolved, with their fixes."""
+    failures = recent_failures(incidents, as_of, days)
+    return (
+        with_resolution(failures, started_recently(runs, as_of, days))
+        .where("NOT is_resolved")
+        .select("query_id", *_NODE, "start_time", *_DIAGNOSIS)
     )
 
 

@@ -1,8 +1,12 @@
 """Exact lookup of incidents by model, category, warehouse, size, status and time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.operators.relational import broadcast_if_few
+
 # The incident columns that a request can fix, the most selective first.
 ATTRIBUTES = (
     "dbt_model_name",
@@ -29,15 +33,15 @@ def passes_filters() -> Column:
     return F.expr(" AND ".join(passes))
 
 
-def find_incidents(incidents: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every incident that passes a request's filters, for each request that sets any.
+def matching(rows: DataFrame, requests: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Each row with the `request_id` and `carried` columns of every request that it passes.
 
-    Optional filters would make a nested-loop join. Instead a request joins on its most selective
-    attribute or, if it only limits time, on the dates that its range shares with the incidents.
-    `incidents` is read twice, first for that range of dates.
+    Requests without a filter match nothing. Optional filters would make a nested-loop join, so a
+    request joins on its most selective attribute or, if it only limits time, on the dates that its
+    range shares with the rows. `rows` is read twice, first for that range of dates.
     """
     day = F.col("start_time").cast("date")
-    first_day, last_day = incidents.agg(F.min(day), F.max(day)).first()
+    first_day, last_day = rows.agg(F.min(day), F.max(day)).first()
     since = F.greatest(F.col("since_time").cast("date"), F.lit(first_day))
     until = F.least(F.col("until_time").cast("date"), F.lit(last_day))
     days = F.when(since <= until, F.sequence(since, until)).cast("array<string>")
@@ -46,23 +50,27 @@ def find_incidents(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     anchor = F.coalesce(*attribute_keys)
     keyed_requests = requests.dropna(how="all", subset=FILTERS).select(
         "request_id",
+        *carried,
         request_filters(),
         F.explode(F.when(anchor.isNull(), days).otherwise(F.array(anchor))).alias("key"),
     )
-    keyed_incidents = incidents.withColumn(
-        "key", F.explode(F.array(*attribute_keys, day.cast("string")))
-    )
     return (
-        keyed_incidents.join(keyed_requests, "key")
+        rows.withColumn("key", F.explode(F.array(*attribute_keys, day.cast("string"))))
+        .join(broadcast_if_few(keyed_requests), "key")
         .where(passes_filters())
-        .select(
-            "request_id",
-            "query_id",
-            "dbt_model_name",
-            "start_time",
-            "execution_status",
-            "failure_category",
-            "error_message",
-            "fix_suggestion",
-        )
+        .drop("key", "wanted")
+    )
+
+
+def find_incidents(incidents: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every incident that passes a request's filters, for each request that sets any."""
+    return matching(incidents, requests).select(
+        "request_id",
+        "query_id",
+        "dbt_model_name",
+        "start_time",
+        "execution_status",
+        "failure_category",
+        "error_message",
+        "fix_suggestion",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import GIGABYTES, SECONDS
+from runlens.operators.relational import broadcast_if_few
 from runlens.session import cut_lineage
 
 FIELD_KINDS = ("dimension", "measure")
@@ -98,6 +99,9 @@ MARTS = (HEALTH, RUNS)
 # The run columns that the fields of `RUNS` are made from.
 RUNS_INPUTS = (*RUNS.dimensions, "total_elapsed_seconds", "gb_scanned", "is_failure")
 
+# What a resolved request holds besides its id.
+ROLL_UP_COLUMNS = ("dimensions", "measures", "filter_field", "filter_value")
+
 
 def roll_up(
     rows: DataFrame,
@@ -186,25 +190,28 @@ def resolve_requests(requests: DataFrame, fields: DataFrame, mart: Mart) -> Data
             F.every(field.isNotNull()).alias("is_resolved"),
         )
         .where("is_resolved AND size(measures) > 0")
-        .drop("is_resolved")
+        .select("request_id", *ROLL_UP_COLUMNS)
     )
 
 
-def answer_requests(rows: DataFrame, mart: Mart, resolved: DataFrame) -> DataFrame:
+def answer_requests(
+    rows: DataFrame, mart: Mart, resolved: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """One row per resolved request, group and measure. Dimensions not asked for are null.
 
     All requests share one pass over the mart: each distinct combination of grouped and filtered
     dimensions becomes a grouping set, and requests pick their cells from those by an equi-join.
+    With `within`, a request covers only the rows that agree with it in those columns.
     """
     dimensions = list(mart.dimensions)
     requests = cut_lineage(resolved.withColumn("grouping_set", _grouping_id(dimensions)))
     # At most 2 ** len(dimensions) rows, however many requests there are.
-    wanted = [value for (value,) in requests.select("grouping_set").distinct().collect()]
-    grouping_sets = [_grouped_dimensions(dimensions, value) for value in sorted(wanted)]
+    wanted = sorted(bits for (bits,) in requests.select("grouping_set").distinct().collect())
+    grouping_sets = [[*within, *_grouped_dimensions(dimensions, bits)] for bits in wanted or [0]]
 
     filter_keys = [_filter_key(F.lit(name), F.col(name).cast("string")) for name in dimensions]
     cells = (
-        rows.groupingSets(grouping_sets or [dimensions], *dimensions)
+        rows.groupingSets(grouping_sets, *within, *dimensions)
         .agg(F.grouping_id().alias("grouping_set"), *map(mart.aggregate, mart.measures))
         .withColumn("filter_key", F.explode(F.array(F.lit(""), *filter_keys)))
     )
@@ -217,8 +224,9 @@ def answer_requests(rows: DataFrame, mart: Mart, resolved: DataFrame) -> DataFra
     values = [
         F.when(F.col("measure_name") == name, F.col(name).cast("double")) for name in mart.measures
     ]
+    keyed_requests = broadcast_if_few(requests.withColumn("filter_key", wanted_key))
     return (
-        cells.join(requests.withColumn("filter_key", wanted_key), ["grouping_set", "filter_key"])
+        cells.join(keyed_requests, [*within, "grouping_set", "filter_key"])
         .withColumn("measure_name", F.explode("measures"))
         .select("request_id", *shown, "measure_name", F.coalesce(*values).alias("measure_value"))
     )

@@ -82,6 +82,18 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return numbered.where(position <= limit).withColumn("position", position.cast("int"))
 
 
+def top_per_request(rows: DataFrame, order: Order, requests: DataFrame, limit: str) -> DataFrame:
+    """The first rows of each `request_id`, as many as the column `limit` of its request says."""
+    limits = requests.select("request_id", limit)
+    (greatest,) = limits.agg(F.max(limit)).first()
+    return (
+        top_per_group(rows, ["request_id"], order, greatest or 1)
+        .join(limits, "request_id")
+        .where(F.col("position") <= F.col(limit))
+        .drop(limit)
+    )
+
+
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort, and fix each row's slice and place in it. The checkpoint keeps both stable."""
     places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}

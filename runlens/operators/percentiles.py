@@ -1,18 +1,20 @@
-"""An exact percentile per group whose memory does not grow with the group."""
+"""An exact percentile per group that never holds the values of a large group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators.relational import join_null_safe
 
-# Bands are about 1.6% wide, so durations from a millisecond to a year need some 1,100 of them.
-_BANDS_PER_E_FOLD = 64
-
-# Whether a row's occurrences include the value just below, or just above, the zero-based `rank`.
-_HOLDS_LOWER = "floor(rank) BETWEEN reached - occurrences AND reached - 1"
-_HOLDS_UPPER = "ceil(rank) BETWEEN reached - occurrences AND reached - 1"
+# An estimate is off by at most one part in this many of its group's values.
+_RANK_ACCURACY = 10_000
+# A bracket reaches this share of the group to either side, which is ten times that error.
+_MARGIN = 0.001
+# From this size on the margin is at least ten values, so it holds both that are interpolated.
+_LARGE_GROUP = 10_000
+# Bounds the broadcast. A group that is not among so many largest has a tiny share of the rows.
+_MAX_BRACKETS = 20_000
 
 
 def exact_percentile(
@@ -20,34 +22,24 @@ def exact_percentile(
 ) -> DataFrame:
     """The linearly interpolated percentile of `column` for each group that has a value.
 
-    Spark's `percentile` merges all distinct values of a group in one task. Here a first pass counts
-    values in narrow logarithmic bands to find the one or two bands that hold the wanted ranks, and
-    a second pass orders the distinct values of those bands only.
+    Spark's `percentile` merges all distinct values of a group in one task. So a first pass brackets
+    the answer of each large group with a sketch, and the second moves every value outside the
+    bracket to its edge. That changes no rank inside it, and leaves few distinct values.
     """
-    band = F.expr(f"floor(signum(value) * log1p(abs(value)) * {_BANDS_PER_E_FOLD})")
-    counts = (
-        rows.selectExpr(*keys, f"`{column}` AS value")
-        .groupBy(*keys, "value")
-        .agg(F.expr("count(value) AS occurrences"))
-        .where("occurrences > 0")
-        .withColumn("band", band)
-    )
-
-    group, occurrences = Window.partitionBy(*keys), F.sum("occurrences")
-    wanted_bands = (
-        counts.groupBy(*keys, "band")
-        .agg(occurrences.alias("occurrences"))
-        .withColumn("reached", occurrences.over(group.orderBy("band")))
-        .withColumn("rank", (occurrences.over(group) - 1) * fraction)
-        .where(f"{_HOLDS_LOWER} OR {_HOLDS_UPPER}")
-        .withColumn("skipped", F.expr("min(reached - occurrences)").over(group))
-        .drop("occurrences", "reached")
+    values = rows.selectExpr(*keys, f"`{column}` AS value")
+    edges = [max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0)]
+    bracket = F.percentile_approx("value", edges, _RANK_ACCURACY)
+    brackets = (
+        values.groupBy(*keys)
+        .agg(bracket[0].alias("low"), bracket[1].alias("high"), F.count("value").alias("size"))
+        .where(F.col("size") >= _LARGE_GROUP)
+        .orderBy(F.desc("size"))
+        .limit(_MAX_BRACKETS)
     )
-
-    lower, upper = (f"max(value) FILTER (WHERE {holds})" for holds in (_HOLDS_LOWER, _HOLDS_UPPER))
+    clamped = F.expr("CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END")
     return (
-        join_null_safe(counts, wanted_bands, [*keys, "band"])
-        .withColumn("reached", F.col("skipped") + occurrences.over(group.orderBy("value")))
+        join_null_safe(values, F.broadcast(brackets), keys, "left")
         .groupBy(*keys)
-        .agg(F.expr(f"{lower} + ({upper} - {lower}) * max(rank - floor(rank)) AS `{name}`"))
+        .agg(F.percentile(clamped, fraction).alias(name))
+        .dropna(subset=[name])
     )

@@ -1,56 +1,37 @@
 """Answering a table of plain-language questions from the metrics, the incidents or both.
 
-Routing is a join, not a language model: the phrases of each question are matched with the names and
-synonyms of the declared fields. A question that names a measure goes to the mart that explains most
-of its words. One that asks for causes or fixes, or names no measure, goes to the incident search.
+Where a question needs both, the metrics come first, and the incidents are those of the models that
+they list. `routing` says how a question is read.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.text import or_else, terms
-from runlens.operators import meaning, metrics
+from runlens import schemas
+from runlens.functions.text import or_else
+from runlens.operators import lookup, meaning, metrics
+from runlens.operators.incident_reports import newest_first, with_resolution
 from runlens.operators.metrics import HEALTH, RUNS, Mart
-from runlens.operators.ordering import top_per_group
-from runlens.operators.relational import union_all
-from runlens.operators.search import DEFAULT_LIMIT
+from runlens.operators.ordering import top_per_request
+from runlens.operators.relational import no_rows, union_all, with_missing_columns
+from runlens.operators.routing import route_questions
+from runlens.schemas import DOUBLE, INT, LONG, TEXT
 from runlens.session import cut_lineage
 
-_ASKS_ABOUT_INCIDENTS = r"(?i)\b(wrong|why|incidents?|fix(es|ed)?|suggest\w*|caused|everything)\b"
-_ASKS_FOR_HIGHEST = r"(?i)\b(most|highest|top|largest|longest|slowest|best)\b"
-_ASKS_FOR_LOWEST = r"(?i)\b(least|lowest|fewest|smallest|shortest|fastest)\b"
-_FILTER_CLAUSE = r"(?is)\swhere\s+(.+?)\s+is\s+(.+?)[\s?]*$"
-_GROUPING_CLAUSE = r"(?i)\s(by|per)\s"
-
-_LONGEST_PHRASE = 5
-
+# The run columns that questions can ask about.
+RUNS_INPUTS = (*metrics.RUNS_INPUTS, "dbt_resource_type", "start_time")
 
-def route_questions(questions: DataFrame, fields: DataFrame) -> DataFrame:
-    """Each question's `route` (`metrics`, `incidents` or `both`) and the roll-up it asks for.
-
-    "where <dimension> is <value>" at the end filters. A superlative sets `direction` and keeps the
-    first `row_limit` groups: as many as "top 3" says, or five. `mart` is null without a roll-up.
-    A question that groups or filters by something unknown is `unclear`, and is not guessed at.
-    """
-    question = F.col("question")
-    asked = questions.where(question.isNotNull()).select("request_id", "question")
-    about_incidents = question.rlike(_ASKS_ABOUT_INCIDENTS)
-    wants_roll_up = question.rlike(_GROUPING_CLAUSE) | question.rlike(_FILTER_CLAUSE)
-    route = (
-        F.when(F.isnotnull("mart"), F.when(about_incidents, "both").otherwise("metrics"))
-        .when(wants_roll_up & ~about_incidents, "unclear")
-        .otherwise("incidents")
-    )
-    lowest, highest = question.rlike(_ASKS_FOR_LOWEST), question.rlike(_ASKS_FOR_HIGHEST)
-    top = F.regexp_extract(question, r"(?i)\btop\s+(\d+)", 1).try_cast("int")
-    return asked.join(_roll_ups(asked, fields), "request_id", "left").withColumns(
-        {
-            "route": route,
-            "filter_value": F.regexp_extract(question, _FILTER_CLAUSE, 2),
-            "direction": F.when(lowest, 1).when(highest, -1),
-            "row_limit": F.coalesce(top, F.lit(DEFAULT_LIMIT)),
-        }
-    )
+_FACTS = schemas.declare(
+    request_id=LONG, source=TEXT, subject=TEXT, listed_model=TEXT, measure_name=TEXT, value=DOUBLE
+)
+_HITS = schemas.declare(request_id=LONG, position=INT, query_id=TEXT, incident_summary=TEXT)
+_FILTERED_COLUMNS = schemas.pick(schemas.INCIDENTS, *lookup.ATTRIBUTES, "start_time")
+_HAS_SCOPE = (
+    "coalesce(dbt_model_name, warehouse_name, failure_category) IS NOT NULL"
+    " OR since_time IS NOT NULL"
+)
 
 
 def answer_questions(
@@ -59,21 +40,25 @@ def answer_questions(
     health: DataFrame,
     runs: DataFrame,
     incidents: DataFrame,
+    as_of: datetime,
 ) -> DataFrame:
     """One row per fact that answers a question, or one row of nulls for a question without any.
 
     `source` names the mart or the incidents, `subject` the group or incident. A metric comes as
-    `measure_name` and `value`; an incident has its score as `value` and its summary as `detail`.
+    `measure_name` and `value`, and an incident with its summary as `detail`.
     """
-    routed = cut_lineage(route_questions(questions, fields))
-    facts = cut_lineage(
-        union_all(_metric_facts(health, HEALTH, routed), _metric_facts(runs, RUNS, routed))
-    )
-    answers = _ranked_where_asked(facts, routed)
-    to_search = routed.where("route IN ('incidents', 'both')")
-    if not to_search.isEmpty():
-        hits = _incident_facts(incidents, to_search)
-        answers = answers.unionByName(hits, allowMissingColumns=True)
+    routed = route_questions(questions, fields, warehouses=health, as_of=as_of)
+    routed = cut_lineage(with_missing_columns(routed, schemas.SEARCH_REQUESTS))
+    marts = {HEALTH.name: (HEALTH, health), RUNS.name: (RUNS, runs)}
+    # At most four rows: each mart, with and without a scope.
+    passes = routed.selectExpr("mart", _HAS_SCOPE).dropna().distinct().collect()
+    facts = union_all(
+        no_rows(questions.sparkSession, _FACTS),
+        *[_metric_facts(*marts[name], routed, is_scoped) for name, is_scoped in passes],
+    )
+    figures = _ranked_where_asked(cut_lineage(facts), routed)
+    found = _incident_facts(_narrowed_to_listed_models(routed, figures), incidents, runs)
+    answers = figures.unionByName(found, allowMissingColumns=True)
     return routed.join(answers, "request_id", "left").select(
         "request_id",
         "question",
@@ -87,77 +72,26 @@ def answer_questions(
     )
 
 
-def _phrase(text: Column | str) -> Column:
-    return F.array_join(terms(text), " ")
-
-
-def _singular(phrase: Column) -> Column:
-    return F.regexp_replace(phrase, r"(?<=\p{L}{2}[^su ])s\b", "")
-
-
-def _mentions(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The fields named in each question, by the places of their `first` and `last` word."""
-    before_filter = F.regexp_replace("question", _FILTER_CLAUSE, "")
-    phrases = (
-        asked.withColumn("words", F.split(_singular(_phrase(before_filter)), " "))
-        .withColumn("first", F.expr("explode(sequence(1, size(words)))"))
-        .withColumn("last", F.expr(f"explode(sequence(first, first + {_LONGEST_PHRASE - 1}))"))
-        .where("last <= size(words)")
-        .withColumn("phrase", F.expr("array_join(slice(words, first, last - first + 1), ' ')"))
-    )
-    # "usual read volume" names one field, although "read volume" within it names another.
-    longer_first = Window.partitionBy("request_id", "mart").orderBy("first", F.desc("last"))
-    reach = F.struct("last", (-F.col("first")).alias("from_start"))
-    return (
-        phrases.join(vocabulary, "phrase")
-        .withColumn("is_whole", F.max(reach).over(longer_first) == reach)
-        .where("is_whole")
-    )
-
-
-def _roll_ups(asked: DataFrame, fields: DataFrame) -> DataFrame:
-    """Per question, the fields of the mart that explains most of it, if a mart can answer it."""
-    vocabulary = (
-        metrics.field_aliases(fields)
-        .where(metrics.is_computable())
-        .select("mart", "field_kind", "field_name", _singular(_phrase("alias")).alias("phrase"))
-        .distinct()
-    )
-
-    def named(kind: str) -> Column:
-        return F.collect_set(F.when(F.col("field_kind") == kind, F.col("field_name")))
-
-    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    readings = (
-        _mentions(asked, vocabulary)
-        .groupBy("request_id", "question", "mart")
-        .agg(
-            named("dimension").alias("dimensions"),
-            named("measure").alias("measures"),
-            F.size(covered).alias("words_explained"),
-            F.max("last").alias("last"),
-        )
-        .withColumn("phrase", _singular(_phrase(F.regexp_extract("question", _FILTER_CLAUSE, 1))))
-    )
-    filters = vocabulary.where("field_kind = 'dimension'").selectExpr(
-        "mart", "phrase", "field_name AS filter_field"
-    )
-    # An unknown filter or grouping must not be dropped: that would answer another question.
-    before_grouping = F.size(terms(F.split("question", _GROUPING_CLAUSE, 2)[0]))
-    knows_grouping = ~F.col("question").rlike(_GROUPING_CLAUSE) | (F.col("last") > before_grouping)
-    answerable = (
-        readings.join(filters, ["mart", "phrase"], "left")
-        .where("size(measures) > 0 AND (phrase = '' OR filter_field IS NOT NULL)")
-        .where(knows_grouping)
-    )
-    order = [F.desc("words_explained"), "mart", "filter_field"]
-    return top_per_group(answerable, ["request_id"], order, 1).select(
-        "request_id", "mart", "dimensions", "measures", "filter_field"
+def _metric_facts(mart: Mart, rows: DataFrame, routed: DataFrame, is_scoped: bool) -> DataFrame:
+    """The roll-ups of a mart. Questions without a scope share their groups."""
+    requests = routed.where((F.col("mart") == mart.name) & (F.expr(_HAS_SCOPE) == is_scoped))
+    roll_ups = requests.select("request_id", *metrics.ROLL_UP_COLUMNS)
+    if is_scoped:
+        in_scope = lookup.matching(with_missing_columns(rows, _FILTERED_COLUMNS), requests)
+        answered = metrics.answer_requests(in_scope, mart, roll_ups, within=["request_id"])
+    else:
+        answered = metrics.answer_requests(rows, mart, roll_ups)
+    return answered.join(roll_ups, "request_id").select(
+        "request_id",
+        F.lit(mart.name).alias("source"),
+        _group_label(mart).alias("subject"),
+        F.col("dbt_model_name").alias("listed_model"),
+        "measure_name",
+        F.col("measure_value").alias("value"),
     )
 
 
-def _metric_facts(rows: DataFrame, mart: Mart, routed: DataFrame) -> DataFrame:
-    requests = routed.where(F.col("mart") == mart.name)
+def _group_label(mart: Mart) -> Column:
     labels = [
         F.when(
             F.array_contains("dimensions", name),
@@ -165,46 +99,65 @@ def _metric_facts(rows: DataFrame, mart: Mart, routed: DataFrame) -> DataFrame:
         )
         for name in mart.dimensions
     ]
-    subject = or_else(F.nullif(F.concat_ws(", ", *labels), F.lit("")), "overall")
-    return (
-        metrics.answer_requests(rows, mart, requests)
-        .join(requests, "request_id")
-        .select(
-            "request_id",
-            F.lit(mart.name).alias("source"),
-            subject.alias("subject"),
-            "measure_name",
-            F.col("measure_value").alias("value"),
-            F.lit(None).cast("string").alias("detail"),
-            "direction",
-            "row_limit",
-        )
-    )
+    return or_else(F.nullif(F.concat_ws(", ", *labels), F.lit("")), "overall")
 
 
 def _ranked_where_asked(facts: DataFrame, routed: DataFrame) -> DataFrame:
-    greatest_limit = routed.agg(F.max("row_limit")).first()[0] or DEFAULT_LIMIT
-    order = [(F.col("value") * F.col("direction")).asc_nulls_last(), "subject"]
-    ranked = top_per_group(
-        facts.where("direction IS NOT NULL"), ["request_id", "measure_name"], order, greatest_limit
+    """For questions with a superlative, keep the first groups and give their `position`."""
+    ranking = routed.where("direction IS NOT NULL")
+    if ranking.isEmpty():
+        return facts.withColumn("position", F.lit(None).cast("int"))
+    is_ranked_by = F.col("measure_name") == F.col("ranked_by")
+    groups = (
+        facts.join(ranking, "request_id")
+        .groupBy("request_id", "subject")
+        .agg(
+            F.max(F.when(is_ranked_by, F.col("value") * F.col("direction"))).alias("key"),
+            F.every(is_ranked_by | F.expr("NOT needs_every_measure OR value > 0")).alias("fits"),
+        )
+        .where("fits")
     )
-    return (
-        ranked.where("position <= row_limit")
-        .unionByName(facts.where("direction IS NULL"), allowMissingColumns=True)
-        .drop("direction", "row_limit")
+    order = [F.asc_nulls_last("key"), "subject"]
+    first = cut_lineage(top_per_request(groups, order, ranking, "group_limit"))
+    return facts.join(first.drop("key", "fits"), ["request_id", "subject"]).unionByName(
+        facts.join(ranking, "request_id", "left_anti"), allowMissingColumns=True
     )
 
 
-def _incident_facts(incidents: DataFrame, routed: DataFrame) -> DataFrame:
-    searches = routed.selectExpr(
-        "request_id", "question AS query", "row_limit AS hit_limit"
-    )
-    index = meaning.build_meaning_index(incidents)
-    return meaning.search_by_meaning(index, searches, ("incident_summary",)).selectExpr(
+def _narrowed_to_listed_models(routed: DataFrame, figures: DataFrame) -> DataFrame:
+    """The questions about incidents, once for each model that their metrics ranked."""
+    listed = figures.where("position IS NOT NULL").select("request_id", "listed_model")
+    return (
+        routed.where("route IN ('incidents', 'both')")
+        .join(listed.dropna().distinct(), "request_id", "left")
+        .withColumn("dbt_model_name", F.coalesce("listed_model", "dbt_model_name"))
+        .withColumn("execution_status", F.when(F.col("only_failures"), "FAIL"))
+    )
+
+
+def _incident_facts(asking: DataFrame, incidents: DataFrame, runs: DataFrame) -> DataFrame:
+    """The newest incidents in each question's scope, or without one the closest in meaning."""
+    is_exact = F.expr(f"{_HAS_SCOPE} OR only_open")
+    exact, vague = asking.where(is_exact), asking.where(~is_exact)
+    hits = [no_rows(asking.sparkSession, _HITS)]
+    if not exact.isEmpty():
+        hits.append(_newest_in_scope(exact, incidents, runs))
+    if not vague.isEmpty():
+        searches = vague.selectExpr("request_id", "question AS query", "hit_limit")
+        index = meaning.build_meaning_index(incidents)
+        hits.append(meaning.search_by_meaning(index, searches, ("incident_summary",)))
+    return union_all(*[found.select(_HITS.names) for found in hits]).selectExpr(
         "request_id",
         "'incidents' AS source",
         "position",
         "concat('query_id=', query_id) AS subject",
-        "score AS value",
         "incident_summary AS detail",
     )
+
+
+def _newest_in_scope(asking: DataFrame, incidents: DataFrame, runs: DataFrame) -> DataFrame:
+    found = lookup.matching(incidents, asking, carried=["only_open"])
+    if not asking.where("only_open").isEmpty():
+        found = with_resolution(found, runs).where("NOT (only_open AND is_resolved)")
+    limits = asking.select("request_id", "hit_limit").distinct()
+    return top_per_request(found, newest_first(), limits, "hit_limit")

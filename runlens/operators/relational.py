@@ -10,8 +10,18 @@ from pyspark.sql.types import StructType
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return with_missing_columns(spark.range(1).select(), schema).limit(0)
+
+
+def with_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add the columns of `schema` that `rows` lack, filled with nulls."""
+    present = set(rows.columns)
+    nulls = [
+        f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`"
+        for field in schema
+        if field.name not in present
+    ]
+    return rows.selectExpr("*", *nulls)
 
 
 def computed_once(value: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import GIGABYTES, SECONDS, percent_change
-from runlens.functions.times import GRAINS, each_period, instant, naive_utc, period_start
+from runlens.functions.times import GRAINS, each_period, instant, period_start, start_of_day
 from runlens.operators.causes import CATEGORIES
 from runlens.operators.marts import HEALTH_KEYS
 from runlens.operators.ordering import with_position
@@ -24,8 +24,7 @@ def health_order(first: Column) -> list[Column]:
 
 def started_recently(rows: DataFrame, as_of: datetime, days: int) -> DataFrame:
     """The rows from midnight `days` days before `as_of` on, which spans `days + 1` dates."""
-    midnight = datetime.combine(naive_utc(as_of).date(), datetime.min.time())
-    return rows.where(F.col("start_time") >= instant(midnight - timedelta(days=days)))
+    return rows.where(F.col("start_time") >= instant(start_of_day(as_of) - timedelta(days=days)))
 
 
 def recent_failures(rows: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:

@@ -10,19 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens import schemas
-from runlens.functions.tags import json_objects
+from runlens.functions.numbers import FixedPoint
+from runlens.functions.tags import is_json_object
 from runlens.functions.text import terms
 from runlens.operators.lookup import ATTRIBUTES, passes_filters, request_filters
-from runlens.operators.ordering import top_per_group
+from runlens.operators.ordering import top_per_request
 from runlens.operators.relational import broadcast_if_few, computed_once
 from runlens.session import cut_lineage
 
 K1 = 1.2
 B = 0.75
 DEFAULT_LIMIT = 5
+NO_LIMIT = 2**31 - 1
 HIT_COLUMNS = ("dbt_model_name", "failure_category", "fix_suggestion")
 
-_MAX_LIMIT = 2**31 - 1
+_SCORE = FixedPoint(10**6)
 _MAX_BROADCAST_TERMS = 5000
 
 
@@ -100,14 +102,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     limit = F.try_variant_get("request", "$.limit", "decimal(38,0)")
     hit_limit = F.when(_json_type("limit") == "VOID", DEFAULT_LIMIT).when(
         _json_type("limit").rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$") & (limit > 0),
-        F.least(limit, F.lit(_MAX_LIMIT)).cast("int"),
+        F.least(limit, F.lit(NO_LIMIT)).cast("int"),
     )
     names = F.try_variant_get("request", "$.columns", "array<string>")
     unknown = F.array_except(names, F.lit(schemas.SEARCH_RESULTS.names))
     names_none = (_json_type("columns") == "VOID") | (F.size(names) == 0)
     columns = F.when(names_none, F.lit(["incident_summary"])).when(F.size(unknown) == 0, names)
-    is_object = F.size(json_objects(F.col("request_json"))) == 1
-    request = F.when(is_object, F.try_parse_json("request_json"))
+    request = F.when(is_json_object(F.col("request_json")), F.try_parse_json("request_json"))
     query = F.when(_json_type("query") == "STRING", F.variant_get("request", "$.query", "string"))
     return (
         requests.withColumn("request", computed_once(request))
@@ -147,20 +148,15 @@ def score_documents(index: SearchIndex, weighted_terms: DataFrame) -> DataFrame:
     return (
         postings.join(weights, "term")
         .groupBy("request_id", "query_id")
-        .agg(F.round(F.sum(contribution), 6).alias("score"))
+        .agg(F.sum(contribution).alias("score"))
+        .withColumn("score", _SCORE.nearest("score"))
     )
 
 
 def best_hits(scores: DataFrame, searches: DataFrame) -> DataFrame:
     """The first `hit_limit` scored documents of each search, numbered in `position`."""
-    limits = searches.select("request_id", "hit_limit")
-    greatest_limit = limits.agg(F.max("hit_limit")).first()[0] or DEFAULT_LIMIT
-    return (
-        top_per_group(scores, ["request_id"], [F.desc("score"), "query_id"], greatest_limit)
-        .join(limits, "request_id")
-        .where("position <= hit_limit")
-        .select("request_id", "position", "query_id", "score")
-    )
+    best = top_per_request(scores, [F.desc("score"), "query_id"], searches, "hit_limit")
+    return best.select("request_id", "position", "query_id", "score")
 
 
 def describe_hits(

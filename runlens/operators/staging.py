@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions import tags
+from runlens.functions.numbers import GIGABYTES
 from runlens.functions.times import instant, start_of_hour
-from runlens.operators.relational import computed_once
 from runlens.settings import DEFAULTS, Settings
 
 BYTES_PER_GB = 2**30
@@ -70,28 +70,34 @@ def once_per_statement(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def parse_query_tag(history: DataFrame) -> DataFrame:
-    """Add the tag's fields, and `tag`: its keys and values, or null if it is no JSON object."""
+    """Add the tag's fields, and `is_tag_readable`: whether it is a JSON object at all."""
+    tag, is_plain = F.col("query_tag"), F.expr("plain[0] != ''")
+    parsed = [f"parsed_{key}" for key in tags.TAG_COLUMNS]
+    fields = [
+        f"if(plain[{place}] != '', plain[{place}], {parsed[place]}) AS {column}"
+        for place, column in enumerate(tags.TAG_COLUMNS.values())
+    ]
+    as_flag = F.expr("CASE is_full_refresh WHEN 'true' THEN true WHEN 'false' THEN false END")
+    # Being a generator, `json_tuple` also keeps later filters from repeating the steps before it.
+    unusual = F.json_tuple(F.when(F.col("is_tag_readable") & ~is_plain, tag), *tags.TAG_COLUMNS)
     return (
-        history.withColumn("tag", tags.json_objects(F.col("query_tag")))
-        .withColumn("tag", computed_once(tags.only_object("tag")))
-        .selectExpr(
-            "*",
-            *[f"tag.{key} AS {column}" for column, key in tags.TAG_COLUMNS.items()],
-            "CASE tag.full_refresh WHEN 'true' THEN true WHEN 'false' THEN false END"
-            " AS is_full_refresh",
-        )
+        history.withColumn("plain", tags.plain_values(tag))
+        .withColumn("is_tag_readable", is_plain | tags.is_json_object(tag))
+        .select("*", unusual.alias(*parsed))
+        .selectExpr(f"* EXCEPT (plain, {', '.join(parsed)})", *fields)
+        .withColumn("is_full_refresh", as_flag)
     )
 
 
 def is_run(settings: Settings = DEFAULTS) -> Column:
     """Whether a row of `parse_query_tag` is a run; null where the tag does not say."""
     is_monitored = F.col("dbt_resource_type").isin(*settings.resource_types)
-    return (F.col("tag.app") == settings.app) & is_monitored
+    return (F.col("tag_app") == settings.app) & is_monitored
 
 
 def filter_tagged_runs(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the rows of `parse_query_tag` that are runs."""
-    return parsed.where(is_run(settings)).drop("tag")
+    return parsed.where(is_run(settings)).drop("tag_app", "is_tag_readable")
 
 
 def initial_lookback(
@@ -146,7 +152,7 @@ def slow_run_flag(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def gb_scanned(runs: DataFrame) -> DataFrame:
     """Add `gb_scanned`, to two places. Totals are sums of these rounded values."""
-    return runs.withColumn("gb_scanned", F.round(F.col("bytes_scanned") / BYTES_PER_GB, 2))
+    return runs.withColumn("gb_scanned", GIGABYTES.nearest(f"bytes_scanned / {BYTES_PER_GB}"))
 
 
 def spill_flag(runs: DataFrame) -> DataFrame:

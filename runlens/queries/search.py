@@ -82,7 +82,8 @@ def answer_plain_questions(
     return questions.answer_questions(
         inputs.source("metric_requests"),
         fields,
-        health=inputs.health(as_of),
-        runs=inputs.runs(metrics.RUNS_INPUTS),
+        health=cut_lineage(inputs.health(as_of)),
+        runs=inputs.runs(questions.RUNS_INPUTS),
         incidents=inputs.incidents(),
+        as_of=as_of,
     )

@@ -17,6 +17,9 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column slows down building wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Both let a cycle or micro-batch reuse the code that was compiled for the one before it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

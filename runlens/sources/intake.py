@@ -53,10 +53,9 @@ def validate_query_history(history: DataFrame, target: str) -> Intake:
 
 
 def _write_split(rows: DataFrame, is_accepted: Column, target: str) -> Intake:
-    """Write both parts in one pass, as the folders `verdict=accepted` and `verdict=quarantined`."""
+    """Write both parts in one pass, as partitions of `target`, which must not exist yet."""
     checked = rows.withColumn("verdict", F.when(is_accepted, "accepted").otherwise("quarantined"))
-    writer = checked.write.option("partitionOverwriteMode", "static").partitionBy("verdict")
-    writer.mode("overwrite").parquet(target)
+    checked.write.partitionBy("verdict").parquet(target)
     stored = rows.sparkSession.read.schema(checked.schema).parquet(target)
     parts = (stored.where(F.col("verdict") == part).drop("verdict") for part in Intake._fields)
     return Intake(*parts)

@@ -12,7 +12,7 @@ from runlens.sources.tables import ByHash, ByPeriod, Table
 # A year of log of this size has about one 128 MB file per day. Below it, days make tiny files.
 _DAILY_PARTITIONS_FROM_BYTES = 365 * 128 * 2**20
 
-_BUCKETS_BY_GRAIN = {"day": 64, "week": 16, "month": 4}
+_BUCKETS_BY_GRAIN = {"day": 64, "week": 8, "month": 1}
 
 
 def grain_for(log_bytes: int) -> str:

@@ -119,11 +119,10 @@ class Table:
             return
         among = self.read() if among is None else among
         stored = among.select(key, self._fingerprint().alias("stored_version"))
-        is_unchanged = self._fingerprint().eqNullSafe(F.col("stored_version"))
-        changes = cut_lineage(batch.join(stored, key, "left").where(~is_unchanged))
-        if changes.where("stored_version IS NOT NULL").count() == 0:
-            self.append(changes)
-        else:
+        resent = batch.join(among, key, "left_semi").join(stored, key)
+        changes = cut_lineage(resent.where(self._fingerprint() != F.col("stored_version")))
+        self.append_missing(batch, [key], among)
+        if not changes.isEmpty():
             self.replace_rows(changes.select(key), changes, among)
 
     def replace_rows(

@@ -12,7 +12,6 @@ from runlens.operators.staging import stage_query_history
 from runlens.plans.enrichment import append_new_incidents
 from runlens.plans.refresh import rebuild_model_health
 from runlens.plans.search_index import StoredIndex
-from runlens.session import cut_lineage
 from runlens.sources.store import Store
 from runlens.sources.tables import Table
 
@@ -56,12 +55,12 @@ class RefreshJob:
 
     def apply(self, batch: DataFrame) -> None:
         store, as_of = self.store, self.as_of or datetime.now(UTC)
-        periods = store.staged_runs.partitions_of(batch)
-        runs = cut_lineage(stage_query_history(batch, settings=store.settings))
-        store.staged_runs.upsert(runs, "query_id", store.staged_runs.read(periods))
+        staged, periods = store.staged_runs, store.staged_runs.partitions_of(batch)
+        arrived = stage_query_history(batch, settings=store.settings)
+        staged.upsert(arrived, "query_id", staged.read(periods))
+        runs = staged.read(periods)
         append_new_incidents(store, runs, self.advisor, as_of, among=store.incidents.read(periods))
-        metrics = marts.run_metrics(runs, store.incidents.read(periods))
-        store.run_metrics.upsert(metrics, "query_id", store.run_metrics.read(periods))
+        store.run_metrics.replace_partitions(marts.run_metrics(runs, store.incidents.read(periods)))
         rebuild_model_health(store, store.run_metrics.read(), as_of)
 
     def result(self) -> DataFrame:

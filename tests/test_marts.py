@@ -58,6 +58,9 @@ def test_exact_percentile_equals_numpy(spark, many_partitions, fraction):
     rng = random.Random(7)
     groups = {
         "hot": [rng.lognormvariate(3, 2) for _ in range(3000)],
+        "bracketed": [rng.lognormvariate(3, 2) for _ in range(25_000)],
+        "bracketed ties": [float(rng.randrange(20)) for _ in range(10_000)],
+        "bracketed gap": [float(i + (i >= 9500) * 10**6) for i in range(10_000)],
         "ties": [float(rng.choice([0, 0, 1, 5])) for _ in range(200)],
         "signs": [rng.uniform(-50, 50) for _ in range(41)],
         "far apart": [0.001, 9e6],

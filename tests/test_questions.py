@@ -6,7 +6,7 @@ from runlens import schemas
 from runlens.operators import incidents, marts, meaning, metrics, questions
 from runlens.queries.search import answer_plain_questions, semantic_incident_search
 from runlens.queries.sql import statement
-from tests.builders import NOW, failure, frame, keyed, listed, run, staged
+from tests.builders import NOW, ago, failure, frame, keyed, listed, run, staged
 
 ROWS = [
     run("a1", "alpha", 10),
@@ -97,7 +97,19 @@ def test_saved_searches_find_the_category_they_describe(spark, source_dir, duck)
         assert hits.count((request_id, categories[query])) == limit
 
 
-def test_questions_are_routed_and_answered(spark, runs, enriched):
+def answered(runs, advisor, asked):
+    spark = runs.sparkSession
+    return questions.answer_questions(
+        frame(spark, "request_id long, question string", enumerate(asked)),
+        metrics.declared_fields(spark),
+        marts.model_health(runs, NOW),
+        runs,
+        incidents.enrich_incidents(incidents.incident_candidates(runs), advisor),
+        NOW,
+    )
+
+
+def test_questions_are_routed_and_answered(runs, advisor):
     asked = [
         "Which model has the lowest success rate?",
         "Top 1 models by average duration",
@@ -105,14 +117,9 @@ def test_questions_are_routed_and_answered(spark, runs, enriched):
         "What went wrong with alpha?",
         "Which model has the most failures and what went wrong with the socket?",
         "Timeout failures by team",
+        None,
     ]
-    answers = questions.answer_questions(
-        frame(spark, "request_id long, question string", [*enumerate(asked), (9, None)]),
-        metrics.declared_fields(spark),
-        marts.model_health(runs, NOW),
-        runs,
-        enriched,
-    ).where("position IS NULL OR position = 1")
+    answers = answered(runs, advisor, asked).where("position IS NULL OR position = 1")
     assert listed(answers, "request_id", "route", "source", "subject") == [
         (0, "metrics", "health", "dbt_model_name=gamma"),
         (1, "metrics", "health", "dbt_model_name=beta"),
@@ -125,6 +132,51 @@ def test_questions_are_routed_and_answered(spark, runs, enriched):
     ]
 
 
+def test_names_causes_and_times_narrow_an_answer(spark, advisor):
+    spill = {"bytes_spilled_to_local_storage": 1}
+    rows = [
+        failure("old", "Timeout", model="daily_runs", start_time=ago(days=9)),
+        failure("night", "Timeout", model="daily_runs", start_time=ago(hours=10)),
+        run("healed", "daily_runs", 40, warehouse_name="WH_BIG", **spill),
+        failure("drift", "Unknown column tip", model="stg_tips", start_time=ago(days=2)),
+        run("before", "dim_stall", 1, start_time=ago(days=20), bytes_scanned=2**33),
+        run("after", "dim_stall", 9),
+    ]
+    daily, tips, stall = (f"dbt_model_name={m}" for m in ("daily_runs", "stg_tips", "dim_stall"))
+    night, old, healed, drift = (
+        (f"query_id={key}", None) for key in ("night", "old", "healed", "drift")
+    )
+    expected = {
+        "Count the timeout failures of the past 7 days": [("overall", 1)],
+        "Health score of stg_tips": [("overall", 0)],
+        "Health score of no_such_model": [(None, None)],
+        "Total runs on WH_BIG": [("overall", 1)],
+        "Which model is the most expensive?": [(stall, 9)],
+        "List the models that are getting slower than last month": [(stall, 5)],
+        "A health ranking of every model": [(tips, 0), (daily, 45), (stall, 95)],
+        "The top 1 most common failure categories": [("failure_category=timeout", 2)],
+        "What failed overnight?": [night],
+        "Were there schema drift errors?": [drift],
+        "Suggest fixes for the timeouts": [night, old],
+        "What is still unresolved this week?": [drift],
+        "Why is the unhealthiest model so bad?": [(tips, 0), drift],
+        "Fixes for models with both low reliability and spill": [
+            *[(daily, 1), (daily, 50)],
+            *[healed, night, old],
+        ],
+        "Why is a tip rejected?": [drift],
+        "Success rate yesterday": [(None, None)],
+        "Failures of stg_tips and dim_stall": [(None, None)],
+    }
+    answers = answered(incidents.categorise_runs(staged(spark, rows)), advisor, expected)
+    found = {question: [] for question in expected}
+    columns = ("question", "source", "position", "measure_name", "subject", "value")
+    for question, *_, subject, value in listed(answers, *columns):
+        found[question].append((subject, value))
+    assert found.pop("Why is a tip rejected?")[:1] == expected.pop("Why is a tip rejected?")
+    assert found == expected
+
+
 def test_the_wording_alone_recovers_the_saved_roll_ups(spark, source_dir, duck):
     answers = answer_plain_questions(spark, source_dir).groupBy("request_id", "source").sum("value")
     totals = {(request_id, source): total for request_id, source, total in answers.collect()}

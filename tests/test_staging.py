@@ -1,7 +1,9 @@
 import json
+import random
 from datetime import date, datetime, timedelta
 
 from runlens import schemas
+from runlens.functions.tags import TAG_COLUMNS
 from runlens.operators import staging, workload
 from runlens.settings import Settings
 from tests.builders import NOW, ago, frame, keyed, listed, log, run, staged, tag
@@ -25,6 +27,9 @@ def test_only_well_formed_tags_of_monitored_nodes_are_runs(spark):
         "single quotes": tag().replace('"', "'"),
         "repeated key": tag().replace("{", '{"app": "dbt", '),
         "trailing text": tag() + " and more}",
+        "closes a list": tag() + "]{}",
+        "raw line break": tag().replace("orders", "or\nders"),
+        "last comma": tag()[:-1] + ",}",
         "two objects": f"{tag()},{tag()}",
         "in a list": f"[{tag()}]",
         "nested": f'{{"child": {tag()}}}',
@@ -50,6 +55,24 @@ def test_tag_values_become_text_and_absent_ones_null(spark):
     }
 
 
+def test_tags_read_as_in_a_json_parser_whatever_their_layout(spark):
+    rng = random.Random(3)
+    values = ["orders", "a b.c-1", "", " ", "x,y", "größe", 'q"', "\\", "app", None]
+    fields = []
+    for _ in range(300):
+        choices = values[: rng.choice([2, len(values)])]
+        keys = [key for key in TAG_COLUMNS if rng.random() < 0.8]
+        if rng.random() < 0.2:
+            rng.shuffle(keys)
+        flags = {"full_refresh": [True, False]}
+        fields.append({key: rng.choice(flags.get(key, choices)) for key in keys})
+    styles = [{}, {"indent": 2}, {"indent": "\t"}, {"separators": ",:", "ensure_ascii": False}]
+    texts = [json.dumps(each, **rng.choice(styles)) for each in fields]
+    parsed = staging.parse_query_tag(frame(spark, "n long, query_tag string", enumerate(texts)))
+    expected = {n: tuple(map(each.get, TAG_COLUMNS)) for n, each in enumerate(fields)}
+    assert keyed(parsed.where("is_tag_readable"), *TAG_COLUMNS.values(), by="n") == expected
+
+
 def test_slow_and_queue_limits_are_strict(spark):
     rows = [
         run("a", seconds=300, queued_overload_time=30_000),
