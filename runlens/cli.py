@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,11 @@ from runlens.streaming.monitors import FailureBurstsJob, HourlyLoadJob, ModelSta
 from runlens.streaming.refresh import IncidentFeedJob, IncidentSearchJob, RefreshJob, StagedRunsJob
 from runlens.streaming.runner import follow, read_log_stream
 
-_ADVISED_JOBS = {"refresh": RefreshJob, "feed": IncidentFeedJob, "search": IncidentSearchJob}
+_ADVISED_JOBS = {
+    "refresh": partial(RefreshJob, keeps_search_index=True),
+    "feed": IncidentFeedJob,
+    "search": IncidentSearchJob,
+}
 _PLAIN_JOBS = {
     "staging": StagedRunsJob,
     "load": HourlyLoadJob,
@@ -115,8 +120,7 @@ def _ask(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query straight on the sources."""
     query = all_queries()[args.name]
-    takes_time = args.as_of and "as_of" in inspect.signature(query).parameters
-    options = {"as_of": args.as_of} if takes_time else {}
+    options = {"as_of": _as_of(args)} if "as_of" in inspect.signature(query).parameters else {}
     _deliver(query(spark, args.source_dir, **options), args)
 
 

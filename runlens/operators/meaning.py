@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators import search
+from runlens.operators.embeddings import Embedder, search_by_embedding
 from runlens.operators.ordering import top_per_group
 from runlens.operators.search import SearchIndex
 from runlens.session import cut_lineage
@@ -69,9 +70,13 @@ def search_by_meaning(
     return search.describe_hits(index, hits, columns)
 
 
-def semantic_incident_search(incidents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The incidents closest in meaning to each searchable request."""
+def semantic_incident_search(
+    incidents: DataFrame, requests: DataFrame, embedder: Embedder | None = None
+) -> DataFrame:
+    """The incidents closest in meaning to each searchable request; by `embedder`, if given."""
     searches = search.parse_requests(requests).where("is_searchable")
+    if embedder is not None:
+        return search_by_embedding(incidents, searches, embedder)
     return search_by_meaning(build_meaning_index(incidents), searches)
 
 

@@ -164,7 +164,9 @@ def month_over_month_slowdown(runs: DataFrame) -> DataFrame:
 
 def recent_query_history(history: DataFrame) -> DataFrame:
     """The raw log, newest first and with the tag in front, to check that tagging works."""
-    return move_to_front(history, "query_tag").orderBy(F.desc("start_time"), "query_id")
+    # The last key orders only copies of one row, and lets very many of them spread over tasks.
+    order = [F.desc("start_time"), "query_id", F.spark_partition_id()]
+    return move_to_front(history, "query_tag").orderBy(order)
 
 
 def inspect_run_flags(staged: DataFrame) -> DataFrame:

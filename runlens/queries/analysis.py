@@ -1,9 +1,11 @@
 """Queries that dig into builds, warehouses, outages and recurring errors."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import builds, errors, marts, outages, reviews, sketches, warehouses
-from runlens.queries.inputs import Inputs
+from runlens.operators import builds, errors, marts, outages, reviews, sketches, trends, warehouses
+from runlens.queries.inputs import AS_OF, Inputs
 
 
 def invocation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,6 +54,16 @@ def cost_spike_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouses.cost_spike_runs(Inputs(spark, source_dir).runs(warehouses.SPIKE_INPUTS))
 
 
+def slowdown_onsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The models that got slower for good, and the day on which each did."""
+    return trends.slowdown_onsets(Inputs(spark, source_dir).runs(trends.ONSET_INPUTS))
+
+
+def overdue_models(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The models that have stopped running, going by their own schedules."""
+    return trends.overdue_models(Inputs(spark, source_dir).runs(trends.OVERDUE_INPUTS), as_of)
+
+
 def error_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure messages collapsed into recurring signatures."""
     return errors.error_signatures(Inputs(spark, source_dir).runs(errors.SIGNATURE_INPUTS))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import lookup, meaning, metrics, questions, search
+from runlens.operators.embeddings import Embedder
 from runlens.plans import enrichment, restatements
 from runlens.plans.search_index import StoredIndex
 from runlens.queries.inputs import AS_OF, Inputs
@@ -65,10 +66,13 @@ def find_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup.find_incidents(cut_lineage(inputs.incidents()), inputs.source("search_requests"))
 
 
-def semantic_incident_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def semantic_incident_search(
+    spark: SparkSession, source_dir: str, embedder: Embedder | None = None
+) -> DataFrame:
     """The incidents closest in meaning to each saved search, shared words or not."""
     inputs = Inputs(spark, source_dir)
-    return meaning.semantic_incident_search(inputs.incidents(), inputs.source("search_requests"))
+    requests = inputs.source("search_requests")
+    return meaning.semantic_incident_search(inputs.incidents(), requests, embedder)
 
 
 def answer_plain_questions(

@@ -1,6 +1,8 @@
 """Starting a session, and the shared folder in which jobs keep their intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -34,7 +36,7 @@ def start_session(app_name: str, config: Mapping[str, str] | None = None) -> Spa
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that lasts until exit.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -42,6 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="runlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -179,4 +179,5 @@ class Table:
             # Keeps every task from writing a small file into every partition. Unlike
             # `repartition`, it splits a partition that is too large for one task.
             laid_out = laid_out.hint("rebalance", name)
-        return laid_out.sortWithinPartitions(name, *self.sorted_by).write.partitionBy(name)
+        in_order = laid_out.sortWithinPartitions(name, *self.sorted_by)
+        return in_order.write.option("compression", "zstd").partitionBy(name)

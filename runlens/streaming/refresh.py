@@ -47,11 +47,16 @@ class StagedRunsJob:
 
 @dataclass(frozen=True)
 class RefreshJob:
-    """Runs the refresh cycle on each batch. Without `as_of`, health is scored as of the clock."""
+    """Runs the refresh cycle on each batch. Without `as_of`, health is scored as of the clock.
+
+    Only the periods that the batch touches are read and rewritten, except for the health mart: its
+    exact percentile and moving windows need a few narrow columns of every run.
+    """
 
     store: Store
     advisor: Advisor
     as_of: datetime | None = None
+    keeps_search_index: bool = False
 
     def apply(self, batch: DataFrame) -> None:
         store, as_of = self.store, self.as_of or datetime.now(UTC)
@@ -62,6 +67,8 @@ class RefreshJob:
         append_new_incidents(store, runs, self.advisor, as_of, among=store.incidents.read(periods))
         store.run_metrics.replace_partitions(marts.run_metrics(runs, store.incidents.read(periods)))
         rebuild_model_health(store, store.run_metrics.read(), as_of)
+        if self.keeps_search_index:
+            StoredIndex(store).add(store.incidents.read(periods), periods)
 
     def result(self) -> DataFrame:
         return self.store.model_health.read()

@@ -25,6 +25,8 @@ def test_a_deployment_from_first_build_to_search(spark, sources, tmp_path, capsy
     assert listed(spark.read.parquet(hits), "position") == [(1,), (2,)]
     assert main(["ask", "Failures by warehouse", *store]) == 0
     assert "warehouse_name=" in capsys.readouterr().out
+    assert main(["report", "slowest_models", *store]) == 0
+    assert "p95_elapsed_seconds" in capsys.readouterr().out
     assert main(["test", *sources, *store]) == 1
 
 
