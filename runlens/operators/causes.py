@@ -66,6 +66,12 @@ def error_headline() -> Column:
     return F.substring("error_message", 1, ERROR_HEADLINE_LENGTH)
 
 
+def has_known_wording(rules: Sequence[Rule] = RULES) -> Column:
+    """Whether the error has a phrase of the rules, so that its category is more than a guess."""
+    phrases = [phrase for rule in rules for phrase in rule.phrases]
+    return contains_any(F.lower(error_headline()), phrases).eqNullSafe(True)
+
+
 def classify_incidents(incidents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `failure_category`. The rules read the error, so a model's name never sways them."""
     headline = F.col("headline")

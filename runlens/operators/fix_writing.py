@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from runlens.functions.numbers import fixed_places
 from runlens.functions.text import or_else, render
 from runlens.operators.backends import Backend, write_fixes_with
-from runlens.operators.causes import classify_incidents
+from runlens.operators.causes import classify_incidents, has_known_wording
 from runlens.operators.incidents import LONG_INSTRUCTION, Advisor
 
-# Category -> what to check, then what to change.
+# Cause -> what to check, then what to change.
 _REMEDIES = {
     "timeout": (
         "Find out what {model} spent {duration} on, starting with {subject}. "
@@ -56,6 +56,10 @@ _REMEDIES = {
         "Check that {warehouse} can reach {subject} again. "
         "Rerun {model}, and give it retries with a growing delay if the fault returns."
     ),
+    "unexplained": (
+        "Rerun {model} on its own and follow its error, beginning with {subject}. "
+        "Compare its code, inputs and grants with the last run that succeeded, and undo the change."
+    ),
 }
 
 # Warehouse sizes from the smallest up.
@@ -66,28 +70,34 @@ def specific_advisor(writer: Backend | None = None) -> Advisor:
     """An advisor that classifies by rules, and takes fixes from `writer` or composes them."""
 
     def advise(incidents: DataFrame) -> DataFrame:
-        classified = classify_incidents(incidents)
+        composed = compose_fixes(classify_incidents(incidents))
         if writer is None:
-            return classified.withColumn("fix_suggestion", composed_fix())
-        written = F.nullif(F.col("fix_suggestion"), F.lit(""))
-        answered = write_fixes_with(classified, writer, LONG_INSTRUCTION)
-        return answered.withColumn("fix_suggestion", F.coalesce(written, composed_fix()))
+            return composed.withColumnRenamed("composed_fix", "fix_suggestion")
+        fix = F.coalesce(F.nullif("fix_suggestion", F.lit("")), "composed_fix")
+        answered = write_fixes_with(composed, writer, LONG_INSTRUCTION)
+        return answered.withColumn("fix_suggestion", fix).drop("composed_fix")
 
     return advise
 
 
-def composed_fix() -> Column:
-    """Two sentences for the incident's category, and a third if something else weighed on it."""
-    facts, category = _evidence(), F.col("failure_category")
-    remedies = [F.when(category == name, render(text, **facts)) for name, text in _REMEDIES.items()]
+def compose_fixes(classified: DataFrame) -> DataFrame:
+    """Add `composed_fix`: two sentences on the cause, and a third if more weighed on the run."""
+    evidence = _evidence()
+    facts = {name: F.col(f"fact_{name}") for name in evidence}
+    cause = facts["cause"]
+    remedies = [F.when(cause == name, render(text, **facts)) for name, text in _REMEDIES.items()]
     also = F.when(
-        F.col("has_spill") & (category != "warehouse_too_small"),
+        F.col("has_spill") & (cause != "warehouse_too_small"),
         render("It spilled as well, so try it {larger}.", **facts),
     ).when(
-        F.col("had_queue_wait") & (category != "warehouse_overloaded"),
+        F.col("had_queue_wait") & (cause != "warehouse_overloaded"),
         render("It also had to queue, so avoid starting it around {hour}:00 UTC.", **facts),
     )
-    return F.concat_ws(" ", F.coalesce(*remedies), also)
+    return (
+        classified.withColumns({f"fact_{name}": fact for name, fact in evidence.items()})
+        .withColumn("composed_fix", F.concat_ws(" ", F.coalesce(*remedies), also))
+        .drop(*facts.values())
+    )
 
 
 def _evidence() -> dict[str, Column]:
@@ -110,7 +120,10 @@ def _evidence() -> dict[str, Column]:
     ).otherwise("Filter on the clustering column, and make it incremental if its input only grows.")
     duration = F.concat(fixed_places(F.col("total_elapsed_seconds"), 0), F.lit(" s"))
     volume = F.concat(fixed_places(F.col("gb_scanned"), 2), F.lit(" GB"))
+    only_failed = F.expr("execution_status = 'FAIL' AND has_spill IS NOT TRUE")
+    is_unexplained = only_failed & ~has_known_wording()
     return {
+        "cause": F.when(is_unexplained, "unexplained").otherwise(F.col("failure_category")),
         "model": or_else("dbt_model_name", "the model"),
         "warehouse": or_else("warehouse_name", "its warehouse"),
         "subject": or_else(subject, "the object it stopped at"),
