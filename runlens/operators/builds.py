@@ -11,7 +11,7 @@ from runlens.operators.graphs import fewest_hops
 from runlens.operators.outages import failing_models
 from runlens.operators.relational import union_all
 from runlens.operators.staging import model_runs
-from runlens.session import cut_lineage
+from runlens.session import as_work_table, cut_lineage
 
 _NODE_INPUTS = ("dbt_invocation_id", "dbt_model_name", "start_time", "total_elapsed_seconds")
 SUMMARY_INPUTS = (*_NODE_INPUTS, "end_time", "gb_scanned", "is_failure", "failure_category")
@@ -75,7 +75,7 @@ def retry_outcomes(runs: DataFrame) -> DataFrame:
 
 def failure_downstream_impact(runs: DataFrame, model_refs: DataFrame) -> DataFrame:
     """For every model that is failing now, all models that read it, directly or through others."""
-    failing = cut_lineage(failing_models(runs).toDF("origin"))
+    failing = as_work_table(failing_models(runs).toDF("origin"))
     readers = model_refs.selectExpr("parent_name AS source", "model_name AS target")
     return (
         fewest_hops(readers, failing)
@@ -112,7 +112,7 @@ def invocation_critical_path(
         .join(parents, ["dbt_invocation_id", "parent"])
         .where("parent_start < start")
     )
-    large = cut_lineage(
+    large = as_work_table(
         links.groupBy("dbt_invocation_id").count().where(F.col("count") > max_links_per_task)
     )
     linked = union_all(

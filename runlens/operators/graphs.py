@@ -1,11 +1,11 @@
-"""Graph searches as repeated joins. Every pass is checkpointed, so plans stay small."""
+"""Graph searches as repeated joins. Every pass is stored, so plans stay small."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.session import cut_lineage
+from runlens.session import as_work_table, cut_lineage
 
 # Keeping a hash for a few passes lets a star collapse at once instead of halving.
 _PASSES_PER_HASH = 4
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        edges = cut_lineage(edges.where("source != target").distinct())
+        edges = as_work_table(edges.where("source != target").distinct())
         if edges.isEmpty():
             break
         neighbours = edges.selectExpr(
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             " AS (node, neighbour)"
         )
         priority = F.struct(F.xxhash64("neighbour", F.lit(step // _PASSES_PER_HASH)), "neighbour")
-        merge = cut_lineage(
+        merge = as_work_table(
             neighbours.groupBy("node").agg(F.min_by("neighbour", priority).alias("component"))
         )
         merges.append(merge)
@@ -52,7 +52,7 @@ def fewest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     One breadth-first search serves all origins. `hops` is the length of the shortest path, and
     cycles end by themselves because only nodes that are new to an origin are followed.
     """
-    steps = cut_lineage(edges.selectExpr("source AS node", "target").dropna().distinct())
+    steps = as_work_table(edges.selectExpr("source AS node", "target").dropna().distinct())
     reached = origins.selectExpr("origin", "origin AS node", "0 AS hops")
     for hops in count():
         frontier = reached.where(F.col("hops") == hops)

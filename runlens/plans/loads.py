@@ -38,6 +38,6 @@ def load_staged_runs(
         window, reread = staging.initial_lookback(history, as_of, store.settings), None
     else:
         window = staging.after_high_water_mark(history, mark, overlap)
-        reread = table.read_since(mark - overlap)
+        reread = table.read_since(mark - overlap) if overlap else table.read(partitions=())
     runs = staging.stage_query_history(window, settings=store.settings)
     table.upsert(staging.filter_problem_runs(runs) if problems_only else runs, "query_id", reread)

@@ -14,13 +14,13 @@ from runlens.operators.marts import HEALTH_KEYS
 from runlens.operators.relational import join_null_safe
 from runlens.plans.enrichment import last_incident_id
 from runlens.plans.search_index import StoredIndex
-from runlens.session import cut_lineage
+from runlens.session import as_work_table, cut_lineage
 from runlens.sources.store import Store
 
 
 def restated_runs(store: Store, resends: DataFrame) -> DataFrame:
     """The batch that the other functions here take: the latest version of each restated run."""
-    return cut_lineage(staging.stage_restatements(resends, store.settings))
+    return as_work_table(staging.stage_restatements(resends, store.settings))
 
 
 def apply_restatements(store: Store, resends: DataFrame, advisor: Advisor, as_of: datetime) -> None:
@@ -45,7 +45,7 @@ def restate_runs_and_health(store: Store, batch: DataFrame, as_of: datetime) ->
     """
     staged = store.staged_runs.read()
     versions = staged.join(batch, "query_id", "left_semi").unionByName(batch)
-    affected = cut_lineage(staging.model_runs(versions).select(*HEALTH_KEYS).distinct())
+    affected = as_work_table(staging.model_runs(versions).select(*HEALTH_KEYS).distinct())
     merged = staged.join(batch, "query_id", "left_anti").unionByName(batch)
     their_runs = join_null_safe(merged, affected, HEALTH_KEYS, "left_semi")
     recomputed = cut_lineage(marts.model_health(their_runs, as_of, store.settings))

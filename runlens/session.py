@@ -59,3 +59,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive a lost executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_work_table(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but as a Parquet table, whose real size the optimizer can see.
+
+    A checkpoint keeps the estimated size of the plan it replaces. That rules out broadcasting the
+    small result of a join, and in a loop of joins the estimates grow until planning hangs.
+    """
+    folder = new_work_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

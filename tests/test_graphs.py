@@ -9,13 +9,13 @@ from tests.builders import ago, failure, frame, keyed, listed, run, staged
 
 
 def test_a_long_chain_and_a_star_are_one_component_each(spark):
-    chain = [(i, i + 1) for i in range(400)]
-    star = [(1000, leaf) for leaf in range(1001, 1300)]
+    chain = [(i, i + 1) for i in range(20_000)]
+    star = [(-1, leaf) for leaf in range(-300, -1)]
     edges = frame(spark, "source long, target long", chain + star + star)
     components = keyed(graphs.connected_components(edges), "component", by="node")
-    assert len(components) == 701
-    assert len({(node < 1000, component) for node, component in components.items()}) == 2
-    assert components[0] != components[1000]
+    assert len(components) == 20_301
+    assert len({(node < 0, component) for node, component in components.items()}) == 2
+    assert components[0] != components[-1]
 
 
 def test_signatures_mask_quoted_names_and_numbers(spark):

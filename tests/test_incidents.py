@@ -119,6 +119,14 @@ def test_a_backend_must_answer_every_text(spark):
         answered.collect()
 
 
+def test_an_unknown_error_is_not_blamed_on_the_queue(spark):
+    rows = [failure("a", "Relation 'RAW.TIPS' was retired", queued_overload_time=60_000)]
+    candidates = incidents.incident_candidates(staged(spark, rows))
+    fix = keyed(fix_writing.specific_advisor()(candidates), "fix_suggestion")["a"]
+    assert fix.startswith("Rerun orders on its own and follow its error, beginning with 'RAW.TIPS'")
+    assert "It also had to queue" in fix
+
+
 def test_composed_fixes_name_what_the_incident_shows(spark):
     expected_by_row = [
         ("'net_total'", failure(1, "Invalid identifier 'net_total'")),
