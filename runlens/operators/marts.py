@@ -1,5 +1,6 @@
 """The two marts: one row per run, and one health row per model, materialization and warehouse."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -54,34 +55,21 @@ def run_metrics(staged: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def model_health(runs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """The health mart: reliability, duration, cost, spill, slowdown and one score per group."""
-    scores = health_scores(runs, as_of, settings)
-    with_tail = join_null_safe(scores, model_p95_duration(runs), HEALTH_KEYS, "left")
-    return with_tail.select(schemas.MODEL_HEALTH.names)
+    totals = model_p95_duration(runs, along_with=_health_totals(as_of))
+    return _with_score(totals, settings).selectExpr(*schemas.MODEL_HEALTH.names)
 
 
 def health_scores(runs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """The health mart without its percentile: a single aggregation, and all most reports need."""
-    return (
-        model_runs(runs)
-        .groupBy(*HEALTH_KEYS)
-        .agg(
-            *model_run_counts(),
-            *model_duration_stats(),
-            *model_scan_cost(),
-            *model_pressure_counts(),
-            *model_activity_span(),
-            *_trailing_totals(as_of),
-        )
-        .transform(_with_score, settings)
-        .select([name for name in schemas.MODEL_HEALTH.names if name != "p95_elapsed_seconds"])
-    )
+    """The health mart without its percentile: a single pass, and all that most reports need."""
+    totals = model_runs(runs).groupBy(*HEALTH_KEYS).agg(*_health_totals(as_of))
+    columns = [name for name in schemas.MODEL_HEALTH.names if name != "p95_elapsed_seconds"]
+    return _with_score(totals, settings).selectExpr(*columns)
 
 
-def model_p95_duration(runs: DataFrame) -> DataFrame:
-    """The exact 95th percentile of the duration of each health group."""
-    return exact_percentile(
-        model_runs(runs), HEALTH_KEYS, "total_elapsed_seconds", 0.95, "p95_elapsed_seconds"
-    )
+def model_p95_duration(runs: DataFrame, along_with: Sequence[Column] = ()) -> DataFrame:
+    """The exact 95th percentile of each health group's duration, `along_with` other aggregates."""
+    seconds, name = "total_elapsed_seconds", "p95_elapsed_seconds"
+    return exact_percentile(model_runs(runs), HEALTH_KEYS, seconds, 0.95, name, along_with)
 
 
 def with_incident_counts(health: DataFrame, categorised: DataFrame) -> DataFrame:
@@ -199,6 +187,17 @@ def model_slowdown(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return totals.withColumn("is_slowing_down", F.expr(f"({recent} > {baseline}) IS TRUE"))
 
 
+def _health_totals(as_of: datetime) -> list[Column]:
+    return [
+        *model_run_counts(),
+        *model_duration_stats(),
+        *model_scan_cost(),
+        *model_pressure_counts(),
+        *model_activity_span(),
+        *_trailing_totals(as_of),
+    ]
+
+
 def _trailing_totals(as_of: datetime) -> list[Column]:
     totals = []
     for span in _TRAILING_DAYS:

@@ -2,44 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators.relational import join_null_safe
 
 # An estimate is off by at most one part in this many of its group's values.
-_RANK_ACCURACY = 10_000
-# A bracket reaches this share of the group to either side, which is ten times that error.
-_MARGIN = 0.001
-# From this size on the margin is at least ten values, so it holds both that are interpolated.
+_RANK_ACCURACY = 2000
+# A bracket reaches this share of the group to either side, which is four times that error.
+_MARGIN = 0.002
+# From this size on the margin has values to spare, so it holds both that are interpolated.
 _LARGE_GROUP = 10_000
 # Bounds the broadcast. A group that is not among so many largest has a tiny share of the rows.
 _MAX_BRACKETS = 20_000
 
 
 def exact_percentile(
-    rows: DataFrame, keys: Sequence[str], column: str, fraction: float, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    fraction: float,
+    name: str,
+    along_with: Sequence[Column] = (),
 ) -> DataFrame:
-    """The linearly interpolated percentile of `column` for each group that has a value.
+    """Per group, the linearly interpolated percentile of `column`, `along_with` other aggregates.
 
     Spark's `percentile` merges all distinct values of a group in one task. So a first pass brackets
     the answer of each large group with a sketch, and the second moves every value outside the
     bracket to its edge. That changes no rank inside it, and leaves few distinct values.
     """
-    values = rows.selectExpr(*keys, f"`{column}` AS value")
     edges = [max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0)]
-    bracket = F.percentile_approx("value", edges, _RANK_ACCURACY)
+    bracket = F.percentile_approx(column, edges, _RANK_ACCURACY)
     brackets = (
-        values.groupBy(*keys)
-        .agg(bracket[0].alias("low"), bracket[1].alias("high"), F.count("value").alias("size"))
-        .where(F.col("size") >= _LARGE_GROUP)
-        .orderBy(F.desc("size"))
+        rows.groupBy(*keys)
+        .agg(bracket[0].alias("_low"), bracket[1].alias("_high"), F.count(column).alias("_size"))
+        .where(F.col("_size") >= _LARGE_GROUP)
+        .orderBy(F.desc("_size"))
         .limit(_MAX_BRACKETS)
     )
-    clamped = F.expr("CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END")
+    value, low, high = map(F.col, (column, "_low", "_high"))
+    clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
     return (
-        join_null_safe(values, F.broadcast(brackets), keys, "left")
+        join_null_safe(rows, F.broadcast(brackets), keys, "left")
         .groupBy(*keys)
-        .agg(F.percentile(clamped, fraction).alias(name))
-        .dropna(subset=[name])
+        .agg(*along_with, F.percentile(clamped, fraction).alias(name))
     )

@@ -27,9 +27,10 @@ IDIOMS = {
     "slowest|takes? (the )?longest( to run)?": "highest average duration",
     "fastest": "lowest average duration",
     "most expensive|costliest|scans? the most data": "highest gb scanned",
-    "most common": "most failures by",
+    "most common": "most failures",
+    "(types?|kinds?) of (failure|error)s?": "failure type",
     "categories": "category",
-    "models (that )?are getting slower.*": (
+    "models (that )?are (getting slower|slowing down).*": (
         "all models by highest average duration where getting slower is true"
     ),
 }
@@ -59,7 +60,7 @@ _ONLY_OPEN = "unresolved|not (yet |been )*(fixed|resolved)"
 _LOWEST = "least|low|lowest|fewest|smallest|shortest"
 _HIGHEST = "most|high|highest|top|largest|longest|best"
 _ONLY_FIRST = r"which \w+ (has|is)|the \w+est model"
-_FILTER_CLAUSE = r"(?is)\swhere\s+(.+?)\s+is\s+(.+?)[\s?]*$"
+_FILTER_CLAUSE = r"(?is)\swhere\s+(.+?)\s+is\s+(.+?)[\s.?!]*$"
 _GROUPING_CLAUSE = r"(?i)\s(by|per)\s"
 
 _LONGEST_PHRASE = 5

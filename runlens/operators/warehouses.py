@@ -7,7 +7,6 @@ from runlens.functions.numbers import GIGABYTES, SECONDS
 from runlens.operators import staging
 from runlens.operators.ordering import sums_before, with_preceding_values
 from runlens.operators.percentiles import exact_percentile
-from runlens.operators.relational import join_null_safe
 from runlens.session import cut_lineage
 from runlens.settings import DEFAULTS, Settings
 
@@ -43,7 +42,7 @@ def warehouse_efficiency(runs: DataFrame) -> DataFrame:
     scan_share = F.try_divide(
         F.sum(F.when(total.isNotNull(), scanned)), F.sum(F.when(scanned.isNotNull(), total))
     )
-    figures = runs.groupBy(*keys).agg(
+    figures = (
         F.count("*").alias("run_count"),
         (F.count_if("has_spill") / F.count("*")).alias("spill_share"),
         (F.count_if("had_queue_wait") / F.count("*")).alias("queue_wait_share"),
@@ -51,9 +50,9 @@ def warehouse_efficiency(runs: DataFrame) -> DataFrame:
         GIGABYTES.sum("gb_scanned").alias("gb_scanned"),
         scan_share.alias("partition_scan_share"),
     )
-    tails = exact_percentile(runs, keys, "total_elapsed_seconds", 0.95, "p95_elapsed_seconds")
-    return join_null_safe(figures, tails, keys, "left").select(
-        *figures.drop("partition_scan_share").columns, "p95_elapsed_seconds", "partition_scan_share"
+    seconds, tail = "total_elapsed_seconds", "p95_elapsed_seconds"
+    return exact_percentile(runs, keys, seconds, 0.95, tail, along_with=figures).selectExpr(
+        "* EXCEPT (partition_scan_share)", "partition_scan_share"
     )
 
 

@@ -118,12 +118,16 @@ class Table:
             self.append(batch)
             return
         among = self.read() if among is None else among
-        stored = among.select(key, self._fingerprint().alias("stored_version"))
-        resent = batch.join(among, key, "left_semi").join(stored, key)
-        changes = cut_lineage(resent.where(self._fingerprint() != F.col("stored_version")))
+        version = (key, self.partitioning.column, self._fingerprint())
+        resent = cut_lineage(batch.join(among, key, "left_semi").select(*version))
         self.append_missing(batch, [key], among)
-        if not changes.isEmpty():
-            self.replace_rows(changes.select(key), changes, among)
+        if partitions := self.partitions_of(resent):
+            # A row can equal its stored version only if that lies in the row's own partition.
+            stored = self.read(partitions).select(*version)
+            changed = cut_lineage(resent.join(stored, [key, "fingerprint"], "left_anti"))
+            if not changed.isEmpty():
+                rows = cut_lineage(batch.join(changed, key, "left_semi"))
+                self.replace_rows(changed.select(key), rows, among)
 
     def replace_rows(
         self, keys: DataFrame, rows: DataFrame, among: DataFrame | None = None
@@ -168,7 +172,7 @@ class Table:
     def _fingerprint(self) -> Column:
         """A hash of a whole row. `xxhash64` skips nulls, so their places are hashed too."""
         parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in self.schema.names)
-        return F.expr(f"xxhash64({parts})")
+        return F.expr(f"xxhash64({parts}) AS fingerprint")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.partitions()  # Refuses a folder that holds something else or has another layout.

@@ -1,7 +1,9 @@
-"""Backfilling a streaming job from a stored log, in the order in which the rows arrived."""
+"""Backfilling a streaming job from a stored log."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,40 +12,39 @@ from runlens.functions.times import instant
 from runlens.sources.files import list_names
 from runlens.streaming.runner import StreamJob, follow, read_log_stream
 
-_MIN_ROWS_PER_FILE = 10_000
+_SMALL_FILE_ROWS = 10_000
 
 
 def replay_log(
     history: DataFrame, job: StreamJob, folder: str, batches_per_session: tuple[int, ...] = (2, 1)
 ) -> None:
-    """Land every row of `history` in `folder`, in equal deliveries by `logged_at`, and stream them.
+    """Land every row of `history` in `folder` and stream it, in batches of about equal size.
 
-    Each session lands its deliveries, streams one batch for each and stops. The next one resumes
-    from the checkpoint, and so can a live stream on the same folder afterwards.
+    Each session lands the next part of the log by `logged_at`, works it off and stops. The next one
+    resumes from the checkpoint, and so can a live stream on the same folder afterwards.
     """
-    spark = history.sparkSession
-    landing = f"{folder}/landing"
-    count = sum(batches_per_session)
-    shares = [number / count for number in range(count)]
-    rows, starts = history.agg(F.count("*"), F.percentile_approx("logged_at", shares, 100)).first()
-    deliveries = iter(_deliveries(history, (starts or [])[1:], count))
-    # Enough files for every core to have one, unless that would make them tiny.
-    rows_per_file = max(rows // (count * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
-    for batches in batches_per_session:
-        most_files = 1
-        for _ in range(batches):
-            landed = len(list_names(spark, landing))
-            writer = next(deliveries).write.option("maxRecordsPerFile", rows_per_file)
-            writer.mode("append").parquet(landing)
-            most_files = max(most_files, len(list_names(spark, landing)) - landed)
-        stream = read_log_stream(spark, landing, files_per_batch=most_files)
+    spark, landing = history.sparkSession, f"{folder}/landing"
+    all_batches = sum(batches_per_session)
+    shares = [done / all_batches for done in accumulate(batches_per_session)]
+    rows, ends = history.agg(F.count("*"), F.percentile_approx("logged_at", shares, 100)).first()
+    if not rows:
+        return
+    # A batch has a file for every core, unless that would make the files tiny.
+    batch_rows = ceil(rows / all_batches)
+    batch_files = min(spark.sparkContext.defaultParallelism, ceil(batch_rows / _SMALL_FILE_ROWS))
+    for part, batches in zip(_cut_at(history, ends[:-1]), batches_per_session, strict=True):
+        landed = len(list_names(spark, landing))
+        writer = part.write.option("maxRecordsPerFile", ceil(batch_rows / batch_files))
+        writer.mode("append").parquet(landing)
+        new_files = len(list_names(spark, landing)) - landed
+        stream = read_log_stream(spark, landing, files_per_batch=ceil(new_files / batches))
         follow(stream, job, checkpoint=f"{folder}/checkpoint").awaitTermination()
 
 
-def _deliveries(history: DataFrame, cuts: Sequence[datetime], count: int) -> list[DataFrame]:
-    """`count` parts of the log, divided at `cuts`. An empty log has no cuts, and empty parts."""
-    parts, rest = [], history
+def _cut_at(history: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
+    """The parts of the log that were logged up to each cut, and then the rest."""
+    rest = history
     for cut in cuts:
-        parts.append(rest.where(F.col("logged_at") < instant(cut)))
-        rest = history.where(F.col("logged_at") >= instant(cut))
-    return parts + [rest] * (count - len(parts))
+        yield rest.where(F.col("logged_at") <= instant(cut))
+        rest = history.where(F.col("logged_at") > instant(cut))
+    yield rest

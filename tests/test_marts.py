@@ -69,6 +69,7 @@ def test_exact_percentile_equals_numpy(spark, many_partitions, fraction):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     values = frame(spark, "key string, x double", [*rows, ("no values", None)])
     found = keyed(exact_percentile(values, ["key"], "x", fraction, "p"), "p", by="key")
+    assert found.pop("no values") is None
     assert found == pytest.approx({key: np.quantile(xs, fraction) for key, xs in groups.items()})
 
 

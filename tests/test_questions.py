@@ -152,9 +152,12 @@ def test_names_causes_and_times_narrow_an_answer(spark, advisor):
         "Health score of no_such_model": [(None, None)],
         "Total runs on WH_BIG": [("overall", 1)],
         "Which model is the most expensive?": [(stall, 9)],
-        "List the models that are getting slower than last month": [(stall, 5)],
+        "List the models that are getting slower than last month.": [(stall, 5)],
         "A health ranking of every model": [(tips, 0), (daily, 45), (stall, 95)],
         "The top 1 most common failure categories": [("failure_category=timeout", 2)],
+        "Which kind of error was most common this week? Top 1": [
+            ("failure_category=schema_drift", 1)
+        ],
         "What failed overnight?": [night],
         "Were there schema drift errors?": [drift],
         "Suggest fixes for the timeouts": [night, old],
