@@ -20,6 +20,7 @@ from runlens.plans.search_index import StoredIndex
 from runlens.queries.registry import all_queries
 from runlens.session import start_session
 from runlens.sources.catalog import scan_query_history, scan_source, sources_in
+from runlens.sources.intake import load_log_export
 from runlens.sources.store import Store
 from runlens.streaming.monitors import FailureBurstsJob, HourlyLoadJob, ModelStatusJob
 from runlens.streaming.refresh import IncidentFeedJob, IncidentSearchJob, RefreshJob, StagedRunsJob
@@ -46,6 +47,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(start_session(f"runlens {args.command}"), args) or 0
 
 
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    """Load a JSON export of the log, and list the lines that were quarantined."""
+    _deliver(load_log_export(spark, args.files, args.target).quarantined, args)
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the staged table and both marts."""
     _deliver(refresh.build_all_models(_store(spark, args), args.sources, _as_of(args)), args)
@@ -160,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    intake = command("intake", _intake, output)
+    intake.add_argument("files", help="folder of the JSON-lines files")
+    intake.add_argument("target", help="new folder for the accepted and the quarantined rows")
     command("build", _build, sources, store, time, output)
     cycle = command("refresh", _refresh, sources, store, time)
     cycle.add_argument("--overlap-hours", type=float, default=24, help="reread behind the mark")

@@ -104,14 +104,7 @@ def invocation_critical_path(
         .groupBy("dbt_invocation_id", F.col("dbt_model_name").alias("model"))
         .agg(F.min("start_time").alias("start"), millis.cast("long").alias("weight"))
     )
-    # Readers are joined first: a model reads few others, but may be read by very many.
-    parents = models.toDF("dbt_invocation_id", "parent", "parent_start", "parent_weight")
-    refs = model_refs.selectExpr("model_name AS model", "parent_name AS parent").distinct()
-    links = cut_lineage(
-        models.join(refs, "model")
-        .join(parents, ["dbt_invocation_id", "parent"])
-        .where("parent_start < start")
-    )
+    links = cut_lineage(_links(models, model_refs))
     large = as_work_table(
         links.groupBy("dbt_invocation_id").count().where(F.col("count") > max_links_per_task)
     )
@@ -132,6 +125,42 @@ def invocation_critical_path(
     )
 
 
+def _links(models: DataFrame, model_refs: DataFrame) -> DataFrame:
+    """The dependencies whose parent ran before its reader in the same invocation.
+
+    A busy model may have very many readers or parents. So each dependency is first joined with the
+    invocations of its rarer end, and the other end is then looked up.
+    """
+    builds = models.groupBy("model").count()
+    ends = as_work_table(
+        model_refs.distinct()
+        .join(builds.toDF("model_name", "reader_builds"), "model_name")
+        .join(builds.toDF("parent_name", "parent_builds"), "parent_name")
+        .selectExpr(
+            "reader_builds <= parent_builds AS rarer_reads",
+            "if(rarer_reads, model_name, parent_name) AS rarer_name",
+            "if(rarer_reads, parent_name, model_name) AS other_name",
+        )
+    )
+    invocation = "dbt_invocation_id"
+    built = models.select(invocation, "model", F.struct("model", "start", "weight"))
+    return (
+        ends.join(built.toDF(invocation, "rarer_name", "rarer"), "rarer_name")
+        .join(built.toDF(invocation, "other_name", "other"), [invocation, "other_name"])
+        .withColumn("reader", F.expr("if(rarer_reads, rarer, other)"))
+        .withColumn("source", F.expr("if(rarer_reads, other, rarer)"))
+        .where("source.start < reader.start")
+        .selectExpr(
+            invocation,
+            "reader.model",
+            "reader.start",
+            "reader.weight",
+            "source.model AS parent",
+            "source.weight AS parent_weight",
+        )
+    )
+
+
 def _chains_in_one_pass(links: DataFrame) -> DataFrame:
     """The chains that are the longest so far as they end. In start order, parents come first."""
 

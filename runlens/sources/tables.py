@@ -77,6 +77,11 @@ class Table:
             raise ValueError(f"{self.path} holds {foreign[0]}, but is declared with {prefix}...")
         return [name.removeprefix(prefix) for name in names]
 
+    def partitions_since(self, moment: datetime) -> list[str]:
+        """The stored periods that can hold a time at or after `moment`."""
+        stored = self.partitions()
+        return stored[max(bisect_right(stored, naive_utc(moment).date().isoformat()) - 1, 0) :]
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in: at most one for each day or bucket."""
         return {value for (value,) in rows.select(self.partitioning.value()).distinct().collect()}
@@ -90,9 +95,8 @@ class Table:
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows of a table partitioned `ByPeriod` whose time is at or after `moment`."""
-        stored = self.partitions()
-        first = max(bisect_right(stored, naive_utc(moment).date().isoformat()) - 1, 0)
-        return self.read(stored[first:]).where(F.col(self.partitioning.column) >= instant(moment))
+        is_recent = F.col(self.partitioning.column) >= instant(moment)
+        return self.read(self.partitions_since(moment)).where(is_recent)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the table in full from rows that do not come from the table itself."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators import outages, warehouses
-from runlens.operators.relational import join_null_safe
+from runlens.operators.relational import broadcast_if_few, join_null_safe
 from runlens.operators.staging import stage_log_rows, stage_query_history
 from runlens.schemas import DOUBLE, FLAG, LONG, STAGED_RUNS, TEXT, TIME, declare, pick
 from runlens.session import cut_lineage
@@ -113,14 +113,16 @@ class FailureBurstsJob:
 
         reopened = cut_lineage(self._reopened_since(arrived))
         (earliest,) = reopened.agg(F.min("since")).first()
+        reopened, touched = broadcast_if_few(reopened), self._bursts.partitions_since(earliest)
 
-        def from_then_on(table: Table) -> DataFrame:
-            rows = join_null_safe(table.read_since(earliest), reopened, ["warehouse_name"])
-            return rows.where(F.col(table.partitioning.column) >= F.col("since"))
+        def with_since(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows, reopened, ["warehouse_name"], "left")
 
-        outdated = from_then_on(self._bursts).select("warehouse_name", "first_failure_at")
-        regrouped = cut_lineage(outages.failure_bursts(from_then_on(failures), self.gap))
-        self._bursts.replace_rows(outdated, regrouped, self._bursts.read_since(earliest))
+        is_closed = F.expr("since IS NULL OR first_failure_at < since")
+        closed = with_since(self._bursts.read(touched)).where(is_closed).drop("since")
+        loose = with_since(failures.read_since(earliest)).where("start_time >= since")
+        current = cut_lineage(outages.failure_bursts(loose, self.gap).unionByName(closed))
+        self._bursts.replace_partitions(current, set(touched) - self._bursts.partitions_of(current))
 
     def result(self) -> DataFrame:
         return self._bursts.read()

@@ -37,6 +37,16 @@ def test_a_stream_works_off_the_landed_files(spark, sources, tmp_path):
     assert listed(ModelStatusJob(Store(spark, root)).result(), "open_failures") == [(1,)]
 
 
+def test_an_intake_lists_the_unreadable_lines(spark, tmp_path, capsys):
+    # The second line is broken on purpose; both are made up for the test.
+    lines = '{"query_id": "a", "start_time": "2024-03-01T00:00:00"}\n{"cut off'
+    (tmp_path / "log.json").write_text(lines)
+    assert main(["intake", str(tmp_path / "log.json"), str(tmp_path / "loaded")]) == 0
+    assert "cut off" in capsys.readouterr().out
+    accepted = spark.read.parquet(str(tmp_path / "loaded" / "verdict=accepted"))
+    assert listed(accepted, "query_id") == [("a",)]
+
+
 def test_a_query_takes_the_reporting_time(spark, sources, capsys):
     assert main(["query", "source_freshness", *sources, "--as-of", "2024-01-01T01:00+01:00"]) == 0
     assert "true" not in capsys.readouterr().out
