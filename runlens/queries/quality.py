@@ -5,7 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import audits, quality, reviews, workload
+from runlens import schemas
+from runlens.operators import audits, marts, quality, reviews, workload
 from runlens.operators.quality import DECLARED_TESTS, DataTest, labelled
 from runlens.operators.relational import union_all
 from runlens.queries.incidents import classify_incidents
@@ -64,9 +65,10 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The null or repeated values of the declared keys of the incident table and both marts."""
     inputs = Inputs(spark, source_dir)
+    incidents, runs = inputs.numbered_incidents(), inputs.runs(schemas.METRIC_RUNS.names)
     keyed_tables = [
-        ("incidents", "incident_id", inputs.numbered_incidents()),
-        ("run_metrics", "query_id", inputs.runs(["failure_category"])),
+        ("incidents", "incident_id", incidents),
+        ("run_metrics", "query_id", marts.run_metrics(runs, incidents)),
         ("model_health", "dbt_model_name", inputs.health_scores(AS_OF)),
     ]
     findings = [

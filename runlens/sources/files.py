@@ -1,15 +1,24 @@
 """Read-only questions about folders, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder, without those Spark hides; empty if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder)) if exists(spark, folder) else []
+
+
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The location of one entry of a folder, if it has any."""
+    return next((f"{folder}/{name}" for name in _visible_names(spark, folder)), None)
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
@@ -18,6 +27,12 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    file_system, path = _locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

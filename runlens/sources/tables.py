@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from runlens.functions.times import instant, naive_utc, period_start
 from runlens.operators.relational import join_null_safe, no_rows
 from runlens.session import cut_lineage
-from runlens.sources.files import list_names
+from runlens.sources.files import any_file, exists, list_names
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,11 @@ class Table:
         return self.read(self.partitions_since(moment)).where(is_recent)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the table in full from rows that do not come from the table itself."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        """Rebuild the table in full. Its old rows stay readable until the new ones are written."""
+        old = {value: any_file(self.spark, self._folder(value)) for value in self.partitions()}
+        self.replace_partitions(rows)
+        # A partition that still has its old file got no new rows.
+        self._empty([value for value, file in old.items() if file and exists(self.spark, file)])
 
     def append(self, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> None:
         """Add rows and leave the stored files alone. `defaults` fill columns that `rows` lack."""
@@ -156,8 +158,7 @@ class Table:
         """Make `rows` the whole content of their partitions, and leave no rows in `emptied`."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        for value in emptied:
-            self.read(()).write.mode("overwrite").parquet(self._folder(value))
+        self._empty(emptied)
 
     def update_where(self, condition: Column, assignments: Mapping[str, Column]) -> None:
         """Set columns on the rows that meet `condition`. Partitions without such a row stay."""
@@ -170,6 +171,10 @@ class Table:
         }
         self.replace_partitions(self.read(touched).withColumns(updates))
 
+    def _empty(self, partitions: Collection[str]) -> None:
+        for value in partitions:
+            self.read(()).write.mode("overwrite").parquet(self._folder(value))
+
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partitioning.name}={value}"
 

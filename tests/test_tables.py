@@ -67,11 +67,12 @@ def test_a_moved_row_leaves_its_old_partition_even_as_its_last_row(table, rows):
         assert keyed(table.read(), "at", by="id") == {"a": WEDNESDAY, "b": WEDNESDAY, "c": TUESDAY}
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(table):
+@pytest.mark.parametrize("write", [Table.overwrite, Table.replace_partitions])
+def test_a_failed_write_leaves_the_table_as_it_was(table, write):
     before = listed(table.read())
     poisoned = table.read().withColumn("x", F.when(F.col("id") == "c", F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
-        table.replace_partitions(poisoned)
+        write(table, poisoned)
     assert listed(table.read()) == before
 
 
