@@ -5,6 +5,7 @@ partition overwrite. The old files stay readable until the job commits, which le
 and lets lost tasks run again. A commit is not atomic across partitions: use one writer per table.
 """
 
+import secrets
 from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -108,7 +109,11 @@ class Table:
     def append(self, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> None:
         """Add rows and leave the stored files alone. `defaults` fill columns that `rows` lack."""
         omitted = {name: defaults[name] for name in defaults or {} if name not in rows.columns}
-        self._writer(rows.withColumns(omitted)).mode("append").parquet(self.path)
+        writer = self._writer(rows.withColumns(omitted))
+        # Appends with the same attempt number share a work folder, and one would then also commit
+        # the finished tasks that a killed application left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], among: DataFrame) -> None:
         """Append the rows whose keys are not `among` the stored rows that could have them."""

@@ -46,6 +46,13 @@ def test_append_fills_defaults_for_omitted_columns_only(table, rows):
     assert keyed(table.read(), "x", "y", by="id")["d"] == (4, 7)
 
 
+def test_append_ignores_what_a_killed_application_left_uncommitted(table, rows):
+    batch = rows(("d", MONDAY, 4))
+    batch.write.parquet(f"{table.path}/_temporary/0/task_20240304_0001_m_000000/day=2024-03-04")
+    table.append_missing(batch, ["id"], table.read())
+    assert listed(table.read(), "id") == [("a",), ("b",), ("c",), ("d",)]
+
+
 def test_upsert_rewrites_only_the_partitions_it_changes(table, rows):
     untouched = data_files(table, "2024-03-04")
     table.upsert(rows(("a", MONDAY, 1), ("b", TUESDAY, None, 2), ("d", WEDNESDAY, 4)), "id")
