@@ -5,11 +5,13 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -66,7 +68,20 @@ def as_work_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps the estimated size of the plan it replaces. That rules out broadcasting the
     small result of a join, and in a loop of joins the estimates grow until planning hangs.
+    The shuffles that led to the table are released once it is written, as nothing reads them again.
     """
-    folder = new_work_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "table")
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
