@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from runlens.llm.arrays import as_matrix, unite
 from runlens.llm.batches import as_batch
-from runlens.llm.links import TILE, smallest_reachable, tiled
+from runlens.llm.components import smallest_reachable
+from runlens.llm.links import TILE, tiled
 from runlens.llm.vectors import is_finite, one_row_per_id
 from runlens.session import as_work_table
 
@@ -63,7 +64,9 @@ def embedding_duplicates(
         return _join_tile(tile, threshold)
 
     cell = [*_SPACE, "cell"]
-    tiles = tiled(_in_cells(points, threshold, cell_size, max_pivots), cell, F.lit(1), 2 * cell_size)
+    tiles = tiled(
+        _in_cells(points, threshold, cell_size, max_pivots), cell, F.lit(1), 2 * cell_size
+    )
     found = as_work_table(
         tiles.groupBy(*cell, *TILE).applyInArrow(join_tile, "id long, root long, links long")
     )
