@@ -48,13 +48,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     use_small_batches(spark)
     folded = _folded(docs).withColumn("has_text", F.col("text").isNotNull())
-    cut = remove_repeats(folded.withColumnRenamed("text", "kept"), 50, "kept", whole_characters=True)
+    cut = remove_repeats(
+        folded.withColumnRenamed("text", "kept"), 50, "kept", whole_characters=True
+    )
     remaining = cut.where("length(kept) > 0 OR size(removed) = 0")
     return _unfolded(remaining, docs, F.when(F.col("has_text"), F.col("kept").cast("string")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark such as `<EMAIL>` in place of personal data. All rows stay, and null stays null."""
+    """Put a mark such as `<EMAIL>` in place of personal data. All rows and null texts stay."""
     found = personal_data.find_personal_data(_folded(docs), personal_data.train_span_model(docs))
     return _unfolded(found, docs, personal_data.masked(F.col("text"), F.col("spans")))
 
@@ -88,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _folded(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, with all else in one struct where no operator's column can replace it."""
+    """`doc_id` and `text`, with all else in a struct, safe from an operator's added columns."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
 
 

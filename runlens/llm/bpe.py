@@ -82,7 +82,9 @@ class Codec:
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
         ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
-        data, edges = flat_bytes(self._tokens.take(np.where(ids < 0, nothing, ids.clip(0, nothing))))
+        data, edges = flat_bytes(
+            self._tokens.take(np.where(ids < 0, nothing, ids.clip(0, nothing)))
+        )
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         encoded = as_binary(data, edges[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in encoded], pa.string())

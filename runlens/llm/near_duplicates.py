@@ -130,10 +130,11 @@ def _overlap_links(sketches: DataFrame, similarity: Similarity, block_size: int)
         .withColumn("groups", F.expr("slice(shared, 1, CAST(size(shared) - overlap + 1 AS INT))"))
         .select("id", "groups", "size", "overlap", "bitmap")
     )
+    different = "transform(bitmap, (word, i) -> bit_count(word ^ leader.bitmap[i]))"
     follows = F.expr(
-        f"""aggregate(zip_with(bitmap, leader.bitmap, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)
-        <= least(size, {similarity.k}) + least(leader.size, {similarity.k})
-            - 2 * greatest(overlap, leader.overlap)"""
+        f"aggregate({different}, 0, (total, bits) -> total + bits)"
+        f" <= least(size, {similarity.k}) + least(leader.size, {similarity.k})"
+        " - 2 * greatest(overlap, leader.overlap)"
     )
 
     def connect(tiles: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
@@ -216,8 +217,10 @@ def _whole_tiles(
         yield tile, np.arange(len(tile)) == 0
 
 
-def _connect_by_overlap(rows: pa.RecordBatch, tile: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Compares each row with the next, the second next and so on, while their sizes allow a link."""
+def _connect_by_overlap(
+    rows: pa.RecordBatch, tile: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Compares each row with the next, the second next and so on, while the sizes allow a link."""
     sizes, overlap = rows["size"].to_numpy(), rows["overlap"].to_numpy()
     bitmaps = flat_values(rows["bitmap"])[0].view(np.uint64).reshape(len(rows), -1)
     lengths, roots, left = sizes.clip(0, similarity.k), np.arange(len(rows)), np.arange(len(rows))
@@ -235,7 +238,9 @@ def _connect_by_overlap(rows: pa.RecordBatch, tile: np.ndarray, similarity: Simi
         unite(roots, one[close], other[close])
 
 
-def _connect_by_jaccard(rows: pa.RecordBatch, starts: np.ndarray, similarity: Similarity) -> np.ndarray:
+def _connect_by_jaccard(
+    rows: pa.RecordBatch, starts: np.ndarray, similarity: Similarity
+) -> np.ndarray:
     """Grows each component of a tile from one set, comparing only with those not yet reached."""
     hashes, offsets = flat_values(rows["hashes"])
     sizes, sketches = np.diff(offsets), similarity.sketch_matrix(hashes, offsets)

@@ -23,7 +23,7 @@ LABELERS = ("regex", "gazetteer", "cue", "boundary")
 
 _CONTEXT_LENGTH = 48
 # What may stand between a cue and its span: signs and at most two short words.
-_CUE = r"(?iu)(?<!\p{{L}})(?:{})(?:[^\p{{L}}\n]{{1,4}}\p{{L}}{{1,7}}){{0,2}}[^\p{{L}}0-9\n]{{0,6}}\z"
+_AFTER_CUE = r"(?:[^\p{L}\n]{1,4}\p{L}{1,7}){0,2}[^\p{L}0-9\n]{0,6}\z"
 # Each kind has its own traits: three for what leads to a span, two for what follows, four sizes.
 _TRAITS = 9
 _SCAN_CHUNK = 256
@@ -135,7 +135,9 @@ def _proposals(text: Column) -> Column:
     def of_all_kinds(has_digit_or_at: Column) -> Column:
         possible = {True: has_digit_or_at, False: text.isNotNull()}
         cuts = (F.when(possible[kind.needs_digit_or_at], _cut(text, kind)) for kind in KINDS)
-        return F.flatten(F.transform(F.filter(F.array(*cuts), lambda cut: cut.isNotNull()), _located))
+        return F.flatten(
+            F.transform(F.filter(F.array(*cuts), lambda cut: cut.isNotNull()), _located)
+        )
 
     return F.transform(_let(of_all_kinds, text.rlike("[0-9@]")), judged)
 
@@ -177,9 +179,9 @@ def _votes(span: Column) -> Column:
     malformed = _holds(span, "text", lambda kind: kind.malformed)
     listed = _holds(span, "text", lambda kind: kind.listed)
     exempt = _holds(span, "text", lambda kind: kind.exempt)
-    cued = _holds(span, "before", lambda kind: _CUE.format(kind.cues))
+    cued = _holds(span, "before", lambda kind: _ending_in(kind.cues))
     needs_cue = span["kind"].isin([number for number, kind in enumerate(KINDS) if kind.needs_cue])
-    names_a_thing = span["before"].rlike(_CUE.format(THING_CUES))
+    names_a_thing = span["before"].rlike(_ending_in(THING_CUES))
     inside_a_word = span["before"].rlike(r"\w\z") | span["after"].rlike(r"\w")
     return F.array(
         F.when(well_formed, 1).when(malformed, -1).otherwise(0),
@@ -189,6 +191,10 @@ def _votes(span: Column) -> Column:
     )
 
 
+def _ending_in(cues: str) -> str:
+    return rf"(?iu)(?<!\p{{L}})(?:{cues}){_AFTER_CUE}"
+
+
 def _traits(span: Column) -> Column:
     """The numbers of the three traits that a span has."""
     starts_sentence = span["before"].rlike(r"(\A|[.!?] |\n)\z")
@@ -223,9 +229,13 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         )
 
     def across(chunks: Column) -> Column:
-        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda a, b: combine(a, b)))
+        totals = F.transform(
+            chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda a, b: combine(a, b))
+        )
         starts = F.slice(scan(totals, F.lit(0)), 1, F.size(chunks))
-        scans = F.zip_with(chunks, starts, lambda chunk, start: F.slice(scan(chunk, start), 1, _SCAN_CHUNK))
+        scans = F.zip_with(
+            chunks, starts, lambda chunk, start: F.slice(scan(chunk, start), 1, _SCAN_CHUNK)
+        )
         return F.flatten(scans)
 
     def chunked(items: Column) -> Column:

@@ -87,7 +87,8 @@ def pack_in_windows(
 
     lane = unused_name(pieces, "lane")
     dealt = pieces.select(F.pmod(F.xxhash64(*identity), F.lit(lanes)).alias(lane), "*")
-    return dealt.repartition(lane).sortWithinPartitions(lane, *identity).mapInArrow(pack_lanes, schema)
+    in_order = dealt.repartition(lane).sortWithinPartitions(lane, *identity)
+    return in_order.mapInArrow(pack_lanes, schema)
 
 
 def _end_to_end(*columns: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

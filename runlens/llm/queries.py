@@ -1,4 +1,4 @@
-"""Ready-made jobs: each operator with production settings, over a whole table of a source folder."""
+"""Ready-made jobs: each operator with production settings, over a whole source table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +70,11 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def training_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents as rows of id matrices 2048 wide, written to the shared folder and read back."""
+    """All documents as rows of id matrices 2048 wide, read back from the shared folder."""
     vocabulary = load_vocabulary()
-    packed = pack_matrices(_texts(spark, source_dir), vocabulary, vocabulary.special["<|endoftext|>"])
+    packed = pack_matrices(
+        _texts(spark, source_dir), vocabulary, vocabulary.special["<|endoftext|>"]
+    )
     return write_matrices(packed, new_work_folder(spark, "matrices"))
 
 
@@ -81,9 +83,9 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     documents, limits = _texts(spark, source_dir), Limits()
     pieces = token_pieces(documents, load_vocabulary(), limits.longest_piece, 1, id_type="<u4")
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_examples(digested, limits, lanes=lanes_for(documents)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
-    )
+    packed = pack_examples(digested, limits, lanes=lanes_for(documents))
+    described = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    return packed.select(*described, "sequence_id", "offset", "loss_tokens")
 
 
 def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing the text that an earlier document already has, by suffix arrays over a prefix-free parse.
+"""Removing text that an earlier document has too, by suffix arrays over a prefix-free parse.
 
 Suffixes that begin alike have the same first trigger, so the corpus order falls into independent
 buckets. The corpus is stored once in blocks, which then put two questions to the buckets:
@@ -162,9 +162,10 @@ class _Block:
         """Bounded runs of phrases: which they are, routes, records, and the steps taken to them."""
         parsing, padded = self._parsing, self._parsing.padded(self._data)
         spread = self._answers("spread")[np.unique(self._triggers, return_inverse=True)[1]]
+        merge = parsing.merge_equal
         plans = {
-            _SHARED: (_PHRASES_AT_ONCE, [parsing.merge_equal]),
-            _FREQUENT: (_FREQUENT_AT_ONCE, [parsing.merge_equal, parsing.split, parsing.merge_equal]),
+            _SHARED: (_PHRASES_AT_ONCE, [merge]),
+            _FREQUENT: (_FREQUENT_AT_ONCE, [merge, parsing.split, merge]),
         }
         for kind, (at_once, plan) in plans.items():
             alike = np.flatnonzero(spread == kind)
@@ -202,7 +203,9 @@ def _replies(messages: pa.Table, answer: Callable[[np.ndarray], np.ndarray]) ->
     """A bucket's messages with one answer in place of each question."""
     body, offsets = flat_bytes(messages["body"].combine_chunks())
     answers = answer(body)
-    return messages.set_column(2, "body", as_binary(answers, offsets // (len(body) // len(answers))))
+    return messages.set_column(
+        2, "body", as_binary(answers, offsets // (len(body) // len(answers)))
+    )
 
 
 def _spread(body: np.ndarray, frequent: int) -> np.ndarray:

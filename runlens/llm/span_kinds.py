@@ -133,7 +133,7 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
+        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})(?![0-9])",
         cues="born|birth|birthday|dob|geboren|naissance|nacimiento|nacid[oa]",
         malformed=lambda span: ~span.rlike("(19|20)[0-9]{2}"),
         needs_cue=True,

@@ -32,7 +32,9 @@ def test_scores_are_those_of_naive_bayes_over_plain_n_grams(spark):
     def posterior(text):
         joint = {"en": 2 / 3, "de": 1 / 3}
         for language, own in counts.items():
-            chances = ((own[g] + 0.1) / (own.total() + 0.1 * len(known)) for g in grams(text) if g in known)
+            chances = (
+                (own[g] + 0.1) / (own.total() + 0.1 * len(known)) for g in grams(text) if g in known
+            )
             joint[language] *= math.prod(chances)
         best = max(joint, key=joint.get)
         return best, pytest.approx(joint[best] / sum(joint.values()), abs=1e-4)

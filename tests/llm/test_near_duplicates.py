@@ -26,10 +26,12 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark, many_partitions):
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 10)]
     # Four of five shingles are right at the threshold, and three of four below it.
     texts += ["a b c d e", "a b c d e f", "p q r s", "p q r s t"]
-    texts += [None, None, "", " \n", "One", "one\t", "É", "é", "x\xa0y", "x y", "x " * 200_000, "x x"]
+    texts += [
+        None, None, "", " \n", "One", "one\t", "É", "é", "x\xa0y", "x y", "x " * 200_000, "x x"
+    ]
     rows = list(enumerate(texts))
-    source = table(spark, DOCUMENTS, [*rows, rows[0], (None, long)]).selectExpr("*", "1 id", "2 size")
-    found = near_duplicates(source, words=2, block_size=8)
+    source = table(spark, DOCUMENTS, [*rows, rows[0], (None, long)])
+    found = near_duplicates(source.selectExpr("*", "1 id", "2 size"), words=2, block_size=8)
     assert by_first_column(found) == brute_force.near_duplicates(rows, words=2)
 
 
@@ -41,12 +43,14 @@ def test_no_documents_give_no_rows(spark):
 def test_sketches_let_pairs_at_the_threshold_through(union):
     similarity, chance = Similarity.of(0.8, k=64, miss_rate=1e-6), np.random.default_rng(union)
     for _ in range(300):
-        hashes, only_first = chance.integers(-(2**62), 2**62, union), chance.integers(union // 5 + 1)
+        hashes = chance.integers(-(2**62), 2**62, union)
+        only_first = chance.integers(union // 5 + 1)
         sets = [np.sort(hashes[: only_first + union * 4 // 5]), np.sort(hashes[only_first:])]
         sizes = np.array(list(map(len, sets)))
         sketches = similarity.sketch_matrix(np.concatenate(sets), np.cumsum([0, *sizes]))
         assert similarity.estimate_passes(sketches[0], sketches[1:]).all()
-        assert len(np.intersect1d(sets[0][:64], sets[1][:64])) >= similarity.least_overlap(sizes).max()
+        overlap = len(np.intersect1d(sets[0][:64], sets[1][:64]))
+        assert overlap >= similarity.least_overlap(sizes).max()
 
 
 def test_a_crowd_of_guests_is_split_and_copied_once(spark):

@@ -48,7 +48,9 @@ def test_written_matrices_hold_odd_rows_whole(spark, vocabulary, tmp_path):
         found.update(zip(row["doc_ids"], row["doc_starts"], segments, strict=True))
     whole = [(doc_id, (*token_ids(text), END)) for doc_id, text in rows]
     assert found == Counter(
-        (doc_id, start, ids[start : start + 32]) for doc_id, ids in whole for start in range(0, len(ids), 32)
+        (doc_id, start, ids[start : start + 32])
+        for doc_id, ids in whole
+        for start in range(0, len(ids), 32)
     )
 
 

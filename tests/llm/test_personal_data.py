@@ -11,7 +11,8 @@ from runlens.llm import label_model, personal_data
 from tests.llm.brute_force import by_first_column, certain_spans, documents
 
 FRAGMENTS = [
-    *["a@b.c", "x_y", "@", ".", "-", "_", " ", "+", "(", ")", "\n", "😀", "é", "٣", "1", "0255", "256"],
+    *["a@b.c", "x_y", "@", ".", "-", "_", " ", "+", "(", ")", "\n", "😀", "é"],
+    *["٣", "1", "0255", "256"],
     *["1.2.3.4", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "555", "12345678"],
 ]
 
@@ -48,7 +49,9 @@ def test_votes_add_spans_and_leave_lookalikes_alone(spark, capsys):
         "commit 0f9a77c1e2b34d55a6c7d8e9f0a1b2c3 fixes order 9807915762804491",
     ]
     masks |= {text: text for text in clean}
-    masked = found_in(spark, masks).select("text", personal_data.masked(F.col("text"), F.col("spans")))
+    masked = found_in(spark, masks).select(
+        "text", personal_data.masked(F.col("text"), F.col("spans"))
+    )
     assert dict(masked.collect()) == masks
     masked.explain()
     assert not re.search("Python|InArrow|Exchange", capsys.readouterr().out)
@@ -62,8 +65,12 @@ def test_reliabilities_are_recovered_without_the_truth():
     chance, reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.75, 0.6])
     truth = np.where(chance.random((50_000, 1)) < label_model.PRIOR, 1, -1)
     votes = truth * np.where(chance.random((50_000, 4)) < reliabilities, 1, -1)
-    patterns, counts = np.unique(votes * (chance.random(votes.shape) < 0.7), axis=0, return_counts=True)
-    assert label_model.estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.02)
+    patterns, counts = np.unique(
+        votes * (chance.random(votes.shape) < 0.7), axis=0, return_counts=True
+    )
+    assert label_model.estimate_reliabilities(patterns, counts) == pytest.approx(
+        reliabilities, abs=0.02
+    )
 
 
 def test_the_classifier_reaches_spans_without_votes():

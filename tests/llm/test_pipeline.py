@@ -6,7 +6,9 @@ import corpus_pipeline
 from runlens.session import as_work_table
 from tests.llm.brute_force import DOCUMENTS, assert_packed, prose, table, tokenizer
 
-SCHEMA = pa.schema([*DOCUMENTS, ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())])
+SCHEMA = pa.schema(
+    [*DOCUMENTS, ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+)
 ARTICLE, PASSAGE = prose(1, 200), prose(2, 60)
 # Text -> what is left of it in the end. The address is made up for the test.
 FATES = [
@@ -24,7 +26,11 @@ FATES = [
 
 
 def corpus(spark, texts, lang="xx"):
-    return table(spark, SCHEMA, [(i, text, lang, None, None if text is None else len(text)) for i, text in texts])
+    return table(
+        spark,
+        SCHEMA,
+        [(i, text, lang, None, None if text is None else len(text)) for i, text in texts],
+    )
 
 
 def test_every_stage_takes_effect(spark, tmp_path):

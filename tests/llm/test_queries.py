@@ -32,7 +32,8 @@ def digest(text):
 def test_document_shards(spark, folder, texts):
     rows = queries.document_shards(spark, folder).collect()
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
-        doc_id: (len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        doc_id: (len(text.encode()) + 16, zlib.crc32(text.encode()))
+        for doc_id, text in texts.items()
     }
     sizes = Counter(row.shard for row in rows)
     slots = sorted((shard, slot) for shard, size in sizes.items() for slot in range(size))

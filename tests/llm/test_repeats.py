@@ -21,7 +21,8 @@ def repetitive_texts(length):
     texts = ["".join(stretch() for _ in range(chance.randrange(5))) for _ in range(150)]
     runs = ["z" * (length - 1), "z" * length, "z" * 200_000, "yz" * 90_000, "zy" * length]
     halves = [prose(1, 40)[:length], prose(1, 40)[length // 2 :], prose(1, 40)]
-    return [None, "", *texts, *runs, *halves, "\0" * 2 * length, "\0" * length, *[prose(2, 30)] * 30]
+    nul_bytes, copies = ["\0" * 2 * length, "\0" * length], [prose(2, 30)] * 30
+    return [None, "", *texts, *runs, *halves, *nul_bytes, *copies]
 
 
 @pytest.mark.parametrize(("length", "frequent"), [(50, 4096), (50, 6), (12, 20), (101, 10)])
@@ -40,7 +41,8 @@ def test_odd_ids_and_columns_and_whole_characters(spark):
     source = table(spark, DOCUMENTS, rows).selectExpr("1 AS kept", "*", "2 AS block")
     found = remove_repeats(source, whole_characters=True)
     assert found.columns == ["doc_id", "text", "block", "removed", "kept"]
-    assert sorted(row.kept.decode() for row in found.collect()) == ["", rows[0][1], rows[0][1], "ũè"]
+    remaining = sorted(row.kept.decode() for row in found.collect())
+    assert remaining == ["", rows[0][1], rows[0][1], "ũè"]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -9,7 +9,9 @@ from tests.llm.brute_force import by_first_column
 
 def test_shares_follow_the_weights(spark):
     weights = {0: 1, 1: 3, 5: 4, 9: 0}
-    sizes = by_first_column(sharding.assign_shards(spark.range(16_000), "id", weights).groupBy("shard").count())
+    sizes = by_first_column(
+        sharding.assign_shards(spark.range(16_000), "id", weights).groupBy("shard").count()
+    )
     assert {shard: size for shard, (size,) in sizes.items()} == pytest.approx(
         {0: 2000, 1: 6000, 5: 8000}, rel=0.08
     )
@@ -28,7 +30,9 @@ def test_a_change_moves_only_the_rows_that_it_must(spark, change, column, share)
 
 def test_the_type_of_a_key_does_not_matter(spark):
     weights = sharding.equal_weights(7)
-    shards = [sharding.shard_of(F.col("id").cast(kind), weights) for kind in ("int", "long", "string")]
+    shards = [
+        sharding.shard_of(F.col("id").cast(kind), weights) for kind in ("int", "long", "string")
+    ]
     assert all(len(set(row)) == 1 for row in spark.range(50).select(shards).collect())
 
 

@@ -12,7 +12,9 @@ BROKEN = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
 
 
 def embeddings(spark, rows):
-    return table(spark, EMBEDDINGS, rows).selectExpr("*", "'x' AS vector", "0 AS score", "1 AS kept")
+    return table(spark, EMBEDDINGS, rows).selectExpr(
+        "*", "'x' AS vector", "0 AS score", "1 AS kept"
+    )
 
 
 @pytest.mark.parametrize(("k", "spread", "bin_bits"), [(7, 3, 4), (500, 2**28, 16)])
@@ -22,7 +24,9 @@ def test_top_k_equals_brute_force(spark, k, spread, bin_bits):
     vectors += [[2.5, 2.5, 2.5]] * 40 + [[], [0.0, 0.0], [1.0] * 5]
     rows = [(vec_id, vector, 0) for vec_id, vector in enumerate([*vectors, *BROKEN, [1e30]])]
     quantised = quantise(embeddings(spark, [*rows, rows[0], (None, [9.0], 0)]), scale=2)
-    found = top_k(quantised.where("vec_id % 3 != 2"), quantised, k, block_size=40, bin_bits=bin_bits)
+    found = top_k(
+        quantised.where("vec_id % 3 != 2"), quantised, k, block_size=40, bin_bits=bin_bits
+    )
     whole = [(vec_id, [math.floor(2 * x) for x in vector]) for vec_id, vector in enumerate(vectors)]
     queries = [row for row in whole if row[0] % 3 != 2]
     assert sorted(map(tuple, found.collect())) == brute_force.top_k(queries, whole, k)
@@ -40,10 +44,15 @@ def test_the_range_join_equals_brute_force_across_cells_and_blocks(spark):
     crowd = (1 + chance.normal(size=(90, 4)) / 6).tolist()
     odd = [*BROKEN, [], [0.0] * 4, [0.0] * 4, [1.0, 1.0], [1e200, 1e200], [1e-200, 1e-200]]
     vectors = [*scattered, *crowd, *[scattered[0]] * 30, *odd]
-    rows = [(vec_id, vector, int(vec_id % 5 == 3 and vec_id < 300)) for vec_id, vector in enumerate(vectors)]
+    rows = [
+        (vec_id, vector, int(vec_id % 5 == 3 and vec_id < 300))
+        for vec_id, vector in enumerate(vectors)
+    ]
     rows += [(1000, crowd[0], None), (1001, crowd[0], None)]
     source = embeddings(spark, [*rows, rows[1], (None, crowd[0], 0)])
-    found = range_join.embedding_duplicates(source, 0.97, within="label", cell_size=10, max_pivots=20)
+    found = range_join.embedding_duplicates(
+        source, 0.97, within="label", cell_size=10, max_pivots=20
+    )
     assert by_first_column(found) == brute_force.embedding_duplicates(rows, 0.97)
 
 
