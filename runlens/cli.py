@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.times import GRAINS
-from runlens.operators import metrics, quality, questions, search
+from runlens.learning.categories import description_classifier
+from runlens.operators import meaning, metrics, quality, questions, search
+from runlens.operators.backends import classifier_advisor
+from runlens.operators.fix_writing import specific_advisor
 from runlens.operators.incidents import Advisor, playbook_advisor
-from runlens.plans import refresh, restatements
+from runlens.plans import refresh, restatements, training
 from runlens.plans.reporting import REPORTS
-from runlens.plans.search_index import StoredIndex
+from runlens.plans.search_index import StoredIndex, StoredMeaningIndex, index_pending_incidents
 from runlens.queries.registry import all_queries
 from runlens.session import start_session
-from runlens.sources.catalog import scan_query_history, scan_source, sources_in
+from runlens.sources.catalog import scan_if_present, scan_query_history, scan_source, sources_in
 from runlens.sources.intake import load_log_export
-from runlens.sources.store import Store
+from runlens.sources.store import DEFAULT_BUCKETS, DEFAULT_GRAIN, Store
 from runlens.streaming.monitors import FailureBurstsJob, HourlyLoadJob, ModelStatusJob
 from runlens.streaming.refresh import IncidentFeedJob, IncidentSearchJob, RefreshJob, StagedRunsJob
 from runlens.streaming.runner import follow, read_log_stream
@@ -66,7 +69,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     else:
         overlap = timedelta(hours=args.overlap_hours)
         refresh.incremental_refresh(store, history, advisor, as_of, overlap)
-    StoredIndex(store).add(store.incidents.read())
+    index_pending_incidents(store)
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
@@ -77,6 +80,20 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the restatements so far into the partitions, which makes reads cheaper."""
+    restatements.compact(_store(spark, args))
+
+
+def _learn(spark: SparkSession, args: Namespace) -> None:
+    """Learn the classifier from the reviews, and search by meaning from the logged searches."""
+    store = _store(spark, args)
+    training.train_description_model(
+        store, scan_if_present(spark, args.sources, "incident_reviews")
+    )
+    StoredMeaningIndex(store).learn(scan_if_present(spark, args.sources, "search_log"))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the log files that land in a folder."""
     store = _store(spark, args)
@@ -105,7 +122,12 @@ def _search(spark: SparkSession, args: Namespace) -> None:
     """Search the stored index."""
     request = F.to_json(F.struct(F.lit(args.text).alias("query"), F.lit(args.limit).alias("limit")))
     requests = spark.range(1).toDF("request_id").withColumn("request_json", request)
-    hits = search.search_incidents(StoredIndex(_store(spark, args)).read(), requests)
+    store = _store(spark, args)
+    if args.by_meaning:
+        searches = search.parse_requests(requests)
+        hits = meaning.search_by_meaning(StoredMeaningIndex(store).read(), searches)
+    else:
+        hits = search.search_incidents(StoredIndex(store).read(), requests)
     _deliver(hits.drop("request_id").orderBy("position"), args)
 
 
@@ -119,6 +141,7 @@ def _ask(spark: SparkSession, args: Namespace) -> None:
         runs=store.run_metrics.read(),
         incidents=store.incidents.read(),
         as_of=_as_of(args),
+        meaning_index=StoredMeaningIndex(store).read,
     )
     _deliver(answers.drop("request_id", "question").orderBy("source", "position", "subject"), args)
 
@@ -131,11 +154,17 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
-    return Store(spark, args.store, args.grain)
+    return Store(spark, args.store, args.grain, args.buckets)
 
 
 def _advisor(spark: SparkSession, args: Namespace) -> Advisor:
-    return playbook_advisor(scan_source(spark, args.sources, "fix_playbook"))
+    if args.advisor == "specific":
+        return specific_advisor()
+    playbook = scan_source(spark, args.sources, "fix_playbook")
+    if args.advisor == "learned":
+        model = training.load_description_model(_store(spark, args))
+        return classifier_advisor(description_classifier(model), playbook)
+    return playbook_advisor(playbook)
 
 
 def _as_of(args: Namespace) -> datetime:
@@ -150,10 +179,15 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    sources, store, time, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    sources, store, advice, time, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    advisors = ("playbook", "specific", "learned")
+    advice.add_argument("--advisor", choices=advisors, default="playbook", help="causes and fixes")
     sources.add_argument("--sources", required=True, type=sources_in, help="folder of the sources")
     store.add_argument("--store", required=True, help="folder of the stored tables")
-    store.add_argument("--grain", choices=GRAINS, default="day", help="their partition period")
+    store.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help="their partitions")
+    store.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of tables by model")
     time.add_argument("--as-of", type=datetime.fromisoformat, help="reporting time, in ISO 8601")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="otherwise print this many rows")
@@ -170,11 +204,13 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("files", help="folder of the JSON-lines files")
     intake.add_argument("target", help="new folder for the accepted and the quarantined rows")
     command("build", _build, sources, store, time, output)
-    cycle = command("refresh", _refresh, sources, store, time)
+    cycle = command("refresh", _refresh, sources, store, advice, time)
     cycle.add_argument("--overlap-hours", type=float, default=24, help="reread behind the mark")
     cycle.add_argument("--problems-only", action="store_true", help="stage only failed or slow")
-    command("restate", _restate, sources, store, time)
-    stream = command("stream", _stream, sources, store)
+    command("restate", _restate, sources, store, advice, time)
+    command("compact", _compact, store)
+    command("learn", _learn, sources, store)
+    stream = command("stream", _stream, sources, store, advice)
     stream.add_argument("job", choices=[*_ADVISED_JOBS, *_PLAIN_JOBS])
     stream.add_argument("--landing", required=True, help="folder in which Parquet log files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '1 hour'")
@@ -185,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup = command("search", _search, store, output)
     lookup.add_argument("text")
     lookup.add_argument("--limit", type=int, default=search.DEFAULT_LIMIT)
+    lookup.add_argument("--by-meaning", action="store_true", help="also find other wordings")
     command("ask", _ask, store, time, output).add_argument("question")
     query = command("query", _query, time, output)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -39,6 +39,14 @@ def word_set(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)))
 
 
+def without_names(text: Column) -> Column:
+    """`text` without quoted values and names such as `core.network_stats`.
+
+    They tell where an error arose, but not why.
+    """
+    return F.regexp_replace(text, r"'[^']*'|(?<!\S)\S*?[_.\d]\S+", " ")
+
+
 def error_signature(message: Column | str) -> Column:
     """A message without what varies between repeats of a fault: quoted names and numbers."""
     masked = F.regexp_replace(F.lower(message), "'[^']*'", "?")

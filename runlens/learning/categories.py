@@ -4,22 +4,27 @@ It is naive Bayes over the words and word pairs of the error, its code and the r
 only counts, so it takes one pass and gives the same model every time.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.causes import classify_incidents
+from runlens.functions.text import without_names
+from runlens.operators.backends import Classifier
+from runlens.operators.causes import CATEGORIES, classify_incidents
 from runlens.operators.incidents import Advisor, suggest_fixes
 
 _FEATURES = 2**15
 # Small, because it is added for every hashed feature and most of those never occur.
 _SMOOTHING = 0.001
 
-# Quoted values and names such as `core.network_stats` tell where an error arose, but not why.
-_NAMES_AND_VALUES = r"'[^']*'|(?<!\S)\S*?[_.\d]\S+"
+# The code and the message in a failure's description, and the notes near the end of any.
+_NOTES = r"((?:Spilled\. )?(?:Queued\. )?)Scanned \S+ GB\.\z"
+_FAILURE_PARTS = rf"(?s) s\. Code ([^:]*): (.*?)\. {_NOTES}"
 
 
 def fit(training: DataFrame) -> PipelineModel | None:
@@ -36,7 +41,9 @@ def fit(training: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=stages).fit(_with_clues(training))
 
 
-def predict(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:
+def predict(
+    model: PipelineModel | None, incidents: DataFrame, labels: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """Add `predicted_category` and its `confidence`. Without a model the rules answer, at zero."""
     if model is None:
         return classify_incidents(incidents).select(
@@ -45,15 +52,15 @@ def predict(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:
             F.lit(0.0).alias("confidence"),
         )
     indexer, *scoring = model.stages
-    category = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
+    chances = F.arrays_zip(
+        vector_to_array(F.col("probability")).alias("chance"), F.lit(indexer.labels).alias("label")
+    )
+    best = F.array_max(F.filter(chances, lambda entry: entry["label"].isin(*labels)))
     return (
         PipelineModel(scoring)
         .transform(_with_clues(incidents))
-        .select(
-            *incidents.columns,
-            category.alias("predicted_category"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+        .select(*incidents.columns, best.alias("best"))
+        .selectExpr("* EXCEPT (best)", "best.label AS predicted_category", "best.chance confidence")
     )
 
 
@@ -68,6 +75,32 @@ def learned_advisor(model: PipelineModel | None, playbook: DataFrame) -> Advisor
     return advise
 
 
+def as_described(incidents: DataFrame, kept: Column | str) -> DataFrame:
+    """`kept`, and the model's inputs as far as `incident_description` alone tells them."""
+    description = F.col("incident_description")
+    failed = description.rlike(_FAILURE_PARTS)
+    notes = F.regexp_extract(description, _NOTES, 1)
+    return incidents.select(
+        kept,
+        F.when(failed, "FAIL").otherwise("SUCCESS").alias("execution_status"),
+        F.when(failed, F.regexp_extract(description, _FAILURE_PARTS, 1)).alias("error_code"),
+        F.when(failed, F.regexp_extract(description, _FAILURE_PARTS, 2)).alias("error_message"),
+        (notes.contains("Spilled") | description.endswith(" ran unusually.")).alias("has_spill"),
+        notes.contains("Queued").alias("had_queue_wait"),
+    )
+
+
+def description_classifier(model: PipelineModel | None) -> Classifier:
+    """A classifier that reads only the description and answers with the likeliest of the labels
+    asked for. It has learned its task, so it needs no telling. Without a model the rules answer."""
+
+    def classify(incidents: DataFrame, labels: Sequence[str], _task: str) -> DataFrame:
+        predicted = predict(model, as_described(incidents, F.struct("*").alias("incident")), labels)
+        return predicted.selectExpr("incident.*", "predicted_category AS failure_category")
+
+    return classify
+
+
 def evaluate(predictions: DataFrame) -> dict[str, float | None]:
     """The share of the labelled rows that were predicted right."""
     is_right = (F.col("predicted_category") == F.col("reviewed_category")).cast("int")
@@ -76,7 +109,7 @@ def evaluate(predictions: DataFrame) -> dict[str, float | None]:
 
 
 def _with_clues(incidents: DataFrame) -> DataFrame:
-    wording = F.regexp_replace(F.lower("error_message"), _NAMES_AND_VALUES, " ")
+    wording = without_names(F.lower("error_message"))
     words = F.coalesce(F.regexp_extract_all(wording, F.lit(r"\p{L}+"), 0), F.array())
     # The flags make one clue, since they explain a run only in combination and unless it failed.
     clues = """concat(

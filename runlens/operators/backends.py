@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators.causes import CATEGORIES
-from runlens.operators.incidents import SHORT_INSTRUCTION, Advisor, fix_prompt
+from runlens.operators.incidents import SHORT_INSTRUCTION, Advisor, fix_prompt, suggest_fixes
 
 # Takes a batch of texts and returns one answer for each, in order. It runs on the executors.
 Backend = Callable[[list[str]], Sequence[str | None]]
+# The same for classifying: it also takes the labels to choose from and a description of the task.
+ClassifyingBackend = Callable[[list[str], Sequence[str], str], Sequence[str | None]]
+# Takes described incidents, the labels and the task, and adds `failure_category`.
+Classifier = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
 DEFAULT_BATCH_SIZE = 256
+DEFAULT_TASK = "Choose the one label that names why this run of a SQL model failed or was slow."
 
 
 def ask(backend: Backend, text: Column, batch_size: int = DEFAULT_BATCH_SIZE) -> Column:
@@ -44,16 +49,28 @@ def ask(backend: Backend, text: Column, batch_size: int = DEFAULT_BATCH_SIZE) ->
 
 def classify_with(
     incidents: DataFrame,
-    classifier: Backend,
+    classifier: ClassifyingBackend,
     labels: Sequence[str] = CATEGORIES,
+    task: str = DEFAULT_TASK,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Add the classifier's `failure_category`; null where its answer is none of `labels`."""
-    category = F.col("failure_category")
-    answered = incidents.withColumn(
-        "failure_category", ask(classifier, F.col("incident_description"), batch_size)
-    )
-    return answered.withColumn("failure_category", F.when(category.isin(*labels), category))
+    description = F.col("incident_description")
+    answer = ask(lambda texts: classifier(texts, labels, task), description, batch_size)
+    return _checked(incidents.withColumn("failure_category", answer), labels)
+
+
+def classifier_advisor(
+    classifier: Classifier,
+    playbook: DataFrame,
+    labels: Sequence[str] = CATEGORIES,
+    task: str = DEFAULT_TASK,
+) -> Advisor:
+    """An advisor that takes the category from `classifier` and the fix from the playbook.
+
+    An incident without a description, or with an answer that is none of `labels`, gets neither.
+    """
+    return lambda rows: suggest_fixes(_checked(classifier(rows, labels, task), labels), playbook)
 
 
 def write_fixes_with(
@@ -68,24 +85,26 @@ def write_fixes_with(
 
 
 def backend_advisor(
-    classifier: Backend,
+    classifier: ClassifyingBackend,
     writer: Backend,
     instruction: str = SHORT_INSTRUCTION,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    labels: Sequence[str] = CATEGORIES,
+    task: str = DEFAULT_TASK,
 ) -> Advisor:
     """An advisor that takes both the category and the fix from backends."""
 
     def advise(incidents: DataFrame) -> DataFrame:
-        classified = classify_with(incidents, classifier, batch_size=batch_size)
+        classified = classify_with(incidents, classifier, labels, task, batch_size)
         return write_fixes_with(classified, writer, instruction, batch_size)
 
     return advise
 
 
-def keyword_classifier(labels: Mapping[str, str], otherwise: str) -> Backend:
+def keyword_classifier(labels: Mapping[str, str], otherwise: str) -> ClassifyingBackend:
     """A backend for dry runs: the label of the first keyword that the text contains."""
 
-    def classify(texts: list[str]) -> list[str]:
+    def classify(texts: list[str], _labels: Sequence[str], _task: str) -> list[str]:
         return [
             next((label for word, label in labels.items() if word in text), otherwise)
             for text in texts
@@ -97,3 +116,9 @@ def keyword_classifier(labels: Mapping[str, str], otherwise: str) -> Backend:
 def length_reporter(template: str) -> Backend:
     """A backend for dry runs that fills in each prompt's `{length}`, to size a real run."""
     return lambda prompts: [template.format(length=len(prompt)) for prompt in prompts]
+
+
+def _checked(classified: DataFrame, labels: Sequence[str]) -> DataFrame:
+    category = F.col("failure_category")
+    is_valid = category.isin(*labels) & F.isnotnull("incident_description")
+    return classified.withColumn("failure_category", F.when(is_valid, category))

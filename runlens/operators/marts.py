@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions.numbers import GIGABYTES, SECONDS
-from runlens.functions.times import instant_sql
+from runlens.functions.times import instant_sql, naive_utc
 from runlens.operators.incidents import is_incident
 from runlens.operators.percentiles import exact_percentile
 from runlens.operators.relational import join_null_safe
@@ -40,6 +40,19 @@ DAILY_HEALTH_INPUTS = (
 )
 
 _TRAILING_DAYS = (7, 30)
+_TIMED = ("millis", "timed")
+# Daily total -> the aggregate that merges it.
+_MERGES = {
+    "total_runs": "sum",
+    "total_failures": "sum",
+    "total_successes": "sum",
+    "spill_run_count": "sum",
+    "queue_wait_count": "sum",
+    "last_run_at": "max",
+    "first_run_at": "min",
+    "max_elapsed_seconds": "max",
+    "min_elapsed_seconds": "min",
+}
 
 
 def run_metrics(staged: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -72,6 +85,79 @@ def model_p95_duration(runs: DataFrame, along_with: Sequence[Column] = ()) -> Da
     return exact_percentile(model_runs(runs), HEALTH_KEYS, seconds, 0.95, name, along_with)
 
 
+def daily_totals(runs: DataFrame) -> DataFrame:
+    """Per health group and day, totals that can be merged into those of any span of days."""
+    seconds = "total_elapsed_seconds"
+    return (
+        model_runs(runs)
+        .groupBy(*HEALTH_KEYS, "run_date")
+        .agg(
+            *model_run_counts(),
+            *model_pressure_counts(),
+            *model_activity_span(),
+            F.max(seconds).alias("max_elapsed_seconds"),
+            F.min(seconds).alias("min_elapsed_seconds"),
+            SECONDS.total_units(seconds).alias("millis"),
+            F.count(seconds).alias("timed"),
+            GIGABYTES.total_units("gb_scanned").alias("gb_units"),
+            F.count("gb_scanned").alias("scans"),
+        )
+    )
+
+
+def window_starts(as_of: datetime) -> list[datetime]:
+    """When the windows of the trailing means begin."""
+    return [naive_utc(as_of) - timedelta(days=span) for span in _TRAILING_DAYS]
+
+
+def runs_at_window_starts(runs: DataFrame, as_of: datetime) -> DataFrame:
+    """The runs of the days that a trailing mean covers only in part."""
+    return runs.where(F.col("run_date").isin([start.date() for start in window_starts(as_of)]))
+
+
+def health_from_totals(
+    days: DataFrame,
+    durations: DataFrame,
+    edge_runs: DataFrame,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The health mart from `daily_totals`, the `count` of each duration per group, and the
+    `runs_at_window_starts`. In their union, the rows without a `start_time` are whole days."""
+    trailing = []
+    for span, start in zip(_TRAILING_DAYS, window_starts(as_of), strict=True):
+        day = f"DATE '{start.date()}'"
+        in_window = (
+            f"if(start_time IS NULL, run_date > {day},"
+            f" run_date = {day} AND start_time >= {instant_sql(start)})"
+        )
+        sums = (f"sum(if({in_window}, {name}, NULL)) AS {name}_{span}d" for name in _TIMED)
+        trailing += map(F.expr, sums)
+    edges = model_runs(edge_runs).selectExpr(
+        *HEALTH_KEYS,
+        "run_date",
+        "start_time",
+        f"rint(total_elapsed_seconds * {SECONDS.scale}) AS millis",
+        "bigint(total_elapsed_seconds IS NOT NULL) AS timed",
+    )
+    of_whole_days = (f"sum(if(start_time IS NULL, {name}, NULL))" for name in _TIMED)
+    totals = (
+        days.unionByName(edges, allowMissingColumns=True)
+        .groupBy(*HEALTH_KEYS)
+        .agg(
+            *(F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGES.items()),
+            SECONDS.mean_of(*of_whole_days).alias("avg_elapsed_seconds"),
+            GIGABYTES.mean_of("sum(gb_units)", "sum(scans)").alias("avg_gb_scanned"),
+            (F.sum("gb_units") / GIGABYTES.scale).alias("total_gb_scanned"),
+            *trailing,
+        )
+    )
+    # A group's state holds its distinct durations in whole milliseconds, not its runs.
+    tail = F.percentile("total_elapsed_seconds", 0.95, F.col("count")).alias("p95_elapsed_seconds")
+    complete = join_null_safe(totals, durations.groupBy(*HEALTH_KEYS).agg(tail), HEALTH_KEYS)
+    return _with_score(complete, settings).selectExpr(*schemas.MODEL_HEALTH.names)
+
+
 def with_incident_counts(health: DataFrame, categorised: DataFrame) -> DataFrame:
     """Add `incident_count`: how many of a group's runs or incidents have a `failure_category`."""
     counts = (

@@ -1,106 +1,80 @@
-"""Search by meaning, learned from the incidents themselves instead of from an embedding service.
+"""Search by meaning, learned from the deployment's own texts instead of an embedding service.
 
-Three things let a request find an incident whose summary has none of its words:
-
-* The indexed text also holds the whole error and everyday words for the incident's category.
-* A request's word stands for every indexed word with the same stem.
-* The words that mark its best hits are added to the request, which is then run again. This is a
-  relevance model (Lavrenko and Croft, 2001).
+A request is read twice. Its words are looked up by stem in each incident's summary and whole error.
+And its wording points to a cause (see `associations`), which every incident of that cause holds as
+one more term. So a request finds incidents with which it shares no word, and among those of one
+cause the ones that do share words, such as a model's name, come first.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators import search
+from runlens.operators.associations import (
+    learn_associations,
+    likeliest_causes,
+    stemmed,
+    telling_words,
+)
 from runlens.operators.embeddings import Embedder, search_by_embedding
-from runlens.operators.ordering import top_per_group
 from runlens.operators.search import SearchIndex
 from runlens.session import cut_lineage
 
-# Category -> how people put it when they do not know its name.
-GLOSSARY = {
-    "timeout": "timed out, deadline, hang, hung, stuck, killed, cancelled, never finished",
-    "schema_drift": "schema changed, column removed, field added, different structure or layout",
-    "logic_error": "bug, mistake, wrong calculation, faulty sql code, typo",
-    "warehouse_too_small": "undersized, ram, oom, spill, capacity, bigger machine",
-    "warehouse_overloaded": "busy, congestion, contention, concurrency, crowded, backlog, waiting",
-    "missing_object": "absent, deleted, dropped, vanished, lost table, view or relation",
-    "permission_denied": "forbidden, unauthorized, rights, privileges, credentials, not allowed",
-    "cost_spike": "expensive, costly, bill, spend, credits, budget, slow, wasteful",
-    "data_quality_failure": "dirty, invalid, corrupt, inconsistent, doubled or blank records",
-    "network_error": "connectivity, unreachable, disconnected, dns, offline, remote host",
-}
-
-# Words of a request that say nothing about what is sought.
-STOP_WORDS = (
-    "a about an and any are at be by did do does for from how i in is it me of on or show that the"
-    " there to was we were what when which who why with"
-).split()
-
-_FEEDBACK_HITS = 10
-_FEEDBACK_TERMS = 10
-_FEEDBACK_WEIGHT = 0.15
-
-
-def build_meaning_index(incidents: DataFrame) -> SearchIndex:
-    """Index the stems of each incident's summary, whole error and category glossary."""
-    glossary = F.create_map(*[F.lit(text) for entry in GLOSSARY.items() for text in entry])
-    told = F.concat_ws(
-        " ",
-        F.coalesce("incident_summary", F.concat_ws(" ", "dbt_model_name", "fix_suggestion")),
-        "error_message",
-        glossary[F.col("failure_category")],
-    )
-    return search.build_search_index(incidents.withColumn("stems", _stemmed(told)), "stems")
+MEANING_TEXT = "meaning"
+
+# A cause that a request clearly points to weighs as much as this many of its words.
+_CAUSE_WEIGHT = 8.0
+_CLEAR_SUPPORT = 0.25
+
+
+@dataclass(frozen=True)
+class MeaningIndex:
+    """An index of `with_meaning_text`, and the associations between wordings and causes."""
+
+    terms: SearchIndex
+    associations: DataFrame
+
+
+def with_meaning_text(incidents: DataFrame) -> DataFrame:
+    """Add the text to index: the stems of the summary and the whole error, and the cause's term."""
+    summary = F.coalesce("incident_summary", F.concat_ws(" ", "dbt_model_name", "fix_suggestion"))
+    told = stemmed(F.concat_ws(" ", summary, "error_message"))
+    return incidents.withColumn(MEANING_TEXT, F.concat_ws(" ", told, _cause_term()))
+
+
+def build_meaning_index(incidents: DataFrame, search_log: DataFrame | None = None) -> MeaningIndex:
+    """An index for the searches of this session. `plans.search_index` keeps a lasting one."""
+    terms = search.build_search_index(with_meaning_text(incidents), MEANING_TEXT)
+    return MeaningIndex(terms, learn_associations(incidents, search_log))
 
 
 def search_by_meaning(
-    index: SearchIndex, searches: DataFrame, columns: tuple[str, ...] = search.HIT_COLUMNS
+    index: MeaningIndex, searches: DataFrame, columns: tuple[str, ...] = search.HIT_COLUMNS
 ) -> DataFrame:
-    """The best `hit_limit` incidents of a meaning index for each `request_id` and `query`."""
-    stop_words = rf"\b({'|'.join(STOP_WORDS)})\b"
-    wording = _stemmed(F.regexp_replace(F.lower("query"), stop_words, " "))
-    asked = search.query_terms(searches.withColumn("query", wording))
-    widened = cut_lineage(
-        asked.unionByName(_feedback_terms(index, asked))
-        .groupBy("request_id", "term")
-        .agg(F.max("weight").alias("weight"))
-    )
-    hits = search.best_hits(search.score_documents(index, widened), searches)
-    return search.describe_hits(index, hits, columns)
+    """The best `hit_limit` incidents for each `request_id` and `query`."""
+    words = search.query_terms(searches.withColumn("query", telling_words(F.col("query"))))
+    weight = _CAUSE_WEIGHT * F.least(F.col("support") / _CLEAR_SUPPORT, F.lit(1))
+    causes = likeliest_causes(searches, index.associations)
+    asked = cut_lineage(words.union(causes.select("request_id", _cause_term(), weight)))
+    hits = search.best_hits(search.score_documents(index.terms, asked), searches)
+    return search.describe_hits(index.terms, hits, columns)
 
 
 def semantic_incident_search(
-    incidents: DataFrame, requests: DataFrame, embedder: Embedder | None = None
+    incidents: DataFrame,
+    requests: DataFrame,
+    embedder: Embedder | None = None,
+    search_log: DataFrame | None = None,
 ) -> DataFrame:
     """The incidents closest in meaning to each searchable request; by `embedder`, if given."""
     searches = search.parse_requests(requests).where("is_searchable")
     if embedder is not None:
         return search_by_embedding(incidents, searches, embedder)
-    return search_by_meaning(build_meaning_index(incidents), searches)
-
-
-def _stemmed(text: Column) -> Column:
-    """Lower-cased text without common English endings, so that `spills` meets `spilled`."""
-    return F.regexp_replace(F.lower(text), r"(?<=\p{L}{3})(ing|ed|es|e|(?<!s)s)(?!\p{L})", "")
-
-
-def _feedback_terms(index: SearchIndex, asked: DataFrame) -> DataFrame:
-    """The words that most of a request's best hits share and few other incidents have."""
-    best = top_per_group(
-        search.score_documents(index, asked),
-        ["request_id"],
-        [F.desc("score"), "query_id"],
-        _FEEDBACK_HITS,
-    )
-    marks = (
-        index.postings.join(best.select("request_id", "query_id"), "query_id")
-        .where(F.col("term").rlike(r"^\p{L}{3,}$"))
-        .groupBy("request_id", "term")
-        .agg((F.count("*") / _FEEDBACK_HITS).alias("share"))
-        .join(index.term_statistics, "term")
-    )
-    order = [F.desc("share"), "document_frequency", "term"]
-    return top_per_group(marks, ["request_id"], order, _FEEDBACK_TERMS).select(
-        "request_id", "term", (F.col("share") * _FEEDBACK_WEIGHT).alias("weight")
-    )
+    return search_by_meaning(build_meaning_index(incidents, search_log), searches)
+
+
+def _cause_term() -> Column:
+    """A term for `failure_category` that no text has by chance."""
+    return F.concat(F.lit("0cause0"), F.translate("failure_category", "_", "0"))

@@ -30,6 +30,17 @@ def with_position(rows: DataFrame, order: Order, name: str, start: int = 1) -> D
     return sliced.withColumn(name, F.col("_row") + _by_slice(slices, shifts)).drop("_slice", "_row")
 
 
+def with_position_in_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Number the rows of each group from 1 in `position`, however large a group is."""
+    overall = with_position(rows, [*keys, *order], "position")
+    firsts = overall.groupBy(*keys).agg(F.min("position").alias("_first"))
+    return (
+        join_null_safe(overall, firsts, keys)
+        .withColumn("position", F.col("position") - F.col("_first") + 1)
+        .drop("_first")
+    )
+
+
 def sums_before(rows: DataFrame, order: Order, sums: Mapping[str, str]) -> DataFrame:
     """For each `name: column`, add the sum of its non-null integers over all earlier rows."""
     return _scan(rows, order, sums, F.sum, operator.add, _add_or_zero)
@@ -71,29 +82,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
         in_group = Window.partitionBy(*keys).orderBy(*order)
         numbered = rows.withColumn("position", F.row_number().over(in_group))
     else:
-        overall = with_position(rows, [*keys, *order], "position")
-        firsts = overall.groupBy(*keys).agg(F.min("position").alias("_first"))
-        numbered = (
-            join_null_safe(overall, firsts, keys)
-            .withColumn("position", F.col("position") - F.col("_first") + 1)
-            .drop("_first")
-        )
+        numbered = with_position_in_group(rows, keys, order)
     position = F.col("position")
     return numbered.where(position <= limit).withColumn("position", position.cast("int"))
 
 
-def top_per_request(rows: DataFrame, order: Order, requests: DataFrame, limit: str) -> DataFrame:
-    """The first rows of each `request_id`, as many as the column `limit` of its request says."""
-    limits = requests.select("request_id", limit)
-    (greatest,) = limits.agg(F.max(limit)).first()
-    return (
-        top_per_group(rows, ["request_id"], order, greatest or 1)
-        .join(limits, "request_id")
-        .where(F.col("position") <= F.col(limit))
-        .drop(limit)
-    )
-
-
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort, and fix each row's slice and place in it. The checkpoint keeps both stable."""
     places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}

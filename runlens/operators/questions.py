@@ -1,9 +1,10 @@
-"""Answering a table of plain-language questions from the metrics, the incidents or both.
+"""Answering a table of plain-language questions from the reports, the marts and the incidents.
 
-Where a question needs both, the metrics come first, and the incidents are those of the models that
-they list. `routing` says how a question is read.
+An exact question gets every match unless it sets a limit itself. Only a ranked search and the top-k
+reports have a usual length. `routing` says how a question is read.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,25 +14,21 @@ from runlens import schemas
 from runlens.functions.text import or_else
 from runlens.operators import lookup, meaning, metrics
 from runlens.operators.incident_reports import newest_first, with_resolution
+from runlens.operators.meaning import MeaningIndex
 from runlens.operators.metrics import HEALTH, RUNS, Mart
-from runlens.operators.ordering import top_per_request
+from runlens.operators.ordering import with_position_in_group
 from runlens.operators.relational import no_rows, union_all, with_missing_columns
+from runlens.operators.report_answers import FACTS, Tables, report_facts
 from runlens.operators.routing import route_questions
-from runlens.schemas import DOUBLE, INT, LONG, TEXT
-from runlens.session import cut_lineage
+from runlens.operators.search import DEFAULT_LIMIT
+from runlens.session import as_work_table, cut_lineage
 
 # The run columns that questions can ask about.
 RUNS_INPUTS = (*metrics.RUNS_INPUTS, "dbt_resource_type", "start_time")
 
-_FACTS = schemas.declare(
-    request_id=LONG, source=TEXT, subject=TEXT, listed_model=TEXT, measure_name=TEXT, value=DOUBLE
-)
-_HITS = schemas.declare(request_id=LONG, position=INT, query_id=TEXT, incident_summary=TEXT)
 _FILTERED_COLUMNS = schemas.pick(schemas.INCIDENTS, *lookup.ATTRIBUTES, "start_time")
-_HAS_SCOPE = (
-    "coalesce(dbt_model_name, warehouse_name, failure_category) IS NOT NULL"
-    " OR since_time IS NOT NULL"
-)
+_HAS_FILTER = " OR ".join(f"{name} IS NOT NULL" for name in lookup.FILTERS)
+_IS_NOT_EXCLUDED = "(failure_category = excluded_category) IS NOT TRUE"
 
 
 def answer_questions(
@@ -41,43 +38,70 @@ def answer_questions(
     runs: DataFrame,
     incidents: DataFrame,
     as_of: datetime,
+    meaning_index: Callable[[], MeaningIndex] | None = None,
 ) -> DataFrame:
     """One row per fact that answers a question, or one row of nulls for a question without any.
 
-    `source` names the mart or the incidents, `subject` the group or incident. A metric comes as
-    `measure_name` and `value`, and an incident with its summary as `detail`.
+    `source` names the report, the mart or the incidents, and `subject` the group or incident. A
+    figure comes as `measure_name` and `value`, and an incident with its summary as `detail`.
+    `meaning_index` is called only if a question needs a search; without it one is built.
     """
     routed = route_questions(questions, fields, warehouses=health, as_of=as_of)
-    routed = cut_lineage(with_missing_columns(routed, schemas.SEARCH_REQUESTS))
-    marts = {HEALTH.name: (HEALTH, health), RUNS.name: (RUNS, runs)}
-    # At most four rows: each mart, with and without a scope.
-    passes = routed.selectExpr("mart", _HAS_SCOPE).dropna().distinct().collect()
-    facts = union_all(
-        no_rows(questions.sparkSession, _FACTS),
-        *[_metric_facts(*marts[name], routed, is_scoped) for name, is_scoped in passes],
-    )
-    figures = _ranked_where_asked(cut_lineage(facts), routed)
-    found = _incident_facts(_narrowed_to_listed_models(routed, figures), incidents, runs)
-    answers = figures.unionByName(found, allowMissingColumns=True)
-    return routed.join(answers, "request_id", "left").select(
-        "request_id",
-        "question",
-        "route",
-        "source",
-        "position",
-        "subject",
-        "measure_name",
-        "value",
-        "detail",
+    routed = as_work_table(_with_filters(routed))
+    intents = {intent for (intent,) in routed.select("intent").dropna().distinct().collect()}
+    tables, facts = Tables(health, runs, incidents), [no_rows(questions.sparkSession, FACTS)]
+
+    def asking(*wanted: str) -> DataFrame:
+        return routed.where(F.col("intent").isin(*wanted))
+
+    exact = asking("list", "count")
+    if "roll_up" in intents:
+        figures = _roll_up_facts(asking("roll_up"), tables)
+        exact = exact.unionByName(_per_listed_model(asking("roll_up"), figures))
+        facts.append(figures)
+    if not exact.isEmpty():
+        facts += _incident_facts(exact, tables)
+    if "search" in intents:
+        index = meaning_index() if meaning_index else meaning.build_meaning_index(incidents)
+        facts.append(_search_facts(asking("search"), index))
+    for name in sorted(intents - {"roll_up", "list", "count", "search"}):
+        facts.append(report_facts(name, asking(name), tables))
+
+    answers = union_all(*(with_missing_columns(part, FACTS).to(FACTS) for part in facts))
+    return routed.select("request_id", "question", "route").join(answers, "request_id", "left")
+
+
+def _with_filters(routed: DataFrame) -> DataFrame:
+    """All filter columns of a search request. A lookup needs one to be set, if only a wide one."""
+    counts_failures = F.expr("measures = array('failure_count') AND filter_name = ''")
+    is_exact = F.col("intent").isin("list", "count")
+    only_failures = F.when(is_exact, F.col("only_failures")).otherwise(
+        counts_failures & F.expr("direction IS NULL OR direction < 0")
     )
+    needs_lookup = is_exact | F.isnotnull("excluded_category")
+    ever = F.when(needs_lookup, F.expr("TIMESTAMP_NTZ '1900-01-01'"))
+    filters = {
+        "execution_status": F.when(only_failures, "FAIL"),
+        "since_time": F.coalesce("since_time", ever),
+    }
+    return with_missing_columns(routed.withColumns(filters), schemas.SEARCH_REQUESTS)
 
 
-def _metric_facts(mart: Mart, rows: DataFrame, routed: DataFrame, is_scoped: bool) -> DataFrame:
+def _roll_up_facts(asking: DataFrame, tables: Tables) -> DataFrame:
+    marts = {HEALTH.name: (HEALTH, tables.health), RUNS.name: (RUNS, tables.runs)}
+    # At most four rows: each mart, with and without a scope.
+    passes = asking.selectExpr("mart", _HAS_FILTER).distinct().collect()
+    facts = union_all(*(_metric_facts(*marts[name], asking, scoped) for name, scoped in passes))
+    return _ranked_where_asked(cut_lineage(facts), asking)
+
+
+def _metric_facts(mart: Mart, rows: DataFrame, asking: DataFrame, is_scoped: bool) -> DataFrame:
     """The roll-ups of a mart. Questions without a scope share their groups."""
-    requests = routed.where((F.col("mart") == mart.name) & (F.expr(_HAS_SCOPE) == is_scoped))
+    requests = asking.where((F.col("mart") == mart.name) & (F.expr(_HAS_FILTER) == is_scoped))
     roll_ups = requests.select("request_id", *metrics.ROLL_UP_COLUMNS)
     if is_scoped:
-        in_scope = lookup.matching(with_missing_columns(rows, _FILTERED_COLUMNS), requests)
+        rows = with_missing_columns(rows, _FILTERED_COLUMNS)
+        in_scope = lookup.matching(rows, requests, ["excluded_category"]).where(_IS_NOT_EXCLUDED)
         answered = metrics.answer_requests(in_scope, mart, roll_ups, within=["request_id"])
     else:
         answered = metrics.answer_requests(rows, mart, roll_ups)
@@ -102,62 +126,82 @@ def _group_label(mart: Mart) -> Column:
     return or_else(F.nullif(F.concat_ws(", ", *labels), F.lit("")), "overall")
 
 
-def _ranked_where_asked(facts: DataFrame, routed: DataFrame) -> DataFrame:
-    """For questions with a superlative, keep the first groups and give their `position`."""
-    ranking = routed.where("direction IS NOT NULL")
+def _ranked_where_asked(facts: DataFrame, asking: DataFrame) -> DataFrame:
+    """For questions with a superlative, give the groups their `position` and apply any limit."""
+    ranking = asking.where("direction IS NOT NULL")
     if ranking.isEmpty():
         return facts.withColumn("position", F.lit(None).cast("int"))
     is_ranked_by = F.col("measure_name") == F.col("ranked_by")
     groups = (
         facts.join(ranking, "request_id")
-        .groupBy("request_id", "subject")
+        .groupBy("request_id", "limit", "subject")
         .agg(
             F.max(F.when(is_ranked_by, F.col("value") * F.col("direction"))).alias("key"),
             F.every(is_ranked_by | F.expr("NOT needs_every_measure OR value > 0")).alias("fits"),
         )
         .where("fits")
     )
-    order = [F.asc_nulls_last("key"), "subject"]
-    first = cut_lineage(top_per_request(groups, order, ranking, "group_limit"))
-    return facts.join(first.drop("key", "fits"), ["request_id", "subject"]).unionByName(
+    first = (
+        with_position_in_group(groups, ["request_id"], [F.asc_nulls_last("key"), "subject"])
+        .where("(position > limit) IS NOT TRUE")
+        .select("request_id", "subject", "position")
+    )
+    return facts.join(first, ["request_id", "subject"]).unionByName(
         facts.join(ranking, "request_id", "left_anti"), allowMissingColumns=True
     )
 
 
-def _narrowed_to_listed_models(routed: DataFrame, figures: DataFrame) -> DataFrame:
-    """The questions about incidents, once for each model that their metrics ranked."""
-    listed = figures.where("position IS NOT NULL").select("request_id", "listed_model")
-    return (
-        routed.where("route IN ('incidents', 'both')")
-        .join(listed.dropna().distinct(), "request_id", "left")
-        .withColumn("dbt_model_name", F.coalesce("listed_model", "dbt_model_name"))
-        .withColumn("execution_status", F.when(F.col("only_failures"), "FAIL"))
+def _per_listed_model(asking: DataFrame, figures: DataFrame) -> DataFrame:
+    """The roll-ups that also ask for incidents, once for each model that they rank."""
+    listed = figures.select("request_id", "listed_model").dropna().distinct()
+    narrowed = {
+        "dbt_model_name": F.col("listed_model"),
+        "execution_status": F.when(F.col("only_failures"), "FAIL"),
+        "asked_limit": F.lit(None),
+    }
+    both = asking.where("route = 'both'").join(listed, "request_id")
+    return both.withColumns(narrowed).drop("listed_model")
+
+
+def _incident_facts(asking: DataFrame, tables: Tables) -> list[DataFrame]:
+    """The incidents in each question's scope, newest first, or their number."""
+    carried = ["intent", "asked_limit", "only_open", "excluded_category"]
+    found = lookup.matching(tables.incidents, asking, carried).where(_IS_NOT_EXCLUDED)
+    if not asking.where("only_open").isEmpty():
+        found = with_resolution(found, tables.runs).where("NOT (only_open AND is_resolved)")
+
+    listed = found.where("intent != 'count'").select(
+        "request_id", "asked_limit", "start_time", "query_id", "incident_summary"
+    )
+    newest = with_position_in_group(listed, ["request_id"], newest_first())
+    counts = (
+        asking.where("intent = 'count'")
+        .join(found.where("intent = 'count'").groupBy("request_id").count(), "request_id", "left")
+        .selectExpr(
+            "request_id",
+            "'incidents' AS source",
+            "'overall' AS subject",
+            "if(only_failures, 'failure_count', 'incident_count') AS measure_name",
+            "double(coalesce(count, 0)) AS value",
+        )
+    )
+    return [_as_facts(newest.where("(position > asked_limit) IS NOT TRUE")), counts]
+
+
+def _search_facts(asking: DataFrame, index: MeaningIndex) -> DataFrame:
+    searches = asking.selectExpr(
+        "request_id",
+        "if(quoted = '', question, quoted) AS query",
+        f"coalesce(asked_limit, {DEFAULT_LIMIT}) AS hit_limit",
     )
+    return _as_facts(meaning.search_by_meaning(index, searches, ("incident_summary",)))
 
 
-def _incident_facts(asking: DataFrame, incidents: DataFrame, runs: DataFrame) -> DataFrame:
-    """The newest incidents in each question's scope, or without one the closest in meaning."""
-    is_exact = F.expr(f"{_HAS_SCOPE} OR only_open")
-    exact, vague = asking.where(is_exact), asking.where(~is_exact)
-    hits = [no_rows(asking.sparkSession, _HITS)]
-    if not exact.isEmpty():
-        hits.append(_newest_in_scope(exact, incidents, runs))
-    if not vague.isEmpty():
-        searches = vague.selectExpr("request_id", "question AS query", "hit_limit")
-        index = meaning.build_meaning_index(incidents)
-        hits.append(meaning.search_by_meaning(index, searches, ("incident_summary",)))
-    return union_all(*[found.select(_HITS.names) for found in hits]).selectExpr(
+def _as_facts(hits: DataFrame) -> DataFrame:
+    return hits.selectExpr(
         "request_id",
         "'incidents' AS source",
         "position",
         "concat('query_id=', query_id) AS subject",
         "incident_summary AS detail",
     )
-
-
-def _newest_in_scope(asking: DataFrame, incidents: DataFrame, runs: DataFrame) -> DataFrame:
-    found = lookup.matching(incidents, asking, carried=["only_open"])
-    if not asking.where("only_open").isEmpty():
-        found = with_resolution(found, runs).where("NOT (only_open AND is_resolved)")
-    limits = asking.select("request_id", "hit_limit").distinct()
-    return top_per_request(found, newest_first(), limits, "hit_limit")

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -32,9 +34,10 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def broadcast_if_few(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """`rows`, marked for broadcast only if counting finds no more than `max_rows` of them."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """`rows`, marked for broadcast only if they are few: by a known bound, or else by counting."""
+    count = rows.count() if at_most is None else at_most
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -1,209 +1,205 @@
 """Reading a table of plain-language questions: what each asks for, about what, and from where.
 
-Routing is a join, not a language model. The names, causes and times in a question become its scope,
-and its other phrases are matched with the names and synonyms of the declared fields. A question
-that names a measure goes to the mart that explains most of its words. One that asks for causes or
-fixes, or names no measure, goes to the incidents.
+Routing is patterns and a join, not a language model. Once a question's scope is taken out, everyday
+wording is put in terms of the declared fields, and what remains is matched with the standard
+reports and with the fields' names and synonyms. Every word must then be accounted for. A question
+with one that is not is `unclear`, since leaving it out would answer another question.
 """
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.text import terms
-from runlens.functions.times import instant, start_of_day
 from runlens.operators import metrics
-from runlens.operators.causes import CATEGORIES
 from runlens.operators.ordering import top_per_group
-from runlens.operators.search import DEFAULT_LIMIT, NO_LIMIT
+from runlens.operators.periods import TIME_WORDS
+from runlens.operators.scopes import as_words, reworded, says, with_scope
+from runlens.session import cut_lineage
 
 # Everyday wording -> the same in terms of the declared fields.
 IDIOMS = {
-    "most unreliable|least reliable": "lowest success rate",
-    "unhealthiest|least healthy|health ranking": "lowest health score",
-    "healthiest": "highest health score",
+    "both days included|inclusive|right now|on average": "",
+    "runs? (that |have )?fail(ed)?|failed runs?": "failures",
+    "fails? (the )?most( often)?": "most failures",
+    "(most )?unreliable|least reliable|succeeds? (the )?least( often)?": "lowest success rate",
+    "(poorest|worst|low) (success rates?|reliability)": "lowest success rate",
+    "unhealthiest|least healthy|worst health|lowest[- ]scoring|worst(?= model)": "lowest health",
+    "healthiest": "highest health",
+    "how healthy": "health",
     "slowest|takes? (the )?longest( to run)?": "highest average duration",
     "fastest": "lowest average duration",
-    "most expensive|costliest|scans? the most data": "highest gb scanned",
-    "most common": "most failures",
+    "mean duration": "average duration",
+    "most expensive|costliest|(scan|read)s? the most data": "highest gb scanned",
     "(types?|kinds?) of (failure|error)s?": "failure type",
+    "most (common|frequent)|occurs? most often": "most failures",
+    "slowing down": "getting slower",
     "categories": "category",
-    "models (that )?are (getting slower|slowing down).*": (
-        "all models by highest average duration where getting slower is true"
-    ),
-}
-
-# Category -> how a question names it.
-CATEGORY_WORDING = {name: name.replace("_", "[_ ]") + "s?" for name in CATEGORIES} | {
-    "timeout": "timeouts?|timed out",
-    "warehouse_too_small": "warehouse_too_small|warehouse (being|is|was) too small",
-    "warehouse_overloaded": "warehouse[_ ](being |is |was )?overloaded",
-}
-
-# Wording -> the first and the last hour that it means, counted from the start of the present day.
-PERIODS = {
-    "today": (0, None),
-    "last night|overnight": (-6, 8),
-    "yesterday": (-24, 0),
-    "(this|last|past) week": (-7 * 24, None),
-    "(this|last|past) month": (-30 * 24, None),
+    "for each": "by",
 }
-_LAST_DAYS = r"(?:last|past) (\d{1,4}) days"
 
 _ABOUT_INCIDENTS = (
-    r"wrong|why|incidents?|fix(es|ed)?|suggest\w*|caused|everything|unresolved|(are|were) there"
+    r"wrong|why|incidents?|fix(es|ed)?|suggest\w*|caused|everything|unresolved|put right"
+    "|what (failed|happened)|(latest|recent) (errors|failures)|of them"
 )
-_ONLY_FAILURES = "fail(ed|ures?)|errors?"
-_ONLY_OPEN = "unresolved|not (yet |been )*(fixed|resolved)"
+_COUNTING = "how many|count|number of"
+_ONLY_FAILURES = "fail(ed|ures?)?|errors?"
+_ONLY_OPEN = "unresolved|not (yet |been )*(fixed|resolved)|no later run has (put right|fixed)"
 _LOWEST = "least|low|lowest|fewest|smallest|shortest"
 _HIGHEST = "most|high|highest|top|largest|longest|best"
-_ONLY_FIRST = r"which \w+ (has|is)|the \w+est model"
-_FILTER_CLAUSE = r"(?is)\swhere\s+(.+?)\s+is\s+(.+?)[\s.?!]*$"
-_GROUPING_CLAUSE = r"(?i)\s(by|per)\s"
+_ONLY_FIRST = r"which (\w+ )?\w*[^s\W] (has|is|most)|the (\w+ ){0,3}(model|warehouse)"
+_GROUPING = "by|per|overall"
+_NEGATIONS = r"not|no|never|neither|nor|without|except|excluding|other than|\w+n't"
+_MONTHLY = "month[- ]over[- ]month|month before|previous month"
+_RECENTLY = "recently|lately|(compared (to|with)|than)(?= *[.?]?$)"
+
+# Report -> what a question about all models must say to get it, and what else it then may say.
+REPORT_WORDING = {
+    "month_over_month_slowdown": (
+        (_MONTHLY, "getting slower|(average )?(duration|runtime)"),
+        "compare|change",
+    ),
+    "models_getting_slower": (("getting slower",), _RECENTLY),
+    "unreliable_spilling_models": (("lowest success rates?", "spills?"), "both"),
+    "unhealthiest_model_report": (("lowest health( score)?", _ABOUT_INCIDENTS), "bad"),
+    "top_failing_model_incidents": (("most failures", _ABOUT_INCIDENTS), "last"),
+    "overall_health_ranking": (("rank(ing)?", "health( score)?"), "by"),
+    "most_unreliable_models": (("lowest success rates?",), "top"),
+    "slowest_models": (("highest average duration",), "top"),
+    "most_expensive_models": (("highest gb scanned",), "top|by|data scanned|highest cost"),
+}
+_REPORTS_WITH_INCIDENTS = (
+    "unreliable_spilling_models",
+    "unhealthiest_model_report",
+    "top_failing_model_incidents",
+)
 
-_LONGEST_PHRASE = 5
+# Words that only frame a question.
+_FRAMING = (
+    "a about all also an and any are based be because been best cause dbt did do does each every"
+    " figures find for from full give given had happened has have how i in is it its latest list"
+    " match me name need occurred of on our pipeline please recent say search show so still tell"
+    " that the their them there to together total was we went were what which with"
+).split()
 
 
 def route_questions(
     questions: DataFrame, fields: DataFrame, warehouses: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Each question's `route` (`metrics`, `incidents` or `both`), scope and roll-up.
+    """Each question's `route` (`metrics`, `incidents`, `both` or `unclear`), scope and `intent`.
 
-    The scope is in the filter columns of a search request. A word with an underscore names one of
-    the `warehouses` or else a model. "where <dimension> is <value>" at the end filters a roll-up.
-    A superlative sets `direction` and keeps the first `group_limit` groups. A question with a part
-    that no mart can honour is `unclear`, since leaving the part out would answer another question.
+    The intent is the name of a report, a `roll_up` of a mart, a `list` or `count` of incidents, or
+    a `search` of them. A superlative sets a roll-up's `direction`. `limit` is set only if the
+    question gives a number or asks for a single thing.
     """
-    asked = _with_scope(questions.where("question IS NOT NULL"), as_of)
-    question, wording = F.col("question"), F.col("wording")
-    about_incidents = _says(wording, _ABOUT_INCIDENTS)
-    wants_roll_up = F.expr("measures IS NOT NULL OR filter_phrase != ''") | _says(
-        wording, "by|per|how many"
-    )
+    scoped = with_scope(questions, warehouses, as_of)
+    asked = cut_lineage(scoped.withColumn("wording", reworded(F.col("wording"), IDIOMS)))
+    intent, about_incidents = F.col("intent"), says(_ABOUT_INCIDENTS)
     route = (
-        F.when(F.col("names_several"), "unclear")
-        .when(about_incidents & F.expr("mart IS NOT NULL AND size(dimensions) > 0"), "both")
-        .when(about_incidents, "incidents")
-        .when(F.isnotnull("mart"), "metrics")
-        .when(wants_roll_up, "unclear")
-        .otherwise("incidents")
-    )
-    top = F.regexp_extract(wording, r"(?i)\btop\s+(\d+)", 1).try_cast("int")
-    usual_groups = (
-        F.when(_says(question, _ONLY_FIRST), 1)
-        .when(_says(wording, "all|every|full"), NO_LIMIT)
-        .otherwise(DEFAULT_LIMIT)
+        F.when(intent.isNull(), "unclear")
+        .when(intent.isin("list", "search"), "incidents")
+        .when(intent.isin("roll_up", *_REPORTS_WITH_INCIDENTS) & about_incidents, "both")
+        .otherwise("metrics")
     )
     return (
-        asked.join(_named_things(asked, warehouses), "request_id", "left")
-        .join(_roll_ups(asked, fields), "request_id", "left")
-        .withColumn("route", route)
+        asked.join(_roll_ups(asked, fields), "request_id", "left")
+        .withColumn("direction", F.when(says(_LOWEST), 1).when(says(_HIGHEST), -1))
+        .withColumn("intent", F.when(~F.col("has_odd_scope"), _intent()))
         .withColumns(
             {
-                "mart": F.expr("if(route IN ('metrics', 'both'), mart, NULL)"),
-                "direction": F.when(_says(wording, _LOWEST), 1).when(_says(wording, _HIGHEST), -1),
-                "group_limit": F.coalesce(top, usual_groups),
-                "hit_limit": F.coalesce(top, F.lit(DEFAULT_LIMIT)),
-                "needs_every_measure": _says(wording, "both"),
-                "only_failures": _says(question, f"{_ONLY_FAILURES}|{_ONLY_OPEN}"),
-                "only_open": _says(question, _ONLY_OPEN),
+                "route": route,
+                "mart": F.when(intent == "roll_up", F.col("mart")),
+                "limit": F.coalesce("asked_limit", F.when(says(_ONLY_FIRST), 1)),
+                "needs_every_measure": says("both"),
+                "only_failures": says(f"{_ONLY_FAILURES}|{_ONLY_OPEN}", "full_wording"),
+                "only_open": says(_ONLY_OPEN),
             }
         )
     )
 
 
-def _as_words(pattern: str) -> str:
-    return rf"(?is)\b(?:{pattern})\b"
+def _intent() -> Column:
+    """The first reading that accounts for the whole question; null if none does."""
+    is_plain = F.expr("quoted = '' AND filter_name = ''")
+    only_names = is_plain & F.expr("warehouse_name IS NULL AND causes = 0")
+    timeless = F.expr("since_time IS NULL AND until_time IS NULL")
+    # Slowing down is defined against the last month, so saying so sets no period.
+    against_last_month = says("(than|compared (to|with)) (the )?last month", "full_wording")
+    of_all_models = only_names & F.isnull("dbt_model_name") & says("models?")
+    reports = [
+        F.when(
+            of_all_models
+            & (timeless | against_last_month)
+            & _says_all(needed)
+            & _says_only(*needed, allowed, "models?", *_incident_words(name)),
+            name,
+        )
+        for name, (needed, allowed) in REPORT_WORDING.items()
+    ]
+    of_one_model = only_names & timeless & F.isnotnull("dbt_model_name")
+    asks_health = says("health") & _says_only("health( score)?")
+
+    names_incidents = says(f"{_ABOUT_INCIDENTS}|{_ONLY_FAILURES}") | (F.col("causes") > 0)
+    is_exact = names_incidents & _says_only(
+        _ONLY_OPEN, "caused by", _ABOUT_INCIDENTS, _ONLY_FAILURES, _COUNTING, "last"
+    )
+    ranks_models = F.isnotnull("direction") & F.array_contains("dimensions", "dbt_model_name")
+    figures = (_LOWEST, _HIGHEST, _GROUPING, _COUNTING, "both")
+    is_roll_up = F.expr("quoted = '' AND mart IS NOT NULL") & (
+        _says_only(*figures, column="other_words")
+        | (ranks_models & _says_only(_ABOUT_INCIDENTS, *figures, column="other_words"))
+    )
+    is_unscoped = F.expr("filter_name = '' AND size(names) + causes = 0") & timeless
+    is_open = says("why|what causes") & ~says(f"{TIME_WORDS}|{_NEGATIONS}|{_LOWEST}|{_HIGHEST}")
+    is_quoted = (F.col("quoted") != "") & _says_only("incidents?")
+    return F.coalesce(
+        *reports,
+        F.when(of_one_model & asks_health, "model_health_lookup")
+        .when(is_plain & is_exact, F.when(says(_COUNTING), "count").otherwise("list"))
+        .when(is_roll_up & ~says(_ONLY_OPEN), "roll_up")
+        .when(is_unscoped & (is_quoted | is_open), "search"),
+    )
 
 
-def _says(text: Column, pattern: str) -> Column:
-    return text.rlike(_as_words(pattern))
+def _incident_words(report: str) -> tuple[str, ...]:
+    return (_ABOUT_INCIDENTS,) if report in _REPORTS_WITH_INCIDENTS else ()
 
 
-def _phrase(text: Column | str) -> Column:
-    """The words of `text` in lower case and singular, with one space between them."""
-    return F.regexp_replace(F.array_join(terms(text), " "), r"(?<=\p{L}{2}[^su ])s\b", "")
+def _says_all(patterns: tuple[str, ...]) -> Column:
+    return F.col("wording").rlike("^" + "".join(f"(?=.*{as_words(said)})" for said in patterns))
 
 
-def _with_scope(questions: DataFrame, as_of: datetime) -> DataFrame:
-    """Take the filter clause, `names`, category and period out of each question's `wording`."""
-    wording = F.col("wording")
-    literal = reduce(
-        lambda text, idiom: F.regexp_replace(text, _as_words(idiom), IDIOMS[idiom]),
-        IDIOMS,
-        F.col("question"),
-    )
-    fields = [name for mart in metrics.MARTS for name in (*mart.dimensions, *mart.measures)]
-    name = rf"(?U)(?!(?:{'|'.join([*fields, *CATEGORIES])})\b)\w+_\w+"
-    categories = [F.when(_says(wording, said), known) for known, said in CATEGORY_WORDING.items()]
-    scope_words = "|".join([*CATEGORY_WORDING.values(), *PERIODS, _LAST_DAYS, name])
+def _says_only(*patterns: str, column: str = "wording") -> Column:
+    """Whether nothing is left but for `patterns`, framing words and the number of a limit."""
+    left = terms(F.regexp_replace(column, as_words("|".join([*patterns, *_FRAMING])), " "))
+    return F.size(F.array_except(left, F.array(F.col("asked_limit").cast("string")))) == 0
 
-    def edge(side: int, otherwise: Column) -> Column:
-        hours = [F.when(_says(wording, said), span[side]) for said, span in PERIODS.items()]
-        offset = F.make_dt_interval(hours=F.coalesce(*hours, otherwise))
-        return instant(start_of_day(as_of)) + offset
 
-    days = F.regexp_extract(wording, _as_words(_LAST_DAYS), 1).try_cast("int")
-    return (
-        questions.select("request_id", "question", literal.alias("wording"))
-        .withColumns(
-            {
-                "filter_phrase": _phrase(F.regexp_extract(wording, _FILTER_CLAUSE, 1)),
-                "filter_value": F.regexp_extract(wording, _FILTER_CLAUSE, 2),
-                "wording": F.regexp_replace(wording, _FILTER_CLAUSE, ""),
-            }
-        )
-        .withColumns(
-            {
-                "names": F.regexp_extract_all(wording, F.lit(_as_words(name)), 0),
-                "failure_category": F.coalesce(*categories),
-                "since_time": edge(0, days * -24),
-                "until_time": edge(1, F.lit(None)),
-                "wording": F.regexp_replace(wording, _as_words(scope_words), " "),
-            }
-        )
-    )
-
-
-def _named_things(asked: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """The model and the warehouse that each question names."""
-    known = warehouses.selectExpr("warehouse_name", "warehouse_name AS name").distinct()
-    model = F.when(F.isnull("warehouse_name"), F.col("name"))
-    return (
-        asked.select("request_id", F.explode(F.array_distinct("names")).alias("name"))
-        .join(known, "name", "left")
-        .groupBy("request_id")
-        .agg(
-            F.min(model).alias("dbt_model_name"),
-            F.min("warehouse_name").alias("warehouse_name"),
-            (F.greatest(F.count(model), F.count("warehouse_name")) > 1).alias("names_several"),
-        )
-    )
+def _phrase(text: Column | str) -> Column:
+    """The words of `text` in lower case and singular, with one space between them."""
+    return F.regexp_replace(F.array_join(terms(text), " "), r"(?<=\p{L}{2}[^su ])s\b", "")
 
 
 def _mentions(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The fields named in each question, by the places of their `first` and `last` word."""
-    phrases = (
-        asked.withColumn("words", F.split(_phrase("wording"), " "))
-        .withColumn("first", F.expr("explode(sequence(1, size(words)))"))
-        .withColumn("last", F.expr(f"explode(sequence(first, first + {_LONGEST_PHRASE - 1}))"))
-        .where("last <= size(words)")
-        .withColumn("phrase", F.expr("array_join(slice(words, first, last - first + 1), ' ')"))
-    )
+    words = asked.withColumn("words", F.split(_phrase("wording"), " "))
+    names = vocabulary.withColumn("name", F.split("phrase", " "))
     # "model type" names one field, although "model" within it names another.
     longer_first = Window.partitionBy("request_id", "mart").orderBy("first", F.desc("last"))
     reach = F.struct("last", (-F.col("first")).alias("from_start"))
     return (
-        phrases.join(vocabulary, "phrase")
+        words.selectExpr("*", "posexplode(words) AS (first, word)")
+        .join(names.withColumn("word", F.col("name")[0]), "word")
+        .where("slice(words, first + 1, size(name)) = name")
+        .withColumn("last", F.expr("first + size(name) - 1"))
         .withColumn("is_whole", F.max(reach).over(longer_first) == reach)
         .where("is_whole")
     )
 
 
 def _roll_ups(asked: DataFrame, fields: DataFrame) -> DataFrame:
-    """Per question that names a measure, its fields; `mart` is null if no mart can answer it."""
+    """Per question that a mart can answer, its fields and the `other_words` that name none."""
     vocabulary = (
         metrics.field_aliases(fields)
         .where(metrics.is_computable())
@@ -216,31 +212,37 @@ def _roll_ups(asked: DataFrame, fields: DataFrame) -> DataFrame:
 
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
     first_measure = "min(struct(first, field_name)) FILTER (WHERE field_kind = 'measure')"
+    # Only the run-level mart knows times and causes.
+    needs_runs = F.expr("causes > 0 OR since_time IS NOT NULL OR until_time IS NOT NULL")
     readings = (
         _mentions(asked, vocabulary)
-        .groupBy("request_id", "wording", "filter_phrase", "failure_category", "since_time", "mart")
+        .where((F.col("mart") == metrics.RUNS.name) | ~needs_runs)
+        .groupBy("request_id", "wording", _phrase("filter_name").alias("filter_phrase"), "mart")
         .agg(
             named("dimension").alias("dimensions"),
             named("measure").alias("measures"),
             F.expr(first_measure)["field_name"].alias("ranked_by"),
-            F.size(covered).alias("words_explained"),
-            F.max("last").alias("last"),
+            covered.alias("covered"),
+            F.expr("size(collect_set(struct(first, field_name))) AS meanings"),
+            F.expr("size(collect_set(first)) AS mentions"),
         )
-        .where("size(measures) > 0")
+        .where("size(measures) > 0 AND meanings = mentions")
     )
     filters = vocabulary.where("field_kind = 'dimension'").selectExpr(
         "mart", "phrase AS filter_phrase", "field_name AS filter_field"
     )
-    before_grouping = F.size(terms(F.split("wording", _GROUPING_CLAUSE, 2)[0]))
-    knows_grouping = ~F.col("wording").rlike(_GROUPING_CLAUSE) | (F.col("last") > before_grouping)
-    knows_filter = F.expr("filter_phrase = '' OR filter_field IS NOT NULL")
-    knows_scope = (F.col("mart") == metrics.RUNS.name) | F.expr(
-        "failure_category IS NULL AND since_time IS NULL"
-    )
-    judged = readings.join(filters, ["mart", "filter_phrase"], "left").withColumn(
-        "mart", F.when(knows_grouping & knows_filter & knows_scope, F.col("mart"))
+    answerable = readings.join(filters, ["mart", "filter_phrase"], "left").where(
+        "filter_phrase = '' OR filter_field IS NOT NULL"
     )
-    order = [F.isnull("mart"), F.desc("words_explained"), "mart", "filter_field"]
-    return top_per_group(judged, ["request_id"], order, 1).select(
-        "request_id", "mart", "dimensions", "measures", "ranked_by", "filter_field"
+    other_words = F.filter(terms("wording"), lambda _, place: ~F.array_contains("covered", place))
+    # Of two readings that explain as much, the one with longer names is meant.
+    order = [F.size("covered").desc(), "mentions", "mart", "filter_field"]
+    return top_per_group(answerable, ["request_id"], order, 1).select(
+        "request_id",
+        "mart",
+        "dimensions",
+        "measures",
+        "ranked_by",
+        "filter_field",
+        F.array_join(other_words, " ").alias("other_words"),
     )

@@ -6,17 +6,16 @@ filter changes which incidents are listed but never a score.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions.numbers import FixedPoint
 from runlens.functions.tags import is_json_object
 from runlens.functions.text import terms
-from runlens.operators.lookup import ATTRIBUTES, passes_filters, request_filters
-from runlens.operators.ordering import top_per_request
-from runlens.operators.relational import broadcast_if_few, computed_once
-from runlens.session import cut_lineage
+from runlens.operators.lookup import FILTERS, matching
+from runlens.operators.relational import broadcast_if_few, computed_once, union_all
+from runlens.session import as_work_table, cut_lineage
 
 K1 = 1.2
 B = 0.75
@@ -25,7 +24,8 @@ NO_LIMIT = 2**31 - 1
 HIT_COLUMNS = ("dbt_model_name", "failure_category", "fix_suggestion")
 
 _SCORE = FixedPoint(10**6)
-_MAX_BROADCAST_TERMS = 5000
+# Asked terms reach the index scan as a list of hash buckets, which no number of them can outgrow.
+_TERM_BUCKET = "pmod(hash(term), 4096)"
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class SearchIndex:
 
     # One row per indexed incident, with the columns that a search can filter on and return.
     documents: DataFrame
-    # term, query_id, term_frequency, document_length
+    # term, term_bucket, query_id, term_frequency, document_length
     postings: DataFrame
     # term, document_frequency
     term_statistics: DataFrame
@@ -42,8 +42,12 @@ class SearchIndex:
     corpus_statistics: DataFrame
 
     def entries(self) -> DataFrame:
-        """Every posting together with its term's document frequency."""
-        return self.postings.join(self.term_statistics, "term").select(
+        """Every posting together with its term's document frequency.
+
+        Some terms are in every document. Spark can split their part of the join only if the
+        statistics are a stored table, and not an aggregate that is already dealt by term.
+        """
+        return self.postings.join(as_work_table(self.term_statistics), "term").select(
             "term", "query_id", "term_frequency", "document_length", "document_frequency"
         )
 
@@ -70,6 +74,7 @@ def postings_of(documents: DataFrame) -> DataFrame:
         .where("NOT term <=> get(terms, place + 1)")
         .selectExpr(
             "term",
+            f"{_TERM_BUCKET} AS term_bucket",
             "query_id",
             "if(term = get(terms, place - 1), place + 2 - array_position(terms, term), 1)"
             " AS term_frequency",
@@ -127,35 +132,52 @@ def query_terms(searches: DataFrame) -> DataFrame:
     )
 
 
-def score_documents(index: SearchIndex, weighted_terms: DataFrame) -> DataFrame:
-    """The `score` of every document that holds a term of a request, to six places."""
+def score_documents(
+    index: SearchIndex, weighted_terms: DataFrame, among: DataFrame | None = None
+) -> DataFrame:
+    """The `score` of every document that holds a term of a request, to six places.
+
+    With `among`, only its pairs of `request_id` and `query_id` are scored.
+    """
     count, total_length = index.corpus_statistics.first()
     count, mean_length = count or 0, total_length / count if total_length else 1.0
     frequency, spread = F.col("term_frequency"), F.col("document_frequency")
     rarity = F.log(1 + (count - spread + 0.5) / (spread + 0.5))
     damping = K1 * (1 - B + B * F.col("document_length") / mean_length)
 
-    few = _few_terms(weighted_terms)
-    is_asked_for = F.lit(True) if few is None else F.col("term").isin(few)
-    postings = index.postings.where(is_asked_for)
-    weights = weighted_terms.join(index.term_statistics.where(is_asked_for), "term").select(
+    asked = dict(weighted_terms.groupBy(F.expr(_TERM_BUCKET)).count().collect())
+    is_asked_for = f"IN ({', '.join(map(str, sorted(asked) or [-1]))})"
+    statistics = index.term_statistics.where(f"{_TERM_BUCKET} {is_asked_for}")
+    weights = weighted_terms.join(statistics, "term").select(
         "term", "request_id", (F.col("weight") * rarity).alias("weight")
     )
-    if few is not None:
-        # Postings are then shuffled once by document, not by hot terms and again per request.
-        postings, weights = postings.repartition("query_id"), F.broadcast(weights)
+    # Postings are shuffled once by document, not by hot terms and again per request.
+    postings, keys = _with_lane(index.postings.where(f"term_bucket {is_asked_for}")), ["term"]
+    if among is None:
+        postings = postings.repartition("lane")
+    else:
+        postings, keys = postings.join(among, "query_id"), ["request_id", "term"]
     contribution = F.col("weight") * (K1 + 1) * frequency / (frequency + damping)
     return (
-        postings.join(weights, "term")
-        .groupBy("request_id", "query_id")
+        postings.join(broadcast_if_few(weights, at_most=sum(asked.values())), keys)
+        .groupBy("lane", "request_id", "query_id")
         .agg(F.sum(contribution).alias("score"))
         .withColumn("score", _SCORE.nearest("score"))
     )
 
 
 def best_hits(scores: DataFrame, searches: DataFrame) -> DataFrame:
-    """The first `hit_limit` scored documents of each search, numbered in `position`."""
-    best = top_per_request(scores, [F.desc("score"), "query_id"], searches, "hit_limit")
+    """The first `hit_limit` scored documents of each search, numbered in `position`.
+
+    Each lane of documents picks its own best first, so a task sees all scores of a search only if
+    the search asks for all of them.
+    """
+    best = scores if "lane" in scores.columns else _with_lane(scores)
+    best = best.join(searches.select("request_id", "hit_limit"), "request_id")
+    for group in (["lane", "request_id"], ["request_id"]):
+        by_score = Window.partitionBy(group).orderBy(F.desc("score"), "query_id")
+        best = best.withColumn("position", F.row_number().over(by_score))
+        best = best.where("position <= hit_limit")
     return best.select("request_id", "position", "query_id", "score")
 
 
@@ -180,11 +202,12 @@ def search_incidents_filtered(
 ) -> DataFrame:
     """The best hits of each searchable request among the incidents that pass its filters."""
     searches = parse_requests(requests).where("is_searchable")
-    scores = (
-        score_documents(index, query_terms(searches))
-        .join(index.documents.select("query_id", "start_time", *ATTRIBUTES), "query_id")
-        .join(broadcast_if_few(requests.select("request_id", request_filters())), "request_id")
-        .where(passes_filters())
+    filtered = searches.dropna(how="all", subset=FILTERS)
+    unfiltered = searches.where(" AND ".join(f"{name} IS NULL" for name in FILTERS))
+    passing = matching(index.documents, filtered).select("request_id", "query_id")
+    scores = union_all(
+        score_documents(index, query_terms(filtered), among=passing),
+        score_documents(index, query_terms(unfiltered)),
     )
     return describe_hits(index, best_hits(scores, searches), columns)
 
@@ -219,10 +242,10 @@ def _json_type(key: str) -> Column:
     return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
 
-def _few_terms(weighted_terms: DataFrame) -> list[str] | None:
-    """The asked terms, unless there are too many to broadcast and to push into the index scan."""
-    rows = weighted_terms.select("term").limit(_MAX_BROADCAST_TERMS + 1).collect()
-    return sorted({row["term"] for row in rows}) if len(rows) <= _MAX_BROADCAST_TERMS else None
+def _with_lane(rows: DataFrame) -> DataFrame:
+    """Add `lane`, a hash of the document that takes a few values per shuffle task."""
+    lanes = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("lane", F.pmod(F.xxhash64("query_id"), F.lit(lanes)))
 
 
 def _hit_as_json() -> Column:

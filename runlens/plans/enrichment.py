@@ -8,16 +8,39 @@ from pyspark.sql import functions as F
 from runlens.functions.times import instant
 from runlens.operators import incidents
 from runlens.operators.incidents import Advisor
+from runlens.plans.backlog import UNENRICHED_RUNS, UNINDEXED_INCIDENTS
 from runlens.sources.store import Store
 
 
 def last_incident_id(store: Store) -> int:
-    """The greatest stored incident id, or 0."""
+    """The greatest id ever issued, or 0. It stays when its incident is withdrawn."""
+    if (issued := store.progress.read().get("last_incident_id")) is not None:
+        return issued
     if not store.incidents.partitions():
         return 0
     return store.incidents.read().agg(F.max("incident_id")).first()[0] or 0
 
 
+def issue_incident_ids(store: Store, unseen: DataFrame) -> DataFrame:
+    """Number new incidents. The ids are used up at once, so a crash leaves a gap, never a clash."""
+    numbered = incidents.assign_incident_ids(unseen, after=last_incident_id(store))
+    last, earliest = numbered.agg(F.max("incident_id"), F.min("start_time")).first()
+    if last is not None:
+        store.progress.update(last_incident_id=last)
+        UNINDEXED_INCIDENTS.extend(store, earliest)
+    return numbered
+
+
+def enrich_pending_runs(
+    store: Store, advisor: Advisor, as_of: datetime, summary: Column | None = None
+) -> None:
+    """Enrich what the loads have staged since the last time, opening no older partition."""
+    if since := UNENRICHED_RUNS.since(store):
+        runs, stored = store.staged_runs.read_since(since), store.incidents.read_since(since)
+        append_new_incidents(store, runs, advisor, as_of, summary, among=stored)
+        UNENRICHED_RUNS.clear(store)
+
+
 def append_new_incidents(
     store: Store,
     runs: DataFrame,
@@ -33,8 +56,7 @@ def append_new_incidents(
     """
     stored = store.incidents.read() if among is None else among
     unseen = incidents.new_incidents(incidents.incident_candidates(runs), stored)
-    numbered = incidents.assign_incident_ids(unseen, after=last_incident_id(store))
-    enriched = incidents.enrich_incidents(numbered, advisor, summary)
+    enriched = incidents.enrich_incidents(issue_incident_ids(store, unseen), advisor, summary)
     store.incidents.append(enriched, defaults={"enriched_at": instant(as_of)})
 
 

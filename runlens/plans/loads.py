@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators import staging
+from runlens.plans.backlog import UNENRICHED_RUNS
 from runlens.sources.store import Store
 from runlens.sources.tables import Table
 
@@ -19,6 +20,22 @@ def high_water_mark(staged: Table) -> datetime | None:
     return None
 
 
+def committed_mark(store: Store) -> datetime | None:
+    """The greatest start that a finished load took; before any load, the greatest in the table.
+
+    Neither a restatement nor the files of a load that died can move it.
+    """
+    progress = store.progress.read()
+    if "mark" not in progress:
+        return high_water_mark(store.staged_runs)
+    return progress["mark"] and datetime.fromisoformat(progress["mark"])
+
+
+def without_restated(store: Store, runs: DataFrame) -> DataFrame:
+    """Runs from the log, less those for which the store holds a restated version."""
+    return runs.join(store.restated_ids.read(), "query_id", "left_anti")
+
+
 def load_staged_runs(
     store: Store,
     history: DataFrame,
@@ -26,18 +43,36 @@ def load_staged_runs(
     overlap: timedelta = timedelta(0),
     problems_only: bool = False,
 ) -> None:
-    """Stage the runs that start after the high-water mark, or the lookback of an empty table.
+    """Stage the runs that start after the mark, or the lookback if there is no mark yet.
 
     A run that is logged after a later one was loaded lies behind the mark. `overlap` rereads that
     far behind it to recover such runs. With `problems_only`, healthy runs are passed over for good,
     which lowers the success rates of any mart built from the table.
     """
-    table = store.staged_runs
-    mark = high_water_mark(table)
+    table, mark = store.staged_runs, committed_mark(store)
     if mark is None:
-        window, reread = staging.initial_lookback(history, as_of, store.settings), None
+        since = as_of - store.settings.lookback
+        window = staging.initial_lookback(history, as_of, store.settings)
     else:
-        window = staging.after_high_water_mark(history, mark, overlap)
-        reread = table.read_since(mark - overlap) if overlap else table.read(partitions=())
-    runs = staging.stage_query_history(window, settings=store.settings)
-    table.upsert(staging.filter_problem_runs(runs) if problems_only else runs, "query_id", reread)
+        since, window = mark - overlap, staging.after_high_water_mark(history, mark, overlap)
+    runs = staging.stage_log_rows(window, store.settings)
+    runs = staging.filter_problem_runs(runs) if problems_only else runs
+    (newest,) = runs.agg(F.max("start_time")).first()
+    if newest is None:
+        return
+
+    may_be_stored = overlap or store.progress.read().get("is_loading")
+    reread = table.read_since(since) if may_be_stored else table.read(partitions=())
+    UNENRICHED_RUNS.extend(store, since)
+    store.progress.update(mark=mark and mark.isoformat(), is_loading=True)
+    table.upsert(without_restated(store, runs), reread)
+    store.progress.update(mark=max(newest, mark or newest).isoformat(), is_loading=False)
+
+
+def load_missing_runs(store: Store, history: DataFrame) -> None:
+    """Stage every run of `history` that the table lacks, however late. The mark plays no part."""
+    table = store.staged_runs
+    if periods := table.partitions_of(history):
+        UNENRICHED_RUNS.extend(store, datetime.fromisoformat(min(periods)))
+        runs = without_restated(store, staging.stage_log_rows(history, store.settings))
+        table.append_missing(runs, table.key, table.read(periods))

@@ -10,8 +10,9 @@ from runlens.operators import marts, workload
 from runlens.operators.incidents import Advisor
 from runlens.operators.quality import labelled
 from runlens.operators.relational import union_all
-from runlens.plans.enrichment import append_new_incidents
-from runlens.plans.loads import load_staged_runs
+from runlens.plans.backlog import ALL_TIME, UNSUMMED_RUNS
+from runlens.plans.enrichment import enrich_pending_runs
+from runlens.plans.loads import load_missing_runs, load_staged_runs
 from runlens.sources.catalog import Sources, materialize_view, scan_query_history, scan_source
 from runlens.sources.store import Store
 
@@ -65,6 +66,7 @@ def rebuild_marts(store: Store, as_of: datetime) -> None:
 
 def rebuild_run_metrics(store: Store, runs: DataFrame) -> None:
     """Overwrite the run-level mart, with the categories of the incident table if there is one."""
+    UNSUMMED_RUNS.extend(store, ALL_TIME)
     store.run_metrics.overwrite(marts.run_metrics(runs, store.incidents.read()))
 
 
@@ -83,23 +85,29 @@ def incremental_refresh(
 ) -> None:
     """One cycle: stage new and late runs, enrich new incidents, then rebuild both marts.
 
-    Each step finds its work by comparing stored tables, and nothing is handed on in memory. So a
-    cycle that stopped early, by `stop_after` or by a crash, is completed by running it again.
+    Each step finds its work in the store, and nothing is handed on in memory. So a cycle that
+    stopped early, by `stop_after` or by a crash, is completed by running it again.
     """
     load_staged_runs(store, history, as_of, overlap)
     if stop_after == "staging":
         return
-    append_new_incidents(store, store.staged_runs.read(), advisor, as_of)
+    enrich_pending_runs(store, advisor, as_of)
     if stop_after == "incidents":
         return
     rebuild_marts(store, as_of)
 
 
+def catch_up_refresh(store: Store, history: DataFrame, advisor: Advisor, as_of: datetime) -> None:
+    """A cycle without mark or lookback, which also takes runs later than any overlap."""
+    load_missing_runs(store, history)
+    enrich_pending_runs(store, advisor, as_of)
+    rebuild_marts(store, as_of)
+
+
 def problem_refresh(store: Store, history: DataFrame, advisor: Advisor, as_of: datetime) -> None:
     """The cheap hourly cycle: stage only failed or slow runs, and enrich what lacks an incident.
 
     It leaves the marts alone, and an incident's summary is just its description.
     """
     load_staged_runs(store, history, as_of, problems_only=True)
-    description = F.col("incident_description")
-    append_new_incidents(store, store.staged_runs.read(), advisor, as_of, summary=description)
+    enrich_pending_runs(store, advisor, as_of, summary=F.col("incident_description"))

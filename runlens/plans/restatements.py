@@ -1,6 +1,7 @@
 """Carrying restated log rows into the stored tables without rebuilding them.
 
-A restatement may change any column, so an earlier version can lie in any partition.
+A restatement may change any column, so an earlier version can lie in any partition. No
+partition is rewritten for it: each table takes the changes as a revision, until `compact`.
 """
 
 from datetime import datetime
@@ -11,9 +12,11 @@ from runlens.functions.times import instant
 from runlens.operators import incidents, marts, staging
 from runlens.operators.incidents import Advisor
 from runlens.operators.marts import HEALTH_KEYS
+from runlens.operators.meaning import with_meaning_text
 from runlens.operators.relational import join_null_safe
-from runlens.plans.enrichment import last_incident_id
-from runlens.plans.search_index import StoredIndex
+from runlens.plans.backlog import ALL_TIME, UNSUMMED_RUNS
+from runlens.plans.enrichment import issue_incident_ids
+from runlens.plans.search_index import existing_indexes
 from runlens.session import as_work_table, cut_lineage
 from runlens.sources.store import Store
 
@@ -24,17 +27,31 @@ def restated_runs(store: Store, resends: DataFrame) -> DataFrame:
 
 
 def apply_restatements(store: Store, resends: DataFrame, advisor: Advisor, as_of: datetime) -> None:
-    """Bring every stored table and the search index in line with restated log rows."""
+    """Bring every stored table and search index in line with restated log rows."""
     batch = restated_runs(store, resends)
     changed = restate_incidents(store, batch, advisor, as_of)
-    StoredIndex(store).refresh(batch, changed)
-    store.run_metrics.replace_rows(batch.select("query_id"), marts.run_metrics(batch, changed))
+    for index in existing_indexes(store):
+        index.refresh(batch, with_meaning_text(changed))
+    store.run_metrics.replace_rows(batch, marts.run_metrics(batch, changed))
+    UNSUMMED_RUNS.extend(store, ALL_TIME)
     restate_runs_and_health(store, batch, as_of)
 
 
+def compact(store: Store) -> None:
+    """Fold the restatements so far into the partitions of every table. No result changes."""
+    for table in (store.staged_runs, store.incidents, store.run_metrics, store.model_health):
+        table.compact()
+    for index in existing_indexes(store):
+        index.compact()
+
+
 def merge_staged_runs(store: Store, batch: DataFrame) -> None:
-    """Replace the staged runs that the batch restates, nulls included, and insert the others."""
-    store.staged_runs.replace_rows(batch.select("query_id"), batch)
+    """Replace the staged runs that the batch restates, nulls included, and insert the others.
+
+    Their ids are recorded first, so that no later load brings back a version from the log.
+    """
+    store.restated_ids.append_missing(batch, ["query_id"], store.restated_ids.read())
+    store.staged_runs.replace_rows(batch, batch)
 
 
 def restate_runs_and_health(store: Store, batch: DataFrame, as_of: datetime) -> DataFrame:
@@ -64,12 +81,10 @@ def restate_incidents(
     stored = store.incidents.read()
     ids = stored.join(batch, "query_id", "left_semi").select("query_id", "incident_id")
     candidates = cut_lineage(incidents.incident_candidates(batch).join(ids, "query_id", "left"))
-    numbered = incidents.assign_incident_ids(
-        candidates.where("incident_id IS NULL"), after=last_incident_id(store)
-    )
+    numbered = issue_incident_ids(store, candidates.where("incident_id IS NULL"))
     current = candidates.where("incident_id IS NOT NULL").unionByName(numbered)
     changed = cut_lineage(
         incidents.enrich_incidents(current, advisor).withColumn("enriched_at", instant(as_of))
     )
-    store.incidents.replace_rows(batch.select("query_id"), changed)
+    store.incidents.replace_rows(batch, changed)
     return changed

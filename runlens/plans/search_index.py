@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.times import period_start
+from runlens.operators.associations import ASSOCIATIONS, learn_associations
+from runlens.operators.meaning import MEANING_TEXT, MeaningIndex, with_meaning_text
 from runlens.operators.search import SearchIndex, postings_of, searchable
-from runlens.schemas import DATE, LONG, SEARCH_RESULTS, TEXT, declare
+from runlens.plans.backlog import UNINDEXED_INCIDENTS
+from runlens.schemas import DATE, INT, LONG, SEARCH_RESULTS, TEXT, declare
 from runlens.session import cut_lineage
 from runlens.sources.store import Store
+from runlens.sources.tables import ByHash, Table
 
 _DOCUMENTS = declare(SEARCH_RESULTS, document_length=LONG)
 _POSTINGS = declare(
-    term=TEXT, query_id=TEXT, term_frequency=LONG, document_length=LONG, run_date=DATE
+    term=TEXT,
+    term_bucket=INT,
+    query_id=TEXT,
+    term_frequency=LONG,
+    document_length=LONG,
+    run_date=DATE,
 )
 # A null term stands for the whole period: its number of documents and of terms in them.
 _STATISTICS = declare(period=DATE, term=TEXT, documents=LONG, occurrences=LONG)
@@ -29,13 +38,16 @@ class StoredIndex:
     """
 
     def __init__(self, store: Store, text: str = "incident_summary") -> None:
-        self._text = text
-        self._grain = store.grain
-        self._documents = store.dated_table(f"{text}_index/documents", _DOCUMENTS)
-        postings = store.dated_table(f"{text}_index/postings", _POSTINGS, "run_date")
-        self._postings = replace(postings, sorted_by=("term",))
+        self._store, self._text = store, text
+        self._documents = store.run_table(f"{text}_index/documents", _DOCUMENTS)
+        postings = store.run_table(f"{text}_index/postings", _POSTINGS, "run_date")
+        self._postings = replace(postings, sorted_by=("term_bucket", "term"))
         self._statistics = store.dated_table(f"{text}_index/statistics", _STATISTICS, "period")
 
+    def exists(self) -> bool:
+        """Whether anything was ever indexed."""
+        return bool(self._statistics.partitions())
+
     def read(self) -> SearchIndex:
         """The index as it is stored now."""
         statistics = self._statistics.read()
@@ -78,20 +90,61 @@ class StoredIndex:
         fresh = documents.drop("terms")
         outdated = self._documents.read().join(ids, "query_id", "left_semi")
         touched = self._documents.partitions_of(outdated.unionByName(fresh))
-        self._postings.replace_rows(ids, postings_of(documents), self._postings.read(touched))
+        self._postings.replace_rows(ids, postings_of(documents))
 
         kept = self._documents.read(touched).join(ids, "query_id", "left_anti")
         current = kept.unionByName(fresh)
         emptied = touched - self._documents.partitions_of(current)
         statistics = self._count(self._postings.read(touched), current)
         self._statistics.replace_partitions(statistics, emptied)
-        self._documents.replace_partitions(current, emptied)
+        self._documents.replace_rows(ids, fresh)
+
+    def compact(self) -> None:
+        """Fold the refreshes so far into the partitions."""
+        self._postings.compact()
+        self._documents.compact()
 
     def _count(self, postings: DataFrame, documents: DataFrame) -> DataFrame:
         per_term = postings.select("run_date", "term", "term_frequency")
         per_document = documents.selectExpr("date(start_time)", "NULL", "document_length")
         return (
             per_term.union(per_document)
-            .groupBy(period_start(F.col("run_date"), self._grain).alias("period"), "term")
+            .groupBy(period_start(F.col("run_date"), self._store.grain).alias("period"), "term")
             .agg(F.count("*").alias("documents"), F.sum("term_frequency").alias("occurrences"))
         )
+
+
+class StoredMeaningIndex:
+    """The index for search by meaning: a stored index of its text, and the learned associations."""
+
+    def __init__(self, store: Store) -> None:
+        self._store = store
+        self.terms = StoredIndex(store, MEANING_TEXT)
+        location = store.location(f"{MEANING_TEXT}_index/associations")
+        self._associations = Table(
+            store.spark, location, ASSOCIATIONS, ByHash("clue", store.buckets)
+        )
+
+    def learn(self, search_log: DataFrame | None = None) -> None:
+        """Learn the associations anew from all stored incidents and logged searches."""
+        self._associations.overwrite(learn_associations(self._store.incidents.read(), search_log))
+
+    def read(self) -> MeaningIndex:
+        """The index as it is stored now. Until `learn` has run, it matches by stems alone."""
+        return MeaningIndex(self.terms.read(), self._associations.read())
+
+
+def index_pending_incidents(store: Store) -> None:
+    """Add the incidents stored since the last time to both indexes, opening no older partition."""
+    if since := UNINDEXED_INCIDENTS.since(store):
+        incidents = store.incidents.read_since(since)
+        periods = store.incidents.partitions_of(incidents)
+        StoredIndex(store).add(incidents, periods)
+        StoredMeaningIndex(store).terms.add(with_meaning_text(incidents), periods)
+        UNINDEXED_INCIDENTS.clear(store)
+
+
+def existing_indexes(store: Store) -> list[StoredIndex]:
+    """Those of the two standard indexes that the deployment has built."""
+    indexes = (StoredIndex(store), StoredMeaningIndex(store).terms)
+    return [index for index in indexes if index.exists()]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.times import instant
 from runlens.learning import categories, durations, failures
+from runlens.operators.incidents import incident_description
 from runlens.operators.reviews import reviewed_categories
 from runlens.operators.staging import decided_runs, model_runs
 from runlens.session import cut_lineage
@@ -48,8 +49,21 @@ def train_categories(
 
 def load_category_model(store: Store) -> PipelineModel | None:
     """The classifier that `train_categories` stored, if any."""
-    location = _location(store, "categories", "model")
-    return PipelineModel.load(location) if list_names(store.spark, location) else None
+    return _loaded(store, "categories")
+
+
+def train_description_model(store: Store, reviews: DataFrame) -> None:
+    """Learn categories from the descriptions of the stored incidents that `reviews` label."""
+    described = incident_description(store.incidents.read())
+    labelled = described.join(reviewed_categories(reviews), "query_id")
+    model = categories.fit(cut_lineage(categories.as_described(labelled, "reviewed_category")))
+    if model is not None:
+        model.write().overwrite().save(_location(store, "descriptions", "model"))
+
+
+def load_description_model(store: Store) -> PipelineModel | None:
+    """The classifier that `train_description_model` stored, if any."""
+    return _loaded(store, "descriptions")
 
 
 def train_durations(store: Store, runs: DataFrame, cutoff: datetime) -> Backtest:
@@ -75,6 +89,11 @@ def _location(store: Store, predictor: str, part: str) -> str:
     return store.location(f"predictors/{predictor}/{part}")
 
 
+def _loaded(store: Store, predictor: str) -> PipelineModel | None:
+    location = _location(store, predictor, "model")
+    return PipelineModel.load(location) if list_names(store.spark, location) else None
+
+
 def _stored(store: Store, predictor: str, model: DataFrame) -> DataFrame:
     location = _location(store, predictor, "model")
     model.write.mode("overwrite").parquet(location)

@@ -10,9 +10,8 @@ from runlens import schemas
 from runlens.functions.times import instant
 from runlens.operators import incidents, marts, staging
 from runlens.session import new_work_folder
-from runlens.sources.catalog import scan_query_history, scan_source, sources_in
-from runlens.sources.files import size_in_bytes
-from runlens.sources.store import Store, grain_for
+from runlens.sources.catalog import scan_if_present, scan_query_history, scan_source, sources_in
+from runlens.sources.store import Store
 
 # The default reporting time, and the default times at which the replayed loads take place.
 AS_OF = datetime(2024, 3, 28, 9)
@@ -30,6 +29,10 @@ class Inputs:
         """A declared source."""
         return scan_source(self.spark, self.sources, name)
 
+    def optional_source(self, name: str) -> DataFrame:
+        """A declared source, or no rows if the folder lacks it."""
+        return scan_if_present(self.spark, self.sources, name)
+
     def log(self) -> DataFrame:
         """The whole query log."""
         return scan_query_history(self.spark, self.sources)
@@ -64,7 +67,10 @@ class Inputs:
 
     def numbered_incidents(self, as_of: datetime = AS_OF) -> DataFrame:
         """The rows that a first enrichment at `as_of` would store."""
-        numbered = incidents.assign_incident_ids(self.candidates())
+        return self.as_stored(incidents.assign_incident_ids(self.candidates()), as_of)
+
+    def as_stored(self, numbered: DataFrame, as_of: datetime) -> DataFrame:
+        """Numbered candidates as rows of the incident table."""
         enriched = incidents.enrich_incidents(numbered, self.advisor())
         return enriched.withColumn("enriched_at", instant(as_of)).select(schemas.INCIDENTS.names)
 
@@ -77,6 +83,11 @@ class Inputs:
         return marts.health_scores(self.runs(marts.HEALTH_INPUTS), as_of)
 
     def new_store(self) -> Store:
-        """An empty deployment in the shared folder, partitioned to suit the size of the log."""
-        grain = grain_for(size_in_bytes(self.spark, self.sources["query_history"]))
-        return Store(self.spark, new_work_folder(self.spark, "store"), grain)
+        """An empty deployment in the shared folder."""
+        return Store(self.spark, new_work_folder(self.spark, "store"))
+
+    def staged_store(self) -> Store:
+        """A new deployment whose staged table holds every run."""
+        store = self.new_store()
+        store.staged_runs.overwrite(staging.stage_log_rows(self.log()))
+        return store

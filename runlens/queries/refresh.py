@@ -6,10 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.operators import marts
+from runlens.functions.times import instant
+from runlens.learning.categories import description_classifier
+from runlens.operators import backends, marts
 from runlens.operators.relational import join_null_safe
-from runlens.plans import enrichment, loads, refresh, restatements
+from runlens.plans import enrichment, loads, refresh, restatements, training
 from runlens.queries.inputs import AS_OF, LOAD_TIMES, Inputs
+from runlens.session import as_work_table
 
 
 def hourly_problem_refresh(
@@ -65,8 +68,7 @@ def refresh_changed_model_health(
 ) -> DataFrame:
     """After restatements, update only the rows of the stored health mart that they affect."""
     inputs = Inputs(spark, source_dir)
-    store = inputs.new_store()
-    store.staged_runs.overwrite(inputs.staged_runs())
+    store = inputs.staged_store()
     refresh.rebuild_model_health(store, store.staged_runs.read(), as_of)
     batch = restatements.restated_runs(store, inputs.source("query_resends"))
     affected = restatements.restate_runs_and_health(store, batch, as_of)
@@ -83,3 +85,46 @@ def restate_incidents(spark: SparkSession, source_dir: str, as_of: datetime = AS
     batch = restatements.restated_runs(store, inputs.source("query_resends"))
     restatements.restate_incidents(store, batch, advisor, as_of)
     return store.incidents.read()
+
+
+def refresh_with_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restate between two cycles; return the run-level mart with incident ids over time."""
+    inputs = Inputs(spark, source_dir)
+    store, advisor = inputs.new_store(), inputs.advisor()
+
+    def ids_now(name: str) -> DataFrame:
+        return as_work_table(store.incidents.read().selectExpr("query_id", f"incident_id {name}"))
+
+    *earlier, last = LOAD_TIMES
+    for moment in earlier:
+        refresh.incremental_refresh(store, inputs.log_at(moment), advisor, moment)
+    before = ids_now("id_before")
+    restatements.apply_restatements(store, inputs.source("query_resends"), advisor, earlier[-1])
+    restated = ids_now("id_restated")
+    refresh.incremental_refresh(store, inputs.log_at(last), advisor, last)
+
+    mart, texts = store.run_metrics.read(), ("fix_suggestion", "incident_summary")
+    final = store.incidents.read().select("query_id", *texts, "incident_id")
+    return (
+        mart.join(final, "query_id", "left")
+        .join(before, "query_id", "left")
+        .join(restated, "query_id", "left")
+        .select(*mart.columns, *texts, "id_before", "id_restated", "incident_id")
+    )
+
+
+def refresh_with_learned_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh once by the rules and once by a classifier learned from the reviews of that cycle's
+    incidents; return the incident table with each run's category in the run-level mart."""
+    inputs = Inputs(spark, source_dir)
+    store, (*_, first, second) = inputs.new_store(), LOAD_TIMES
+    refresh.catch_up_refresh(store, inputs.log_at(first), inputs.advisor(), first)
+    reviews = inputs.source("incident_reviews").where(F.col("reviewed_at") <= instant(second))
+    training.train_description_model(store, reviews)
+
+    classifier = description_classifier(training.load_description_model(store))
+    advisor = backends.classifier_advisor(classifier, inputs.source("fix_playbook"))
+    refresh.catch_up_refresh(store, inputs.log_at(second), advisor, second)
+    in_mart = store.run_metrics.read().selectExpr("query_id", "failure_category AS mart_category")
+    stored = store.incidents.read()
+    return stored.join(in_mart, "query_id", "left").select(*stored.columns, "mart_category")

@@ -3,13 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators import lookup, meaning, metrics, questions, search
 from runlens.operators.embeddings import Embedder
+from runlens.operators.quality import labelled
 from runlens.plans import enrichment, restatements
 from runlens.plans.search_index import StoredIndex
 from runlens.queries.inputs import AS_OF, Inputs
-from runlens.session import cut_lineage
+from runlens.session import as_work_table, cut_lineage
 
 
 def build_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,23 +73,38 @@ def semantic_incident_search(
 ) -> DataFrame:
     """The incidents closest in meaning to each saved search, shared words or not."""
     inputs = Inputs(spark, source_dir)
-    requests = inputs.source("search_requests")
-    return meaning.semantic_incident_search(inputs.incidents(), requests, embedder)
+    requests, search_log = inputs.source("search_requests"), inputs.optional_source("search_log")
+    incidents = as_work_table(inputs.incidents())
+    return meaning.semantic_incident_search(incidents, requests, embedder, search_log)
 
 
 def answer_plain_questions(
     spark: SparkSession, source_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Answer the saved questions from their wording alone, by metrics, incidents or both."""
+    """Answer the saved questions from their wording alone, by metrics, incidents or both.
+
+    `asked_in` names the table that holds a question, and `request_id` is its id there.
+    """
     inputs = Inputs(spark, source_dir)
     fields = metrics.declared_fields(spark).unionByName(
         inputs.source("semantic_fields").drop("field_id")
     )
-    return questions.answer_questions(
-        inputs.source("metric_requests"),
+    plain = inputs.optional_source("plain_questions").toDF("id", "question")
+    metric = inputs.source("metric_requests").selectExpr("request_id AS id", "question")
+    saved = labelled(plain, asked_in="plain_questions").union(
+        labelled(metric, asked_in="metric_requests")
+    )
+    saved = as_work_table(saved.withColumn("request_id", F.monotonically_increasing_id()))
+    incidents, search_log = as_work_table(inputs.incidents()), inputs.optional_source("search_log")
+    answers = questions.answer_questions(
+        saved,
         fields,
-        health=cut_lineage(inputs.health(as_of)),
+        health=as_work_table(inputs.health(as_of)),
         runs=inputs.runs(questions.RUNS_INPUTS),
-        incidents=inputs.incidents(),
+        incidents=incidents,
         as_of=as_of,
+        meaning_index=lambda: meaning.build_meaning_index(incidents, search_log),
+    )
+    return answers.join(saved.drop("question"), "request_id").selectExpr(
+        "asked_in", "id AS request_id", *answers.columns[1:]
     )

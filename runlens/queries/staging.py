@@ -16,10 +16,7 @@ from runlens.sources.catalog import materialize_view
 
 def stage_query_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every run of the log as a typed, flagged row."""
-    inputs = Inputs(spark, source_dir)
-    table = inputs.new_store().staged_runs
-    table.overwrite(inputs.staged_runs())
-    return table.read()
+    return Inputs(spark, source_dir).staged_store().staged_runs.read()
 
 
 def stage_first_load(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -54,8 +51,7 @@ def stage_overlap_load(
 def upsert_staged_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the restated log rows into the stored staged table."""
     inputs = Inputs(spark, source_dir)
-    store = inputs.new_store()
-    store.staged_runs.overwrite(inputs.staged_runs())
+    store = inputs.staged_store()
     batch = restatements.restated_runs(store, inputs.source("query_resends"))
     restatements.merge_staged_runs(store, batch)
     return store.staged_runs.read()

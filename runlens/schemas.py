@@ -216,6 +216,8 @@ METRIC_REQUESTS = declare(
     filter_name=TEXT,
     filter_value=TEXT,
 )
+PLAIN_QUESTIONS = declare(question_id=LONG, question=TEXT)
+SEARCH_LOG = declare(search_id=LONG, asked_at=TIME, search_text=TEXT, opened_query_id=TEXT)
 FRANCHISE = declare(
     franchise_id=LONG, first_name=TEXT, last_name=TEXT, city=TEXT, country=TEXT, e_mail=TEXT
 )

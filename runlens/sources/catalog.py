@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runlens import schemas
+from runlens.operators.relational import no_rows
+from runlens.sources.files import exists
 
 # Logical name -> Parquet path, or `table:` followed by the name of a catalog table.
 Sources = Mapping[str, str]
@@ -24,6 +26,8 @@ DECLARED_SOURCES: Mapping[str, StructType | None] = {
     "search_requests": schemas.SEARCH_REQUESTS,
     "semantic_fields": schemas.SEMANTIC_FIELDS,
     "metric_requests": schemas.METRIC_REQUESTS,
+    "plain_questions": schemas.PLAIN_QUESTIONS,
+    "search_log": schemas.SEARCH_LOG,
     "franchise": schemas.FRANCHISE,
     "truck": None,
     "order_header": schemas.ORDER_HEADER,
@@ -49,6 +53,14 @@ def scan_source(spark: SparkSession, sources: Sources, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
+def scan_if_present(spark: SparkSession, sources: Sources, name: str) -> DataFrame:
+    """Read a source that a deployment need not have. Without it there are no rows."""
+    location = sources.get(name)
+    if location and (location.startswith(TABLE_PREFIX) or exists(spark, location)):
+        return scan_source(spark, sources, name)
+    return no_rows(spark, DECLARED_SOURCES[name])
+
+
 def scan_as_stored(spark: SparkSession, sources: Sources, name: str) -> DataFrame:
     """Read a source with the columns and types that it really has."""
     location = _location(sources, name)

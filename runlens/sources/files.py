@@ -1,6 +1,8 @@
-"""Read-only questions about folders, on any file system that Spark can reach."""
+"""Folder listings and small text files, on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +23,21 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return next((f"{folder}/{name}" for name in _visible_names(spark, folder)), None)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    file_system, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"Another job has just written {location}")
 
 
 def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:

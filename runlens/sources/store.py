@@ -1,49 +1,66 @@
 """The stored tables of one deployment."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from runlens import schemas
 from runlens.settings import DEFAULTS, Settings
+from runlens.sources.journal import Journal
 from runlens.sources.tables import ByHash, ByPeriod, Table
 
-# A year of log of this size has about one 128 MB file per day. Below it, days make tiny files.
-_DAILY_PARTITIONS_FROM_BYTES = 365 * 128 * 2**20
+DEFAULT_GRAIN = "week"
+DEFAULT_BUCKETS = 4
 
-_BUCKETS_BY_GRAIN = {"day": 64, "week": 8, "month": 1}
-
-
-def grain_for(log_bytes: int) -> str:
-    """The partition period that suits a log of the given size."""
-    return "day" if log_bytes >= _DAILY_PARTITIONS_FROM_BYTES else "month"
+_RUN_KEY = ("query_id",)
+_HEALTH_KEY = ("dbt_model_name", "dbt_materialization", "warehouse_name")
 
 
 @dataclass(frozen=True)
 class Store:
-    """Where a deployment keeps its tables, how it partitions them and which limits it applies."""
+    """Where a deployment keeps its tables, how it partitions them and which limits it applies.
+
+    Dated tables have a partition per `grain`, and tables of models have `buckets` partitions.
+    """
 
     spark: SparkSession
     root: str
-    grain: str = "day"
+    grain: str = DEFAULT_GRAIN
+    buckets: int = DEFAULT_BUCKETS
     settings: Settings = DEFAULTS
 
     @property
     def staged_runs(self) -> Table:
-        return self.dated_table("staged_runs", schemas.STAGED_RUNS)
+        return replace(self.run_table("staged_runs", schemas.STAGED_RUNS), drops_copies=True)
 
     @property
     def incidents(self) -> Table:
-        return self.dated_table("incidents", schemas.INCIDENTS)
+        return self.run_table("incidents", schemas.INCIDENTS)
 
     @property
     def run_metrics(self) -> Table:
-        return self.dated_table("run_metrics", schemas.RUN_METRICS)
+        return self.run_table("run_metrics", schemas.RUN_METRICS)
 
     @property
     def model_health(self) -> Table:
-        return self.model_table("model_health", schemas.MODEL_HEALTH)
+        return replace(self.model_table("model_health", schemas.MODEL_HEALTH), key=_HEALTH_KEY)
+
+    @property
+    def restated_ids(self) -> Table:
+        """The runs that were ever restated, and whose rows in the log are therefore out of date."""
+        schema = schemas.pick(schemas.STAGED_RUNS, "query_id")
+        buckets = ByHash("query_id", self.buckets)
+        return Table(self.spark, self.location("restated_ids"), schema, buckets)
+
+    @property
+    def progress(self) -> Journal:
+        """How far the jobs have come: the mark, the id counter and the work that is pending."""
+        return Journal(self.spark, self.location("progress"))
+
+    def run_table(self, name: str, schema: StructType, time: str = "start_time") -> Table:
+        """A dated table whose rows are replaced by `query_id`."""
+        return replace(self.dated_table(name, schema, time), key=_RUN_KEY)
 
     def dated_table(self, name: str, schema: StructType, time: str = "start_time") -> Table:
         """A table partitioned by `time`. A run has the same partition in all such tables."""
@@ -51,7 +68,7 @@ class Store:
 
     def model_table(self, name: str, schema: StructType) -> Table:
         """A table partitioned by a hash of the model's name."""
-        buckets = ByHash("dbt_model_name", _BUCKETS_BY_GRAIN[self.grain])
+        buckets = ByHash("dbt_model_name", self.buckets)
         return Table(self.spark, self.location(name), schema, buckets)
 
     def location(self, name: str) -> str:

@@ -1,17 +1,22 @@
 """Partitioned Parquet tables that can be appended to, merged into and updated.
 
-Parquet files cannot be changed, so a change rewrites the partitions it touches with Spark's dynamic
-partition overwrite. The old files stay readable until the job commits, which lets the job read them
-and lets lost tasks run again. A commit is not atomic across partitions: use one writer per table.
+Parquet files cannot be changed. Replaced and withdrawn rows are kept in a small *revision*
+beside the partitions and applied on read, so a scattered change leaves every old file in place and
+takes effect at once. `compact` folds the revision in when that suits.
+
+Whole partitions are rewritten with Spark's dynamic partition overwrite. The old files stay readable
+until the job commits, which lets the job read them and lets lost tasks run again. Such a commit is
+not atomic across partitions: use one writer per table.
 """
 
+import math
 import secrets
 from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +24,10 @@ from runlens.functions.times import instant, naive_utc, period_start
 from runlens.operators.relational import join_null_safe, no_rows
 from runlens.session import cut_lineage
 from runlens.sources.files import any_file, exists, list_names
+from runlens.sources.journal import Journal
+
+# One partition is written by up to this share of the session's shuffle tasks.
+_WRITERS_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -32,10 +41,6 @@ class ByPeriod:
     def name(self) -> str:
         return self.grain
 
-    @property
-    def has_many_partitions(self) -> bool:
-        return self.grain != "month"
-
     def value(self) -> Column:
         return period_start(F.col(self.column), self.grain).cast("string")
 
@@ -51,10 +56,6 @@ class ByHash:
     def name(self) -> str:
         return f"bucket_of_{self.buckets}"
 
-    @property
-    def has_many_partitions(self) -> bool:
-        return self.buckets > 12
-
     def value(self) -> Column:
         return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("string")
 
@@ -69,6 +70,10 @@ class Table:
     partitioning: ByPeriod | ByHash
     # Orders the rows of each file, so that a filter on these columns skips most of it.
     sorted_by: tuple[str, ...] = ()
+    # The columns by which rows are replaced, null matching null.
+    key: tuple[str, ...] = ()
+    # Whether a write keeps only one of the rows that are equal in key and partition.
+    drops_copies: bool = False
 
     def partitions(self) -> list[str]:
         """The stored partitions in ascending order."""
@@ -89,15 +94,14 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows; of the given partitions only, without listing the files of others."""
-        chosen = [value for value in self.partitions() if partitions is None or value in partitions]
-        if not chosen:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, chosen))
+        if partitions is None:
+            return self._revised(self._files(self.partitions()), F.lit(True))
+        return self._revised(self._files(partitions), self.partitioning.value().isin(*partitions))
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows of a table partitioned `ByPeriod` whose time is at or after `moment`."""
         is_recent = F.col(self.partitioning.column) >= instant(moment)
-        return self.read(self.partitions_since(moment)).where(is_recent)
+        return self._revised(self._files(self.partitions_since(moment)).where(is_recent), is_recent)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the table in full. Its old rows stay readable until the new ones are written."""
@@ -105,9 +109,13 @@ class Table:
         self.replace_partitions(rows)
         # A partition that still has its old file got no new rows.
         self._empty([value for value, file in old.items() if file and exists(self.spark, file)])
+        self._drop_revision()
 
     def append(self, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> None:
-        """Add rows and leave the stored files alone. `defaults` fill columns that `rows` lack."""
+        """Add rows and leave the stored files alone. `defaults` fill columns that `rows` lack.
+
+        A key that was replaced or withdrawn stays so, whatever is appended under it.
+        """
         omitted = {name: defaults[name] for name in defaults or {} if name not in rows.columns}
         writer = self._writer(rows.withColumns(omitted))
         # Appends with the same attempt number share a work folder, and one would then also commit
@@ -119,45 +127,53 @@ class Table:
         """Append the rows whose keys are not `among` the stored rows that could have them."""
         self.append(rows.join(among, list(keys), "left_anti"))
 
-    def upsert(self, batch: DataFrame, key: str, among: DataFrame | None = None) -> None:
-        """Replace the stored rows whose `key` is in `batch`, and insert the other batch rows.
+    def upsert(self, batch: DataFrame, among: DataFrame | None = None) -> None:
+        """Replace the stored rows whose key is in `batch`, and insert the other batch rows.
 
-        The batch has one row per key. `among` narrows down which stored rows may be its earlier
-        versions. A row that is stored unchanged costs no write, so an overlap only ever appends.
+        The batch has one version per key, and no null key. `among` narrows down which stored rows
+        may be its earlier versions. A row that is stored unchanged costs no write.
         """
-        if not self.partitions():
+        if not self.partitions() and self._revision() is None:
             self.append(batch)
             return
-        among = self.read() if among is None else among
-        version = (key, self.partitioning.column, self._fingerprint())
-        resent = cut_lineage(batch.join(among, key, "left_semi").select(*version))
-        self.append_missing(batch, [key], among)
-        if partitions := self.partitions_of(resent):
-            # A row can equal its stored version only if that lies in the row's own partition.
-            stored = self.read(partitions).select(*version)
-            changed = cut_lineage(resent.join(stored, [key, "fingerprint"], "left_anti"))
-            if not changed.isEmpty():
-                rows = cut_lineage(batch.join(changed, key, "left_semi"))
-                self.replace_rows(changed.select(key), rows, among)
-
-    def replace_rows(
-        self, keys: DataFrame, rows: DataFrame, among: DataFrame | None = None
-    ) -> None:
-        """Drop the stored rows that match a row of `keys`, null matching null, and add `rows`.
-
-        Both frames are read more than once, so pass stored or checkpointed ones.
+        among, key = self.read() if among is None else among, list(self.key)
+        resent = batch.join(among.select(*key, self._fingerprint().alias("stored")), key)
+        changed = resent.where(self._fingerprint() != F.col("stored")).select(self.schema.names)
+        if (revision := self._revision()) is not None:
+            returning = batch.join(revision.where("is_withdrawn"), key, "left_semi")
+            changed = changed.union(returning.select(self.schema.names))
+        self.append_missing(batch, key, among)
+        if not changed.isEmpty():
+            changed = cut_lineage(changed.dropDuplicates(key))
+            self.replace_rows(changed, changed)
+
+    def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Withdraw the stored rows whose key is among `keys`, and add `rows`, whose keys are too.
+
+        Only a new revision is written: these changes and those since the last compaction.
         """
-        among = self.read() if among is None else among
-        outdated = join_null_safe(among, keys, keys.columns, "left_semi")
-        receiving = self.partitions_of(rows)
-        touched = receiving | self.partitions_of(outdated)
-
-        def kept(partitions: Collection[str]) -> DataFrame:
-            return join_null_safe(self.read(partitions), keys, keys.columns, "left_anti")
-
-        shrinking = touched - receiving
-        emptied = shrinking - self.partitions_of(kept(shrinking)) if shrinking else set()
-        self.replace_partitions(kept(touched).unionByName(rows.select(self.schema.names)), emptied)
+        keys, rows = keys.select(*self.key).distinct(), self._conformed(rows)
+        withdrawn = join_null_safe(keys, rows, self.key, "left_anti")
+        changes = rows.withColumn("is_withdrawn", F.lit(False)).unionByName(
+            withdrawn.withColumn("is_withdrawn", F.lit(True)), allowMissingColumns=True
+        )
+        if (earlier := self._revision()) is not None:
+            changes = changes.unionByName(join_null_safe(earlier, keys, self.key, "left_anti"))
+        name = secrets.token_hex(16)
+        changes.hint("rebalance").write.parquet(self._revision_folder(name), compression="zstd")
+        self._journal.update(revision=name)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that the revision changes, so that reads need it no longer."""
+        if (revision := self._revision()) is None:
+            return
+        outdated = join_null_safe(self._files(self.partitions()), revision, self.key, "left_semi")
+        touched = self.partitions_of(outdated) | self.partitions_of(
+            revision.where("NOT is_withdrawn")
+        )
+        current = self.read(touched)
+        self.replace_partitions(current, touched - self.partitions_of(current))
+        self._drop_revision()
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Make `rows` the whole content of their partitions, and leave no rows in `emptied`."""
@@ -169,6 +185,7 @@ class Table:
         """Set columns on the rows that meet `condition`. Partitions without such a row stay."""
         if self.partitioning.column in assignments:
             raise ValueError(f"{self.partitioning.column} decides the partition; use upsert")
+        self.compact()
         touched = self.partitions_of(self.read().where(condition))
         updates = {
             name: F.when(condition, value).otherwise(F.col(name))
@@ -176,9 +193,40 @@ class Table:
         }
         self.replace_partitions(self.read(touched).withColumns(updates))
 
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_journal")
+
+    def _files(self, partitions: Collection[str]) -> DataFrame:
+        """The rows in the files of some partitions, without the revision."""
+        chosen = [value for value in self.partitions() if value in partitions] if partitions else []
+        if not chosen:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, chosen))
+
+    def _revised(self, rows: DataFrame, is_wanted: Column) -> DataFrame:
+        if (revision := self._revision()) is None:
+            return rows
+        current = revision.where("NOT is_withdrawn").where(is_wanted).drop("is_withdrawn")
+        unchanged = join_null_safe(rows, revision.select(*self.key), self.key, "left_anti")
+        return unchanged.union(current)
+
+    def _revision(self) -> DataFrame | None:
+        if (name := self._journal.read().get("revision")) is None:
+            return None
+        schema = StructType([*self.schema]).add("is_withdrawn", "boolean")
+        return self.spark.read.schema(schema).parquet(self._revision_folder(name))
+
+    def _drop_revision(self) -> None:
+        if self._journal.read():
+            self._journal.update(revision=None)
+
+    def _revision_folder(self, name: str) -> str:
+        return f"{self.path}/_revisions/{name}"
+
     def _empty(self, partitions: Collection[str]) -> None:
         for value in partitions:
-            self.read(()).write.mode("overwrite").parquet(self._folder(value))
+            self._files(()).write.mode("overwrite").parquet(self._folder(value))
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partitioning.name}={value}"
@@ -186,16 +234,31 @@ class Table:
     def _fingerprint(self) -> Column:
         """A hash of a whole row. `xxhash64` skips nulls, so their places are hashed too."""
         parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in self.schema.names)
-        return F.expr(f"xxhash64({parts}) AS fingerprint")
+        return F.expr(f"xxhash64({parts})")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """One shuffle gathers each partition's rows into few files, yet spreads a busy one."""
         self.partitions()  # Refuses a folder that holds something else or has another layout.
         name = self.partitioning.name
-        laid_out = rows.selectExpr(*self.schema.names).to(self.schema)
-        laid_out = laid_out.withColumn(name, self.partitioning.value())
-        if self.partitioning.has_many_partitions:
-            # Keeps every task from writing a small file into every partition. Unlike
-            # `repartition`, it splits a partition that is too large for one task.
-            laid_out = laid_out.hint("rebalance", name)
+        rows = self._conformed(rows).withColumn(name, self.partitioning.value())
+        laid_out = self._once_per_key(rows) if self.drops_copies else rows.hint("rebalance", name)
         in_order = laid_out.sortWithinPartitions(name, *self.sorted_by)
         return in_order.write.option("compression", "zstd").partitionBy(name)
+
+    def _once_per_key(self, rows: DataFrame) -> DataFrame:
+        """Deals rows by partition and a hash of the key, so copies meet where they are written."""
+        writers = math.ceil(
+            int(self.spark.conf.get("spark.sql.shuffle.partitions")) * _WRITERS_SHARE
+        )
+        place = (self.partitioning.name, "_writer")
+        copies = Window.partitionBy(*place, *self.key).orderBy(*self.key)
+        return (
+            rows.withColumn("_writer", F.pmod(F.xxhash64(*self.key), F.lit(writers)))
+            .repartition(*place)
+            .withColumn("_is_copy", F.lag(F.lit(True)).over(copies))
+            .where("_is_copy IS NULL")
+            .drop("_writer", "_is_copy")
+        )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from runlens import schemas
 from runlens.operators import incidents, marts
 from runlens.operators.incidents import Advisor
-from runlens.operators.staging import stage_query_history
+from runlens.operators.staging import stage_log_rows, stage_query_history
 from runlens.plans.enrichment import append_new_incidents
-from runlens.plans.refresh import rebuild_model_health
-from runlens.plans.search_index import StoredIndex
+from runlens.plans.health_totals import update_model_health
+from runlens.plans.loads import load_missing_runs, without_restated
+from runlens.plans.search_index import StoredIndex, index_pending_incidents
 from runlens.sources.store import Store
 from runlens.sources.tables import Table
 
@@ -37,9 +38,7 @@ class StagedRunsJob:
     store: Store
 
     def apply(self, batch: DataFrame) -> None:
-        table = self.store.staged_runs
-        runs = stage_query_history(batch, settings=self.store.settings)
-        table.append_missing(runs, ["query_id"], table.read(table.partitions_of(batch)))
+        load_missing_runs(self.store, batch)
 
     def result(self) -> DataFrame:
         return self.store.staged_runs.read()
@@ -49,8 +48,8 @@ class StagedRunsJob:
 class RefreshJob:
     """Runs the refresh cycle on each batch. Without `as_of`, health is scored as of the clock.
 
-    Only the periods that the batch touches are read and rewritten, except for the health mart: its
-    exact percentile and moving windows need a few narrow columns of every run.
+    Only the periods that the batch touches are read and rewritten. Health is derived from stored
+    totals per day, and from the runs of the two days in which its moving windows begin.
     """
 
     store: Store
@@ -61,14 +60,14 @@ class RefreshJob:
     def apply(self, batch: DataFrame) -> None:
         store, as_of = self.store, self.as_of or datetime.now(UTC)
         staged, periods = store.staged_runs, store.staged_runs.partitions_of(batch)
-        arrived = stage_query_history(batch, settings=store.settings)
-        staged.upsert(arrived, "query_id", staged.read(periods))
+        arrived = without_restated(store, stage_log_rows(batch, store.settings))
+        staged.upsert(arrived, staged.read(periods))
         runs = staged.read(periods)
         append_new_incidents(store, runs, self.advisor, as_of, among=store.incidents.read(periods))
         store.run_metrics.replace_partitions(marts.run_metrics(runs, store.incidents.read(periods)))
-        rebuild_model_health(store, store.run_metrics.read(), as_of)
+        update_model_health(store, periods, as_of)
         if self.keeps_search_index:
-            StoredIndex(store).add(store.incidents.read(periods), periods)
+            index_pending_incidents(store)
 
     def result(self) -> DataFrame:
         return self.store.model_health.read()
@@ -105,7 +104,7 @@ class IncidentSearchJob:
     def apply(self, batch: DataFrame) -> None:
         table, as_of = self.store.incidents, self.as_of or datetime.now(UTC)
         periods = table.partitions_of(batch)
-        candidates = _candidates(self.store, batch)
+        candidates = without_restated(self.store, _candidates(self.store, batch))
         append_new_incidents(self.store, candidates, self.advisor, as_of, among=table.read(periods))
         StoredIndex(self.store).add(table.read(periods), periods)
 

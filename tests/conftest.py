@@ -40,7 +40,7 @@ def duck(source_dir):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "store"), grain="day")
 
 
 @pytest.fixture

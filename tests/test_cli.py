@@ -19,7 +19,11 @@ def test_a_deployment_from_first_build_to_search(spark, sources, tmp_path, capsy
     assert main(["build", *sources, *store, *time]) == 0
     assert "staged_orders" in capsys.readouterr().out
     assert main(["refresh", *sources, *store, *time]) == 0
-    assert main(["restate", *sources, *store, *time]) == 0
+    assert main(["learn", *sources, *store]) == 0
+    assert main(["restate", *sources, *store, *time, "--advisor", "learned"]) == 0
+    assert main(["compact", *store]) == 0
+    assert main(["search", "undersized machine", "--by-meaning", "--limit", "1", *store]) == 0
+    assert "warehouse_too_small" in capsys.readouterr().out
     hits = str(tmp_path / "hits")
     assert main(["search", "model", "--limit", "2", *store, "--output", hits]) == 0
     assert listed(spark.read.parquet(hits), "position") == [(1,), (2,)]

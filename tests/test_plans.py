@@ -5,6 +5,8 @@ import re
 import pytest
 
 from runlens.operators import staging
+from runlens.operators.search import build_search_index
+from runlens.plans import loads
 from runlens.queries import incidents, reports, search
 from runlens.queries.inputs import AS_OF, Inputs
 
@@ -25,6 +27,31 @@ def test_a_load_pushes_its_time_limit_into_the_scan(spark, source_dir, plan):
     assert text.count("+- Exchange") == 1
 
 
+def test_staging_shuffles_its_wide_rows_once(spark, source_dir, store, plan, monkeypatch):
+    written, writer_of = [], type(spark.range(0)).write.fget
+    recording = property(lambda rows: written.append(rows) or writer_of(rows.limit(0)))
+    monkeypatch.setattr(type(spark.range(0)), "write", recording)
+    loads.load_staged_runs(store, Inputs(spark, source_dir).log(), AS_OF)
+    (text,) = map(plan, written)
+    assert text.count("+- Exchange") == 1 and "Aggregate" not in text
+
+
+def test_a_term_of_every_document_is_split_over_tasks(spark, plan):
+    session = spark.newSession()
+    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "2k")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents = session.range(0, 20_000, 1, 8).selectExpr(
+        "string(id) AS query_id",
+        "localtimestamp() AS start_time",
+        "if(id % 100 = 0, string(id), 'model') AS incident_summary",
+    )
+    entries = build_search_index(documents).entries()
+    assert len(entries.collect()) == 20_000
+    assert "skew=true" in plan(entries)
+
+
 def test_a_report_reads_only_its_columns_and_rows(spark, source_dir, plan):
     text = plan(reports.failures_last_7_days(spark, source_dir))
     columns = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", text)[1]))

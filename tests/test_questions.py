@@ -1,11 +1,19 @@
 import json
+from datetime import datetime
+from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlens import schemas
-from runlens.operators import incidents, marts, meaning, metrics, questions
+from runlens.functions.text import word_set
+from runlens.functions.times import instant
+from runlens.operators import incidents, marts, meaning, metrics, periods, questions
+from runlens.operators.associations import SEED_WORDINGS, stemmed
+from runlens.queries.inputs import Inputs
 from runlens.queries.search import answer_plain_questions, semantic_incident_search
 from runlens.queries.sql import statement
+from runlens.session import as_work_table
 from tests.builders import NOW, ago, failure, frame, keyed, listed, run, staged
 
 ROWS = [
@@ -97,6 +105,23 @@ def test_saved_searches_find_the_category_they_describe(spark, source_dir, duck)
         assert hits.count((request_id, categories[query])) == limit
 
 
+def test_logged_searches_teach_wordings_that_nobody_listed(spark, source_dir):
+    inputs, is_past = Inputs(spark, source_dir), F.col("asked_at") < instant(datetime(2024, 3, 1))
+    stored, searches = as_work_table(inputs.incidents()), inputs.source("search_log")
+    seeds = word_set(stemmed(F.lit(" ".join(SEED_WORDINGS.values()))))
+    held_out = (
+        searches.where(~is_past & ~F.arrays_overlap(word_set(stemmed(F.col("search_text"))), seeds))
+        .join(stored, F.col("opened_query_id") == F.col("query_id"))
+        .selectExpr("search_id request_id", "search_text query", "1 hit_limit", "failure_category")
+    )
+    hits = meaning.search_by_meaning(
+        meaning.build_meaning_index(stored, searches.where(is_past)), held_out
+    )
+    found, opened = (keyed(rows, "failure_category", by="request_id") for rows in (hits, held_out))
+    accuracy = fmean(found.get(key) == category for key, category in opened.items())
+    assert len(opened) > 50 and accuracy >= 0.6
+
+
 def answered(runs, advisor, asked):
     spark = runs.sparkSession
     return questions.answer_questions(
@@ -111,24 +136,25 @@ def answered(runs, advisor, asked):
 
 def test_questions_are_routed_and_answered(runs, advisor):
     asked = [
-        "Which model has the lowest success rate?",
+        "Which model has the lowest pass rate?",
         "Top 1 models by average duration",
         "Failures by category where warehouse is WH?",
         "What went wrong with alpha?",
-        "Which model has the most failures and what went wrong with the socket?",
+        "Which model has the most failures and what went wrong?",
         "Timeout failures by team",
         None,
     ]
     answers = answered(runs, advisor, asked).where("position IS NULL OR position = 1")
-    assert listed(answers, "request_id", "route", "source", "subject") == [
+    assert listed(answers.select("request_id", "route", "source", "subject").distinct()) == [
         (0, "metrics", "health", "dbt_model_name=gamma"),
         (1, "metrics", "health", "dbt_model_name=beta"),
         (2, "metrics", "runs", "failure_category=null"),
         (2, "metrics", "runs", "failure_category=permission_denied"),
         (3, "incidents", "incidents", "query_id=a3"),
-        (4, "both", "health", "dbt_model_name=gamma"),
-        (4, "both", "incidents", "query_id=c1"),
+        (4, "both", "top_failing_model_incidents", "dbt_model_name=gamma"),
+        (4, "both", "top_failing_model_incidents", "query_id=c1"),
         (5, "unclear", None, None),
+        (6, "unclear", None, None),
     ]
 
 
@@ -148,12 +174,18 @@ def test_names_causes_and_times_narrow_an_answer(spark, advisor):
     )
     expected = {
         "Count the timeout failures of the past 7 days": [("overall", 1)],
-        "Health score of stg_tips": [("overall", 0)],
+        "Success rate of stg_tips": [("overall", 0)],
         "Health score of no_such_model": [(None, None)],
         "Total runs on WH_BIG": [("overall", 1)],
-        "Which model is the most expensive?": [(stall, 9)],
-        "List the models that are getting slower than last month.": [(stall, 5)],
-        "A health ranking of every model": [(tips, 0), (daily, 45), (stall, 95)],
+        "Which model is the most expensive?": [(stall, 4.5), (stall, 9), (stall, 2)],
+        "List the models that are getting slower than last month.": [
+            (stall, 5),
+            (stall, 9),
+            (stall, 80),
+        ],
+        "Models by lowest health score and runs": [
+            *[(tips, 0), (tips, 1), (daily, 45), (daily, 3), (stall, 95), (stall, 2)]
+        ],
         "The top 1 most common failure categories": [("failure_category=timeout", 2)],
         "Which kind of error was most common this week? Top 1": [
             ("failure_category=schema_drift", 1)
@@ -162,11 +194,7 @@ def test_names_causes_and_times_narrow_an_answer(spark, advisor):
         "Were there schema drift errors?": [drift],
         "Suggest fixes for the timeouts": [night, old],
         "What is still unresolved this week?": [drift],
-        "Why is the unhealthiest model so bad?": [(tips, 0), drift],
-        "Fixes for models with both low reliability and spill": [
-            *[(daily, 1), (daily, 50)],
-            *[healed, night, old],
-        ],
+        "Fixes for the model with the most runs": [(daily, 3), healed, night, old],
         "Why is a tip rejected?": [drift],
         "Success rate yesterday": [(None, None)],
         "Failures of stg_tips and dim_stall": [(None, None)],
@@ -180,8 +208,143 @@ def test_names_causes_and_times_narrow_an_answer(spark, advisor):
     assert found == expected
 
 
-def test_the_wording_alone_recovers_the_saved_roll_ups(spark, source_dir, duck):
-    answers = answer_plain_questions(spark, source_dir).groupBy("request_id", "source").sum("value")
+def test_periods_are_read_from_the_calendar(spark):
+    expected = {
+        "last Tuesday": ("2024-03-26", "2024-03-27"),
+        "on thursday": ("2024-03-21", "2024-03-22"),
+        "in January": ("2024-01-01", "2024-02-01"),
+        "in May": ("2023-05-01", "2023-06-01"),
+        "what may fail": (None, None),
+        "December 2022": ("2022-12-01", "2023-01-01"),
+        "on 12 March 2024": ("2024-03-12", "2024-03-13"),
+        "on March 30th": ("2023-03-30", "2023-03-31"),
+        "from 2024-02-05 to 2024-02-07": ("2024-02-05", "2024-02-08"),
+        "since yesterday": ("2024-03-27", None),
+        "before February": (None, "2024-02-01"),
+        "the last 3 weeks": ("2024-03-07", None),
+        "the past 33 hours": ("2024-03-27", None),
+    }
+    odd = ["on 2024-02-30", "today or last Monday"]
+    asked = frame(
+        spark, "said string, wording string", [(said, said) for said in [*expected, *odd]]
+    )
+    read = periods.with_period(asked, NOW)
+    assert listed(read.where("has_odd_period"), "said") == [(said,) for said in odd]
+    assert keyed(read.where("NOT has_odd_period"), "since_time", "until_time", by="said") == {
+        said: tuple(day and datetime.fromisoformat(day) for day in span)
+        for said, span in expected.items()
+    }
+
+
+# Question -> the report whose rows answer it.
+STANDARD_QUESTIONS = {
+    "Which models have the lowest success rates?": "most_unreliable_models",
+    "Which models take the longest to run on average?": "slowest_models",
+    "Which models are slowing down recently?": "models_getting_slower",
+    "How many failures happened in the last 7 days by model?": "failures_last_7_days",
+    "What types of failures are most common?": "failures_by_category",
+    "Which models scan the most data (highest cost)?": "most_expensive_models",
+    "Show me a health ranking of all models": "overall_health_ranking",
+    "Which dbt models are getting slower month-over-month?": "month_over_month_slowdown",
+    "Show me models with both low success rates AND spill incidents": "unreliable_spilling_models",
+}
+FAILED = "execution_status = 'FAIL'"
+# Question -> which incidents it counts or lists.
+EXACT_QUESTIONS = {
+    "How many failures happened in January?": f"{FAILED} AND month(start_time) = 1",
+    "How many failures happened in the last 2 weeks?": f"{FAILED} AND start_time >= '2024-03-14'",
+    "How many failures were not timeouts?": f"{FAILED} AND failure_category != 'timeout'",
+    "How many incidents happened this week?": "start_time >= '2024-03-21'",
+    "How many runs failed in October 2023?": "false",
+    "Show me all failures from the last week": f"{FAILED} AND start_time >= '2024-03-21'",
+    "what went wrong with fct_till_ticks last Tuesday?": (
+        "dbt_model_name = 'fct_till_ticks' AND start_time::DATE = '2024-03-26'"
+    ),
+}
+INCIDENT_REPORTS = {
+    "show me the worst model and tell me what failed": "unhealthiest_model_report",
+    "Which model has the most failures and what does it say went wrong?": (
+        "top_failing_model_incidents"
+    ),
+    "Which failures this week have not been fixed?": "unresolved_failures",
+}
+
+
+@pytest.fixture(scope="module")
+def log_answers(spark, source_dir):
+    inputs = Inputs(spark, source_dir)
+    asked = [*STANDARD_QUESTIONS, *EXACT_QUESTIONS, *INCIDENT_REPORTS]
+    runs = as_work_table(incidents.categorise_runs(inputs.staged_runs()))
+    rows = answered(runs, inputs.advisor(), asked).orderBy("position").collect()
+    return {question: [row for row in rows if row.question == question] for question in asked}
+
+
+def listed_ids(answer):
+    return [
+        row.subject.removeprefix("query_id=")
+        for row in answer
+        if row.position and not row.measure_name
+    ]
+
+
+@pytest.mark.parametrize(("question", "report"), STANDARD_QUESTIONS.items())
+def test_a_standard_question_gets_the_figures_of_its_report(log_answers, duck, question, report):
+    rows = duck.sql(statement(report)).select("COLUMNS(lambda name: name != 'position')").fetchall()
+    expected = [
+        (str(row[0]), cell) for row in rows for cell in row if isinstance(cell, int | float)
+    ]
+    found = [
+        (row.subject.split("=", 1)[1].split(", ")[0].replace("null", "None"), row.value)
+        for row in log_answers[question]
+        if row.value is not None
+    ]
+    expected = sorted((name.replace("null", "None"), float(cell)) for name, cell in expected)
+    assert sorted(found) == [(name, pytest.approx(cell)) for name, cell in expected]
+
+
+@pytest.mark.parametrize(("question", "condition"), EXACT_QUESTIONS.items())
+def test_an_exact_question_gets_every_match(log_answers, duck, question, condition):
+    matches = duck.sql(statement("enrich_incidents")).filter(condition).order(
+        "start_time DESC, query_id"
+    )
+    ids, answer = [key for (key,) in matches.select("query_id").fetchall()], log_answers[question]
+    if question.startswith("How many"):
+        assert [row.value for row in answer] == [len(ids)]
+    else:
+        assert answer[0].route == "incidents" and listed_ids(answer) == ids
+
+
+@pytest.mark.parametrize(("question", "report"), INCIDENT_REPORTS.items())
+def test_a_mixed_question_gets_the_incidents_of_its_report(log_answers, duck, question, report):
+    ids = [key for (key,) in duck.sql(statement(report)).select("query_id").fetchall()]
+    assert sorted(listed_ids(log_answers[question])) == sorted(ids)
+
+
+@pytest.fixture(scope="module")
+def saved(spark, source_dir):
+    return as_work_table(answer_plain_questions(spark, source_dir))
+
+
+def test_only_saved_questions_that_cannot_be_answered_are_unclear(saved):
+    unclear = saved.where("asked_in = 'plain_questions' AND route = 'unclear'")
+    assert {question for (question,) in listed(unclear, "question")} == {
+        None,
+        "",
+        "?!",
+        "What is for lunch? 🥙",
+        "What went wrong with that one?",
+        "Who owns the slowest model?",
+        "Which models will fail next week?",
+        "Which runs failed while I was on holiday?",
+        "How many runs failed since the big migration?",
+        "Show builds by team",
+        "Show speed by build style",
+    }
+
+
+def test_the_wording_alone_recovers_the_saved_roll_ups(saved, duck):
+    roll_ups = saved.where("asked_in = 'metric_requests'")
+    answers = roll_ups.groupBy("request_id", "source").sum("value")
     totals = {(request_id, source): total for request_id, source, total in answers.collect()}
     expected = {
         (request_id, mart): total

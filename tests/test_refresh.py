@@ -1,11 +1,16 @@
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from statistics import fmean
 
 import pytest
 
 from runlens.operators.incidents import draft_incident_summary
 from runlens.plans import enrichment, loads, refresh, restatements
-from runlens.plans.search_index import StoredIndex
+from runlens.plans.search_index import StoredIndex, index_pending_incidents
+from runlens.queries.refresh import refresh_with_learned_classifier, refresh_with_restatements
+from runlens.queries.sql import statement
+from runlens.sources.tables import Table
 from tests.builders import NOW, ago, failure, keyed, listed, log, run, staged
 
 EARLY = [
@@ -114,3 +119,92 @@ def test_restatements_give_what_a_fresh_build_would(spark, store, advisor):
     ids = keyed(store.incidents.read(), "incident_id")
     assert (ids["kept"], ids["reworded"]) == (old_ids["kept"], old_ids["reworded"])
     assert min(ids["broken"], ids["brand new"]) > max(old_ids.values())
+
+
+def test_restatements_outlast_later_cycles_and_compaction(spark, store, advisor):
+    kept = [run("kept", start_time=ago(hours=3))]
+    originals = [run("broken"), run("moved back"), run("moved on"), failure("healed")]
+    resends = [
+        failure("broken"),
+        run("moved back", start_time=ago(days=9)),
+        run("moved on", start_time=NOW + timedelta(days=3)),
+        run("healed"),
+    ]
+    later = [failure("later", start_time=ago(minutes=5))]
+    refresh.incremental_refresh(store, log(spark, kept + originals), advisor, NOW)
+    files = set(Path(store.root).glob("*/*=*/*.parquet"))
+    restatements.apply_restatements(store, log(spark, resends), advisor, NOW)
+    assert all(path.exists() for path in files)
+
+    fresh = replace(store, root=f"{store.root}-fresh")
+    refresh.incremental_refresh(fresh, log(spark, kept + resends + later), advisor, NOW)
+    for _ in range(2):
+        refresh.incremental_refresh(store, log(spark, kept + originals + later), advisor, NOW)
+        assert contents(store, ["incident_id"]) == contents(fresh, ["incident_id"])
+        restatements.compact(store)
+
+
+def test_a_withdrawn_id_never_returns(spark, store, advisor):
+    enrichment.append_new_incidents(
+        store, staged(spark, [failure("a"), failure("b")]), advisor, NOW
+    )
+    restatements.restate_incidents(store, staged(spark, [run("b")]), advisor, NOW)
+    enrichment.append_new_incidents(store, staged(spark, [failure("c")]), advisor, NOW)
+    assert keyed(store.incidents.read(), "incident_id") == {"a": 1, "c": 3}
+
+
+def test_a_half_committed_load_loses_no_run(spark, store, monkeypatch):
+    def commit_only_the_newest(table, rows, _):
+        table.append(rows.where("query_id = 'mark'"))
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Table, "upsert", commit_only_the_newest)
+        loads.load_staged_runs(store, log(spark, EARLY), NOW)
+    loads.load_staged_runs(store, log(spark, EARLY), NOW)
+    assert staged_ids(store) == {"first", "mark"}
+
+
+def test_an_hourly_cycle_opens_no_old_partition(spark, store, advisor):
+    refresh.problem_refresh(store, log(spark, LATER), advisor, NOW)
+    index_pending_incidents(store)
+    old_files = list(Path(store.root).rglob(f"day={ago(days=3).date()}/*.parquet"))
+    for path in old_files:
+        path.write_text("Made unreadable on purpose.")
+    newest = failure("newest", start_time=ago(minutes=1))
+    refresh.problem_refresh(store, log(spark, [*LATER, newest]), advisor, NOW)
+    index_pending_incidents(store)
+    assert old_files
+    assert keyed(store.incidents.read_since(ago(hours=1)), "incident_id") == {"newest": 4}
+
+
+def test_restating_between_cycles_of_the_log(spark, source_dir, duck):
+    def statuses(name):
+        return dict(duck.sql(statement(name)).select("query_id, execution_status").fetchall())
+
+    rows = refresh_with_restatements(spark, source_dir).collect()
+    expected = statuses("stage_overlap_load") | statuses("restated_runs")
+    assert len(rows) == len(expected)
+    assert {row.query_id: row.execution_status for row in rows} == expected
+    for row in rows:
+        is_incident = bool(row.is_failure or row.slow_run_flag or row.has_spill)
+        assert is_incident == bool(row.incident_id) == bool(row.failure_category)
+    issued = 0
+    for earlier, later in (("id_before", "id_restated"), ("id_restated", "incident_id")):
+        issued = max(issued, *(row[earlier] or 0 for row in rows))
+        ids = [(row[earlier], row[later]) for row in rows if row[later]]
+        assert len({new for _, new in ids}) == len(ids)
+        assert all(new == old if old else new > issued for old, new in ids)
+
+
+def test_a_learned_classifier_reaches_the_stored_tables(spark, source_dir, duck):
+    rows = refresh_with_learned_classifier(spark, source_dir).collect()
+    by_rules = dict(duck.sql(statement("classify_incidents")).fetchall())
+    labels = dict(duck.sql(statement("reviewed_categories")).fetchall())
+    assert sorted(row.query_id for row in rows) == sorted(by_rules)
+    assert all(row.mart_category == row.failure_category for row in rows)
+    assert all(
+        row.failure_category == by_rules[row.query_id] for row in rows if row.enriched_at < NOW
+    )
+    learned = [row for row in rows if row.enriched_at == NOW and row.query_id in labels]
+    assert fmean(row.failure_category == labels[row.query_id] for row in learned) >= 0.8

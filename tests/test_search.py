@@ -48,7 +48,7 @@ def brute_force_ranking(summaries, query, limit):
 
 @pytest.mark.parametrize(("limit", "broadcast_terms"), [(4, 5000), (10**12, 1)])
 def test_ranking_equals_brute_force(spark, many_partitions, monkeypatch, limit, broadcast_terms):
-    monkeypatch.setattr(search, "_MAX_BROADCAST_TERMS", broadcast_terms)
+    monkeypatch.setattr("runlens.operators.relational.MAX_BROADCAST_ROWS", broadcast_terms)
     rng = random.Random(5)
     words = ["Schema_drift", "12.5", "Größe", "売上", "timeout", "the", "the", "a-b"]
     summaries = {f"{i:02}": " ".join(rng.choices(words, k=rng.randint(1, 9))) for i in range(60)}

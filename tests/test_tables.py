@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,12 +8,12 @@ from pyspark.sql import functions as F
 
 from runlens import schemas, session
 from runlens.sources import catalog
-from runlens.sources.store import grain_for
+from runlens.sources.journal import Journal
 from runlens.sources.tables import ByHash, ByPeriod, Table
 from tests.builders import frame, keyed, listed
 
 SCHEMA = schemas.declare(id=schemas.TEXT, at=schemas.TIME, x=schemas.LONG, y=schemas.LONG)
-MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 3, day, 12) for day in (4, 5, 6))
+MONDAY, TUESDAY, WEDNESDAY, FRIDAY = (datetime(2024, 3, day, 12) for day in (4, 5, 6, 8))
 
 
 @pytest.fixture
@@ -22,7 +23,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path / "table"), SCHEMA, ByPeriod("at"))
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, ByPeriod("at"), key=("id",))
     table.overwrite(rows(("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", TUESDAY, 3)))
     return table
 
@@ -53,24 +54,24 @@ def test_append_ignores_what_a_killed_application_left_uncommitted(table, rows):
     assert listed(table.read(), "id") == [("a",), ("b",), ("c",), ("d",)]
 
 
-def test_upsert_rewrites_only_the_partitions_it_changes(table, rows):
-    untouched = data_files(table, "2024-03-04")
-    table.upsert(rows(("a", MONDAY, 1), ("b", TUESDAY, None, 2), ("d", WEDNESDAY, 4)), "id")
+def test_upsert_leaves_every_old_file_in_place(table, rows):
+    before = data_files(table)
+    table.upsert(rows(("a", MONDAY, 1), ("b", TUESDAY, None, 2), ("d", WEDNESDAY, 4)))
     expected = {"a": (1, None), "b": (None, 2), "c": (3, None), "d": (4, None)}
     assert keyed(table.read(), "x", "y", by="id") == expected
-    assert data_files(table, "2024-03-04") == untouched
+    assert data_files(table) > before
 
 
 def test_upsert_of_unchanged_and_new_rows_only_appends(table, rows):
     before = data_files(table)
-    table.upsert(rows(("b", TUESDAY, 2), ("d", TUESDAY, 4)), "id")
+    table.upsert(rows(("b", TUESDAY, 2), ("d", TUESDAY, 4)))
     assert data_files(table) > before
     assert keyed(table.read(), "x", by="id") == {"a": 1, "b": 2, "c": 3, "d": 4}
 
 
 def test_a_moved_row_leaves_its_old_partition_even_as_its_last_row(table, rows):
     for _ in range(2):
-        table.upsert(rows(("a", WEDNESDAY, 1), ("b", WEDNESDAY, 2)), "id")
+        table.upsert(rows(("a", WEDNESDAY, 1), ("b", WEDNESDAY, 2)))
         assert keyed(table.read(), "at", by="id") == {"a": WEDNESDAY, "b": WEDNESDAY, "c": TUESDAY}
 
 
@@ -93,7 +94,7 @@ def test_update_where_touches_matching_rows_only(table):
 
 
 def test_null_keys_are_replaced_too(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path / "hashed"), SCHEMA, ByHash("id", 4))
+    table = Table(spark, str(tmp_path / "hashed"), SCHEMA, ByHash("id", 4), key=("id",))
     table.overwrite(rows((None, MONDAY, 1), ("a", MONDAY, 2), ("b", MONDAY, 3)))
     table.replace_rows(rows((None,), ("a",)).select("id"), rows((None, MONDAY, 9)))
     assert keyed(table.read(), "x", by="id") == {None: 9, "b": 3}
@@ -115,8 +116,44 @@ def test_a_folder_with_another_layout_is_neither_read_nor_overwritten(spark, tab
     assert table.read().count() == 3
 
 
-def test_large_logs_get_daily_partitions():
-    assert (grain_for(10**9), grain_for(10**14)) == ("month", "day")
+def test_revisions_add_up_and_compaction_changes_no_row(table, rows):
+    table.append(rows(("d", WEDNESDAY, 4)))
+    before, untouched = data_files(table), data_files(table, "2024-03-06")
+    table.replace_rows(rows(("a",), ("b",)), rows(("b", TUESDAY, 20)))
+    table.replace_rows(rows(("c",)), rows(("c", FRIDAY, 30)))
+    assert data_files(table) == before
+    for _ in range(2):
+        assert keyed(table.read(), "x", by="id") == {"b": 20, "c": 30, "d": 4}
+        assert listed(table.read_since(WEDNESDAY), "id") == [("c",), ("d",)]
+        table.compact()
+    assert data_files(table) & before == untouched
+    assert not any("/_revisions/" in path for path in table.read().inputFiles())
+
+
+def test_a_withdrawn_key_returns_by_upsert_or_overwrite(table, rows):
+    table.replace_rows(rows(("a",), ("b",)), rows())
+    table.upsert(rows(("a", MONDAY, 5)))
+    assert keyed(table.read(), "x", by="id") == {"a": 5, "c": 3}
+    table.overwrite(rows(("b", MONDAY, 6)))
+    assert keyed(table.read(), "x", by="id") == {"b": 6}
+
+
+def test_a_busy_day_is_written_by_several_tasks_without_copies(spark, table, many_partitions):
+    copies = spark.range(600).selectExpr(
+        "string(id % 200) AS id", f"TIMESTAMP_NTZ '{MONDAY}' AS at", "1L AS x", "2L AS y"
+    )
+    replace(table, drops_copies=True).overwrite(copies)
+    assert table.read().count() == 200
+    assert len(data_files(table, "2024-03-04")) > 1
+
+
+def test_a_journal_keeps_the_last_of_each_value(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.read() == {}
+    journal.update(name=None)
+    for count in range(10):
+        journal.update(count=count)
+        assert journal.read() == {"name": None, "count": count}
 
 
 def test_sources_are_read_from_paths_and_catalog_tables(spark, tmp_path):
