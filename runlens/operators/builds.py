@@ -1,15 +1,11 @@
 """Build invocations and the dependencies between their models."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import GIGABYTES, SECONDS
 from runlens.operators.graphs import fewest_hops
 from runlens.operators.outages import failing_models
-from runlens.operators.relational import union_all
 from runlens.operators.staging import model_runs
 from runlens.session import as_work_table, cut_lineage
 
@@ -18,11 +14,6 @@ SUMMARY_INPUTS = (*_NODE_INPUTS, "end_time", "gb_scanned", "is_failure", "failur
 CRITICAL_PATH_INPUTS = (*_NODE_INPUTS, "dbt_resource_type")
 RETRY_INPUTS = (*CRITICAL_PATH_INPUTS, "query_type", "is_failure", "is_success")
 
-# An invocation with more dependencies than this is never walked inside one task.
-MAX_LINKS_PER_TASK = 200_000
-
-_CHAIN_SCHEMA = "dbt_invocation_id string, model string, chain long"
-
 
 def invocation_summary(runs: DataFrame) -> DataFrame:
     """Per invocation: its span, work and cost, and the first node that failed."""
@@ -89,13 +80,11 @@ def failure_downstream_impact(runs: DataFrame, model_refs: DataFrame) -> DataFra
     )
 
 
-def invocation_critical_path(
-    runs: DataFrame, model_refs: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
+def invocation_critical_path(runs: DataFrame, model_refs: DataFrame) -> DataFrame:
     """Per invocation, the chain of dependent models that took longest, and the model that ends it.
 
     A dependency counts only if the parent started strictly before its reader, which rules out
-    cycles. Invocations of ordinary size are walked in one pass; larger ones by repeated joins.
+    cycles.
     """
     millis = SECONDS.total_units("greatest(total_elapsed_seconds, 0)")
     models = cut_lineage(
@@ -104,14 +93,7 @@ def invocation_critical_path(
         .groupBy("dbt_invocation_id", F.col("dbt_model_name").alias("model"))
         .agg(F.min("start_time").alias("start"), millis.cast("long").alias("weight"))
     )
-    links = cut_lineage(_links(models, model_refs))
-    large = as_work_table(
-        links.groupBy("dbt_invocation_id").count().where(F.col("count") > max_links_per_task)
-    )
-    linked = union_all(
-        _chains_in_one_pass(links.join(large, "dbt_invocation_id", "left_anti")),
-        *_chains_by_joins(links.join(large, "dbt_invocation_id", "left_semi")),
-    )
+    linked = _growing_chains(as_work_table(_links(models, model_refs)))
     alone = models.selectExpr("dbt_invocation_id", "model", "weight AS chain", "true AS is_alone")
     longest = F.min(F.struct((-F.col("chain")).alias("shortfall"), "model"))
     return (
@@ -153,7 +135,6 @@ def _links(models: DataFrame, model_refs: DataFrame) -> DataFrame:
         .selectExpr(
             invocation,
             "reader.model",
-            "reader.start",
             "reader.weight",
             "source.model AS parent",
             "source.weight AS parent_weight",
@@ -161,43 +142,22 @@ def _links(models: DataFrame, model_refs: DataFrame) -> DataFrame:
     )
 
 
-def _chains_in_one_pass(links: DataFrame) -> DataFrame:
-    """The chains that are the longest so far as they end. In start order, parents come first."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, longest, record = None, {}, 0
-        for batch in batches:
-            chains = []
-            rows = zip(*(column.to_pandas().tolist() for column in batch.columns), strict=True)
-            for invocation, model, weight, parent, parent_weight in rows:
-                if invocation != current:
-                    current, longest, record = invocation, {}, 0
-                chain = longest.get(parent, parent_weight) + weight
-                longest[model] = max(chain, longest.get(model, 0))
-                record = max(chain, record)
-                chains.append(chain if chain == record else None)
-            ends = batch.select([0, 1]).append_column("chain", pa.array(chains, pa.int64()))
-            yield ends.drop_null()
+def _growing_chains(links: DataFrame) -> DataFrame:
+    """Chains that end in each model, among them the longest.
 
-    return (
-        links.repartition("dbt_invocation_id")
-        .sortWithinPartitions("dbt_invocation_id", "start")
-        .select("dbt_invocation_id", "model", "weight", "parent", "parent_weight")
-        .mapInArrow(walk, _CHAIN_SCHEMA)
-    )
-
-
-def _chains_by_joins(links: DataFrame) -> Iterator[DataFrame]:
-    """The longest chains of one link, of two links and so on, until there are no longer ones."""
+    Each pass extends by one link only the chains that beat all found before for their model.
+    """
+    end = ["dbt_invocation_id", "model"]
     extended = links.withColumn("chain", F.col("parent_weight"))
+    found = extended.select(*end, "chain").limit(0)
     while True:
-        chains = cut_lineage(
-            extended.groupBy("dbt_invocation_id", "model").agg(
-                F.expr("max(chain + weight)").alias("chain")
-            )
+        longest = extended.groupBy(end).agg(F.expr("max(chain + weight) AS chain"))
+        known = found.groupBy(end).agg(F.max("chain").alias("known"))
+        improved = as_work_table(
+            longest.join(known, end, "left").where("(chain <= known) IS NOT TRUE").drop("known")
         )
-        if chains.isEmpty():
-            return
-        yield chains
-        ends = chains.withColumnRenamed("model", "parent")
-        extended = links.join(ends, ["dbt_invocation_id", "parent"])
+        if improved.isEmpty():
+            return found
+        found = found.union(improved)
+        parents = improved.withColumnRenamed("model", "parent")
+        extended = links.join(parents, ["dbt_invocation_id", "parent"])

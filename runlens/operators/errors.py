@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.text import error_signature
 from runlens.operators.graphs import connected_components
-from runlens.session import cut_lineage
+from runlens.session import as_work_table, cut_lineage
 
 SIGNATURE_INPUTS = ("is_failure", "error_message", "dbt_model_name", "start_time")
 
@@ -42,7 +42,8 @@ def error_families(signatures: DataFrame, min_words: int = 4) -> DataFrame:
         F.count("*").alias("family_signatures"),
         F.sum("failure_count").alias("family_failures"),
     )
-    return members.join(families, "component").drop("component", "failure_count")
+    # Stored, so that Spark can split the join where one family holds very many signatures.
+    return members.join(as_work_table(families), "component").drop("component", "failure_count")
 
 
 def _one_word_apart(nodes: DataFrame, min_words: int) -> DataFrame:
@@ -64,7 +65,7 @@ def _one_word_apart(nodes: DataFrame, min_words: int) -> DataFrame:
         .withColumns({half: F.expr(blanked.format(hashes=half)) for half in ("high", "low")})
         .selectExpr("node AS source", "inline(arrays_zip(high, low))")
     )
-    hubs = (
+    hubs = as_work_table(
         blanks.groupBy("high", "low")
         .agg(F.min("source").alias("target"), F.count("*").alias("sharers"))
         .where("sharers > 1")

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.session import as_work_table, cut_lineage
+from runlens.session import as_work_table
 
 # Keeping a hash for a few passes lets a star collapse at once instead of halving.
 _PASSES_PER_HASH = 4
@@ -50,16 +50,13 @@ def fewest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every other `node` that the edges (`source`, `target`) lead to from each `origin`.
 
     One breadth-first search serves all origins. `hops` is the length of the shortest path, and
-    cycles end by themselves because only nodes that are new to an origin are followed.
+    cycles end by themselves because only nodes that are new to an origin are followed. Each pair is
+    stored once, with the frontier that reached it.
     """
     steps = as_work_table(edges.selectExpr("source AS node", "target").dropna().distinct())
-    reached = origins.selectExpr("origin", "origin AS node", "0 AS hops")
-    for hops in count():
-        frontier = reached.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            break
-        further = frontier.join(steps, "node").selectExpr("origin", "target", "hops + 1")
-        reached = cut_lineage(
-            reached.union(further).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
-        )
+    reached = frontier = origins.selectExpr("origin", "origin AS node", "0 AS hops")
+    while not frontier.isEmpty():
+        further = frontier.join(steps, "node").selectExpr("origin", "target node", "hops + 1 hops")
+        frontier = as_work_table(further.distinct().join(reached, ["origin", "node"], "left_anti"))
+        reached = reached.union(frontier)
     return reached.where("hops > 0")

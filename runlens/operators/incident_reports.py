@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.times import epoch_micros
+from runlens.functions.times import epoch_micros, instant
+from runlens.operators.incidents import assign_incident_ids
 from runlens.operators.marts import HEALTH_KEYS
 from runlens.operators.ordering import top_per_group
 from runlens.operators.relational import join_null_safe, move_to_front
 from runlens.operators.reports import health_order, recent_failures, started_recently
 from runlens.operators.staging import model_runs
+from runlens.session import cut_lineage
 
 FIX_PREVIEW_LENGTH = 200
 
@@ -23,6 +25,20 @@ def newest_first() -> list[Column]:
     return [F.desc("start_time"), F.asc("query_id")]
 
 
+def newest_with_ids(candidates: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` newest candidates, with the ids that numbering all of them would give.
+
+    The others are only counted. Those left out that tie with the oldest chosen start come after
+    the chosen ones of that start, and before all later ones.
+    """
+    newest = cut_lineage(candidates.orderBy(newest_first()).limit(k))
+    chosen, oldest = newest.agg(F.count("*"), F.min("start_time")).first()
+    start, edge = F.col("start_time"), instant(oldest or datetime.min)
+    total, older = candidates.agg(F.count("*"), F.count_if(start < edge)).first()
+    shift = F.when(start == edge, older).otherwise(total - chosen)
+    return assign_incident_ids(newest).withColumn("incident_id", F.col("incident_id") + shift)
+
+
 def latest_incidents(incidents: DataFrame, k: int = 10) -> DataFrame:
     """The `k` newest incidents, with a short preview of each fix in front."""
     previewed = incidents.withColumn(

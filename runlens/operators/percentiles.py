@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.relational import join_null_safe
+from runlens.operators.relational import broadcast_if_few, join_null_safe
+from runlens.session import cut_lineage
 
 # An estimate is off by at most one part in this many of its group's values.
 _RANK_ACCURACY = 2000
@@ -13,8 +14,6 @@ _RANK_ACCURACY = 2000
 _MARGIN = 0.002
 # From this size on the margin has values to spare, so it holds both that are interpolated.
 _LARGE_GROUP = 10_000
-# Bounds the broadcast. A group that is not among so many largest has a tiny share of the rows.
-_MAX_BRACKETS = 20_000
 
 
 def exact_percentile(
@@ -33,17 +32,15 @@ def exact_percentile(
     """
     edges = [max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0)]
     bracket = F.percentile_approx(column, edges, _RANK_ACCURACY)
-    brackets = (
+    brackets = cut_lineage(
         rows.groupBy(*keys)
         .agg(bracket[0].alias("_low"), bracket[1].alias("_high"), F.count(column).alias("_size"))
         .where(F.col("_size") >= _LARGE_GROUP)
-        .orderBy(F.desc("_size"))
-        .limit(_MAX_BRACKETS)
     )
     value, low, high = map(F.col, (column, "_low", "_high"))
     clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
     return (
-        join_null_safe(rows, F.broadcast(brackets), keys, "left")
+        join_null_safe(rows, broadcast_if_few(brackets), keys, "left")
         .groupBy(*keys)
         .agg(*along_with, F.percentile(clamped, fraction).alias(name))
     )

@@ -1,33 +1,32 @@
 """For a failure that nobody has fixed yet, the most similar one that an engineer has.
 
 Similarity is the Jaccard index of the words of two errors. Errors come from a few templates, so
-almost all pairs share words and even prefix filtering (Bayardo, Ma and Srikant, 2007) would compare
-far too many. Two reductions come first, and neither loses a match:
-
-* Failures with the same words count once.
-* With its words ordered commonest first, a set's *heads* are its first word, its first two and so
-  on. Two sets share no words beyond the heads that end in their rarest shared word. So among the
-  solved sets with one head, only the smallest can be the best match through that head.
-
-An equi-join on equal heads then finds a good match for nearly every set. A second join looks for
-better ones, and only through the few rare words that could still give a markedly better match.
+almost all pairs share words. Failures with the same words count once, and the others meet through
+MinHash bands: under each of many hash functions, a set is filed by its least 1, 2, 4 and 8 words.
+Long keys find close matches and short ones distant matches. Each bucket offers only its smallest
+solved sets, which have the fewest words to differ in, so a set gets a bounded number of candidates
+however many there are. The exact index then picks among them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.text import word_set
+from runlens.operators.ordering import top_per_group
 from runlens.operators.reviews import latest_fix_notes
-from runlens.session import cut_lineage
+from runlens.session import as_work_table, cut_lineage
+
+_KEY_LENGTHS = (1, 2, 4, 8)
+_OFFERS_PER_BUCKET = 2
 
 
 def similar_reviewed_failures(
-    runs: DataFrame, reviews: DataFrame, min_similarity: float = 0.5, tolerance: float = 0.1
+    runs: DataFrame, reviews: DataFrame, min_similarity: float = 0.5, bands: int = 32
 ) -> DataFrame:
     """One row per unsolved failure, with a solved one's id, `similarity` and `fix_note`, or nulls.
 
-    A match is found whenever one of at least `min_similarity` exists, and it is never more than
-    `tolerance` below the best. With a tolerance of zero it is the best.
+    The similarity is exact and at least `min_similarity`. The match is nearly always the best or
+    close to it, and the more surely the more `bands` there are.
     """
     failures = cut_lineage(
         runs.where("is_failure")
@@ -40,15 +39,17 @@ def similar_reviewed_failures(
     sets = cut_lineage(failures.groupBy("words").agg(set_id, F.min(solution).alias("solution")))
     solved = sets.where("solution IS NOT NULL")
     matches = solved.selectExpr("set_id AS match_id", "words AS match_words", "solution")
+    shared = F.size(F.array_intersect("words", "match_words"))
     near = (
-        _best_matches(_heads(sets), min_similarity, tolerance)
-        .join(sets.select("set_id", "words"), "set_id")
+        _candidates(sets, bands)
         .join(matches, "match_id")
+        .join(sets.select("set_id", "words"), "set_id")
+        .withColumn("similarity", shared / F.size(F.array_union("words", "match_words")))
+        .where(F.col("similarity") >= min_similarity)
     )
-    shared = F.size(F.array_intersect("words", "match_words"))
-    similarity = shared / F.size(F.array_union("words", "match_words"))
+    best = top_per_group(near, ["set_id"], [F.desc("similarity"), "match_id"], 1)
     answers = solved.select("words", "solution", F.lit(1.0).alias("similarity")).union(
-        near.select("words", "solution", similarity)
+        best.select("words", "solution", "similarity")
     )
     return (
         failures.where("fix_note IS NULL")
@@ -59,64 +60,31 @@ def similar_reviewed_failures(
     )
 
 
-def _heads(sets: DataFrame) -> DataFrame:
-    """Every `head` of every set. Words that no solved set has count only towards its `size`."""
+def _candidates(sets: DataFrame, bands: int) -> DataFrame:
+    """Pairs of an unsolved `set_id` and the `match_id` of a solved set that shares a bucket."""
     members = sets.selectExpr(
         "set_id",
         "size(words) AS size",
         "solution IS NOT NULL AS is_solved",
         "explode(words) AS word",
     )
-    popularity = members.where("is_solved").groupBy("word").count()
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "word")), asc=False)["word"]
-    ordered = cut_lineage(
-        members.join(popularity, "word")
+    # A word that no solved set has could only spoil a key. Stored, so that hot words can be split.
+    known = as_work_table(members.where("is_solved").select("word").distinct())
+    hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64("band", word)))
+    keys = F.array(*(F.xxhash64(F.slice("hashes", 1, length)) for length in _KEY_LENGTHS))
+    filed = (
+        members.join(known, "word", "left_semi")
         .groupBy("set_id", "size", "is_solved")
-        .agg(commonest_first.alias("words"))
-    )
-    return ordered.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
-        "set_id", "size", "is_solved", "word", "slice(words, 1, place + 1) AS head"
-    )
-
-
-def _best_matches(heads: DataFrame, min_similarity: float, tolerance: float) -> DataFrame:
-    """The `match_id` of a solved set for each unsolved `set_id` that has a match."""
-    asking = heads.where("NOT is_solved")
-    offers = (
-        heads.where("is_solved")
-        .groupBy("word", F.col("head").alias("match_head"))
-        .agg(F.min(F.struct("size", "set_id")).alias("match"))
-    )
-    first = cut_lineage(
-        asking.join(offers.drop("word"), F.col("head") == F.col("match_head"))
-        .groupBy("set_id")
-        .agg(F.max(_candidate(F.size("head"))).alias("best"))
-    )
-
-    needed = F.greatest(F.col("best.similarity") + tolerance, F.lit(min_similarity))
-    hopeful = (
-        asking.join(first, "set_id", "left")
-        .select("set_id", "word", "head", "size", needed.alias("needed"))
-        .where("size(head) / size >= needed")
-    )
-    at_most = _candidate(F.least(F.size("head"), F.size("match_head")))["similarity"]
-    better = (
-        hopeful.groupBy("word", "head", "size")
-        .agg(F.min("needed").alias("needed"))
-        .join(offers, "word")
-        .where(at_most >= F.col("needed"))
-        .groupBy("head", "size")
-        .agg(F.max(_candidate(F.size(F.array_intersect("head", "match_head")))).alias("best"))
+        .agg(F.collect_list("word").alias("words"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("hashes", hashes)
+        .select("set_id", "size", "is_solved", F.explode(F.array_distinct(keys)).alias("bucket"))
     )
+    smallest = ["size", "set_id"]
+    offers = top_per_group(filed.where("is_solved"), ["bucket"], smallest, _OFFERS_PER_BUCKET)
     return (
-        first.unionByName(hopeful.join(better, ["head", "size"]).select("set_id", "best"))
-        .where(F.col("best.similarity") >= min_similarity)
-        .groupBy("set_id")
-        .agg(F.max("best")["match_id"].alias("match_id"))
+        filed.where("NOT is_solved")
+        .join(as_work_table(offers.selectExpr("bucket", "set_id AS match_id")), "bucket")
+        .select("set_id", "match_id")
+        .distinct()
     )
-
-
-def _candidate(shared: Column) -> Column:
-    """A match with its similarity in front, if the two sets have `shared` words in common."""
-    similarity = shared / (F.col("size") + F.col("match.size") - shared)
-    return F.struct(similarity.alias("similarity"), F.col("match.set_id").alias("match_id"))

@@ -101,7 +101,9 @@ def run_level_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_incidents(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ten newest incidents with a short preview of each fix."""
-    return incident_reports.latest_incidents(Inputs(spark, source_dir).numbered_incidents(as_of))
+    inputs = Inputs(spark, source_dir)
+    newest = incident_reports.newest_with_ids(inputs.candidates())
+    return incident_reports.latest_incidents(inputs.as_stored(newest, as_of))
 
 
 def top_failing_model_incidents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,8 +58,7 @@ def test_downstream_impact_takes_the_fewest_hops_through_cycles(spark):
     ]
 
 
-@pytest.mark.parametrize("max_links_per_task", [0, 12, builds.MAX_LINKS_PER_TASK])
-def test_critical_paths_equal_a_recursive_search(spark, max_links_per_task):
+def test_critical_paths_equal_a_recursive_search(spark):
     rng = random.Random(4)
     names = "abcdefghijkl"
     refs = [(rng.choice(names), rng.choice(names)) for _ in range(50)]
@@ -86,6 +85,6 @@ def test_critical_paths_equal_a_recursive_search(spark, max_links_per_task):
         for (invocation, name), (start, seconds) in models.items()
     ]
     paths = builds.invocation_critical_path(
-        staged(spark, rows), frame(spark, schemas.MODEL_REFS, refs), max_links_per_task
+        staged(spark, rows), frame(spark, schemas.MODEL_REFS, refs)
     )
     assert keyed(paths, *paths.columns[1:], by="dbt_invocation_id") == expected

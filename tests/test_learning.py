@@ -124,8 +124,8 @@ def assert_close_to_best(result, messages, notes, tolerance):
             assert similarity >= max(0.5, max(exact.values()) - tolerance - 1e-12)
 
 
-@pytest.mark.parametrize("tolerance", [0, 0.1])
-def test_similar_failures_against_all_pairs(spark, tolerance):
+@pytest.mark.parametrize(("bands", "tolerance"), [(128, 0), (32, 0.1)])
+def test_similar_failures_against_all_pairs(spark, bands, tolerance):
     rng = random.Random(9)
     vocabulary = "the of in key größe row lock view role disk host plan step name".split()
     weights = range(len(vocabulary), 0, -1)
@@ -139,7 +139,7 @@ def test_similar_failures_against_all_pairs(spark, tolerance):
     result = precedents.similar_reviewed_failures(
         staged(spark, [failure(key, text) for key, text in messages.items()]),
         frame(spark, schemas.INCIDENT_REVIEWS, reviews),
-        tolerance=tolerance,
+        bands=bands,
     )
     assert_close_to_best(result, messages, notes, tolerance)
 
