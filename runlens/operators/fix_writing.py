@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import fixed_places
-from runlens.functions.text import or_else, render
+from runlens.functions.text import or_else, render, without_names
 from runlens.operators.backends import Backend, write_fixes_with
-from runlens.operators.causes import classify_incidents, has_known_wording
+from runlens.operators.causes import RULES, Rule, classify_incidents, has_known_wording
 from runlens.operators.incidents import LONG_INSTRUCTION, Advisor
 
 # Cause -> what to check, then what to change.
@@ -62,6 +62,30 @@ _REMEDIES = {
     ),
 }
 
+# Wordings that tell more than the standard rules' phrase which they contain.
+_FINER_RULES = (
+    Rule("network_error", ("handshake",)),
+    Rule("warehouse_overloaded", ("queue timeout",)),
+)
+# Words that hint at a cause where an error has none of the standard phrases.
+_HINTS = (
+    Rule("permission_denied", ("grant", "privilege", "forbidden", "credential")),
+    Rule("warehouse_overloaded", ("queue", "waiting", "slots", "concurren")),
+    Rule("timeout", ("running time", "time limit", "deadline", "watchdog")),
+    Rule("network_error", ("name lookup", "dns", "unreachable", "certificate")),
+    Rule("missing_object", ("dropped", "deleted", "no such")),
+    Rule("data_quality_failure", ("be read as", "convert", "out of range", "not recognized")),
+    Rule("warehouse_too_small", ("disk", "memory")),
+    Rule("cost_spike", ("spending", "budget", "quota")),
+    Rule("logic_error", ("scalar", "subquery", "aggregate", "group by")),
+)
+_RULES = (
+    *_FINER_RULES,
+    *(Rule(rule.category, rule.phrases) for rule in RULES if rule.phrases),
+    *_HINTS,
+    *(rule for rule in RULES if rule.condition != "false"),
+)
+
 # Warehouse sizes from the smallest up.
 _SIZES = ("X-Small", "Small", "Medium", "Large", "X-Large", "2X-Large", "3X-Large", "4X-Large")
 
@@ -70,7 +94,7 @@ def specific_advisor(writer: Backend | None = None) -> Advisor:
     """An advisor that classifies by rules, and takes fixes from `writer` or composes them."""
 
     def advise(incidents: DataFrame) -> DataFrame:
-        composed = compose_fixes(classify_incidents(incidents))
+        composed = _with_composed_fixes(_diagnosed(incidents))
         if writer is None:
             return composed.withColumnRenamed("composed_fix", "fix_suggestion")
         fix = F.coalesce(F.nullif("fix_suggestion", F.lit("")), "composed_fix")
@@ -80,7 +104,7 @@ def specific_advisor(writer: Backend | None = None) -> Advisor:
     return advise
 
 
-def compose_fixes(classified: DataFrame) -> DataFrame:
+def _with_composed_fixes(classified: DataFrame) -> DataFrame:
     """Add `composed_fix`: two sentences on the cause, and a third if more weighed on the run."""
     evidence = _evidence()
     facts = {name: F.col(f"fact_{name}") for name in evidence}
@@ -96,7 +120,23 @@ def compose_fixes(classified: DataFrame) -> DataFrame:
     return (
         classified.withColumns({f"fact_{name}": fact for name, fact in evidence.items()})
         .withColumn("composed_fix", F.concat_ws(" ", F.coalesce(*remedies), also))
-        .drop(*facts.values())
+        .drop("is_unexplained", *facts.values())
+    )
+
+
+def _diagnosed(incidents: DataFrame) -> DataFrame:
+    """Add `failure_category`, and `is_unexplained` for a failure whose error gives no hint.
+
+    Names are masked first, so that a column called `session_timeout_s` makes no timeout.
+    """
+    message = F.col("error_message")
+    masked = incidents.withColumns({"as_logged": message, "error_message": without_names(message)})
+    only_failed = F.expr("execution_status = 'FAIL' AND has_spill IS NOT TRUE")
+    return (
+        classify_incidents(masked, _RULES)
+        .withColumn("is_unexplained", only_failed & ~has_known_wording(_RULES))
+        .withColumn("error_message", F.col("as_logged"))
+        .drop("as_logged")
     )
 
 
@@ -120,10 +160,8 @@ def _evidence() -> dict[str, Column]:
     ).otherwise("Filter on the clustering column, and make it incremental if its input only grows.")
     duration = F.concat(fixed_places(F.col("total_elapsed_seconds"), 0), F.lit(" s"))
     volume = F.concat(fixed_places(F.col("gb_scanned"), 2), F.lit(" GB"))
-    only_failed = F.expr("execution_status = 'FAIL' AND has_spill IS NOT TRUE")
-    is_unexplained = only_failed & ~has_known_wording()
     return {
-        "cause": F.when(is_unexplained, "unexplained").otherwise(F.col("failure_category")),
+        "cause": F.expr("if(is_unexplained, 'unexplained', failure_category)"),
         "model": or_else("dbt_model_name", "the model"),
         "warehouse": or_else("warehouse_name", "its warehouse"),
         "subject": or_else(subject, "the object it stopped at"),

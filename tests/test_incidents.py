@@ -114,11 +114,29 @@ def test_backend_answers_are_checked_and_trimmed(spark, batch_size):
 
 
 def test_a_backend_must_answer_every_text(spark):
-    answered = backends.classify_with(described(spark, [failure("a")]), lambda texts: [])
+    answered = backends.classify_with(described(spark, [failure("a")]), lambda *_: [])
     with pytest.raises(PythonException, match="0 answers to 1 texts"):
         answered.collect()
 
 
+def test_a_classifier_is_told_the_labels_and_the_task(spark):
+    def classifier(texts, labels, task):
+        return [labels[int(task)]] * len(texts)
+
+    answered = backends.classify_with(described(spark, [failure("a")]), classifier, ["x", "y"], "1")
+    assert keyed(answered, "failure_category") == {"a": "y"}
+
+
+def test_a_name_in_an_error_does_not_choose_the_fix(spark):
+    rows = [
+        failure("quoted", "invalid identifier 'session_timeout_s'"),
+        failure("bare", "Unknown column session_timeout_s in CORE.NETWORK_STATS"),
+    ]
+    advised = fix_writing.specific_advisor()(described(spark, rows))
+    for category, fix in listed(advised, "failure_category", "fix_suggestion"):
+        assert category == "schema_drift" and "with the columns that the inputs" in fix
+
+
 def test_an_unknown_error_is_not_blamed_on_the_queue(spark):
     rows = [failure("a", "Relation 'RAW.TIPS' was retired", queued_overload_time=60_000)]
     candidates = incidents.incident_candidates(staged(spark, rows))
@@ -145,7 +163,9 @@ def test_composed_fixes_name_what_the_incident_shows(spark):
 
 
 def test_a_writer_is_used_and_its_gaps_are_filled(spark):
-    writer = backends.keyword_classifier({"Boom": " Defuse it. "}, otherwise="")
+    def writer(prompts):
+        return [" Defuse it. " if "Boom" in prompt else "" for prompt in prompts]
+
     rows = [failure("answered", "Boom"), failure("blank"), failure("no prompt", seconds=None)]
     fixes = keyed(fix_writing.specific_advisor(writer)(described(spark, rows)), "fix_suggestion")
     assert fixes["answered"] == "Defuse it."
@@ -159,3 +179,5 @@ def test_every_incident_gets_two_or_three_sentences_about_its_model(spark, sourc
     for model, fix in fixes.values():
         assert (model or "the model") in fix
         assert len(re.findall(r"\.(?: [A-Z]|$)", fix)) in (2, 3)
+    unexplained = sum("on its own and follow its error" in fix for _, fix in fixes.values())
+    assert unexplained < 0.08 * len(duck.sql(statement("runs")).filter("is_failure"))
