@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.numbers import GIGABYTES, SECONDS
+from runlens.functions.times import epoch_micros, from_epoch_micros
 from runlens.operators import staging
 from runlens.operators.ordering import sums_before, with_preceding_values
 from runlens.operators.percentiles import exact_percentile
-from runlens.session import cut_lineage
+from runlens.session import as_work_table, cut_lineage
 from runlens.settings import DEFAULTS, Settings
 
 EFFICIENCY_INPUTS = (
@@ -34,6 +35,9 @@ HOURLY_LOAD_INPUTS = (
 _SCAN = ("query_id", "dbt_model_name", "start_time", "is_full_refresh", "bytes_scanned")
 SPIKE_INPUTS = (*_SCAN, "dbt_resource_type", "is_success")
 
+# In microseconds.
+_HOUR = 3600 * 10**6
+
 
 def warehouse_efficiency(runs: DataFrame) -> DataFrame:
     """Per warehouse and size: the shares that spill and queue, pruning and tail duration."""
@@ -69,6 +73,53 @@ def hourly_warehouse_load(runs: DataFrame) -> DataFrame:
     )
 
 
+def attribute_warehouse_time(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each warehouse's busy time per day, each instant shared among its active statements.
+
+    Statements that are not runs share a row with null type and name. No pairs are formed: a clock
+    advances by one over the number of active statements, and a statement's share is the clock at
+    its end less that at its start. The clock restarts every hour, so a window holds only the
+    distinct instants of one hour, however busy a warehouse is.
+    """
+    node = ["dbt_resource_type", "dbt_model_name"]
+    lasting = history.where("warehouse_name IS NOT NULL AND end_time > start_time")
+    statements = (
+        staging.parse_query_tag(lasting)
+        .withColumns({name: F.when(staging.is_run(settings), F.col(name)) for name in node})
+        .withColumns({edge: epoch_micros(F.col(f"{edge}_time")) for edge in ("start", "end")})
+    )
+    moment = ["warehouse_name", "hour", "time"]
+    edges = as_work_table(
+        staging.once_per_statement(statements, ["warehouse_name", *node, "start", "end"])
+        .selectExpr("*", f"explode(sequence(start - pmod(start, {_HOUR}), end - 1, {_HOUR})) hour")
+        .selectExpr(
+            "*",
+            f"""stack(2,
+                greatest(start - hour, 0), 1, start >= hour OR pmod(hour, 24 * {_HOUR}) = 0,
+                least(end - hour, {_HOUR}), -1, false) AS (time, step, is_first_of_day)""",
+        )
+        .groupBy(*moment, *node)
+        .agg(F.sum("step").alias("step"), F.count_if("is_first_of_day").alias("statements"))
+    )
+    so_far = "OVER (PARTITION BY warehouse_name, hour ORDER BY time)"
+    clocks = (
+        edges.groupBy(moment)
+        .agg(F.sum("step").alias("step"))
+        .selectExpr("*", f"try_divide(time - lag(time) {so_far}, sum(step) {so_far} - step) tick")
+        .selectExpr(*moment, f"sum(coalesce(tick, 0)) {so_far} AS clock")
+    )
+    usage_date = from_epoch_micros(F.col("hour")).cast("date").alias("usage_date")
+    return (
+        edges.join(clocks, moment)
+        .groupBy("warehouse_name", usage_date, *node)
+        .agg(
+            F.sum("statements").alias("statement_count"),
+            F.expr("-sum(step * time) / 1000000 AS active_seconds"),
+            F.expr("-sum(step * clock) / 1000000 AS attributed_seconds"),
+        )
+    )
+
+
 def queued_run_contention(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each run that waited in a queue, the other statements on its warehouse at its start.
 

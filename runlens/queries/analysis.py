@@ -44,6 +44,11 @@ def warehouse_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouses.warehouse_efficiency(runs)
 
 
+def attribute_warehouse_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each model really costs: its share of every warehouse's busy time, per day."""
+    return warehouses.attribute_warehouse_time(Inputs(spark, source_dir).log())
+
+
 def queued_run_contention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many statements occupied the warehouse when each queued run started."""
     return warehouses.queued_run_contention(Inputs(spark, source_dir).log())
