@@ -1,4 +1,4 @@
-"""Comparing the members of groups of any size in bounded tasks, and joining what links up."""
+"""Comparing the members of groups of any size in bounded tasks."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import as_batch
-from runlens.operators.graphs import connected_components
 from runlens.session import as_work_table
 
 LINKS = "source long, target long"
@@ -47,10 +46,3 @@ def spanning_links(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     """One link from each item to the root of its set: enough to connect what all pairs would."""
     linked = roots != np.arange(len(roots))
     return as_batch(ids[roots[linked]], ids[linked])
-
-
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For each `id` in the links (`source`, `target`), the least it reaches as `component_id`."""
-    components = as_work_table(connected_components(links))
-    least = as_work_table(components.groupBy("component").agg(F.min("node").alias("component_id")))
-    return components.join(least, "component").selectExpr("node AS id", "component_id")

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from runlens.llm.arrays import as_lists, changes, flat_values, offsets_of, ranges, unite
 from runlens.llm.batches import Columns, as_batch, slices, unused_name
-from runlens.llm.links import LINKS, TILE, smallest_reachable, spanning_links, tiled
+from runlens.llm.components import component_names, smallest_reachable
+from runlens.llm.links import LINKS, TILE, spanning_links, tiled
 from runlens.llm.shingles import Similarity, shingle_sets
-from runlens.operators.graphs import connected_components
+from runlens.operators.ordering import top_per_group
+from runlens.operators.relational import broadcast_if_few
 from runlens.session import as_work_table
 
 # A set counts towards a block as one document for every so many shingles.
@@ -52,19 +54,19 @@ def near_duplicates(
     similarity = Similarity.of(threshold, k, miss_rate)
     texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").where("id IS NOT NULL")
     sketches = as_work_table(_sketches(texts, words, similarity))
-    identities = sketches.select("id", "size", "digest")
-    firsts = as_work_table(
-        identities.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"))
-    )
+    firsts = as_work_table(_first_of_each(sketches.where("size > 0"), "digest", "id"))
 
-    candidates = _overlap_links(sketches.join(firsts, "id", "left_semi"), similarity, block_size)
-    clusters = connected_components(candidates).toDF("id", "cluster").join(firsts, "id")
-    links = _verified_links(texts.join(clusters, "id"), words, similarity, block_size)
+    posted = _with_rarest_values(firsts)
+    clusters = component_names(_overlap_links(posted, similarity, block_size))
+    chosen = as_work_table(clusters.join(posted.select("id", "digest", "typicality"), "id"))
+    candidates = texts.join(broadcast_if_few(chosen), "id")
+    links = _verified_links(candidates, words, similarity, block_size)
 
+    groups = firsts.select("id", "digest").join(smallest_reachable(links), "id", "left")
     component = F.coalesce("component_id", "id", "doc_id").alias("component_id")
     return (
-        identities.toDF("doc_id", "n_shingles", "digest")
-        .join(firsts.join(smallest_reachable(links), "id", "left"), "digest", "left")
+        sketches.selectExpr("id AS doc_id", "size AS n_shingles", "digest")
+        .join(groups, "digest", "left")
         .select("doc_id", "n_shingles", component)
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
@@ -112,24 +114,36 @@ def _sketches(texts: DataFrame, words: int, similarity: Similarity) -> DataFrame
         ]
 
     added = "size long, digest binary, overlap long, sketch array<long>, bitmap array<long>"
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("size"), "digest"))
-    return _from_texts(texts, added, sketch).withColumn("n", place).where("n = 1").drop("n")
+    return _first_of_each(_from_texts(texts, added, sketch), "id", F.desc("size"), "digest")
 
 
-def _overlap_links(sketches: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Links that connect all sketches which share enough values, and a few more."""
+def _first_of_each(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """Every task keeps only its own first row of a key before the shuffle."""
+    return top_per_group(rows, [key], order, 1).drop("position")
+
+
+def _with_rarest_values(sketches: DataFrame) -> DataFrame:
+    """The sketches that can have a partner, with the values to post them under as `groups`.
+
+    `typicality` is higher the more widely a sketch's values are shared, so it peaks at the original
+    of many edited copies.
+    """
     postings = sketches.select("id", F.explode("sketch").alias("value"))
     repeated = as_work_table(postings.groupBy("value").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    posted = as_work_table(
+    return as_work_table(
         postings.join(repeated, "value")
         .groupBy("id")
-        .agg(rarest_first.alias("shared"))
+        .agg(rarest_first.alias("shared"), F.sum(F.floor(F.log2("count"))).alias("typicality"))
         .join(sketches, "id")
         .where("size(shared) >= overlap")
         .withColumn("groups", F.expr("slice(shared, 1, CAST(size(shared) - overlap + 1 AS INT))"))
-        .select("id", "groups", "size", "overlap", "bitmap")
+        .drop("shared", "sketch")
     )
+
+
+def _overlap_links(posted: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Links that connect all sketches which share enough values, and a few more."""
     different = "transform(bitmap, (word, i) -> bit_count(word ^ leader.bitmap[i]))"
     follows = F.expr(
         f"aggregate({different}, 0, (total, bits) -> total + bits)"
@@ -140,13 +154,13 @@ def _overlap_links(sketches: DataFrame, similarity: Similarity, block_size: int)
     def connect(tiles: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
         return _connect_by_overlap(tiles, np.cumsum(starts), similarity)
 
-    return _links_within_groups(posted, F.lit(1), block_size, follows, connect)
+    return _links_within_groups(posted.drop("digest"), F.lit(1), block_size, follows, connect)
 
 
 def _verified_links(
     candidates: DataFrame, words: int, similarity: Similarity, block_size: int
 ) -> DataFrame:
-    """True links that connect, in each `cluster`, whatever all its true links would."""
+    """True links that connect, in the cluster of each `name`, whatever all its true links would."""
 
     def full_sets(batch: pa.Array) -> list:
         hashes, offsets = shingle_sets(batch, words)
@@ -155,7 +169,7 @@ def _verified_links(
     sets = as_work_table(
         _from_texts(candidates, "size long, own_digest binary, hashes array<long>", full_sets)
         .where("digest = own_digest")
-        .select("id", F.array("cluster").alias("groups"), "size", "hashes")
+        .select("id", F.array("name").alias("groups"), "typicality", "size", "hashes")
     )
     common = F.size(F.array_intersect("hashes", "leader.hashes")).cast("long")
     follows = similarity.reached(common, F.col("size") + F.col("leader.size") - common)
@@ -172,18 +186,18 @@ def _links_within_groups(
 ) -> DataFrame:
     """Spanning links among the nodes that share one of their `groups`.
 
-    In a crowded group, a node for which `follows` holds is linked with the `leader` at once.
+    In a crowded group the most typical node is the `leader`. The others for which `follows` holds
+    are guests: they meet the leader and all other hosts, but not each other.
     """
     members = nodes.withColumn("group", F.explode("groups")).drop("groups")
-    leaders = as_work_table(
+    crowded = as_work_table(
         members.groupBy("group")
-        .agg(F.min("id").alias("id"), F.sum(weight).alias("weight"))
+        .agg(F.max(F.struct("typicality", "id"))["id"].alias("id"), F.sum(weight).alias("weight"))
         .where(F.col("weight") > block_size)
-        .join(nodes, "id")
-        .groupBy("group")
-        .agg(F.first(F.struct(*nodes.drop("groups").columns)).alias("leader"))
     )
-    guest = F.when(F.col("leader").isNotNull(), follows).otherwise(False)
+    leader = F.struct(*nodes.drop("groups").columns).alias("leader")
+    leaders = as_work_table(nodes.join(broadcast_if_few(crowded), "id").select("group", leader))
+    guest = F.when(F.col("leader.id") != F.col("id"), follows).otherwise(False)
     members = members.join(leaders, "group", "left").withColumn("guest", guest)
     tile = ["group", *TILE]
 
@@ -192,12 +206,11 @@ def _links_within_groups(
             yield spanning_links(tiles["id"].to_numpy(), connect(tiles, starts))
 
     return (
-        tiled(members.drop("leader"), ["group"], weight, block_size)
+        tiled(members.drop("leader", "typicality"), ["group"], weight, block_size)
         .drop("guest", "block")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "size", "id")
         .mapInArrow(link, LINKS)
-        .union(members.where(F.col("leader").isNotNull() & follows).select("leader.id", "id"))
     )
 
 
