@@ -77,10 +77,12 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
     later = near_duplicates(documents, words, threshold).where("NOT kept").select("doc_id")
     copy = unused_name(documents, "copy")
     return (
-        documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+        documents.where("doc_id IS NOT NULL")
         .withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-        .where((F.col(copy) == 1) | F.col("doc_id").isNull())
+        .where(F.col(copy) == 1)
         .drop(copy)
+        .join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+        .union(documents.where("doc_id IS NULL"))
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm.arrays import as_binary, as_lists, changes, flat_bytes, offsets_of
 from runlens.llm.batches import Carried, as_batch, slices
-from runlens.llm.prefix_free import Parsing, Restore, fingerprints, set_bits
+from runlens.llm.prefix_free import Parsing, Restore, fingerprints
 from runlens.session import as_work_table
 
 _ADDED = "removed array<struct<start: long, end: long>>, kept binary"
