@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from datetime import datetime
 from typing import NamedTuple
 
@@ -15,7 +16,6 @@ from runlens.operators.incidents import incident_description
 from runlens.operators.reviews import reviewed_categories
 from runlens.operators.staging import decided_runs, model_runs
 from runlens.session import cut_lineage
-from runlens.sources.files import list_names
 from runlens.sources.store import Store
 
 _logger = logging.getLogger(__name__)
@@ -39,8 +39,7 @@ def train_categories(
         )
     )
     model = categories.fit(labelled.where("is_training"))
-    if model is not None:
-        model.write().overwrite().save(_location(store, "categories", "model"))
+    _save(store, "categories", model)
     columns = ("query_id", "reviewed_category", "is_training", "predicted_category", "confidence")
     predictions = cut_lineage(categories.predict(model, labelled).select(*columns))
     quality = categories.evaluate(predictions.where("NOT is_training"))
@@ -57,8 +56,7 @@ def train_description_model(store: Store, reviews: DataFrame) -> None:
     described = incident_description(store.incidents.read())
     labelled = described.join(reviewed_categories(reviews), "query_id")
     model = categories.fit(cut_lineage(categories.as_described(labelled, "reviewed_category")))
-    if model is not None:
-        model.write().overwrite().save(_location(store, "descriptions", "model"))
+    _save(store, "descriptions", model)
 
 
 def load_description_model(store: Store) -> PipelineModel | None:
@@ -89,9 +87,17 @@ def _location(store: Store, predictor: str, part: str) -> str:
     return store.location(f"predictors/{predictor}/{part}")
 
 
+def _save(store: Store, predictor: str, model: PipelineModel | None) -> None:
+    """Store a new version beside the old, which running jobs keep using until it is complete."""
+    if model is not None:
+        version = f"model-{uuid.uuid4().hex}"
+        model.save(_location(store, predictor, version))
+        store.progress.update(**{f"{predictor}_model": version})
+
+
 def _loaded(store: Store, predictor: str) -> PipelineModel | None:
-    location = _location(store, predictor, "model")
-    return PipelineModel.load(location) if list_names(store.spark, location) else None
+    version = store.progress.read().get(f"{predictor}_model")
+    return version and PipelineModel.load(_location(store, predictor, version))
 
 
 def _stored(store: Store, predictor: str, model: DataFrame) -> DataFrame:
