@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.relational import broadcast_if_few, join_null_safe
-from runlens.session import cut_lineage
+from runlens.operators.relational import join_null_safe
 
 # An estimate is off by at most one part in this many of its group's values.
 _RANK_ACCURACY = 2000
@@ -28,11 +27,12 @@ def exact_percentile(
 
     Spark's `percentile` merges all distinct values of a group in one task. So a first pass brackets
     the answer of each large group with a sketch, and the second moves every value outside the
-    bracket to its edge. That changes no rank inside it, and leaves few distinct values.
+    bracket to its edge. That changes no rank inside it, and leaves few distinct values. Spark
+    broadcasts the brackets once it has seen that they are few, and otherwise splits a hot group.
     """
     edges = [max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0)]
     bracket = F.percentile_approx(column, edges, _RANK_ACCURACY)
-    brackets = cut_lineage(
+    brackets = (
         rows.groupBy(*keys)
         .agg(bracket[0].alias("_low"), bracket[1].alias("_high"), F.count(column).alias("_size"))
         .where(F.col("_size") >= _LARGE_GROUP)
@@ -40,7 +40,7 @@ def exact_percentile(
     value, low, high = map(F.col, (column, "_low", "_high"))
     clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
     return (
-        join_null_safe(rows, broadcast_if_few(brackets), keys, "left")
+        join_null_safe(rows, brackets, keys, "left")
         .groupBy(*keys)
         .agg(*along_with, F.percentile(clamped, fraction).alias(name))
     )

@@ -1,8 +1,6 @@
 import random
 from functools import cache
 
-import pytest
-
 from runlens import schemas
 from runlens.operators import builds, errors, graphs
 from tests.builders import ago, failure, frame, keyed, listed, run, staged
