@@ -32,7 +32,7 @@ IDIOMS = {
     "fastest": "lowest average duration",
     "mean duration": "average duration",
     "most expensive|costliest|(scan|read)s? the most data": "highest gb scanned",
-    "(types?|kinds?) of (failure|error)s?": "failure type",
+    "(?:type|kind)(s?) of (?:failure|error)s?": "failure type$1",
     "most (common|frequent)|occurs? most often": "most failures",
     "slowing down": "getting slower",
     "categories": "category",
@@ -40,7 +40,7 @@ IDIOMS = {
 }
 
 _ABOUT_INCIDENTS = (
-    r"wrong|why|incidents?|fix(es|ed)?|suggest\w*|caused|everything|unresolved|put right"
+    r"wrong|why|incidents?|fix(es)?|suggest\w*|caused|everything"
     "|what (failed|happened)|(latest|recent) (errors|failures)|of them"
 )
 _COUNTING = "how many|count|number of"
@@ -48,7 +48,10 @@ _ONLY_FAILURES = "fail(ed|ures?)?|errors?"
 _ONLY_OPEN = "unresolved|not (yet |been )*(fixed|resolved)|no later run has (put right|fixed)"
 _LOWEST = "least|low|lowest|fewest|smallest|shortest"
 _HIGHEST = "most|high|highest|top|largest|longest|best"
-_ONLY_FIRST = r"which (\w+ )?\w*[^s\W] (has|is|most)|the (\w+ ){0,3}(model|warehouse)"
+_ONLY_FIRST = (
+    r"which (\w+ )?\w*[^s\W] (has|is|most)|the (model|warehouse) with"
+    rf"|the ({_LOWEST}|{_HIGHEST})( (?!by |per )\w+){{0,2}} (model|warehouse)"
+)
 _GROUPING = "by|per|overall"
 _NEGATIONS = r"not|no|never|neither|nor|without|except|excluding|other than|\w+n't"
 _MONTHLY = "month[- ]over[- ]month|month before|previous month"
@@ -62,7 +65,7 @@ REPORT_WORDING = {
     ),
     "models_getting_slower": (("getting slower",), _RECENTLY),
     "unreliable_spilling_models": (("lowest success rates?", "spills?"), "both"),
-    "unhealthiest_model_report": (("lowest health( score)?", _ABOUT_INCIDENTS), "bad"),
+    "unhealthiest_model_report": (("lowest health( score)?", _ABOUT_INCIDENTS), "bad|failing"),
     "top_failing_model_incidents": (("most failures", _ABOUT_INCIDENTS), "last"),
     "overall_health_ranking": (("rank(ing)?", "health( score)?"), "by"),
     "most_unreliable_models": (("lowest success rates?",), "top"),
@@ -140,8 +143,8 @@ def _intent() -> Column:
     of_one_model = only_names & timeless & F.isnotnull("dbt_model_name")
     asks_health = says("health") & _says_only("health( score)?")
 
-    names_incidents = says(f"{_ABOUT_INCIDENTS}|{_ONLY_FAILURES}") | (F.col("causes") > 0)
-    is_exact = names_incidents & _says_only(
+    names_incidents = says(f"{_ABOUT_INCIDENTS}|{_ONLY_FAILURES}|{_ONLY_OPEN}")
+    is_exact = (names_incidents | F.expr("causes > 0")) & _says_only(
         _ONLY_OPEN, "caused by", _ABOUT_INCIDENTS, _ONLY_FAILURES, _COUNTING, "last"
     )
     ranks_models = F.isnotnull("direction") & F.array_contains("dimensions", "dbt_model_name")
@@ -150,6 +153,7 @@ def _intent() -> Column:
         _says_only(*figures, column="other_words")
         | (ranks_models & _says_only(_ABOUT_INCIDENTS, *figures, column="other_words"))
     )
+    counts_groups = says(_COUNTING) & ~says(_GROUPING) & F.expr("size(dimensions) > 0")
     is_unscoped = F.expr("filter_name = '' AND size(names) + causes = 0") & timeless
     is_open = says("why|what causes") & ~says(f"{TIME_WORDS}|{_NEGATIONS}|{_LOWEST}|{_HIGHEST}")
     is_quoted = (F.col("quoted") != "") & _says_only("incidents?")
@@ -157,7 +161,7 @@ def _intent() -> Column:
         *reports,
         F.when(of_one_model & asks_health, "model_health_lookup")
         .when(is_plain & is_exact, F.when(says(_COUNTING), "count").otherwise("list"))
-        .when(is_roll_up & ~says(_ONLY_OPEN), "roll_up")
+        .when(is_roll_up & ~counts_groups, "roll_up")
         .when(is_unscoped & (is_quoted | is_open), "search"),
     )
 

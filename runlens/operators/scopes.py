@@ -26,6 +26,7 @@ _NUMBERS = "two three four five six seven eight nine ten eleven twelve".split()
 _ANY_CATEGORY = "|".join(CATEGORY_WORDING.values())
 _NEGATION = r"(?:not|non|other than|except(?: for)?|excluding|apart from|without)[ -]"
 _CATEGORY = rf"({_NEGATION}(?:an? |due to |caused by )?)?({_ANY_CATEGORY})"
+_NAME = r"\w+_\w+|(?<=wrong with )(?!(?:a|all|every\w*|it|my|our|that|the|them|this)\b)\w+"
 _QUOTED = r'(?<!\w)"([^"]+)"'
 _FILTER_CLAUSE = r"(?is) where (.+?) is (.+?)[ .?!]*$"
 _LIMIT = r"(?i)\b(?:top|the|its|last|latest|first) (\d{1,9})\b"
@@ -51,14 +52,15 @@ def reworded(text: Column, rules: Mapping[str, str]) -> Column:
 def with_scope(questions: DataFrame, warehouses: DataFrame, as_of: datetime) -> DataFrame:
     """Each question's scope in the filter columns of a search request, and the `wording` left.
 
-    A word with an underscore names one of the `warehouses` or else a model. A cause can also be an
-    `excluded_category`. `has_odd_scope` marks a question with more than one value for a filter.
+    A word with an underscore, or after "wrong with", names one of the `warehouses` or else a model.
+    A cause can also be an `excluded_category`. `has_odd_scope` marks a question with more than one
+    value for a filter.
     """
     wording = F.col("wording")
     tidy = F.trim(F.regexp_replace(F.translate("question", "’“”", "'\"\""), r"\s+", " "))
     digits = {word: str(number) for number, word in enumerate(_NUMBERS, 2)}
     fields = [name for mart in metrics.MARTS for name in (*mart.dimensions, *mart.measures)]
-    name = rf"(?U)(?:model )?((?!(?:{'|'.join([*fields, *CATEGORIES])})\b)\w+_\w+)(?: model)?"
+    name = rf"(?U)(?:model )?((?!(?:{'|'.join([*fields, *CATEGORIES])})\b)(?:{_NAME}))(?: model)?"
 
     def taking(pattern: str, **values: Column) -> dict[str, Column]:
         return values | {"wording": F.regexp_replace(wording, pattern, " ")}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runlens import schemas
 from runlens.functions.text import word_set
 from runlens.functions.times import instant
-from runlens.operators import incidents, marts, meaning, metrics, periods, questions
+from runlens.operators import incidents, marts, meaning, metrics, periods, questions, routing
 from runlens.operators.associations import SEED_WORDINGS, stemmed
 from runlens.queries.inputs import Inputs
 from runlens.queries.search import answer_plain_questions, semantic_incident_search
@@ -208,6 +208,32 @@ def test_names_causes_and_times_narrow_an_answer(spark, advisor):
     assert found == expected
 
 
+def test_a_question_is_read_whole_or_not_at_all(spark, runs):
+    expected = {
+        "Which model has the lowest success rate?": ("most_unreliable_models", 1),
+        "What are the top 5 most expensive models by data scanned?": ("most_expensive_models", 5),
+        "What's the most expensive model in the pipeline right now?": ("most_expensive_models", 1),
+        "Models that are getting slower compared to last month.": ("models_getting_slower", None),
+        "A health ranking of every model": ("overall_health_ranking", None),
+        "Health score of stg_tips": ("model_health_lookup", None),
+        "Why is the unhealthiest model so bad?": ("unhealthiest_model_report", 1),
+        "Models with both low reliability and spill": ("unreliable_spilling_models", None),
+        "Which failures were caused by the warehouse being too small?": ("list", None),
+        "What went wrong with the stg_tips model?": ("list", None),
+        "Which kinds of failure occur most often?": ("roll_up", None),
+        "Show the most failures per warehouse": ("roll_up", None),
+        "Which model has the most failures and what went wrong with the socket?": (None, 1),
+        "Which runs did not fail?": (None, None),
+        "Why did it break over the weekend?": (None, None),
+        "How many incidents were fixed?": (None, None),
+        "How many models have failures?": (None, None),
+        "List the timeouts and the network errors": (None, None),
+    }
+    asked = frame(spark, "request_id long, question string", enumerate(expected))
+    routed = routing.route_questions(asked, metrics.declared_fields(spark), runs, NOW)
+    assert keyed(routed, "intent", "limit", by="question") == expected
+
+
 def test_periods_are_read_from_the_calendar(spark):
     expected = {
         "last Tuesday": ("2024-03-26", "2024-03-27"),

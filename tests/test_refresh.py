@@ -6,11 +6,13 @@ from statistics import fmean
 import pytest
 
 from runlens.operators.incidents import draft_incident_summary
+from runlens.operators.marts import model_health
 from runlens.plans import enrichment, loads, refresh, restatements
 from runlens.plans.search_index import StoredIndex, index_pending_incidents
 from runlens.queries.refresh import refresh_with_learned_classifier, refresh_with_restatements
 from runlens.queries.sql import statement
 from runlens.sources.tables import Table
+from runlens.streaming.refresh import RefreshJob
 from tests.builders import NOW, ago, failure, keyed, listed, log, run, staged
 
 EARLY = [
@@ -144,6 +146,18 @@ def test_restatements_outlast_later_cycles_and_compaction(spark, store, advisor)
         restatements.compact(store)
 
 
+def test_a_stream_keeps_health_right_after_cycles_and_restatements(spark, store, advisor):
+    job = RefreshJob(store, advisor, NOW)
+    refresh.incremental_refresh(store, log(spark, EARLY), advisor, NOW)
+    job.apply(log(spark, [run("streamed"), run("edge", seconds=7, start_time=ago(days=7))]))
+    resends = [run("first", "moved", 5, start_time=ago(days=7, hours=1)), failure("streamed")]
+    restatements.apply_restatements(store, log(spark, resends), advisor, NOW)
+    job.apply(log(spark, [run("streamed"), run("next")]))
+    runs = store.staged_runs.read()
+    assert listed(runs.where("is_failure"), "query_id") == [("streamed",)]
+    assert listed(job.result()) == listed(model_health(runs, NOW))
+
+
 def test_a_withdrawn_id_never_returns(spark, store, advisor):
     enrichment.append_new_incidents(
         store, staged(spark, [failure("a"), failure("b")]), advisor, NOW
