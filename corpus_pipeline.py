@@ -10,13 +10,13 @@ from runlens.llm import language_id, personal_data
 from runlens.llm.batches import use_small_batches
 from runlens.llm.near_duplicates import drop_near_duplicates
 from runlens.llm.pieces import lanes_for, token_pieces
+from runlens.llm.queries import END_OF_DOCUMENT
 from runlens.llm.repeats import remove_repeats
 from runlens.llm.vector_packing import Limits, pack_examples
 from runlens.llm.vocabulary import load_vocabulary
 from runlens.session import as_work_table
 
 MIN_LANGUAGE_SCORE = 0.65
-END_OF_DOCUMENT = 1
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from runlens.llm.vocabulary import load_vocabulary
 from runlens.session import new_work_folder
 
 SHARDS = 40
+END_OF_DOCUMENT = 1
 
 # What `nearest_embeddings` returns, for DuckDB.
 NEAREST_EMBEDDINGS_SQL = """
@@ -81,7 +82,9 @@ def training_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
     documents, limits = _texts(spark, source_dir), Limits()
-    pieces = token_pieces(documents, load_vocabulary(), limits.longest_piece, 1, id_type="<u4")
+    pieces = token_pieces(
+        documents, load_vocabulary(), limits.longest_piece, END_OF_DOCUMENT, id_type="<u4"
+    )
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     packed = pack_examples(digested, limits, lanes=lanes_for(documents))
     described = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
