@@ -1,5 +1,6 @@
 """Keeping the staged table current."""
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from runlens.sources.store import Store
 from runlens.sources.tables import Table
 
 
-def high_water_mark(staged: Table) -> datetime | None:
-    """The greatest staged start, read from the newest partition that has rows."""
+def high_water_mark(staged: Table, ignoring: DataFrame | None = None) -> datetime | None:
+    """The greatest staged start, `ignoring` some ids, read from the newest partition with rows."""
     for partition in reversed(staged.partitions()):
-        (mark,) = staged.read([partition]).agg(F.max("start_time")).first()
+        runs = staged.read([partition])
+        runs = runs if ignoring is None else runs.join(ignoring, "query_id", "left_anti")
+        (mark,) = runs.agg(F.max("start_time")).first()
         if mark is not None:
             return mark
     return None
@@ -57,16 +60,14 @@ def load_staged_runs(
         since, window = mark - overlap, staging.after_high_water_mark(history, mark, overlap)
     runs = staging.stage_log_rows(window, store.settings)
     runs = staging.filter_problem_runs(runs) if problems_only else runs
-    (newest,) = runs.agg(F.max("start_time")).first()
-    if newest is None:
-        return
 
     may_be_stored = overlap or store.progress.read().get("is_loading")
     reread = table.read_since(since) if may_be_stored else table.read(partitions=())
     UNENRICHED_RUNS.extend(store, since)
     store.progress.update(mark=mark and mark.isoformat(), is_loading=True)
     table.upsert(without_restated(store, runs), reread)
-    store.progress.update(mark=max(newest, mark or newest).isoformat(), is_loading=False)
+    mark = max(filter(None, [mark, *_newest_starts(store, runs)]), default=None)
+    store.progress.update(mark=mark and mark.isoformat(), is_loading=False)
 
 
 def load_missing_runs(store: Store, history: DataFrame) -> None:
@@ -76,3 +77,11 @@ def load_missing_runs(store: Store, history: DataFrame) -> None:
         UNENRICHED_RUNS.extend(store, datetime.fromisoformat(min(periods)))
         runs = without_restated(store, staging.stage_log_rows(history, store.settings))
         table.append_missing(runs, table.key, table.read(periods))
+
+
+def _newest_starts(store: Store, taken: DataFrame) -> Iterator[datetime | None]:
+    """The greatest start in the table, where restated runs count as the log had them."""
+    restated = store.restated_ids.read()
+    yield high_water_mark(store.staged_runs, ignoring=restated)
+    if store.restated_ids.partitions():
+        yield taken.join(restated, "query_id", "left_semi").agg(F.max("start_time")).first()[0]
