@@ -154,7 +154,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
-    return Store(spark, args.store, args.grain, args.buckets)
+    return Store(spark, args.store, args.grain, buckets=args.buckets)
 
 
 def _advisor(spark: SparkSession, args: Namespace) -> Advisor:
