@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Splits the partition of a hot join key even where that costs another shuffle.
+_SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Splits the partition of a hot model or warehouse even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS_SETTING: "true",
     # Lets Spark remove a checkpoint once nothing uses it, so long streams do not fill the folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column slows down building wide projections.
@@ -58,9 +59,14 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive a lost executor.
+
+    Hot join keys on the way are split, whatever the session's own setting.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    with _switched_on(spark, _SPLIT_HOT_KEYS_SETTING):
+        return rows.checkpoint()
 
 
 def as_work_table(rows: DataFrame) -> DataFrame:
@@ -72,16 +78,18 @@ def as_work_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "table")
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with _switched_on(spark, _SHUFFLE_CLEANUP_SETTING, _SPLIT_HOT_KEYS_SETTING):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name in settings:
+        spark.conf.set(name, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

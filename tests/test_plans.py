@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlens.operators import staging
 from runlens.operators.search import build_search_index
 from runlens.plans import loads
 from runlens.queries import incidents, reports, search
 from runlens.queries.inputs import AS_OF, Inputs
+from runlens.session import as_work_table, cut_lineage
 
 
 @pytest.fixture
@@ -36,13 +38,8 @@ def test_staging_shuffles_its_wide_rows_once(spark, source_dir, store, plan, mon
     assert text.count("+- Exchange") == 1 and "Aggregate" not in text
 
 
-def test_a_term_of_every_document_is_split_over_tasks(spark, plan):
-    session = spark.newSession()
-    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
-        session.conf.set(f"spark.sql.adaptive.{name}", "2k")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    documents = session.range(0, 20_000, 1, 8).selectExpr(
+def test_a_term_of_every_document_is_split_over_tasks(plain_session, plan):
+    documents = plain_session.range(0, 20_000, 1, 8).selectExpr(
         "string(id) AS query_id",
         "localtimestamp() AS start_time",
         "if(id % 100 = 0, string(id), 'model') AS incident_summary",
@@ -52,6 +49,18 @@ def test_a_term_of_every_document_is_split_over_tasks(spark, plan):
     assert "skew=true" in plan(entries)
 
 
+@pytest.mark.parametrize("stored", [as_work_table, cut_lineage])
+def test_a_hot_key_is_split_before_an_aggregate_in_any_session(plain_session, stored):
+    rows = plain_session.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 100 = 0, id, 1) AS key")
+    joined = rows.join(plain_session.range(30_000).toDF("key"), "key")
+    per_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    totals = stored(per_key.agg(F.collect_set("task").alias("tasks"), F.sum("id").alias("total")))
+    hot = totals.where("key = 1").first()
+    assert len(hot.tasks) > 1
+    assert hot.total == sum(number for number in range(30_000) if number % 100)
+    assert plain_session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
 def test_a_report_reads_only_its_columns_and_rows(spark, source_dir, plan):
     text = plan(reports.failures_last_7_days(spark, source_dir))
     columns = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", text)[1]))
