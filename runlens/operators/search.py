@@ -4,7 +4,7 @@ Scores are BM25 (Robertson and Zaragoza, 2009). The statistics always cover the
 filter changes which incidents are listed but never a score.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +51,16 @@ class SearchIndex:
             "term", "query_id", "term_frequency", "document_length", "document_frequency"
         )
 
+    def on_days_of(self, documents: DataFrame) -> "SearchIndex":
+        """The index without the postings of days on which none of `documents` started.
+
+        The days reach the scan as a list, so files of other days are skipped. The statistics stay
+        whole, and so do the scores.
+        """
+        days = documents.selectExpr("date(start_time)").dropna().distinct().collect()
+        is_needed = F.col("run_date").isin(sorted(day for (day,) in days)) | F.isnull("run_date")
+        return replace(self, postings=self.postings.where(is_needed))
+
 
 def searchable(incidents: DataFrame, text: str = "incident_summary") -> DataFrame:
     """The incidents that have a `text`, with its sorted `terms` and their number."""
@@ -204,9 +214,12 @@ def search_incidents_filtered(
     searches = parse_requests(requests).where("is_searchable")
     filtered = searches.dropna(how="all", subset=FILTERS)
     unfiltered = searches.where(" AND ".join(f"{name} IS NULL" for name in FILTERS))
-    passing = matching(index.documents, filtered).select("request_id", "query_id")
+    passing = as_work_table(
+        matching(index.documents, filtered).select("request_id", "query_id", "start_time")
+    )
+    narrowed, pairs = index.on_days_of(passing), passing.drop("start_time")
     scores = union_all(
-        score_documents(index, query_terms(filtered), among=passing),
+        score_documents(narrowed, query_terms(filtered), among=pairs),
         score_documents(index, query_terms(unfiltered)),
     )
     return describe_hits(index, best_hits(scores, searches), columns)

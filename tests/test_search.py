@@ -115,6 +115,37 @@ def test_previews_of_the_saved_searches_hold_their_hits(spark, source_dir, duck)
         assert preview.hit_count == len(found)
 
 
+def test_a_filtered_search_reads_only_the_days_that_pass(spark, store, capsys):
+    summaries = {"old": "x x y", "older": "x", "new": "x y y y", "other model": "x z"}
+    starts = [ago(days=10), ago(days=20), NOW, ago(days=5)]
+    rows = [
+        {"query_id": key, "dbt_model_name": key, "incident_summary": text, "start_time": start}
+        for (key, text), start in zip(summaries.items(), starts, strict=True)
+    ]
+    stored = StoredIndex(store)
+    stored.build(frame(spark, schemas.INCIDENTS, rows))
+
+    def hits(*filters):
+        asked = [
+            {"request_id": number, "request_json": '{"query": "x"}', **wanted}
+            for number, wanted in enumerate(filters)
+        ]
+        return search.search_incidents_filtered(
+            stored.read(), frame(spark, schemas.SEARCH_REQUESTS, asked)
+        )
+
+    found = hits({"since_time": ago(days=1)}, {"dbt_model_name": "older"})
+    found.explain("formatted")
+    pushed = r"PushedFilters: .*In\(run_date, \[2024-03-08,2024-03-28\]"
+    assert re.search(pushed, capsys.readouterr().out)
+    scores = {key: score for _, key, score in brute_force_ranking(summaries, "x", 4)}
+    assert keyed(found, "request_id", "score") == {
+        "new": (0, scores["new"]),
+        "older": (1, scores["older"]),
+    }
+    assert hits({"dbt_model_name": "absent"}).isEmpty()
+
+
 def test_an_empty_index_has_no_hits(spark, store):
     index = StoredIndex(store).read()
     assert search.search_incidents(index, requests(spark, {"query": "x"})).isEmpty()
