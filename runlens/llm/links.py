@@ -20,6 +20,9 @@ def tiled(members: DataFrame, keys: Sequence[str], weight: Column, block_weight:
     Any two members meet in a tile, unless both are guests. A group of up to `block_weight` is one
     tile. A heavier one is salted into blocks of about that weight, hosts and guests apart, and a
     tile is a pair of blocks. So a crowd of guests with few hosts costs linear work.
+
+    The result is partitioned by tile. Left to itself, Spark would keep the partitions of a join on
+    the group for a grouping by tile, and so give all tiles of a crowd to one task.
     """
     hosts = F.sum(F.when(F.col("guest"), 0).otherwise(weight))
     guests = F.sum(F.when(F.col("guest"), weight).otherwise(0))
@@ -39,6 +42,7 @@ def tiled(members: DataFrame, keys: Sequence[str], weight: Column, block_weight:
         .selectExpr("*", f"{block} AS block", f"explode(sequence(0L, {partners} - 1)) AS partner")
         .selectExpr("*", "least(block, partner) low_block", "greatest(block, partner) high_block")
         .drop("host_blocks", "guest_blocks", "partner")
+        .repartition(*keys, *TILE)
     )
 
 

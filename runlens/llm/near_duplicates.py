@@ -210,7 +210,6 @@ def _links_within_groups(
     return (
         tiled(members.drop("leader", "typicality"), ["group"], weight, block_size)
         .drop("guest", "block")
-        .repartition(*tile)
         .sortWithinPartitions(*tile, "size", "id")
         .mapInArrow(link, LINKS)
     )

@@ -60,3 +60,10 @@ def test_a_crowd_of_guests_is_split_and_copied_once(spark):
     assert max(sizes.values()) < 200
     assert sum(row.guest for row in dealt) == 2995
     assert sum(not row.guest for row in dealt) == 5 * len(sizes)
+
+
+def test_the_tiles_of_a_crowd_spread_over_tasks_without_a_broadcast(plain_session):
+    members = plain_session.range(3000).selectExpr("id", "id div 5000 AS key", "id >= 5 AS guest")
+    tiles = links.tiled(members, ["key"], F.lit(1), 100).groupBy("key", *links.TILE).count()
+    per_task = Counter(task for (task,) in tiles.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < per_task.total() / 3
