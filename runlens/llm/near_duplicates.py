@@ -73,12 +73,16 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """All columns of the first document of each group, once. Rows without an id all stay."""
+    """All columns of the first document of each group, once.
+
+    Rows without an id all stay. Of rows that share one, that with the longest text stays.
+    """
     later = near_duplicates(documents, words, threshold).where("NOT kept").select("doc_id")
     copy = unused_name(documents, "copy")
+    longest_first = Window.partitionBy("doc_id").orderBy(F.desc(F.octet_length("text")), "text")
     return (
         documents.where("doc_id IS NOT NULL")
-        .withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+        .withColumn(copy, F.row_number().over(longest_first))
         .where(F.col(copy) == 1)
         .drop(copy)
         .join(later, documents["doc_id"] == later["doc_id"], "left_anti")

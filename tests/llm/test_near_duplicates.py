@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm import links
-from runlens.llm.near_duplicates import near_duplicates
+from runlens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from runlens.llm.shingles import Similarity
 from tests.llm import brute_force
 from tests.llm.brute_force import DOCUMENTS, by_first_column, documents, prose, table
@@ -35,6 +35,13 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark, many_partitions):
     assert by_first_column(found) == brute_force.near_duplicates(rows, words=2)
 
 
+def test_a_blank_row_does_not_displace_the_text_of_its_id(spark):
+    text = prose(1, 40)
+    rows = [(1, None), (1, ""), (1, text), (1, text), (2, text), (3, None), (None, text)]
+    kept = drop_near_duplicates(table(spark, DOCUMENTS, rows))
+    assert by_first_column(kept) == {1: (text,), 3: (None,), None: (text,)}
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
