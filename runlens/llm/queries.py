@@ -14,7 +14,7 @@ from runlens.llm.token_matrices import pack_matrices, write_matrices
 from runlens.llm.top_k import quantise, top_k
 from runlens.llm.vector_packing import Limits, pack_examples
 from runlens.llm.vocabulary import load_vocabulary
-from runlens.session import new_work_folder
+from runlens.session import as_work_table, new_work_folder
 
 SHARDS = 40
 END_OF_DOCUMENT = 1
@@ -39,7 +39,11 @@ QUALIFY rank <= 20
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's shard and slot among 40 shards, and its shard once a 41st is added."""
+    """Each document's shard and slot among 40 shards, and its shard once a 41st is added.
+
+    Rows that share an id, or have none, share a shard. Their texts' checksums spread them over the
+    tasks that number it, and fix their order.
+    """
     encoded = F.coalesce("text", F.lit("")).cast("binary")
     documents = _table(spark, source_dir, "documents").select(
         "doc_id",
@@ -47,9 +51,10 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         F.crc32(encoded).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    sharded = sharding.assign_shards(documents, "doc_id", sharding.equal_weights(SHARDS))
-    slotted = sharding.with_slots(sharded, ["doc_id"]).select(*sharded.columns, "slot")
-    grown = sharding.equal_weights(SHARDS + 1)
+    weights, grown = sharding.equal_weights(SHARDS), sharding.equal_weights(SHARDS + 1)
+    sharded = as_work_table(sharding.assign_shards(documents, "doc_id", weights))
+    identity = ["doc_id", "text_crc32", "size"]
+    slotted = sharding.with_slots(sharded, identity).select(*sharded.columns, "slot")
     return sharding.assign_shards(slotted, "doc_id", grown, "grown_shard")
 
 
@@ -132,8 +137,11 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's language, by a model that never saw the quarter marked `held_out`."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Each document's language, by a model that never saw the quarter marked `held_out`.
+
+    A document without an id is not held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     documents = _table(spark, source_dir, "documents").withColumn("held_out", held_out)
     model = language_id.train_language_model(documents.where("NOT held_out"))
     unlabelled = documents.select("doc_id", "held_out", "text")

@@ -41,6 +41,27 @@ def test_document_shards(spark, folder, texts):
     assert all(0 <= row.shard < 40 and row.grown_shard in (row.shard, 40) for row in rows)
 
 
+def test_slots_of_rows_without_ids_do_not_follow_the_input_order(spark, tmp_path):
+    rows = [(None, f"text {number}") for number in range(200)]
+
+    def slots(name, ordered):
+        written = brute_force.table(spark, brute_force.DOCUMENTS, ordered).coalesce(1)
+        written.write.parquet(str(tmp_path / name / "documents.parquet"))
+        found = queries.document_shards(spark, str(tmp_path / name))
+        return by_first_column(found.select("slot", "text_crc32"))
+
+    forwards = slots("forwards", rows)
+    assert sorted(forwards) == list(range(200))
+    assert forwards == slots("backwards", rows[::-1])
+
+
+def test_a_document_without_an_id_is_learned_from(spark, tmp_path):
+    rows = brute_force.table(spark, brute_force.DOCUMENTS, [(None, "some words")])
+    rows.selectExpr("*", "'xx' AS lang").write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.document_languages(spark, str(tmp_path)).collect()
+    assert (found.held_out, found.lang_pred) == (False, "xx")
+
+
 def test_token_digests(spark, folder, texts):
     assert by_first_column(queries.token_digests(spark, folder)) == {
         doc_id: (len(ids := token_ids(text)), digest(",".join(map(str, ids))), digest(text))
