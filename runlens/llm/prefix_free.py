@@ -78,6 +78,10 @@ class Parsing:
         settled = self._starts(records) * (_owners(records) > _owners(distinct)[number])
         return distinct, lambda verdicts: verdicts[number] | settled
 
+    def one_of_each(self, records: np.ndarray) -> np.ndarray:
+        """For each record that `merge_equal` returns, the index of one that it stands for."""
+        return np.unique(_as_strings(records[:, :-_OWNER_BYTES]), return_index=True)[1]
+
     def split(self, records: np.ndarray) -> tuple[np.ndarray, Restore]:
         """A record of its own for each string that starts in the records, with nothing else."""
         record, before = set_bits(self._starts(records))

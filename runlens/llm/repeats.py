@@ -8,8 +8,9 @@ buckets. The corpus is stored once in blocks, which then put two questions to th
 2. Which suffixes of my other phrases begin like one of an earlier document? A bucket answers by
    combining the suffix arrays of its dictionary and its parse; see `prefix_free`.
 
-A block merges equal phrases before it asks, and the suffixes of a frequent trigger are dealt out
-one by one. So copies and boilerplate crowd no bucket. Hashes only route; verdicts compare bytes.
+Equal phrases are merged within a block and again on their way (see `relays`), and the suffixes of a
+frequent trigger are dealt out one by one. So copies and boilerplate crowd no bucket. Hashes only
+route; verdicts compare bytes.
 """
 
 import math
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from runlens.llm.arrays import as_binary, as_lists, changes, flat_bytes, offsets_of
 from runlens.llm.batches import Carried, as_batch, slices
 from runlens.llm.prefix_free import Parsing, Restore, fingerprints
+from runlens.llm.relays import MESSAGES, Inquiry, Level, Merged, Questions, replies_to
 from runlens.session import as_work_table
 
 _ADDED = "removed array<struct<start: long, end: long>>, kept binary"
@@ -31,9 +34,6 @@ _UNIQUE, _SHARED, _FREQUENT = range(3)
 _PHRASES_AT_ONCE = 1 << 16
 _FREQUENT_AT_ONCE = 1 << 13
 
-# The ascending 64-bit routes of a block's questions, and a row of bytes for each.
-Questions = tuple[np.ndarray, np.ndarray]
-
 
 def remove_repeats(
     documents: DataFrame,
@@ -42,6 +42,7 @@ def remove_repeats(
     whole_characters: bool = False,
     bucket_bytes: int = 8 << 20,
     frequent: int = 4096,
+    fan_in: int = 16384,
 ) -> DataFrame:
     """Add `removed`, the maximal byte ranges of each `text` that are covered by strings of `length`
     bytes which also start in a document of smaller `doc_id`, and `kept`, the bytes that remain.
@@ -50,14 +51,14 @@ def remove_repeats(
     the ranges shrink so that `kept` is valid UTF-8. A null text is empty. Rows that share an id
     remove nothing from each other, and a null id comes after all others. All rows and columns stay,
     but the added ones replace any of the same name. A task's memory follows the longest text.
-    `bucket_bytes` of the corpus make one bucket, and a trigger is `frequent` above that many
-    occurrences; neither changes the result.
+    `bucket_bytes` of the corpus make one bucket, about `fan_in` blocks share one, and a trigger is
+    `frequent` above that many occurrences; none of them changes the result.
     """
     parsing, carried = Parsing(length), Carried(documents, text, _ADDED)
     id_column = 1 + documents.drop("removed", "kept").columns.index("doc_id")
     blocks = as_work_table(carried.inputs.mapInArrow(_store, "block long, size long, rows binary"))
-    (total,) = blocks.agg(F.sum("size")).first()
-    buckets = max(1, math.ceil((total or 0) / bucket_bytes))
+    count, total = blocks.agg(F.count("*"), F.sum("size")).first()
+    level = Level(count, math.ceil((total or 0) / bucket_bytes), fan_in)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
         for batch in batches:
@@ -65,32 +66,25 @@ def remove_repeats(
                 yield _Block(batch.slice(index, 1), id_column, parsing)
 
     def answers(
-        asking: DataFrame,
-        name: str,
-        ask: Callable[[_Block], Questions],
-        answer: Callable[[np.ndarray], np.ndarray],
+        asking: DataFrame, name: str, ask: Callable[[_Block], Questions], inquiry: Inquiry
     ) -> DataFrame:
         """The blocks with the answers to their questions, in the order asked, as column `name`."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_messages(block.number, ask(block), buckets) for block in opened(batches))
-
-        def reply(messages: pa.Table) -> pa.Table:
-            return _replies(messages, answer)
+            for block in opened(batches):
+                salt = xxhash.xxh3_64_intdigest(block.number.to_bytes(8))
+                yield level.messages(block.number, salt, ask(block))
 
-        schema = "block long, bucket long, body binary"
-        replies = asking.mapInArrow(send, schema).groupBy("bucket").applyInArrow(reply, schema)
-        in_order = F.sort_array(F.collect_list(F.struct("bucket", "body")))["body"].alias(name)
-        return asking.join(as_work_table(replies.groupBy("block").agg(in_order)), "block", "left")
+        replies = replies_to(asking.mapInArrow(send, MESSAGES), inquiry, level)
+        in_order = F.sort_array(F.collect_list(F.struct("receiver", "body")))["body"].alias(name)
+        by_block = replies.groupBy(F.col("sender").alias("block")).agg(in_order)
+        return asking.join(as_work_table(by_block), "block", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (block.without_repeats(whole_characters) for block in opened(batches))
 
-    def judge(body: np.ndarray) -> np.ndarray:
-        return parsing.judge(body.reshape(-1, parsing.width))
-
-    blocks = answers(blocks, "spread", _Block.trigger_counts, lambda body: _spread(body, frequent))
-    blocks = answers(blocks, "verdicts", lambda block: block.shared_phrases()[0], judge)
+    blocks = answers(blocks, "spread", _Block.trigger_counts, _how_widespread(frequent))
+    blocks = answers(blocks, "verdicts", lambda block: block.shared_phrases()[0], _seen(parsing))
     return carried.restore(blocks.mapInArrow(cut, carried.schema))
 
 
@@ -111,9 +105,8 @@ class _Block:
         self._triggers = fingerprints(self._data, self._phrases[1], parsing.window)
 
     def trigger_counts(self) -> Questions:
-        """Each distinct trigger as the half of its hash that does not route it, and its count."""
-        triggers, counts = np.unique(self._triggers, return_counts=True)
-        return triggers, np.stack([triggers.astype("<u4"), counts.astype("<u4")], axis=1)
+        """Each distinct trigger with its count."""
+        return _counted(*np.unique(self._triggers, return_counts=True))
 
     def shared_phrases(self) -> tuple[Questions, Restore]:
         """The records to be judged, and how their verdicts become one per phrase."""
@@ -190,31 +183,40 @@ def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_batch([number], [rows.column(0).nbytes], [sink.getvalue().to_pybytes()])
 
 
-def _messages(block: int, questions: Questions, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that a block has questions for."""
-    routes, rows = questions
-    bucket = ((routes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    starts = np.flatnonzero(changes(bucket))
-    bodies = as_binary(rows.ravel(), np.append(starts, len(rows)) * rows.shape[1])
-    return as_batch(np.full(len(starts), block), bucket[starts], bodies)
+def _counted(triggers: np.ndarray, counts: np.ndarray) -> Questions:
+    """Each trigger as the half of its hash that does not route it, and its count in 32 bits."""
+    counts = counts.clip(0, np.iinfo(np.uint32).max)
+    return triggers, np.stack([triggers.astype("<u4"), counts.astype("<u4")], axis=1).view(np.uint8)
+
+
+def _how_widespread(frequent: int) -> Inquiry:
+    """Whether a trigger is unique, shared or frequent. A clash of hashes only costs work."""
+
+    def add_up(questions: Questions) -> Merged:
+        routes, rows = questions
+        triggers, number = np.unique(routes, return_inverse=True)
+        totals = np.bincount(number, rows.view("<u4")[:, 1])
+        return _counted(triggers, totals), lambda spread: spread[number]
+
+    def answer(rows: np.ndarray) -> np.ndarray:
+        triggers, counts = rows.view("<u4").T
+        number = np.unique(triggers, return_inverse=True)[1]
+        totals = np.bincount(number, counts)
+        spread = np.select([totals == 1, totals <= frequent], [_UNIQUE, _SHARED], _FREQUENT)
+        return spread.astype(np.uint8)[number]
+
+    return Inquiry(width=8, merge=add_up, answer=answer, answer_type=np.uint8)
 
 
-def _replies(messages: pa.Table, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-    """A bucket's messages with one answer in place of each question."""
-    body, offsets = flat_bytes(messages["body"].combine_chunks())
-    answers = answer(body)
-    return messages.set_column(
-        2, "body", as_binary(answers, offsets // (len(body) // len(answers)))
-    )
+def _seen(parsing: Parsing) -> Inquiry:
+    """Which strings of a record also start in an earlier document."""
 
+    def keep_first_owners(questions: Questions) -> Merged:
+        routes, records = questions
+        distinct, restore = parsing.merge_equal(records)
+        return (routes[parsing.one_of_each(records)], distinct), restore
 
-def _spread(body: np.ndarray, frequent: int) -> np.ndarray:
-    """Whether each trigger is unique, shared or frequent. A clash of hashes only costs work."""
-    triggers, counts = body.view("<u4").reshape(-1, 2).T
-    number = np.unique(triggers, return_inverse=True)[1]
-    totals = np.bincount(number, counts)
-    spread = np.select([totals == 1, totals <= frequent], [_UNIQUE, _SHARED], _FREQUENT)
-    return spread.astype(np.uint8)[number]
+    return Inquiry(parsing.width, keep_first_owners, parsing.judge, np.uint32)
 
 
 def _shrunk_to_characters(

@@ -34,6 +34,14 @@ def test_removed_ranges_equal_brute_force(spark, length, frequent):
     assert {row.doc_id: (list(map(tuple, row.removed)), row.kept) for row in found} == expected
 
 
+def test_levels_of_relays_change_no_range(spark):
+    texts = repetitive_texts(50)
+    source = documents(spark, texts).repartition(7)
+    found = remove_repeats(source, bucket_bytes=20_000, frequent=6, fan_in=2).collect()
+    expected = brute_force.repeats(list(enumerate(texts)), 50)
+    assert {row.doc_id: (list(map(tuple, row.removed)), row.kept) for row in found} == expected
+
+
 def test_odd_ids_and_columns_and_whole_characters(spark):
     # Both pairs of accented letters have one byte in common.
     shared = "0123456789" * 6
