@@ -151,11 +151,14 @@ def _with_rarest_values(sketches: DataFrame) -> DataFrame:
 def _overlap_links(posted: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Links that connect all sketches which share enough values, and a few more."""
     different = "transform(bitmap, (word, i) -> bit_count(word ^ leader.bitmap[i]))"
-    follows = F.expr(
+    close = F.expr(
         f"aggregate({different}, 0, (total, bits) -> total + bits)"
         f" <= least(size, {similarity.k}) + least(leader.size, {similarity.k})"
         " - 2 * greatest(overlap, leader.overlap)"
     )
+    # Guests need not meet each other, so each must pass both tests that link it to the leader.
+    sizes = ("size", "leader.size")
+    follows = similarity.reached(F.least(*sizes), F.greatest(*sizes)) & close
 
     def connect(tiles: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
         return _connect_by_overlap(tiles, np.cumsum(starts), similarity)

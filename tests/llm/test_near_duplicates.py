@@ -2,12 +2,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm import links
 from runlens.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from runlens.llm.shingles import Similarity
+from runlens.llm.shingles import Similarity, shingle_sets
 from tests.llm import brute_force
 from tests.llm.brute_force import DOCUMENTS, by_first_column, documents, prose, table
 
@@ -35,6 +36,19 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark, many_partitions):
     assert by_first_column(found) == brute_force.near_duplicates(rows, words=2)
 
 
+def test_a_chain_of_truncated_copies_stays_linked_in_a_crowd_of_many_blocks(spark):
+    # A made-up text with its least hashes first, so that copies of any length have one sketch.
+    vocabulary = [f"word{number}" for number in range(400)]
+    words = [vocabulary[place] for place in np.argsort(shingle_sets(pa.array(vocabulary), 1)[0])]
+    texts = [" ".join(words[:size]) for size in (70, 85, 100, 120, 145, 175, 210, 256, 320)]
+    texts += [" ".join([*words[:-1], f"ending{number}"]) for number in range(80)]
+    rows = list(enumerate(texts))
+    found = near_duplicates(table(spark, DOCUMENTS, rows), words=1, block_size=8)
+    expected = brute_force.near_duplicates(rows, words=1)
+    assert {component for _, component, _ in expected.values()} == {0}
+    assert by_first_column(found) == expected
+
+
 def test_a_blank_row_does_not_displace_the_text_of_its_id(spark):
     text = prose(1, 40)
     rows = [(1, None), (1, ""), (1, text), (1, text), (2, text), (3, None), (None, text)]
