@@ -1,14 +1,15 @@
 """For a failure that nobody has fixed yet, the most similar one that an engineer has.
 
 Similarity is the Jaccard index of the words of two errors. Errors come from a few templates, so
-almost all pairs share words. Failures with the same words count once, and the others meet through
-MinHash bands: under each of many hash functions, a set is filed by its least 1, 2, 4 and 8 words.
-Long keys find close matches and short ones distant matches. Each bucket offers only its smallest
-solved sets, which have the fewest words to differ in, so a set gets a bounded number of candidates
-however many there are. The exact index then picks among them.
+almost all pairs share words. Failures with the same words count once, and two steps follow:
+
+1. MinHash bands give each set a first match cheaply. Under each of many hash functions, a set is
+   filed by its least 1, 2, 4 and 8 words, and each bucket offers its smallest solved sets.
+2. An exact prefix-filter join (Bayardo, Ma and Srikant, 2007) finds the best of all solved sets.
+   The first match only tells how similar that must be, and so how few rare words to join on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.text import word_set
@@ -18,6 +19,7 @@ from runlens.session import as_work_table, cut_lineage
 
 _KEY_LENGTHS = (1, 2, 4, 8)
 _OFFERS_PER_BUCKET = 2
+_BLOCK_ROWS = 512
 
 
 def similar_reviewed_failures(
@@ -25,8 +27,8 @@ def similar_reviewed_failures(
 ) -> DataFrame:
     """One row per unsolved failure, with a solved one's id, `similarity` and `fix_note`, or nulls.
 
-    The similarity is exact and at least `min_similarity`. The match is nearly always the best or
-    close to it, and the more surely the more `bands` there are.
+    The match is the best there is, and null only if none reaches `min_similarity` or shares a word.
+    The similarity is exact. `bands` changes the work and never the result.
     """
     failures = cut_lineage(
         runs.where("is_failure")
@@ -40,14 +42,18 @@ def similar_reviewed_failures(
     solved = sets.where("solution IS NOT NULL")
     matches = solved.selectExpr("set_id AS match_id", "words AS match_words", "solution")
     shared = F.size(F.array_intersect("words", "match_words"))
-    near = (
+    floors = as_work_table(
         _candidates(sets, bands)
         .join(matches, "match_id")
         .join(sets.select("set_id", "words"), "set_id")
-        .withColumn("similarity", shared / F.size(F.array_union("words", "match_words")))
-        .where(F.col("similarity") >= min_similarity)
+        .groupBy("set_id")
+        .agg(F.max(shared / F.size(F.array_union("words", "match_words"))).alias("floor"))
+    )
+    best = (
+        _best_matches(_tails(sets), floors, min_similarity)
+        .join(matches, "match_id")
+        .join(sets.select("set_id", "words"), "set_id")
     )
-    best = top_per_group(near, ["set_id"], [F.desc("similarity"), "match_id"], 1)
     answers = solved.select("words", "solution", F.lit(1.0).alias("similarity")).union(
         best.select("words", "solution", "similarity")
     )
@@ -60,14 +66,18 @@ def similar_reviewed_failures(
     )
 
 
-def _candidates(sets: DataFrame, bands: int) -> DataFrame:
-    """Pairs of an unsolved `set_id` and the `match_id` of a solved set that shares a bucket."""
-    members = sets.selectExpr(
+def _members(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr(
         "set_id",
         "size(words) AS size",
         "solution IS NOT NULL AS is_solved",
         "explode(words) AS word",
     )
+
+
+def _candidates(sets: DataFrame, bands: int) -> DataFrame:
+    """Pairs of an unsolved `set_id` and the `match_id` of a solved set that shares a bucket."""
+    members = _members(sets)
     # A word that no solved set has could only spoil a key. Stored, so that hot words can be split.
     known = as_work_table(members.where("is_solved").select("word").distinct())
     hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64("band", word)))
@@ -88,3 +98,79 @@ def _candidates(sets: DataFrame, bands: int) -> DataFrame:
         .select("set_id", "match_id")
         .distinct()
     )
+
+
+def _tails(sets: DataFrame) -> DataFrame:
+    """Each `word` of each set with its `tail`: itself and the set's commoner words.
+
+    All that two sets share lies in the tails of their rarest shared word. Words that no solved set
+    has count only towards the `size`.
+    """
+    members = _members(sets)
+    popularity = as_work_table(members.where("is_solved").groupBy("word").count())
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    ordered = as_work_table(
+        members.join(popularity, "word")
+        .groupBy("set_id", "size", "is_solved")
+        .agg(rarest_first.alias("words"))
+    )
+    return ordered.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
+        "set_id", "size", "is_solved", "word", "slice(words, place + 1, size(words)) AS tail"
+    )
+
+
+def _best_matches(tails: DataFrame, floors: DataFrame, min_similarity: float) -> DataFrame:
+    """For each unsolved `set_id` that has one, the best `match_id` and its `similarity`."""
+    hopeful = as_work_table(
+        tails.where("NOT is_solved")
+        .join(floors, "set_id", "left")
+        .withColumn("floor", F.greatest("floor", F.lit(min_similarity)))
+        .where("size(tail) / size >= floor")
+    )
+    asks = as_work_table(hopeful.groupBy("word", "tail", "size").agg(F.min("floor").alias("floor")))
+    # Solved sets with one tail share the same words through it, so none can beat the smallest.
+    offers = as_work_table(
+        tails.where(F.col("is_solved") & (F.size("tail") / F.col("size") >= min_similarity))
+        .groupBy("word", F.col("tail").alias("match_tail"))
+        .agg(F.min(F.struct("size", "set_id")).alias("match"))
+    )
+    at_most = _jaccard(F.least(F.size("tail"), F.size("match_tail")))
+    similarity = _jaccard(F.size(F.array_intersect("tail", "match_tail")))
+    closest = F.min(F.struct((-F.col("similarity")).alias("negated"), "match.set_id"))
+    by_tail = as_work_table(
+        _joined_in_tiles(asks, offers)
+        .where(at_most >= F.col("floor"))
+        .withColumn("similarity", similarity)
+        .where("similarity >= floor")
+        .groupBy("tail", "size")
+        .agg(F.max("similarity").alias("similarity"), closest["set_id"].alias("match_id"))
+    )
+    found = hopeful.join(by_tail, ["tail", "size"]).select("set_id", "match_id", "similarity")
+    return top_per_group(found, ["set_id"], [F.desc("similarity"), "match_id"], 1)
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("match.size") - shared)
+
+
+def _joined_in_tiles(asks: DataFrame, offers: DataFrame) -> DataFrame:
+    """All pairs with one `word`. Both sides are salted into blocks, and a tile is one of each."""
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("word").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias(f"{side}_blocks"))
+
+    grid = as_work_table(blocks(asks, "ask").join(blocks(offers, "offer"), "word"))
+    tile = ["word", "ask_block", "offer_block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(grid, "word")
+            .select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), f"{own}_blocks").alias(f"{own}_block"),
+                F.expr(f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block"),
+            )
+            .repartition(*tile)
+        )
+
+    return dealt(asks, "ask", "offer").join(dealt(offers, "offer", "ask"), tile)

@@ -3,7 +3,9 @@ import math
 import random
 import re
 from datetime import datetime, timedelta
+from itertools import combinations
 from statistics import fmean
+from string import ascii_lowercase
 
 import pytest
 
@@ -144,6 +146,40 @@ def test_similar_failures_against_all_pairs(spark, bands, tolerance):
     assert_close_to_best(result, messages, notes, tolerance)
 
 
+def test_smaller_solved_variants_do_not_hide_the_best_match(spark):
+    # Made-up errors. The best match has a whole template, and many smaller ones lack a word of it.
+    messages = {}
+    for name, added in (("close", 2), ("distant", 45)):
+        words = [name + "".join(letters) for letters in combinations("abcdefghijklmn", 2)]
+        template, details = words[:45], words[45 : 45 + added]
+        messages |= {name: " ".join(template), f"{name} best": " ".join(template + details)}
+        for gone in template:
+            messages[gone] = " ".join(word for word in template + details if word != gone)
+    notes = {key: f"note {key}" for key in messages if key not in ("close", "distant")}
+    reviews = [(1, key, NOW, None, note) for key, note in notes.items()]
+    result = precedents.similar_reviewed_failures(
+        staged(spark, [failure(key, text) for key, text in messages.items()]),
+        frame(spark, schemas.INCIDENT_REVIEWS, reviews),
+    )
+    assert keyed(result, "match_query_id", "similarity", "fix_note") == {
+        "close": ("close best", 45 / 47, "note close best"),
+        "distant": ("distant best", 0.5, "note distant best"),
+    }
+
+
+def test_one_band_and_many_tiles_still_find_every_best_match(spark, monkeypatch):
+    monkeypatch.setattr(precedents, "_BLOCK_ROWS", 4)
+    rng = random.Random(3)
+    messages = {str(i): " ".join(rng.sample(ascii_lowercase[:16], 1 + i % 9)) for i in range(600)}
+    notes = {str(i): f"note {i}" for i in range(200)}
+    result = precedents.similar_reviewed_failures(
+        staged(spark, [failure(key, text) for key, text in messages.items()]),
+        frame(spark, schemas.INCIDENT_REVIEWS, [(1, key, NOW, None, notes[key]) for key in notes]),
+        bands=1,
+    )
+    assert_close_to_best(result, messages, notes, tolerance=0)
+
+
 def test_similar_failures_of_the_log(spark, source_dir, duck):
     failed = duck.sql(statement("runs")).filter("is_failure").select("query_id, error_message")
     notes = duck.sql(
