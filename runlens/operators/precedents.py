@@ -7,6 +7,9 @@ almost all pairs share words. Failures with the same words count once, and two s
    filed by its least 1, 2, 4 and 8 words, and each bucket offers its smallest solved sets.
 2. An exact prefix-filter join (Bayardo, Ma and Srikant, 2007) finds the best of all solved sets.
    The first match only tells how similar that must be, and so how few rare words to join on.
+
+Nothing here is broadcast. Lists of template words take a few bytes each in Parquet and hundreds in
+memory, so a table that Spark takes for small can fill the driver.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,38 +37,44 @@ def similar_reviewed_failures(
         runs.where("is_failure")
         .select("query_id", word_set("error_message").alias("words"))
         .where(F.size("words") > 0)
-        .join(latest_fix_notes(reviews).drop("fixed_at"), "query_id", "left")
+        .join(_shuffled(latest_fix_notes(reviews).drop("fixed_at")), "query_id", "left")
     )
     solution = F.when(F.isnotnull("fix_note"), F.struct("query_id", "fix_note"))
     set_id = F.min("query_id").alias("set_id")
     sets = cut_lineage(failures.groupBy("words").agg(set_id, F.min(solution).alias("solution")))
     solved = sets.where("solution IS NOT NULL")
     matches = solved.selectExpr("set_id AS match_id", "words AS match_words", "solution")
+    set_words = sets.select("set_id", "words")
     shared = F.size(F.array_intersect("words", "match_words"))
     floors = as_work_table(
         _candidates(sets, bands)
-        .join(matches, "match_id")
-        .join(sets.select("set_id", "words"), "set_id")
+        .join(_shuffled(matches), "match_id")
+        .join(_shuffled(set_words), "set_id")
         .groupBy("set_id")
         .agg(F.max(shared / F.size(F.array_union("words", "match_words"))).alias("floor"))
     )
     best = (
         _best_matches(_tails(sets), floors, min_similarity)
-        .join(matches, "match_id")
-        .join(sets.select("set_id", "words"), "set_id")
+        .join(_shuffled(matches), "match_id")
+        .join(_shuffled(set_words), "set_id")
     )
     answers = solved.select("words", "solution", F.lit(1.0).alias("similarity")).union(
         best.select("words", "solution", "similarity")
     )
     return (
         failures.where("fix_note IS NULL")
-        .join(answers, "words", "left")
+        .join(_shuffled(answers), "words", "left")
         .selectExpr(
             "query_id", "solution.query_id AS match_query_id", "similarity", "solution.fix_note"
         )
     )
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """`rows`, marked so that neither side of a join with them passes through the driver."""
+    return rows.hint("merge")
+
+
 def _members(sets: DataFrame) -> DataFrame:
     return sets.selectExpr(
         "set_id",
@@ -83,7 +92,7 @@ def _candidates(sets: DataFrame, bands: int) -> DataFrame:
     hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64("band", word)))
     keys = F.array(*(F.xxhash64(F.slice("hashes", 1, length)) for length in _KEY_LENGTHS))
     filed = (
-        members.join(known, "word", "left_semi")
+        members.join(_shuffled(known), "word", "left_semi")
         .groupBy("set_id", "size", "is_solved")
         .agg(F.collect_list("word").alias("words"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
@@ -92,9 +101,10 @@ def _candidates(sets: DataFrame, bands: int) -> DataFrame:
     )
     smallest = ["size", "set_id"]
     offers = top_per_group(filed.where("is_solved"), ["bucket"], smallest, _OFFERS_PER_BUCKET)
+    offers = as_work_table(offers.selectExpr("bucket", "set_id AS match_id"))
     return (
         filed.where("NOT is_solved")
-        .join(as_work_table(offers.selectExpr("bucket", "set_id AS match_id")), "bucket")
+        .join(_shuffled(offers), "bucket")
         .select("set_id", "match_id")
         .distinct()
     )
@@ -110,7 +120,7 @@ def _tails(sets: DataFrame) -> DataFrame:
     popularity = as_work_table(members.where("is_solved").groupBy("word").count())
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     ordered = as_work_table(
-        members.join(popularity, "word")
+        members.join(_shuffled(popularity), "word")
         .groupBy("set_id", "size", "is_solved")
         .agg(rarest_first.alias("words"))
     )
@@ -123,7 +133,7 @@ def _best_matches(tails: DataFrame, floors: DataFrame, min_similarity: float) ->
     """For each unsolved `set_id` that has one, the best `match_id` and its `similarity`."""
     hopeful = as_work_table(
         tails.where("NOT is_solved")
-        .join(floors, "set_id", "left")
+        .join(_shuffled(floors), "set_id", "left")
         .withColumn("floor", F.greatest("floor", F.lit(min_similarity)))
         .where("size(tail) / size >= floor")
     )
@@ -145,7 +155,8 @@ def _best_matches(tails: DataFrame, floors: DataFrame, min_similarity: float) ->
         .groupBy("tail", "size")
         .agg(F.max("similarity").alias("similarity"), closest["set_id"].alias("match_id"))
     )
-    found = hopeful.join(by_tail, ["tail", "size"]).select("set_id", "match_id", "similarity")
+    found = hopeful.join(_shuffled(by_tail), ["tail", "size"])
+    found = found.select("set_id", "match_id", "similarity")
     return top_per_group(found, ["set_id"], [F.desc("similarity"), "match_id"], 1)
 
 
@@ -159,12 +170,12 @@ def _joined_in_tiles(asks: DataFrame, offers: DataFrame) -> DataFrame:
     def blocks(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("word").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias(f"{side}_blocks"))
 
-    grid = as_work_table(blocks(asks, "ask").join(blocks(offers, "offer"), "word"))
+    grid = as_work_table(blocks(asks, "ask").join(_shuffled(blocks(offers, "offer")), "word"))
     tile = ["word", "ask_block", "offer_block"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(grid, "word")
+            rows.join(_shuffled(grid), "word")
             .select(
                 *rows.columns,
                 F.pmod(F.xxhash64(*rows.columns), f"{own}_blocks").alias(f"{own}_block"),
@@ -173,4 +184,4 @@ def _joined_in_tiles(asks: DataFrame, offers: DataFrame) -> DataFrame:
             .repartition(*tile)
         )
 
-    return dealt(asks, "ask", "offer").join(dealt(offers, "offer", "ask"), tile)
+    return dealt(asks, "ask", "offer").join(_shuffled(dealt(offers, "offer", "ask")), tile)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runlens.operators import staging
 from runlens.operators.search import build_search_index
 from runlens.plans import loads
-from runlens.queries import incidents, reports, search
+from runlens.queries import incidents, learning, reports, search
 from runlens.queries.inputs import AS_OF, Inputs
 from runlens.session import as_work_table, cut_lineage
 
@@ -22,6 +22,15 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(spark, plan, monkeypatch):
+    """The plan of every frame that is written, in order."""
+    texts, writer_of = [], type(spark.range(0)).write.fget
+    recording = property(lambda rows: texts.append(plan(rows)) or writer_of(rows))
+    monkeypatch.setattr(type(spark.range(0)), "write", recording)
+    return texts
+
+
 def test_a_load_pushes_its_time_limit_into_the_scan(spark, source_dir, plan):
     window = staging.after_high_water_mark(Inputs(spark, source_dir).log(), AS_OF)
     text = plan(staging.stage_query_history(window))
@@ -86,3 +95,11 @@ def test_filters_on_tag_fields_do_not_read_the_tag_again(spark, source_dir, plan
 )
 def test_joins_are_equi_joins_and_rows_stay_in_the_jvm(spark, source_dir, plan, query):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan(query(spark, source_dir)))
+
+
+def test_the_words_of_failures_never_pass_through_the_driver(
+    spark, source_dir, plan, written_plans
+):
+    result = learning.similar_reviewed_failures(spark, source_dir)
+    assert written_plans
+    assert not any("Broadcast" in text for text in [*written_plans, plan(result)])
