@@ -1,5 +1,8 @@
 """Build invocations and the dependencies between their models."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ SUMMARY_INPUTS = (*_NODE_INPUTS, "end_time", "gb_scanned", "is_failure", "failur
 CRITICAL_PATH_INPUTS = (*_NODE_INPUTS, "dbt_resource_type")
 RETRY_INPUTS = (*CRITICAL_PATH_INPUTS, "query_type", "is_failure", "is_success")
 
+# The most dependencies of one invocation that a single task follows.
+_LINKS_PER_WALK = 100_000
+
 
 def invocation_summary(runs: DataFrame) -> DataFrame:
     """Per invocation: its span, work and cost, and the first node that failed."""
@@ -93,7 +99,7 @@ def invocation_critical_path(runs: DataFrame, model_refs: DataFrame) -> DataFram
         .groupBy("dbt_invocation_id", F.col("dbt_model_name").alias("model"))
         .agg(F.min("start_time").alias("start"), millis.cast("long").alias("weight"))
     )
-    linked = _growing_chains(as_work_table(_links(models, model_refs)))
+    linked = _chains(as_work_table(_links(models, model_refs)))
     alone = models.selectExpr("dbt_invocation_id", "model", "weight AS chain", "true AS is_alone")
     longest = F.min(F.struct((-F.col("chain")).alias("shortfall"), "model"))
     return (
@@ -135,6 +141,7 @@ def _links(models: DataFrame, model_refs: DataFrame) -> DataFrame:
         .selectExpr(
             invocation,
             "reader.model",
+            "reader.start",
             "reader.weight",
             "source.model AS parent",
             "source.weight AS parent_weight",
@@ -142,6 +149,46 @@ def _links(models: DataFrame, model_refs: DataFrame) -> DataFrame:
     )
 
 
+def _chains(links: DataFrame) -> DataFrame:
+    """Chains that end in each model, among them the longest.
+
+    The links are shuffled once however long the chains are. Only an invocation that is too large
+    for one task is left to repeated joins, which spread it over many.
+    """
+    invocation = "dbt_invocation_id"
+    large = as_work_table(links.groupBy(invocation).count().where(F.col("count") > _LINKS_PER_WALK))
+    if large.isEmpty():
+        return _walked_chains(links)
+    grown = _growing_chains(as_work_table(links.join(large, invocation, "left_semi")))
+    return _walked_chains(links.join(large, invocation, "left_anti")).union(grown)
+
+
+def _walked_chains(links: DataFrame) -> DataFrame:
+    """The longest chain that ends in each link.
+
+    A parent starts before its readers, so in order of start its own longest chain is known by then.
+    """
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, longest = None, {}
+        for batch in batches:
+            chains = []
+            rows = zip(*batch.to_pydict().values(), strict=True)
+            for invocation, model, weight, parent, parent_weight in rows:
+                if invocation != current:
+                    current, longest = invocation, {}
+                chains.append(longest.get(parent, parent_weight) + weight)
+                longest[model] = max(chains[-1], longest.get(model, 0))
+            yield batch.select([0, 1]).append_column("chain", pa.array(chains, pa.int64()))
+
+    return (
+        links.repartition("dbt_invocation_id")
+        .sortWithinPartitions("dbt_invocation_id", "start")
+        .select("dbt_invocation_id", "model", "weight", "parent", "parent_weight")
+        .mapInArrow(walk, "dbt_invocation_id string, model string, chain long")
+    )
+
+
 def _growing_chains(links: DataFrame) -> DataFrame:
     """Chains that end in each model, among them the longest.
 

@@ -86,3 +86,32 @@ def test_critical_paths_equal_a_recursive_search(spark):
         staged(spark, rows), frame(spark, schemas.MODEL_REFS, refs)
     )
     assert keyed(paths, *paths.columns[1:], by="dbt_invocation_id") == expected
+
+
+def chained_builds(spark, lengths):
+    """For each length, an invocation in which every model reads the two before it."""
+    rows = [
+        run(f"{length} {step}", f"m{step}", invocation=str(length), start_time=ago(hours=99 - step))
+        for length in lengths
+        for step in range(length)
+    ]
+    refs = [(f"m{step}", f"m{step - back}") for step in range(max(lengths)) for back in (1, 2)]
+    paths = builds.invocation_critical_path(
+        staged(spark, rows), frame(spark, schemas.MODEL_REFS, refs)
+    )
+    return keyed(paths, *paths.columns[1:], by="dbt_invocation_id")
+
+
+def test_a_longer_chain_takes_no_more_passes(spark, monkeypatch):
+    stored, store = [], builds.as_work_table
+    monkeypatch.setattr(builds, "as_work_table", lambda rows: stored.append(rows) or store(rows))
+    assert chained_builds(spark, [2]) == {"2": (2, 2, "m1")}
+    passes = len(stored)
+    assert chained_builds(spark, [9]) == {"9": (9, 9, "m8")}
+    assert len(stored) == 2 * passes
+
+
+def test_an_invocation_too_large_for_one_task_is_exact_too(spark, monkeypatch):
+    monkeypatch.setattr(builds, "_LINKS_PER_WALK", 3)
+    expected = {"1": (1, 1, "m0"), "3": (3, 3, "m2"), "4": (4, 4, "m3")}
+    assert chained_builds(spark, [1, 3, 4]) == expected
