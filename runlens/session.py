@@ -6,7 +6,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +69,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-def as_work_table(rows: DataFrame) -> DataFrame:
+def as_work_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `cut_lineage`, but as a Parquet table, whose real size the optimizer can see.
 
     A checkpoint keeps the estimated size of the plan it replaces. That rules out broadcasting the
@@ -79,17 +79,22 @@ def as_work_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_work_folder(spark, "table")
     with _switched_on(spark, _SHUFFLE_CLEANUP_SETTING, _SPLIT_HOT_KEYS_SETTING):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session, and put its own values back afterwards."""
     before = {name: spark.conf.get(name) for name in settings}
-    for name in settings:
-        spark.conf.set(name, "true")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _switched_on(spark: SparkSession, *settings: str) -> AbstractContextManager[None]:
+    return configured(spark, dict.fromkeys(settings, "true"))

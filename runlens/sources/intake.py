@@ -9,6 +9,10 @@ from runlens import schemas
 from runlens.functions.tags import STRICT_JSON
 from runlens.operators.quality import require_schema, with_broken_rules
 from runlens.operators.staging import once_per_statement
+from runlens.session import as_work_table, configured
+
+# A hash has eight bytes, so this many make a broadcast of some tens of megabytes.
+_MAX_BROADCAST_HASHES = 1_000_000
 
 
 class Intake(NamedTuple):
@@ -22,7 +26,7 @@ def load_log_export(spark: SparkSession, folder: str, target: str) -> Intake:
     """Load all JSON-lines files below `folder` under the log's schema, each statement once.
 
     A line that is malformed, or lacks `query_id` or `start_time`, is quarantined as `raw_line` with
-    its `source_file`. Other keys than the log's are ignored.
+    its `source_file`. Other keys than the log's are ignored. The files may be compressed.
     """
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"}
     parsed = F.from_json("value", schemas.declare(schemas.LOG, malformed=schemas.TEXT), options)
@@ -35,9 +39,9 @@ def load_log_export(spark: SparkSession, folder: str, target: str) -> Intake:
             F.when(is_unreadable, F.col("file_path")).alias("source_file"),
             F.when(is_unreadable, F.col("value")).alias("raw_line"),
         )
-        .distinct()
     )
-    accepted, quarantined = _write_split(lines, F.isnull("raw_line"), target)
+    distinct = _without_copies(as_work_table(lines, "zstd"), F.xxhash64("query_id", "raw_line"))
+    accepted, quarantined = _write_split(distinct, F.isnull("raw_line"), target)
     return Intake(accepted.select(schemas.LOG.names), quarantined.select("source_file", "raw_line"))
 
 
@@ -52,10 +56,25 @@ def validate_query_history(history: DataFrame, target: str) -> Intake:
     return Intake(accepted.drop("reasons"), quarantined)
 
 
+def _without_copies(rows: DataFrame, row_hash: Column) -> DataFrame:
+    """The distinct rows. While copies are rare, only the rows that share a hash are shuffled."""
+    counts = rows.groupBy(row_hash.alias("shared_hash")).count()
+    shared = as_work_table(counts.where("count > 1").select("shared_hash"))
+    if shared.count() > _MAX_BROADCAST_HASHES:
+        return rows.distinct()
+    single, suspect = (
+        rows.join(F.broadcast(shared), row_hash == F.col("shared_hash"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(suspect.distinct())
+
+
 def _write_split(rows: DataFrame, is_accepted: Column, target: str) -> Intake:
     """Write both parts in one pass, as partitions of `target`, which must not exist yet."""
     checked = rows.withColumn("verdict", F.when(is_accepted, "accepted").otherwise("quarantined"))
-    checked.write.partitionBy("verdict").parquet(target)
+    # With a file open for each part, a task need not sort its rows by verdict first.
+    with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        checked.write.partitionBy("verdict").parquet(target, compression="zstd")
     stored = rows.sparkSession.read.schema(checked.schema).parquet(target)
     parts = (stored.where(F.col("verdict") == part).drop("verdict") for part in Intake._fields)
     return Intake(*parts)

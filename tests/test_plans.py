@@ -11,6 +11,8 @@ from runlens.plans import loads
 from runlens.queries import incidents, learning, reports, search
 from runlens.queries.inputs import AS_OF, Inputs
 from runlens.session import as_work_table, cut_lineage
+from runlens.sources import intake
+from tests.builders import listed, log, run
 
 
 @pytest.fixture
@@ -31,6 +33,11 @@ def written_plans(spark, plan, monkeypatch):
     return texts
 
 
+def shuffles_of(column, text):
+    """How many shuffles of a plan carry `column`."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", text))
+
+
 def test_a_load_pushes_its_time_limit_into_the_scan(spark, source_dir, plan):
     window = staging.after_high_water_mark(Inputs(spark, source_dir).log(), AS_OF)
     text = plan(staging.stage_query_history(window))
@@ -103,3 +110,15 @@ def test_the_words_of_failures_never_pass_through_the_driver(
     result = learning.similar_reviewed_failures(spark, source_dir)
     assert written_plans
     assert not any("Broadcast" in text for text in [*written_plans, plan(result)])
+
+
+@pytest.mark.parametrize(("most_hashes", "is_sifted"), [(10, True), (0, False)])
+def test_an_export_with_few_copies_shuffles_only_those(
+    spark, tmp_path, monkeypatch, written_plans, most_hashes, is_sifted
+):
+    monkeypatch.setattr(intake, "_MAX_BROADCAST_HASHES", most_hashes)
+    rows = [run("single"), run("copy"), run("copy"), run("unlike"), run("unlike", seconds=2)]
+    log(spark, rows).write.json(str(tmp_path / "export"), compression="gzip")
+    parts = intake.load_log_export(spark, str(tmp_path / "export"), str(tmp_path / "loaded"))
+    assert listed(parts.accepted) == listed(log(spark, rows).drop("logged_at").distinct())
+    assert ("BroadcastHashJoin LeftAnti" in written_plans[-1]) == is_sifted
