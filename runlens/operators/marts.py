@@ -1,6 +1,6 @@
 """The two marts: one row per run, and one health row per model, materialization and warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -55,14 +55,18 @@ _MERGES = {
 }
 
 
-def run_metrics(staged: DataFrame, incidents: DataFrame) -> DataFrame:
+def run_metrics(
+    staged: DataFrame, incidents: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Every run with the category of its incident, or null if it is none.
 
     Most runs are healthy and can have no incident, so only the others are shuffled for the join.
+    `regroup` is applied to those afterwards; the healthy runs stay in the tasks that read them.
     """
     runs, troubled = staged.selectExpr(*schemas.METRIC_RUNS.names), is_incident().eqNullSafe(True)
     categories = incidents.select("query_id", "failure_category")
     categorised = runs.where(troubled).join(categories, "query_id", "left")
+    categorised = regroup(categorised) if regroup else categorised
     return categorised.unionByName(runs.where(~troubled), allowMissingColumns=True)
 
 

@@ -60,14 +60,22 @@ def built_models(store: Store, sources: Sources) -> dict[str, DataFrame]:
 
 def rebuild_marts(store: Store, as_of: datetime) -> None:
     """Overwrite both marts from the stored runs and incidents."""
-    rebuild_run_metrics(store, store.staged_runs.read())
+    rebuild_run_metrics(store)
     rebuild_model_health(store, store.run_metrics.read(), as_of)
 
 
-def rebuild_run_metrics(store: Store, runs: DataFrame) -> None:
-    """Overwrite the run-level mart, with the categories of the incident table if there is one."""
+def rebuild_run_metrics(store: Store, runs: DataFrame | None = None) -> None:
+    """Overwrite the run-level mart, with the categories of the incident table if there is one.
+
+    By default the runs are those of the staged table, which holds them by period already.
+    """
     UNSUMMED_RUNS.extend(store, ALL_TIME)
-    store.run_metrics.overwrite(marts.run_metrics(runs, store.incidents.read()))
+    mart, incidents = store.run_metrics, store.incidents.read()
+    if runs is None:
+        rows = marts.run_metrics(store.staged_runs.read(), incidents, regroup=mart.gathered)
+        mart.without_gathering().overwrite(rows)
+    else:
+        mart.overwrite(marts.run_metrics(runs, incidents))
 
 
 def rebuild_model_health(store: Store, runs: DataFrame, as_of: datetime) -> None:

@@ -13,7 +13,7 @@ import math
 import secrets
 from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runlens.functions.times import instant, naive_utc, period_start
-from runlens.operators.relational import join_null_safe, no_rows
+from runlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe, no_rows
 from runlens.session import cut_lineage
 from runlens.sources.files import any_file, exists, list_names
 from runlens.sources.journal import Journal
@@ -74,6 +74,20 @@ class Table:
     key: tuple[str, ...] = ()
     # Whether a write keeps only one of the rows that are equal in key and partition.
     drops_copies: bool = False
+    # Whether a write shuffles its rows to bring those of a partition together.
+    gathers: bool = True
+
+    def without_gathering(self) -> "Table":
+        """The same table, for writing rows that are grouped by partition already.
+
+        So are the rows read from a table with the same partitions, and those from `gathered`.
+        """
+        return replace(self, gathers=False)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows`, shuffled so that those of a partition lie in few tasks."""
+        name = self.partitioning.name
+        return rows.withColumn(name, self.partitioning.value()).hint("rebalance", name).drop(name)
 
     def partitions(self) -> list[str]:
         """The stored partitions in ascending order."""
@@ -117,15 +131,14 @@ class Table:
         A key that was replaced or withdrawn stays so, whatever is appended under it.
         """
         omitted = {name: defaults[name] for name in defaults or {} if name not in rows.columns}
-        writer = self._writer(rows.withColumns(omitted))
-        # Appends with the same attempt number share a work folder, and one would then also commit
-        # the finished tasks that a killed application left there.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").parquet(self.path)
+        self._append(self._writer(rows.withColumns(omitted)))
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], among: DataFrame) -> None:
         """Append the rows whose keys are not `among` the stored rows that could have them."""
-        self.append(rows.join(among, list(keys), "left_anti"))
+        if self.drops_copies and tuple(keys) == self.key:
+            self._append_unmatched(rows, self._matches(rows, among, F.lit(0)))
+        else:
+            self.append(rows.join(among, list(keys), "left_anti"))
 
     def upsert(self, batch: DataFrame, among: DataFrame | None = None) -> None:
         """Replace the stored rows whose key is in `batch`, and insert the other batch rows.
@@ -239,26 +252,87 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _matches(self, batch: DataFrame, among: DataFrame, version: Column) -> DataFrame | None:
+        """Compare a batch with stored rows by key and `version` alone; None if none are stored.
+
+        There is a row for each key that `_is_stored`, with the batch's `_version` if it differs,
+        and one row without a key for each partition that has new keys.
+        """
+        if not (stored_rows := among.count()):
+            return None
+        name, is_stored = self.partitioning.name, F.isnotnull("_stored")
+        partition = self.partitioning.value().alias(name)
+        stored = among.select(*self.key, version.alias("_stored"))
+        # Spark's estimate for a few columns of a wide, compressed table is far too low.
+        method = "broadcast" if stored_rows <= MAX_BROADCAST_ROWS else "merge"
+        return cut_lineage(
+            self._conformed(batch)
+            .select(*self.key, partition, version.alias("_version"))
+            .join(stored.hint(method), list(self.key), "left")
+            .select(
+                *(F.when(is_stored, F.col(column)).alias(column) for column in self.key),
+                name,
+                is_stored.alias("_is_stored"),
+                F.expr("if(_version != _stored, _version, NULL) AS _version"),
+            )
+            .distinct()
+        )
+
+    def _append_unmatched(self, batch: DataFrame, matches: DataFrame | None) -> None:
+        """Append the rows with new keys. Those of a partition without any are never shuffled."""
+        if matches is None:
+            self.append(batch)
+            return
+        name = self.partitioning.name
+        partitions = matches.groupBy(name).agg(F.every("_is_stored")).collect()
+        complete = [value for value, is_complete in partitions if is_complete]
+        if len(complete) == len(partitions):
+            return
+
+        def has_new_keys(partition: Column) -> Column:
+            return ~partition.isin(complete).eqNullSafe(True)
+
+        rows = self._conformed(batch).where(has_new_keys(self.partitioning.value()))
+        stored = matches.where(F.col("_is_stored") & has_new_keys(F.col(name)))
+        if self.drops_copies:
+            self._append(self._writer(rows, stored.select(*self.key, name, "_is_stored")))
+        else:
+            self.append(rows.join(stored, list(self.key), "left_anti"))
+
+    def _append(self, writer: DataFrameWriter) -> None:
+        # Appends with the same attempt number share a work folder, and one would then also commit
+        # the finished tasks that a killed application left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.path)
+
+    def _writer(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrameWriter:
         """One shuffle gathers each partition's rows into few files, yet spreads a busy one."""
         self.partitions()  # Refuses a folder that holds something else or has another layout.
         name = self.partitioning.name
         rows = self._conformed(rows).withColumn(name, self.partitioning.value())
-        laid_out = self._once_per_key(rows) if self.drops_copies else rows.hint("rebalance", name)
-        in_order = laid_out.sortWithinPartitions(name, *self.sorted_by)
+        if self.drops_copies:
+            rows = self._once_per_key(rows, stored)
+        elif self.gathers:
+            rows = rows.hint("rebalance", name)
+        in_order = rows.sortWithinPartitions(name, *self.sorted_by)
         return in_order.write.option("compression", "zstd").partitionBy(name)
 
-    def _once_per_key(self, rows: DataFrame) -> DataFrame:
-        """Deals rows by partition and a hash of the key, so copies meet where they are written."""
+    def _once_per_key(self, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """Deals rows by partition and a hash of the key, so copies meet where they are written.
+
+        The `stored` keys are dealt with them and count as the first copies, which spares a join.
+        """
         writers = math.ceil(
             int(self.spark.conf.get("spark.sql.shuffle.partitions")) * _WRITERS_SHARE
         )
         place = (self.partitioning.name, "_writer")
-        copies = Window.partitionBy(*place, *self.key).orderBy(*self.key)
+        copies = Window.partitionBy(*place, *self.key).orderBy(F.desc("_is_stored"))
+        rows = rows.withColumn("_is_stored", F.lit(False))
+        rows = rows if stored is None else rows.unionByName(stored, allowMissingColumns=True)
         return (
             rows.withColumn("_writer", F.pmod(F.xxhash64(*self.key), F.lit(writers)))
             .repartition(*place)
             .withColumn("_is_copy", F.lag(F.lit(True)).over(copies))
-            .where("_is_copy IS NULL")
-            .drop("_writer", "_is_copy")
+            .where("_is_copy IS NULL AND NOT _is_stored")
+            .drop("_writer", "_is_copy", "_is_stored")
         )

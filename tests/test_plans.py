@@ -1,18 +1,19 @@
 """Properties of the physical plans that keep the jobs cheap on a large log."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from runlens.operators import staging
 from runlens.operators.search import build_search_index
-from runlens.plans import loads
+from runlens.plans import loads, refresh
 from runlens.queries import incidents, learning, reports, search
 from runlens.queries.inputs import AS_OF, Inputs
 from runlens.session import as_work_table, cut_lineage
 from runlens.sources import intake
-from tests.builders import listed, log, run
+from tests.builders import NOW, ago, failure, keyed, listed, log, run
 
 
 @pytest.fixture
@@ -122,3 +123,20 @@ def test_an_export_with_few_copies_shuffles_only_those(
     parts = intake.load_log_export(spark, str(tmp_path / "export"), str(tmp_path / "loaded"))
     assert listed(parts.accepted) == listed(log(spark, rows).drop("logged_at").distinct())
     assert ("BroadcastHashJoin LeftAnti" in written_plans[-1]) == is_sifted
+
+
+def test_catching_up_shuffles_its_wide_rows_once(plain_session, store, written_plans):
+    store = replace(store, spark=plain_session)
+    early = [run("old", start_time=ago(days=9)), run("recent")]
+    later = [*early, run("late", start_time=ago(days=20)), run("new"), run("new")]
+    for rows in (early, later, later):
+        loads.load_missing_runs(store, log(plain_session, rows))
+    assert set(keyed(store.staged_runs.read(), "start_time")) == {"old", "recent", "late", "new"}
+    assert [shuffles_of("query_text", text) for text in written_plans] == [1, 1]
+
+
+def test_healthy_runs_reach_the_mart_without_a_shuffle(spark, store, advisor, written_plans):
+    refresh.catch_up_refresh(store, log(spark, [run("a"), failure("b", "timeout")]), advisor, NOW)
+    assert keyed(store.run_metrics.read(), "failure_category") == {"a": None, "b": "timeout"}
+    *_, mart_plan, _ = written_plans
+    assert "Exchange" not in mart_plan[: mart_plan.index("Union")]
