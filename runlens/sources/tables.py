@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runlens.functions.times import instant, naive_utc, period_start
-from runlens.operators.relational import MAX_BROADCAST_ROWS, join_null_safe, no_rows
+from runlens.operators.relational import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    join_null_safe,
+    no_rows,
+)
 from runlens.session import cut_lineage
 from runlens.sources.files import any_file, exists, list_names
 from runlens.sources.journal import Journal
@@ -150,12 +155,12 @@ class Table:
             self.append(batch)
             return
         among, key = self.read() if among is None else among, list(self.key)
-        resent = batch.join(among.select(*key, self._fingerprint().alias("stored")), key)
-        changed = resent.where(self._fingerprint() != F.col("stored")).select(self.schema.names)
+        matches = self._matches(batch, among, self._fingerprint())
+        changed = self._changed(batch, matches)
         if (revision := self._revision()) is not None:
             returning = batch.join(revision.where("is_withdrawn"), key, "left_semi")
             changed = changed.union(returning.select(self.schema.names))
-        self.append_missing(batch, key, among)
+        self._append_unmatched(batch, matches)
         if not changed.isEmpty():
             changed = cut_lineage(changed.dropDuplicates(key))
             self.replace_rows(changed, changed)
@@ -278,6 +283,18 @@ class Table:
             .distinct()
         )
 
+    def _changed(self, batch: DataFrame, matches: DataFrame | None) -> DataFrame:
+        """The batch rows whose fingerprint differs from that of a stored row with their key."""
+        versions = None if matches is None else matches.where("_version IS NOT NULL")
+        if versions is None or versions.isEmpty():
+            return batch.select(self.schema.names).limit(0)
+        return (
+            self._conformed(batch)
+            .withColumn("_version", self._fingerprint())
+            .join(broadcast_if_few(versions), [*self.key, "_version"], "left_semi")
+            .select(self.schema.names)
+        )
+
     def _append_unmatched(self, batch: DataFrame, matches: DataFrame | None) -> None:
         """Append the rows with new keys. Those of a partition without any are never shuffled."""
         if matches is None:

@@ -64,7 +64,9 @@ class RefreshJob:
         staged.upsert(arrived, staged.read(periods))
         runs = staged.read(periods)
         append_new_incidents(store, runs, self.advisor, as_of, among=store.incidents.read(periods))
-        store.run_metrics.replace_partitions(marts.run_metrics(runs, store.incidents.read(periods)))
+        mart = store.run_metrics
+        rows = marts.run_metrics(runs, store.incidents.read(periods), regroup=mart.gathered)
+        mart.without_gathering().replace_partitions(rows)
         update_model_health(store, periods, as_of)
         if self.keeps_search_index:
             index_pending_incidents(store)

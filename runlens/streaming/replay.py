@@ -35,7 +35,7 @@ def replay_log(
     for part, batches in zip(_cut_at(history, ends[:-1]), batches_per_session, strict=True):
         landed = len(list_names(spark, landing))
         writer = part.write.option("maxRecordsPerFile", ceil(batch_rows / batch_files))
-        writer.mode("append").parquet(landing)
+        writer.mode("append").parquet(landing, compression="zstd")
         new_files = len(list_names(spark, landing)) - landed
         stream = read_log_stream(spark, landing, files_per_batch=ceil(new_files / batches))
         follow(stream, job, checkpoint=f"{folder}/checkpoint").awaitTermination()

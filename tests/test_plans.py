@@ -13,6 +13,7 @@ from runlens.queries import incidents, learning, reports, search
 from runlens.queries.inputs import AS_OF, Inputs
 from runlens.session import as_work_table, cut_lineage
 from runlens.sources import intake
+from runlens.streaming.refresh import RefreshJob
 from tests.builders import NOW, ago, failure, keyed, listed, log, run
 
 
@@ -140,3 +141,14 @@ def test_healthy_runs_reach_the_mart_without_a_shuffle(spark, store, advisor, wr
     assert keyed(store.run_metrics.read(), "failure_category") == {"a": None, "b": "timeout"}
     *_, mart_plan, _ = written_plans
     assert "Exchange" not in mart_plan[: mart_plan.index("Union")]
+
+
+def test_a_streamed_batch_shuffles_its_wide_rows_once(plain_session, store, advisor, written_plans):
+    job = RefreshJob(replace(store, spark=plain_session), advisor, NOW)
+    loads.load_missing_runs(job.store, log(plain_session, [run("again"), run("moved")]))
+    written_plans.clear()
+    job.apply(log(plain_session, [run("again"), run("moved", start_time=ago(days=2)), run("new")]))
+    assert sum(shuffles_of("_writer", text) for text in written_plans) == 1
+    assert shuffles_of("query_text", written_plans[0]) == 1
+    starts = {"again": ago(hours=1), "moved": ago(days=2), "new": ago(hours=1)}
+    assert keyed(store.run_metrics.read(), "start_time") == starts
