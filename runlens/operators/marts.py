@@ -14,6 +14,7 @@ from runlens.operators.incidents import is_incident
 from runlens.operators.percentiles import exact_percentile
 from runlens.operators.relational import join_null_safe
 from runlens.operators.staging import model_runs
+from runlens.session import as_work_table
 from runlens.settings import DEFAULTS, Settings
 
 HEALTH_KEYS = ("dbt_model_name", "dbt_materialization", "warehouse_name")
@@ -70,6 +71,20 @@ def run_metrics(
     return categorised.unionByName(runs.where(~troubled), allowMissingColumns=True)
 
 
+def with_incident_facts(runs: DataFrame, facts: DataFrame) -> DataFrame:
+    """The left join of the mart's `runs` with `facts` about incidents, by `query_id`.
+
+    Few such facts concern a healthy run, as those of a withdrawn incident do. They are found first,
+    so that Spark can broadcast them and leave the healthy runs, which are most, where they are.
+    """
+    is_troubled = is_incident().eqNullSafe(True)
+    troubled, healthy = runs.where(is_troubled), runs.where(~is_troubled)
+    others = as_work_table(facts.join(troubled.hint("merge"), "query_id", "left_anti"))
+    return troubled.join(facts.hint("merge"), "query_id", "left").union(
+        healthy.join(others, "query_id", "left")
+    )
+
+
 def model_health(runs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """The health mart: reliability, duration, cost, spill, slowdown and one score per group."""
     totals = model_p95_duration(runs, along_with=_health_totals(as_of))

@@ -105,11 +105,9 @@ def refresh_with_restatements(spark: SparkSession, source_dir: str) -> DataFrame
 
     mart, texts = store.run_metrics.read(), ("fix_suggestion", "incident_summary")
     final = store.incidents.read().select("query_id", *texts, "incident_id")
-    return (
-        mart.join(final, "query_id", "left")
-        .join(before, "query_id", "left")
-        .join(restated, "query_id", "left")
-        .select(*mart.columns, *texts, "id_before", "id_restated", "incident_id")
+    facts = before.join(restated, "query_id", "full").join(final, "query_id", "full")
+    return marts.with_incident_facts(mart, as_work_table(facts, "zstd")).select(
+        *mart.columns, *texts, "id_before", "id_restated", "incident_id"
     )
 
 

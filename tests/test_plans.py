@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from runlens.operators import staging
+from runlens.operators import marts, staging
 from runlens.operators.search import build_search_index
 from runlens.plans import loads, refresh
 from runlens.queries import incidents, learning, reports, search
@@ -14,7 +14,7 @@ from runlens.queries.inputs import AS_OF, Inputs
 from runlens.session import as_work_table, cut_lineage
 from runlens.sources import intake
 from runlens.streaming.refresh import RefreshJob
-from tests.builders import NOW, ago, failure, keyed, listed, log, run
+from tests.builders import NOW, ago, failure, frame, keyed, listed, log, run, staged
 
 
 @pytest.fixture
@@ -152,3 +152,14 @@ def test_a_streamed_batch_shuffles_its_wide_rows_once(plain_session, store, advi
     assert shuffles_of("query_text", written_plans[0]) == 1
     starts = {"again": ago(hours=1), "moved": ago(days=2), "new": ago(hours=1)}
     assert keyed(store.run_metrics.read(), "start_time") == starts
+
+
+def test_incident_facts_reach_healthy_runs_without_shuffling_them(spark, plan):
+    rows = [run("healthy"), run("healed"), run("open", execution_status=None)]
+    runs = as_work_table(staged(spark, [*rows, failure("failed"), failure("unenriched")]))
+    known = [("healed", 1), ("open", 2), ("failed", 3), ("failed", 4), ("gone", 5), (None, 6)]
+    facts = frame(spark, "query_id string, incident_id long", known)
+    joined = marts.with_incident_facts(runs, facts)
+    assert shuffles_of("query_text", plan(joined)) == 1
+    assert "BroadcastHashJoin LeftOuter" in plan(joined)
+    assert listed(joined) == listed(runs.join(facts, "query_id", "left"))
