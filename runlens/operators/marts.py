@@ -85,9 +85,14 @@ def with_incident_facts(runs: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def model_health(runs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
-    """The health mart: reliability, duration, cost, spill, slowdown and one score per group."""
-    totals = model_p95_duration(runs, along_with=_health_totals(as_of))
+def model_health(
+    runs: DataFrame, as_of: datetime, settings: Settings = DEFAULTS, run_count: int | None = None
+) -> DataFrame:
+    """The health mart: reliability, duration, cost, spill, slowdown and one score per group.
+
+    A known `run_count` spares a shuffle of the runs and never changes the result.
+    """
+    totals = model_p95_duration(runs, _health_totals(as_of), run_count)
     return _with_score(totals, settings).selectExpr(*schemas.MODEL_HEALTH.names)
 
 
@@ -98,10 +103,13 @@ def health_scores(runs: DataFrame, as_of: datetime, settings: Settings = DEFAULT
     return _with_score(totals, settings).selectExpr(*columns)
 
 
-def model_p95_duration(runs: DataFrame, along_with: Sequence[Column] = ()) -> DataFrame:
+def model_p95_duration(
+    runs: DataFrame, along_with: Sequence[Column] = (), run_count: int | None = None
+) -> DataFrame:
     """The exact 95th percentile of each health group's duration, `along_with` other aggregates."""
     seconds, name = "total_elapsed_seconds", "p95_elapsed_seconds"
-    return exact_percentile(model_runs(runs), HEALTH_KEYS, seconds, 0.95, name, along_with)
+    runs = model_runs(runs)
+    return exact_percentile(runs, HEALTH_KEYS, seconds, 0.95, name, along_with, run_count)
 
 
 def daily_totals(runs: DataFrame) -> DataFrame:

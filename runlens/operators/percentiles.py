@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.relational import join_null_safe
+from runlens.operators.relational import broadcast_if_few, join_null_safe
 
 # An estimate is off by at most one part in this many of its group's values.
 _RANK_ACCURACY = 2000
@@ -22,6 +22,7 @@ def exact_percentile(
     fraction: float,
     name: str,
     along_with: Sequence[Column] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Per group, the linearly interpolated percentile of `column`, `along_with` other aggregates.
 
@@ -29,6 +30,7 @@ def exact_percentile(
     the answer of each large group with a sketch, and the second moves every value outside the
     bracket to its edge. That changes no rank inside it, and leaves few distinct values. Spark
     broadcasts the brackets once it has seen that they are few, and otherwise splits a hot group.
+    By then it has shuffled the rows. A known `row_count` bounds the brackets and so spares that.
     """
     edges = [max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0)]
     bracket = F.percentile_approx(column, edges, _RANK_ACCURACY)
@@ -37,6 +39,8 @@ def exact_percentile(
         .agg(bracket[0].alias("_low"), bracket[1].alias("_high"), F.count(column).alias("_size"))
         .where(F.col("_size") >= _LARGE_GROUP)
     )
+    if row_count is not None:
+        brackets = broadcast_if_few(brackets, at_most=row_count // _LARGE_GROUP)
     value, low, high = map(F.col, (column, "_low", "_high"))
     clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
     return (

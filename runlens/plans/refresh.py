@@ -79,8 +79,8 @@ def rebuild_run_metrics(store: Store, runs: DataFrame | None = None) -> None:
 
 
 def rebuild_model_health(store: Store, runs: DataFrame, as_of: datetime) -> None:
-    """Overwrite the health mart."""
-    store.model_health.overwrite(marts.model_health(runs, as_of, store.settings))
+    """Overwrite the health mart from stored `runs`, which are cheap to count."""
+    store.model_health.overwrite(marts.model_health(runs, as_of, store.settings, runs.count()))
 
 
 def incremental_refresh(

@@ -56,8 +56,7 @@ def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFram
         refresh.incremental_refresh(store, history, advisor, moment)
     copies = store.incidents.read().groupBy("query_id").count()
     return (
-        store.run_metrics.read()
-        .join(copies, "query_id", "left")
+        marts.with_incident_facts(store.run_metrics.read(), copies)
         .withColumn("stored_incidents", F.zeroifnull("count"))
         .drop("count")
     )

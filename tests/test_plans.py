@@ -163,3 +163,15 @@ def test_incident_facts_reach_healthy_runs_without_shuffling_them(spark, plan):
     assert shuffles_of("query_text", plan(joined)) == 1
     assert "BroadcastHashJoin LeftOuter" in plan(joined)
     assert listed(joined) == listed(runs.join(facts, "query_id", "left"))
+
+
+def test_a_resumed_cycle_shuffles_no_runs_for_staging_or_health(
+    plain_session, store, advisor, written_plans
+):
+    store, history = replace(store, spark=plain_session), log(plain_session, [run("a"), run("b")])
+    refresh.incremental_refresh(store, history, advisor, NOW, stop_after="incidents")
+    written_plans.clear()
+    refresh.incremental_refresh(store, history, advisor, NOW)
+    assert not any(shuffles_of("query_text", text) for text in written_plans)
+    assert shuffles_of("total_elapsed_seconds", written_plans[-1]) == 0
+    assert listed(store.model_health.read(), "total_runs", "p95_elapsed_seconds") == [(2, 1)]
